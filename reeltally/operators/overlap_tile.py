@@ -1,0 +1,56 @@
+"""Counting one tile of :mod:`reeltally.operators.overlap` inside a task: a sparse matrix product in NumPy."""
+
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Sent along with the task, so that executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def tile_counter(min_common: int, nearest: int | None) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The function for ``applyInArrow``. A row of a tile has one holder's members of the two blocks."""
+
+    def count_tile(blocks: tuple, tile: pa.Table) -> pa.Table:
+        left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
+        mentions = pa.concat_arrays([left.flatten(), right.flatten()])
+        codes = pc.rank(mentions.field("item"), tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        members = mentions.take(np.unique(codes, return_index=True)[1])
+
+        a, b = _pair_up(codes, left.value_lengths().to_numpy(), right.value_lengths().to_numpy())
+        if blocks[0] == blocks[1]:
+            a, b = a[a < b], b[a < b]
+        pairs, common = np.unique(np.minimum(a, b) * len(members) + np.maximum(a, b), return_counts=True)
+        a, b = np.divmod(pairs, len(members))
+
+        masks = members.field("mask").to_numpy()
+        common += np.bitwise_count(masks[a] & masks[b])
+        kept = np.flatnonzero(common >= min_common)
+        if nearest is not None:
+            sizes = members.field("size").to_numpy().astype(np.float64)
+            similarity = np.round(common[kept] / np.sqrt(sizes[a[kept]] * sizes[b[kept]]), 9)
+            kept = kept[_among_nearest(a[kept], similarity, nearest) | _among_nearest(b[kept], similarity, nearest)]
+        return pa.table({"a": members.take(a[kept]), "b": members.take(b[kept]), "common": common[kept]})
+
+    return count_tile
+
+
+def _pair_up(codes: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each left member beside each right member of its row. ``codes`` has all left members, then all right ones."""
+    left_count = left_lengths.sum()
+    partners = np.repeat(right_lengths, left_lengths)
+    partners_end = np.repeat(left_count + np.cumsum(right_lengths), left_lengths)
+    partner_positions = np.arange(partners.sum()) + np.repeat(partners_end - np.cumsum(partners), partners)
+    return np.repeat(codes[:left_count], partners), codes[partner_positions]
+
+
+def _among_nearest(items: np.ndarray, similarity: np.ndarray, nearest: int) -> np.ndarray:
+    """Whether each pair is among the best of its item. Ties keep their order, which is that of the other item."""
+    order = np.lexsort((-similarity, items))
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order)) - np.searchsorted(items[order], items[order])
+    return places < nearest
