@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text that stands in JSON as it is: no quote, escape, control character or sign of broken UTF-8.
+PLAIN_TEXT = r'[^"\\\x00-\x1f\ufffd]*+'
+
 _MALFORMED = "_malformed"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _MALFORMED,
@@ -25,8 +28,8 @@ def write_object(fields: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def read_object(value: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of the named members. Ask :func:`is_object` before using it."""
+def parse_object(value: Column, names: Sequence[str]) -> Column:
+    """Parse any value for the named members. Read the result with :func:`parsed_members`."""
     text = value.cast("string")
     # Spark's parser stops at the closing brace and repairs broken UTF-8, so both are checked beforehand.
     intact = F.is_valid_utf8(text) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
@@ -34,9 +37,25 @@ def read_object(value: Column, names: Sequence[str]) -> Column:
     return F.from_json(F.when(intact, _quote_numbers(text)), schema, _STRICT_JSON)
 
 
-def is_object(parsed: Column) -> Column:
-    """Whether the value given to :func:`read_object` was a complete JSON object."""
-    return parsed.isNotNull() & parsed[_MALFORMED].isNull()
+def parsed_members(parsed: Column) -> Column:
+    """A struct with the text of the members, or null if the value was not a complete JSON object."""
+    return F.when(parsed[_MALFORMED].isNull(), parsed.dropFields(_MALFORMED))
+
+
+def split_plain_object(value: Column, patterns: Mapping[str, str]) -> Column:
+    """The value cut at its quotes if it is plain, and else null. Read the result with :func:`name_members`.
+
+    A plain object has just these members, in this order, each a string that matches its pattern. Nearly every
+    message is, and cutting one up takes a third of the time that parsing it would.
+    """
+    text = value.cast("string")
+    members = ", ?+".join(f'"{name}": ?+"{pattern}"' for name, pattern in patterns.items())
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), F.split(text, '"'))
+
+
+def name_members(pieces: Column, names: Sequence[str]) -> Column:
+    """A struct with the text of the members of a plain object."""
+    return F.struct(*(F.get(pieces, 4 * position + 3).alias(name) for position, name in enumerate(names)))
 
 
 def _quote_numbers(text: Column) -> Column:

@@ -7,6 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers that a bare cast converts, and cannot fail on.
+PLAIN_INTEGER = r"\d{1,18}+"
+PLAIN_DECIMAL = r"\d++\.?+\d*+"
+
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 _INTEGER = rf"\A\s*+[+-]?{_DIGITS}\s*+\z"
 _DECIMAL = rf"\A\s*+[+-]?(?:{_DIGITS}(?:[eE][+-]?\d++)?[dDfF]?|Infinity)\s*+\z"

@@ -6,20 +6,20 @@ In between, a record is the struct column ``fields``, which holds the text of ea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.feeds import KEY_FIELD, Feed
-from reeltally.functions.csv_record import name_fields, split_record
-from reeltally.functions.json_object import is_object, read_object, write_object
-from reeltally.functions.numbers import to_decimal, to_integer
+from reeltally.functions import csv_record, json_object, numbers
 
 TOPIC_PARTITIONS = 3
 
 POSITION = ("msg_partition", "msg_offset")
 
-_CONVERSIONS = {"bigint": to_integer, "double": to_decimal, "string": lambda text: text}
+_CONVERSIONS = {"bigint": numbers.to_integer, "double": numbers.to_decimal, "string": lambda text: text}
+_PLAIN_VALUES = {"bigint": numbers.PLAIN_INTEGER, "double": numbers.PLAIN_DECIMAL, "string": json_object.PLAIN_TEXT}
 _NUMBERS_AS_TEXT = {
     "userId": "user_id_text",
     "movieId": "movie_id_text",
@@ -31,8 +31,7 @@ _NUMBERS_AS_TEXT = {
 def fields_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add ``fields`` to CSV lines, leaving out each file's header and the empty lines."""
     data_lines = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = data_lines.withColumn("fields", _evaluated_once(split_record(F.col("line_text"))))
-    return split.withColumn("fields", name_fields(F.col("fields"), feed.wire_names))
+    return _compute(data_lines, _line_steps(feed)).select(*lines.columns, "fields")
 
 
 def fields_of_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -42,8 +41,8 @@ def fields_of_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def fields_of_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``fields`` to the records of a topic."""
-    return records.withColumn("fields", _evaluated_once(read_object(F.col("msg_value"), feed.wire_names)))
+    """Add ``fields`` to the records of a topic; null where the value is not a complete JSON object."""
+    return _compute(records, _record_steps(feed)).select(*records.columns, "fields")
 
 
 def key_partition(key: Column, partitions: Column | int) -> Column:
@@ -56,28 +55,20 @@ def encode(rows: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     key = F.col("fields")[KEY_FIELD].cast("binary")
     return rows.select(
         key.alias("msg_key"),
-        write_object(F.col("fields")).alias("msg_value"),
+        json_object.write_object(F.col("fields")).alias("msg_value"),
         key_partition(key, partitions).alias("msg_partition"),
     )
 
 
 def convert(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the typed columns of ``fields``, and a ``reason`` to rows that lack a required value."""
-    typed = rows.withColumns(
-        {field.column: _CONVERSIONS[field.type](F.col("fields")[field.wire_name]) for field in feed.fields}
-    )
-    faults = (F.when(F.col(field.column).isNull(), field.reject_reason) for field in feed.fields if field.reject_reason)
-    return typed.withColumn("reason", F.coalesce(*faults))
+    return _with_values(_compute(rows, {"_values": _cleaned_values(feed)}), rows.columns, _missing_value(feed), feed)
 
 
 def inspect(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the typed columns to every record of a topic, and a ``reason`` to those that cannot be used."""
-    reason = (
-        F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
-        .when(~is_object(F.col("fields")), "not_an_object")
-        .otherwise(F.col("reason"))
-    )
-    return convert(fields_of_records(records, feed), feed).withColumn("reason", reason).drop("fields")
+    valued = _compute(records, _record_steps(feed) | {"_values": _record_values(feed)})
+    return _with_values(valued, records.columns, F.coalesce("_unreadable", _missing_value(feed)), feed)
 
 
 def is_accepted() -> Column:
@@ -98,6 +89,59 @@ def as_text(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value behind a generator, which keeps Catalyst from copying a costly parse into each filter on it."""
-    return F.explode(F.array(value))
+def _compute(rows: DataFrame, steps: dict[str, Column]) -> DataFrame:
+    """Add the columns one after another, so that each is computed once, however often later ones use it."""
+    for name, value in steps.items():
+        rows = rows.withColumn(name, value)
+    return rows
+
+
+def _with_values(rows: DataFrame, kept: Sequence[str], reason: Column, feed: Feed) -> DataFrame:
+    # A generator unpacks the values, since Catalyst would copy the parsing of plain columns into every filter on them.
+    unpacked = rows.select(*kept, F.inline(F.array("_values")))
+    return unpacked.select(*kept, *feed.columns, reason.alias("reason"))
+
+
+# The expressions below take thousands of calls into the JVM to build, and depend on the feed alone.
+
+
+@cache
+def _line_steps(feed: Feed) -> dict[str, Column]:
+    return {
+        "_pieces": csv_record.split_record(F.col("line_text")),
+        "fields": csv_record.name_fields(F.col("_pieces"), feed.wire_names),
+    }
+
+
+@cache
+def _record_steps(feed: Feed) -> dict[str, Column]:
+    value, pieces = F.col("msg_value"), F.col("_plain_pieces")
+    patterns = {field.wire_name: _PLAIN_VALUES[field.type] for field in feed.fields}
+    plain_fields = json_object.name_members(pieces, feed.wire_names)
+    return {
+        "_plain_pieces": json_object.split_plain_object(value, patterns),
+        "_parsed": F.when(pieces.isNull(), json_object.parse_object(value, feed.wire_names)),
+        "fields": F.when(pieces.isNull(), json_object.parsed_members(F.col("_parsed"))).otherwise(plain_fields),
+    }
+
+
+@cache
+def _record_values(feed: Feed) -> Column:
+    fields = F.col("fields")
+    casts = (fields[field.wire_name].cast(field.type).alias(field.column) for field in feed.fields)
+    plain = F.struct(*casts, F.lit(None).cast("string").alias("_unreadable"))
+    unreadable = F.when(fields.isNull(), F.when(F.length("msg_value") > 0, "not_an_object").otherwise("no_value"))
+    cleaned = _cleaned_values(feed).withField("_unreadable", unreadable)
+    return F.when(F.col("_plain_pieces").isNull(), cleaned).otherwise(plain)
+
+
+@cache
+def _cleaned_values(feed: Feed) -> Column:
+    fields = F.col("fields")
+    return F.struct(*(_CONVERSIONS[field.type](fields[field.wire_name]).alias(field.column) for field in feed.fields))
+
+
+@cache
+def _missing_value(feed: Feed) -> Column:
+    required = (field for field in feed.fields if field.reject_reason)
+    return F.coalesce(*(F.when(F.col(field.column).isNull(), field.reject_reason) for field in required))

@@ -35,7 +35,7 @@ def best_titles(
     # The catalog is narrowed to the few winners where it lies, and is never shuffled whole.
     listed = movies.join(F.broadcast(best), "movie_id", "left_semi")
     titles = top_per_group(listed, ["movie_id"], ["title"], places)
-    report = with_titles(best, titles).select("movie_id", "title", "rating_count", "avg_rating")
+    report = best.join(titles, "movie_id", "left").select("movie_id", "title", "rating_count", "avg_rating")
     return report.orderBy(*best_title_first()).limit(places)
 
 

@@ -32,6 +32,9 @@ _RECORD_COLUMNS = {
     "timestampType": "msg_time_type",
 }
 
+# The last option cuts a partition into offset ranges, so that the one with the hottest key is read by many tasks.
+_KAFKA_READING = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxRecordsPerPartition": "2000000"}
+
 
 class Topic(Protocol):
     """An append-only log of records in the shape of ``RECORD_SCHEMA``."""
@@ -77,7 +80,7 @@ class KafkaTopic:
         return sent.get["count"]
 
     def _reading(self, **defaults: str) -> dict[str, str]:
-        return self._connecting(subscribe=self.name, startingOffsets="earliest", failOnDataLoss="false", **defaults)
+        return self._connecting(subscribe=self.name, **_KAFKA_READING, **defaults)
 
     def _connecting(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
