@@ -51,3 +51,6 @@ RATINGS = Feed("ratings", (_USER_ID, _MOVIE_ID, Field("rating", "rating", "doubl
 TAGS = Feed("tags", (_USER_ID, _MOVIE_ID, Field("tag", "tag", "string", "no_tag"), _EVENT_EPOCH))
 
 FEEDS = (MOVIES, RATINGS, TAGS)
+
+# The columns of a result that holds rows of all feeds.
+ALL_COLUMNS = ("user_id", "movie_id", "title", "genres", "rating", "tag", "event_epoch")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import skew_join
 from reeltally.operators.totals import rating_totals, sums
 from reeltally.sources.scratch import ScratchTable, iterate
@@ -41,20 +42,22 @@ class OffsetModel:
         links = ScratchTable(totals, mean=F.sum("rating_sum") / F.sum("rating_count"))
         mean = links.metrics["mean"]
 
-        def offsets(node: str, links_with_other_offset: DataFrame) -> DataFrame:
+        def offsets(node: str, reached: DataFrame) -> DataFrame:
+            """From links with the ``offset`` of their other end."""
             residual = F.col("rating_sum") - F.col("rating_count") * (F.col("offset") + F.lit(mean))
             offset = F.sum(residual) / (F.sum("rating_count") + damping)
-            return links_with_other_offset.groupBy(node).agg(offset.alias("offset"), *sums("rating_count", "rating_sum"))
+            return reached.groupBy(node).agg(offset.alias("offset"), *sums("rating_count", "rating_sum"))
 
-        def user_offsets(movies: DataFrame) -> DataFrame:
-            return offsets("user_id", skew_join(links.rows, movies.select("movie_id", "offset"), "movie_id"))
+        with Bipartite(links.rows, "user_id", "movie_id") as graph:
 
-        def sweep(movies: DataFrame) -> DataFrame:
-            users = user_offsets(movies).select("user_id", "offset")
-            return offsets("movie_id", skew_join(links.rows, users, "user_id"))
+            def user_offsets(movies: DataFrame) -> DataFrame:
+                return offsets("user_id", graph.send(movies.select("movie_id", "offset"), "movie_id"))
 
-        movies = iterate(sweep, offsets("movie_id", links.rows.withColumn("offset", F.lit(0.0))), sweeps - 1)
-        return cls(mean, movies, user_offsets(movies))
+            def sweep(movies: DataFrame) -> DataFrame:
+                return offsets("movie_id", graph.send(user_offsets(movies).select("user_id", "offset"), "user_id"))
+
+            movies = iterate(sweep, offsets("movie_id", links.rows.withColumn("offset", F.lit(0.0))), sweeps - 1)
+            return cls(mean, movies, user_offsets(movies))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` and the movie's mean as ``baseline_rating``. An empty model gives no rows.

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import skew_join
-from reeltally.operators.totals import rating_totals, well_rated, with_mean
+from reeltally.operators.totals import rating_totals, sums, well_rated, with_mean
 from reeltally.sources.scratch import ScratchTable, materialize
 
 
@@ -37,33 +38,40 @@ def fit_tag_effects(
         .where(F.col("movie_count") > min_count)
     )
     design = materialize(skew_join(tagged.select("tag", "movie_id"), features, "tag", "left_semi"))
-    return _solve(design, features, movies.metrics["loss"] or 0.0, penalty, tolerance)
+    with Bipartite(design, "tag", "movie_id") as graph:
+        return _solve(graph, features, movies.metrics["loss"] or 0.0, penalty, tolerance)
 
 
-def _solve(design: DataFrame, features: DataFrame, loss: float, penalty: float, tolerance: float) -> DataFrame:
+def _solve(design: Bipartite, features: DataFrame, loss: float, penalty: float, tolerance: float) -> DataFrame:
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    scaled_residual = residual / (F.col("movie_count") + penalty)
-
-    def norms(state: DataFrame) -> tuple[float, float]:
-        """The scaled norm of the residual, and the most by which the loss can still fall."""
-        row = state.agg(F.sum(residual * scaled_residual), F.sum(residual * residual) / penalty).first()
-        return row[0] or 0.0, row[1] or 0.0
+    diagonal = F.col("movie_count") + penalty
+    # All that an iteration needs to know of its state is measured while the state is written.
+    metrics = {
+        "room": F.zeroifnull(F.sum(residual * residual)) / penalty,
+        "curvature": F.sum(direction * product),
+        "norm": F.sum(residual * residual / diagonal),
+        "cross": F.sum(residual * product / diagonal),
+        "product_norm": F.sum(product * product / diagonal),
+    }
 
     def with_product(state: DataFrame) -> DataFrame:
-        by_movie = skew_join(design, state, "tag").groupBy("movie_id").agg(F.sum(direction).alias("change"))
-        by_tag = skew_join(design, by_movie, "movie_id").groupBy("tag").agg(F.sum("change").alias("change"))
+        change = sums("change")
+        by_movie = design.send(state.select("tag", direction.alias("change")), "tag").groupBy("movie_id").agg(*change)
+        by_tag = design.send(by_movie, "movie_id").groupBy("tag").agg(*change)
         return state.join(by_tag, "tag").withColumn("product", F.col("change") + penalty * direction).drop("change")
 
-    table = ScratchTable(features.withColumns({"weight": F.lit(0.0), "direction": scaled_residual}))
-    state = table.rows
-    norm, room = norms(state)
-    while room > tolerance * max(loss - room, 0.0) and loss > 0:
-        table = table.replace(with_product(state), curvature=F.sum(direction * product))
+    start = features.withColumns({"weight": F.lit(0.0), "direction": residual / diagonal})
+    table = ScratchTable(with_product(start), **metrics)
+    # The room is the most by which the loss can still fall.
+    while loss > 0 and table.metrics["room"] > tolerance * max(loss - table.metrics["room"], 0.0):
+        norm = table.metrics["norm"]
         step = norm / table.metrics["curvature"]
+        next_norm = norm - 2 * step * table.metrics["cross"] + step**2 * table.metrics["product_norm"]
         loss -= step * norm
-        state = table.rows.withColumns(
-            {"weight": F.col("weight") + step * direction, "residual": residual - step * product}
+        state = (
+            table.rows.withColumn("weight", F.col("weight") + step * direction)
+            .withColumn("residual", residual - step * product)
+            .withColumn("direction", residual / diagonal + next_norm / norm * direction)
         )
-        previous_norm, (norm, room) = norm, norms(state)
-        state = state.withColumn("direction", scaled_residual + norm / previous_norm * direction)
-    return state.select("tag", "movie_count", "weight")
+        table = table.replace(with_product(state), **metrics)
+    return table.rows.select("tag", "movie_count", "weight")

@@ -9,18 +9,15 @@ from reeltally.functions.text import genre_pieces, main_genre
 from reeltally.operators.joins import skew_join
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.running import max_before, min_after, sum_before, with_running
+from reeltally.operators.selection import usable_movies
 
 # The order in which the records of one movie took effect.
 SEND_ORDER = ("msg_time", "msg_offset", "msg_partition")
 
 
-def _identified(movies: DataFrame) -> DataFrame:
-    return movies.where(F.col("movie_id").isNotNull())
-
-
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Each row once for every catalog entry of its movie, or once with a null ``title`` if there is none."""
-    titles = _identified(movies).select("movie_id", "title")
+    titles = usable_movies(movies).select("movie_id", "title")
     # Spark cannot split the right side of an outer join, where a movie that is listed very often would pile up.
     entries = titles.groupBy("movie_id").agg(F.count("*").alias("_entries"))
     unlisted = skew_join(rows, entries, "movie_id", "left").where(F.col("_entries").isNull()).drop("_entries")
@@ -29,20 +26,20 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row for each ``movie_id`` and ``genre`` named in any of the movie's catalog entries."""
-    pieces = _identified(movies).select("movie_id", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
+    pieces = usable_movies(movies).select("movie_id", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
     return pieces.withColumn("genre", F.trim("genre")).where(F.col("genre") != "").distinct()
 
 
 def main_genres(movies: DataFrame) -> DataFrame:
     """The first-named ``genre`` of each movie that has one; the smallest where its entries disagree."""
-    named = _identified(movies).select("movie_id", main_genre(F.col("genres")).alias("genre")).dropna()
+    named = usable_movies(movies).select("movie_id", main_genre(F.col("genres")).alias("genre")).dropna()
     return named.groupBy("movie_id").agg(F.min("genre").alias("genre"))
 
 
 def one_entry_per_movie(movies: DataFrame) -> DataFrame:
     """Of each movie's catalog entries, the one with the smallest title, then genres, nulls last."""
     order = [F.asc_nulls_last("title"), F.asc_nulls_last("genres")]
-    return top_per_group(_identified(movies), ["movie_id"], order, 1).drop("place")
+    return top_per_group(usable_movies(movies), ["movie_id"], order, 1).drop("place")
 
 
 def _record() -> Column:

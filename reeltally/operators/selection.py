@@ -9,6 +9,11 @@ from reeltally.functions.epochs import is_plausible
 from reeltally.functions.numbers import is_finite
 
 
+def usable_movies(movies: DataFrame) -> DataFrame:
+    """Catalog entries that decoding would keep: with an id."""
+    return movies.where(F.col("movie_id").isNotNull())
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings that decoding would keep: with a movie and a number, be it infinite."""
     return ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating"))

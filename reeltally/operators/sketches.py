@@ -2,55 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.epochs import utc_day
 from reeltally.operators.joins import skew_join
 from reeltally.sources.scratch import ScratchTable
 
-# Theta sketches are exact up to 2**12 users and off by about 1.6% beyond. They keep the smallest hashes, so
-# neither repeats nor the order of rows can move an estimate.
-THETA_LOG_SIZE = 12
-# HyperLogLog sketches of 2**14 registers are off by about 0.8%, and small enough to merge thirty times over.
-HLL_LOG_SIZE = 14
+# HyperLogLog sketches count a few hundred users all but exactly. Beyond that, one of 2**12 registers is off by
+# about 1.6% and takes 4 KB. There are few days, so theirs can afford 2**14 registers and are off by 0.8%.
+AUDIENCE_LOG_SIZE = 12
+DAY_LOG_SIZE = 14
 # A quantile is off by at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 2_000
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
 
 def _audience_sketches(ratings: DataFrame) -> DataFrame:
-    users = F.theta_sketch_agg("user_id", THETA_LOG_SIZE)
+    users = F.hll_sketch_agg("user_id", AUDIENCE_LOG_SIZE)
     return ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"), users.alias("users"))
 
 
+def _approx_users(sketch: Column) -> Column:
+    # Until it is merged, a sketch estimates from the order of its updates. Afterwards only the set of users counts.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("approx_users")
+
+
 def movie_audiences(ratings: DataFrame) -> DataFrame:
     """Each movie's exact number of ratings and estimated number of raters."""
-    estimate = F.theta_sketch_estimate("users").alias("approx_users")
-    return _audience_sketches(ratings).select("movie_id", "rating_count", estimate)
+    return _audience_sketches(ratings).select("movie_id", "rating_count", _approx_users(F.col("users")))
 
 
 def tag_audiences(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each tag's exact number of rated movies, and the estimated number of users who rated any of them."""
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("users", THETA_LOG_SIZE))
     return (
         skew_join(tags.select("tag", "movie_id").distinct(), _audience_sketches(ratings), "movie_id")
         .groupBy("tag")
-        .agg(F.count("*").alias("movie_count"), estimate.alias("approx_users"))
+        .agg(F.count("*").alias("movie_count"), _approx_users(F.hll_union_agg("users")))
     )
 
 
 def active_users(events: DataFrame, days: int) -> DataFrame:
     """For each day with dated events, their number and the estimated users of the ``days`` that end with it."""
     daily = events.groupBy(utc_day(F.col("event_epoch")).alias("day")).agg(
-        F.count("*").alias("events"), F.hll_sketch_agg("user_id", HLL_LOG_SIZE).alias("users")
+        F.count("*").alias("events"), F.hll_sketch_agg("user_id", DAY_LOG_SIZE).alias("users")
     )
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("day", F.col("age")).alias("event_day"))
         .agg(
             F.sum(F.when(F.col("age") == 0, F.col("events"))).alias("event_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            _approx_users(F.hll_union_agg("users")),
         )
         .where(F.col("event_count").isNotNull())
     )

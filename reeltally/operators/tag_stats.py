@@ -37,7 +37,8 @@ def with_rating_as_of(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     keys = ["user_id", "movie_id"]
     tagged = tags.select(*keys).dropna().distinct()
     relevant = skew_join(ratings.dropna(subset=["user_id", "event_epoch"]), tagged, keys, "left_semi")
-    timeline = stack(relevant.withColumn("is_tag", F.lit(False)), tags.withColumn("is_tag", F.lit(True)))
+    highest = relevant.groupBy(*keys, "event_epoch").agg(F.max("rating").alias("rating"))
+    timeline = stack(highest.withColumn("is_tag", F.lit(False)), tags.withColumn("is_tag", F.lit(True)))
     given = F.when(~F.col("is_tag"), F.struct(F.col("event_epoch").alias("rated_epoch"), "rating"))
     filled = with_running(timeline, keys, ["event_epoch", "is_tag"], last_given=max_before(given))
     return filled.where("is_tag").select(*tags.columns, "last_given.rating", "last_given.rated_epoch")

@@ -37,13 +37,10 @@ _MODULES = (
     learning,
 )
 
-# Every public function of these modules that returns a DataFrame is a job.
+# Every public function of these modules is a job.
 JOBS: dict[str, Job] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and member.__annotations__["return"] == "DataFrame"
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

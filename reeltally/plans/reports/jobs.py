@@ -18,11 +18,10 @@ from reeltally.plans.reports.folder import (
     WORST_RATED_TAGS,
     ReportFolder,
 )
-from reeltally.plans.topics.publishing import send_lines
 from reeltally.sources.inputs import Inputs, Source, open_inputs
 from reeltally.sources.scratch import materialize
-from reeltally.sources.topics import Topics
-from reeltally.transfer import store_decoded
+from reeltally.sources.topics import Topics, empty_topics
+from reeltally.transfer import publish_lines, store_decoded
 
 
 def sample_movies(
@@ -135,8 +134,9 @@ def files_to_report(
     spark: SparkSession, source: Source, *, topics: Topics | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole chain: publish the CSV files, read the topics back, and write the samples and reports."""
-    published = Inputs(spark, live_topics=send_lines(spark, source, FEEDS, topics))
-    return full_report_run(spark, published, output_dir=output_dir)
+    topics = topics or empty_topics(spark)
+    publish_lines(open_inputs(spark, source), topics)
+    return full_report_run(spark, Inputs(spark, live_topics=topics), output_dir=output_dir)
 
 
 def _decoded(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.concurrency import for_each
-from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS, Feed
+from reeltally.feeds import ALL_COLUMNS, FEEDS, MOVIES, RATINGS, TAGS, Feed
 from reeltally.operators.joins import stack_labelled
 from reeltally.operators.messages import POSITION, as_text
 from reeltally.sources.inputs import Source, open_inputs
@@ -45,7 +45,7 @@ def stream_ingest_topics(
         return TopicIngest(spark, f"{folder}/{feed.name}", feed).run(*_streams(spark, source, feed), every=every)
 
     tables = stack_labelled("topic", {feed.name: rows for feed, rows in for_each(spark, FEEDS, ingest).items()})
-    return tables.select("topic", *POSITION, "user_id", "movie_id", "title", "genres", "rating", "tag", "event_epoch")
+    return tables.select("topic", *POSITION, *ALL_COLUMNS)
 
 
 def stream_dedupe_ratings(

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltally.concurrency import together
-from reeltally.feeds import RATINGS
+from reeltally.concurrency import for_each, together
+from reeltally.feeds import ALL_COLUMNS, FEEDS, MOVIES, RATINGS, TAGS
+from reeltally.operators.joins import stack_labelled
 from reeltally.operators.messages import convert, fields_of_lines, is_accepted
-from reeltally.sources.csv_files import write_csv
+from reeltally.operators.quality import profile_columns
+from reeltally.operators.selection import usable_movies, usable_ratings, usable_tags
+from reeltally.sources.csv_files import read_feed_files, write_csv, write_feed_files
 from reeltally.sources.filesystem import write_table
-from reeltally.sources.inputs import Source, open_inputs
+from reeltally.sources.inputs import STORED_TABLES, Source, open_inputs
 from reeltally.sources.scratch import output_path
+from reeltally.sources.synthetic import SyntheticData
 
 
 def load_rating_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -31,3 +36,38 @@ def export_catalog_csv(
     """Export the stored catalog as CSV, and return what reading it back gives: the same rows."""
     path = output_path(spark, output_dir, "catalog_csv")
     return write_csv(open_inputs(spark, source).movies, path, single_file=single_file)
+
+
+def export_feed_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+    """Export the usable stored rows as CSV files for publishing, and return what a publisher will read in them.
+
+    Publishing takes an empty field for empty text, so that is what a null title or genre list becomes.
+    """
+    inputs, folder = open_inputs(spark, source), output_path(spark, output_dir, "feed_files")
+    tables = {
+        MOVIES: usable_movies(inputs.movies),
+        RATINGS: usable_ratings(inputs.ratings),
+        TAGS: usable_tags(inputs.tags),
+    }
+    for_each(spark, tables, lambda feed: write_feed_files(tables[feed], folder, feed))
+    read_back = {feed.name: convert(read_feed_files(spark, folder, feed), feed) for feed in tables}
+    return stack_labelled("topic", read_back).select("topic", *ALL_COLUMNS)
+
+
+def generate_stand_in_files(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Write synthetic CSV files as large as the stored tables, for load tests that must not see real rows.
+
+    They have as many ratings and tags, drawn from as many movies and users. The result profiles their columns.
+    """
+    inputs = open_inputs(spark, source)
+    stored = stack_labelled("feed", {feed.name: inputs.stored(feed) for feed in FEEDS})
+    sizes = stored.agg(
+        F.greatest(F.count_distinct("movie_id"), F.lit(1)).alias("movie_count"),
+        F.greatest(F.count_distinct("user_id"), F.lit(1)).alias("user_count"),
+        F.count_if(F.col("feed") == RATINGS.name).alias("rating_count"),
+        F.count_if(F.col("feed") == TAGS.name).alias("tag_count"),
+    ).first()
+    files = SyntheticData(**sizes.asDict(), seed=seed).write(spark, output_path(spark, output_dir, "stand_in_files"))
+    return stack_labelled("table_name", {STORED_TABLES[feed]: profile_columns(rows) for feed, rows in files.items()})

@@ -5,18 +5,16 @@ They append to the ``topics`` they are given, and else to empty folder topics ma
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS, Feed
+from reeltally.feeds import MOVIES, RATINGS, TAGS, Feed
 from reeltally.operators.joins import stack
-from reeltally.operators.messages import TOPIC_PARTITIONS, as_text, fields_of_lines, fields_of_rows
+from reeltally.operators.messages import TOPIC_PARTITIONS, as_text, fields_of_rows
 from reeltally.sources.inputs import Source, open_inputs
-from reeltally.sources.scratch import materialize, new_folder
-from reeltally.sources.topics import Topics, open_topics
-from reeltally.transfer import publish, store_decoded
+from reeltally.sources.scratch import materialize
+from reeltally.sources.topics import Topics, empty_topics
+from reeltally.transfer import publish, publish_lines, store_decoded
 
 
 def publish_movies(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
@@ -38,7 +36,8 @@ def publish_all_topics(
     spark: SparkSession, source: Source, *, topics: Topics | None = None, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
     """Publish the movie, rating and tag files, and count the messages and keys of each topic partition."""
-    topics = send_lines(spark, source, FEEDS, topics, partitions)
+    topics = topics or empty_topics(spark)
+    publish_lines(open_inputs(spark, source), topics, partitions)
     return (
         stack(*(topic.read() for topic in topics.values()))
         .groupBy("topic", "msg_partition")
@@ -48,29 +47,13 @@ def publish_all_topics(
 
 def republish_stored_ratings(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
     """Refill the ratings topic from the stored table, and decode it to show that the same ratings come back."""
-    topics = topics or _empty_topics(spark)
+    topics = topics or empty_topics(spark)
     publish(spark, {RATINGS: fields_of_rows(open_inputs(spark, source).ratings, RATINGS)}, topics)
     decoded, _ = store_decoded(topics[RATINGS].read(), RATINGS, materialize, keep=["msg_key", "msg_partition"])
     return decoded.withColumn("msg_key", F.col("msg_key").cast("string"))
 
 
-def send_lines(
-    spark: SparkSession,
-    source: Source,
-    feeds: Sequence[Feed],
-    topics: Topics | None,
-    partitions: int = TOPIC_PARTITIONS,
-) -> Topics:
-    """Publish the CSV lines of these feeds, and return the topics that got them."""
-    inputs = open_inputs(spark, source)
-    topics = topics or _empty_topics(spark)
-    publish(spark, {feed: fields_of_lines(inputs.lines(feed), feed) for feed in feeds}, topics, partitions)
-    return topics
-
-
 def _publish_and_show(spark: SparkSession, source: Source, feed: Feed, topics: Topics | None) -> DataFrame:
-    return as_text(send_lines(spark, source, [feed], topics)[feed].read(), feed)
-
-
-def _empty_topics(spark: SparkSession) -> Topics:
-    return open_topics(spark, new_folder(spark, "topics"))
+    topic = (topics or empty_topics(spark))[feed]
+    publish_lines(open_inputs(spark, source), {feed: topic})
+    return as_text(topic.read(), feed)

@@ -45,8 +45,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.schema(schema).csv(path)
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
-    """Read a feed's CSV file or folder into the struct ``fields``, with every value as untouched text.
+def write_feed_files(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    """Save a feed's typed rows as the CSV files that publishing reads, and return the rows as saved."""
+    return write_csv(rows.select(*feed.columns).toDF(*feed.wire_names), _feed_path(folder, feed)).toDF(*feed.columns)
+
+
+def read_feed_files(spark: SparkSession, folder: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
+    """Read a feed's file or folder, such as ``tags.csv``, into the struct ``fields`` as untouched text.
 
     Empty fields are empty text, missing ones are null and surplus ones are ignored. A file whose quoted fields
     may hold ``line_breaks`` has to be read by one task; without them, large files are split among many.
@@ -56,4 +61,8 @@ def read_feed_files(spark: SparkSession, path: str, feed: Feed, *, line_breaks:
     ragged = F.btrim(F.col(_RAGGED), F.lit("\r\n"))
     complete = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in feed.wire_names))
     fields = F.when(ragged.isNull(), complete).otherwise(name_fields(split_record(ragged), feed.wire_names))
-    return reader.schema(schema).csv(path).select(fields.alias("fields"))
+    return reader.schema(schema).csv(_feed_path(folder, feed)).select(fields.alias("fields"))
+
+
+def _feed_path(folder: str, feed: Feed) -> str:
+    return f"{folder}/{feed.name}.csv"

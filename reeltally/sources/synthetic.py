@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import for_each
 from reeltally.feeds import MOVIES, RATINGS, TAGS, Feed
-from reeltally.sources.csv_files import write_csv
+from reeltally.sources.csv_files import write_feed_files
 
 # The values from which genres, tags, ratings and times are drawn, each with equal chance.
 GENRE_LISTS = ("Action|Adventure", "Drama", "Comedy", "Sci-Fi", "Romance")
@@ -61,14 +61,10 @@ class SyntheticData:
     def tags(self, spark: SparkSession) -> DataFrame:
         return self._events(spark, TAGS, self.tag_count, TAG_WORDS)
 
-    def write(self, spark: SparkSession, folder: str) -> None:
-        """Write the CSV folders ``movies.csv``, ``ratings.csv`` and ``tags.csv``, ready to be published."""
+    def write(self, spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
+        """Write the folders ``movies.csv``, ``ratings.csv`` and ``tags.csv`` for publishing, and return their rows."""
         tables = {MOVIES: self.movies(spark), RATINGS: self.ratings(spark), TAGS: self.tags(spark)}
-
-        def write_feed(feed: Feed) -> None:
-            write_csv(tables[feed].toDF(*feed.wire_names), f"{folder}/{feed.name}.csv")
-
-        for_each(spark, tables, write_feed)
+        return for_each(spark, tables, lambda feed: write_feed_files(tables[feed], folder, feed))
 
     def _events(self, spark: SparkSession, feed: Feed, count: int, values: Sequence[float | str]) -> DataFrame:
         user_id = self._between(f"{feed.name} user", 1, self.user_count)

@@ -73,8 +73,9 @@ class _KeyedTable(AppendTable, ABC):
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         written = super().commit(rows, version)
-        if version > 0 and version % VERSIONS_PER_SNAPSHOT == 0 and version not in self._snapshots.versions():
-            self._snapshots.commit(self.read(), version)
+        # The latest version may yet be written again with other rows, so a snapshot ends with the one before.
+        if version > 0 and version % VERSIONS_PER_SNAPSHOT == 0 and version - 1 not in self._snapshots.versions():
+            self._snapshots.commit(self.read(before=version), version - 1)
         return written
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.feeds import FEEDS, Feed
 from reeltally.sources import filesystem
+from reeltally.sources.scratch import new_folder
 
 KAFKA_SCHEME = "kafka://"
 
@@ -35,6 +36,8 @@ _RECORD_COLUMNS = {
 # The last option cuts a partition into offset ranges, so that the one with the hottest key is read by many tasks.
 _KAFKA_READING = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxRecordsPerPartition": "2000000"}
 
+_SEGMENT = re.compile(r"segment-(?P<first_offset>\d{19})-(?P<send_id>.+)")
+
 
 class Topic(Protocol):
     """An append-only log of records in the shape of ``RECORD_SCHEMA``."""
@@ -73,11 +76,10 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame, send_id: str | None = None) -> int:
         """Deliver at least once: the connector has no transactions, so ``send_id`` cannot hold back a retry."""
-        sent = Observation()
         records = messages.select(*(F.col(f"msg_{name}").alias(name) for name in ("key", "value", "partition")))
-        writer = records.observe(sent, F.count("*").alias("count")).write.format("kafka")
-        writer.options(**self._connecting(topic=self.name)).mode("append").save()
-        return sent.get["count"]
+        records.write.format("kafka").options(**self._connecting(topic=self.name)).mode("append").save()
+        # The connector runs its own job, which reports no observed metrics, so the messages are counted separately.
+        return messages.count()
 
     def _reading(self, **defaults: str) -> dict[str, str]:
         return self._connecting(subscribe=self.name, **_KAFKA_READING, **defaults)
@@ -88,7 +90,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet, for one sender at a time.
+    """A topic kept as Parquet, for one sender at a time. Each send adds a folder, a segment, named by its offset.
 
     ``options`` go to the stream reader, such as ``maxBytesPerTrigger``.
     """
@@ -110,26 +112,40 @@ class FolderTopic:
         Every task numbers its own messages, so no partition passes through a single task. Offsets therefore
         rise from send to send, but are not consecutive.
         """
-        segment = f"{self.path}/segment-{send_id or uuid.uuid4().hex}"
-        if filesystem.is_complete(self.spark, segment):
+        send_id = send_id or uuid.uuid4().hex
+        if self._last_segment(send_id):
             return 0
+        first_offset = self._next_offset()
         records = messages.select(
             "msg_key",
             "msg_value",
             F.lit(self.name).alias("topic"),
             "msg_partition",
-            (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
+            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             F.lit(0).alias("msg_time_type"),
         )
         sent = Observation()
+        segment = f"{self.path}/segment-{first_offset:019d}-{send_id}"
         filesystem.write_table(records.observe(sent, F.count("*").alias("count")), segment)
         return sent.get["count"]
 
+    def _last_segment(self, send_id: str | None = None) -> re.Match[str] | None:
+        """The name of the last finished segment, or of the one with this ``send_id``."""
+        for name in sorted(filesystem.child_names(self.spark, self.path), reverse=True):
+            segment = _SEGMENT.fullmatch(name)
+            is_wanted = segment and send_id in (None, segment["send_id"])
+            if is_wanted and filesystem.is_complete(self.spark, f"{self.path}/{name}"):
+                return segment
+        return None
+
     def _next_offset(self) -> int:
         if not filesystem.exists(self.spark, self.path):
             return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        segment = self._last_segment()
+        newest = replace(self, path=f"{self.path}/{segment[0]}") if segment else self
+        taken = F.lit(int(segment["first_offset"]) if segment else -1)
+        return newest.read().agg(F.greatest(F.max("msg_offset"), taken)).first()[0] + 1
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str]) -> DataFrame:
@@ -156,3 +172,8 @@ def open_topics(
         return FolderTopic(spark, f"{location}/{name}", name, options or {})
 
     return {feed: open_topic((names or {}).get(feed.name, feed.name)) for feed in FEEDS}
+
+
+def empty_topics(spark: SparkSession) -> Topics:
+    """Three folder topics made for this run."""
+    return open_topics(spark, new_folder(spark, "topics"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import for_each
 from reeltally.feeds import Feed
-from reeltally.operators.messages import TOPIC_PARTITIONS, decode, encode
+from reeltally.operators.messages import TOPIC_PARTITIONS, decode, encode, fields_of_lines
 from reeltally.sources.csv_files import read_feed_files
+from reeltally.sources.inputs import Inputs
 from reeltally.sources.topics import Topic, Topics
 
 log = logging.getLogger(__name__)
@@ -63,10 +64,16 @@ def publish_files(
     spark: SparkSession, folder: str, topics: Topics, partitions: int = TOPIC_PARTITIONS, *, line_breaks: bool = True
 ) -> dict[Feed, int]:
     """:func:`publish` a folder's ``movies.csv``, ``ratings.csv`` and ``tags.csv``, each a file or a folder."""
-    rows = {feed: read_feed_files(spark, f"{folder}/{feed.name}.csv", feed, line_breaks=line_breaks) for feed in topics}
+    rows = {feed: read_feed_files(spark, folder, feed, line_breaks=line_breaks) for feed in topics}
     return publish(spark, rows, topics, partitions)
 
 
+def publish_lines(inputs: Inputs, topics: Topics, partitions: int = TOPIC_PARTITIONS) -> dict[Feed, int]:
+    """:func:`publish` the tables of CSV lines that belong to these topics."""
+    rows = {feed: fields_of_lines(inputs.lines(feed), feed) for feed in topics}
+    return publish(inputs.spark, rows, topics, partitions)
+
+
 def store_decoded(
     records: DataFrame, feed: Feed, store: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()
 ) -> tuple[DataFrame, DecodeCounts]:
