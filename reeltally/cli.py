@@ -61,7 +61,8 @@ def _run(arguments: argparse.Namespace) -> None:
     job, settings = JOBS[arguments.job], {name: _literal(value) for name, value in arguments.set}
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(settings.keys() - accepted):
-        raise SystemExit(f"{arguments.job} has no setting {', '.join(unknown)}. It has: {', '.join(accepted) or 'none'}.")
+        known = ", ".join(accepted) or "none"
+        raise SystemExit(f"{arguments.job} has no setting {', '.join(unknown)}. It has: {known}.")
     spark = _session()
     topics = _topics(spark, arguments) if arguments.topics else None
     locations = {"topics": topics, "output_dir": arguments.output}

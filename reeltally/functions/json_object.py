@@ -46,7 +46,7 @@ def split_plain_object(value: Column, patterns: Mapping[str, str]) -> Column:
     """The value cut at its quotes if it is plain, and else null. Read the result with :func:`name_members`.
 
     A plain object has just these members, in this order, each a string that matches its pattern. Nearly every
-    message is, and cutting one up takes a third of the time that parsing it would.
+    message is, and cutting one up takes about half the time that parsing it would.
     """
     text = value.cast("string")
     members = ", ?+".join(f'"{name}": ?+"{pattern}"' for name, pattern in patterns.items())

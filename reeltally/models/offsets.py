@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import skew_join
 from reeltally.operators.totals import rating_totals, sums
-from reeltally.sources.scratch import ScratchTable, iterate
+from reeltally.sources.scratch import ScratchTable, iterate, materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
@@ -57,7 +57,7 @@ class OffsetModel:
                 return offsets("movie_id", graph.send(user_offsets(movies).select("user_id", "offset"), "user_id"))
 
             movies = iterate(sweep, offsets("movie_id", links.rows.withColumn("offset", F.lit(0.0))), sweeps - 1)
-            return cls(mean, movies, user_offsets(movies))
+            return cls(mean, movies, materialize(user_offsets(movies)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` and the movie's mean as ``baseline_rating``. An empty model gives no rows.

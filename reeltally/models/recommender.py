@@ -16,7 +16,8 @@ from reeltally.operators.overlap import similar_movies
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
-NEIGHBOURS = 10
+# The model's neighbours of a movie. Scoring costs in proportion, and twice as many predicted later likes no better.
+NEIGHBOURS = 5
 # Raters added to a movie's audience, so that overlaps with a small audience count for less.
 AUDIENCE_DAMPING = 20
 
@@ -27,45 +28,52 @@ def recommend(ratings: DataFrame, places: int, neighbours: int = NEIGHBOURS) ->
     """For each user, the ``places`` best-scored movies that others rated and they did not, or all if fewer."""
     liked = (F.max("rating") >= HIGH_RATING).alias("liked")
     links = materialize(ratings.groupBy("user_id", "movie_id").agg(liked))
-    users = ScratchTable(links.groupBy("user_id").agg(F.count("*").alias("rated")), count=F.count("*"))
+    rated = F.count("*").alias("rated")
+    users = ScratchTable(links.groupBy("user_id").agg(rated), count=F.count("*"), most=F.zeroifnull(F.max("rated")))
     movies = materialize(
-        links.groupBy("movie_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("likes"))
+        links.groupBy("movie_id")
+        .agg(F.count("*").alias("audience"), F.count_if("liked").alias("likes"))
+        .withColumn("appeal", F.col("likes") / users.metrics["count"])
     )
 
     led_to = skew_join(skew_join(links, users.rows, "user_id"), _transitions(links, movies, neighbours), "movie_id")
+    lift = (F.col("chance") / F.col("rated")).alias("lift")
     evidence = stack(
-        led_to.select("user_id", F.col("similar_id").alias("movie_id"), (F.col("chance") / F.col("rated")).alias("lift")),
-        _best_liked(users.rows, movies, places),
+        led_to.select("user_id", F.col("similar_id").alias("movie_id"), "appeal", lift),
+        _best_liked(users.rows, _chart(movies, users.metrics["most"] + places), places),
         links.select("user_id", "movie_id", F.lit(True).alias("is_rated")),
     )
     candidates = (
         evidence.groupBy("user_id", "movie_id")
-        .agg(F.zeroifnull(F.sum("lift")).alias("lift"), F.count("is_rated").alias("times_rated"))
-        .where(F.col("times_rated") == 0)
+        .agg((F.max("appeal") + F.zeroifnull(F.sum("lift"))).alias("score"), F.max("is_rated").alias("is_rated"))
+        .where(F.col("is_rated").isNull())
     )
-    score = F.col("likes") / users.metrics["count"] + F.col("lift")
-    scored = skew_join(candidates, movies, "movie_id").withColumn("score", score)
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], places)
+    ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], places)
     return ranked.select("user_id", "place", "movie_id", "score")
 
 
 def _transitions(links: DataFrame, movies: DataFrame, neighbours: int) -> DataFrame:
-    """The ``chance`` that a rater of ``movie_id`` also rates ``similar_id``, and likes it."""
+    """The ``chance`` that a rater of ``movie_id`` also rates ``similar_id`` and likes it, and its ``appeal``."""
     like_rate = (F.col("likes") + 1) / (F.col("audience") + 2)
-    like_rates = movies.select(F.col("movie_id").alias("similar_id"), like_rate.alias("like_rate"))
-    pairs = skew_join(similar_movies(links, neighbours).join(movies, "movie_id"), like_rates, "similar_id")
-    chance = F.col("common_users") / (F.col("audience") + AUDIENCE_DAMPING) * F.col("like_rate")
-    return materialize(pairs.select("movie_id", "similar_id", chance.alias("chance")))
+    targets = movies.select(F.col("movie_id").alias("similar_id"), like_rate.alias("like_rate"), "appeal")
+    pairs = similar_movies(links, neighbours).join(movies.select("movie_id", "audience"), "movie_id")
+    chance = (F.col("common_users") / (F.col("audience") + AUDIENCE_DAMPING) * F.col("like_rate")).alias("chance")
+    return materialize(skew_join(pairs, targets, "similar_id").select("movie_id", "similar_id", "appeal", chance))
 
 
-def _best_liked(users: DataFrame, movies: DataFrame, places: int) -> DataFrame:
-    """For each user, as many of the best-liked movies as surely leave ``places`` unrated ones.
+def _chart(movies: DataFrame, length: int) -> DataFrame:
+    """The best-liked movies with their ``place``."""
+    ranked = number_rows(movies.withColumn("best_first", -F.col("likes")), ["best_first", "movie_id"])
+    return materialize(ranked.where(F.col("place") <= length).select("place", "movie_id", "appeal"))
+
+
+def _best_liked(users: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+    """For each user, as much of the chart as surely leaves ``places`` unrated movies.
 
     The ranks are dealt out in stretches, so that those of a very active user spread over many tasks.
     """
-    ranked = number_rows(movies.select("movie_id", (-F.col("likes")).alias("best_first")), ["best_first", "movie_id"])
     last_rank = F.col("rated") + places
     stretches = users.withColumn("first", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last_rank))
     wanted = stretches.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("place"))
-    return skew_join(wanted, ranked, "place").select("user_id", "movie_id")
+    return skew_join(wanted, chart, "place").drop("place")

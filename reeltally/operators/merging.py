@@ -26,12 +26,19 @@ def current_votes(ratings: DataFrame) -> DataFrame:
 
 
 def changed_votes(current: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ratings that are new to the :func:`current_votes` or beat one of them, each with its ``outcome``."""
+    """The ratings that are new to the ``current`` votes or beat one of them, each with its ``outcome``.
+
+    A vote that was once 'inserted' stays so, whether its ratings come in one batch or in several.
+    """
     offered = materialize(current_votes(ratings))
-    contested = current.join(offered, list(VOTE_KEY), "left_semi").select(*VOTE_KEY, _precedence().alias("held"))
-    outcome = F.when(F.col("held").isNull(), "inserted").when(_precedence() > F.col("held"), "updated")
-    judged = offered.join(contested, list(VOTE_KEY), "left").withColumn("outcome", outcome)
-    return judged.where(F.col("outcome").isNotNull()).drop("held")
+    contested = current.join(offered, list(VOTE_KEY), "left_semi").select(
+        *VOTE_KEY, _precedence().alias("held"), (F.col("outcome") != "inserted").alias("was_stored")
+    )
+    return (
+        offered.join(contested, list(VOTE_KEY), "left")
+        .where(F.col("held").isNull() | (_precedence() > F.col("held")))
+        .select(*offered.columns, F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("outcome"))
+    )
 
 
 def unseen_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:

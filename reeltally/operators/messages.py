@@ -115,24 +115,25 @@ def _line_steps(feed: Feed) -> dict[str, Column]:
 
 @cache
 def _record_steps(feed: Feed) -> dict[str, Column]:
-    value, pieces = F.col("msg_value"), F.col("_plain_pieces")
+    value, pieces = F.col("msg_value"), F.col("_pieces")
     patterns = {field.wire_name: _PLAIN_VALUES[field.type] for field in feed.fields}
-    plain_fields = json_object.name_members(pieces, feed.wire_names)
     return {
-        "_plain_pieces": json_object.split_plain_object(value, patterns),
-        "_parsed": F.when(pieces.isNull(), json_object.parse_object(value, feed.wire_names)),
-        "fields": F.when(pieces.isNull(), json_object.parsed_members(F.col("_parsed"))).otherwise(plain_fields),
+        "_pieces": json_object.split_plain_object(value, patterns),
+        "_plain_fields": F.when(pieces.isNotNull(), json_object.name_members(pieces, feed.wire_names)),
+        "_other_value": F.when(pieces.isNull(), value),
+        "_parsed": json_object.parse_object(F.col("_other_value"), feed.wire_names),
+        "fields": F.coalesce("_plain_fields", json_object.parsed_members(F.col("_parsed"))),
     }
 
 
 @cache
 def _record_values(feed: Feed) -> Column:
-    fields = F.col("fields")
-    casts = (fields[field.wire_name].cast(field.type).alias(field.column) for field in feed.fields)
+    fields, plain_fields = F.col("fields"), F.col("_plain_fields")
+    casts = (plain_fields[field.wire_name].cast(field.type).alias(field.column) for field in feed.fields)
     plain = F.struct(*casts, F.lit(None).cast("string").alias("_unreadable"))
-    unreadable = F.when(fields.isNull(), F.when(F.length("msg_value") > 0, "not_an_object").otherwise("no_value"))
+    unreadable = F.when(fields.isNull(), F.when(F.length("_other_value") > 0, "not_an_object").otherwise("no_value"))
     cleaned = _cleaned_values(feed).withField("_unreadable", unreadable)
-    return F.when(F.col("_plain_pieces").isNull(), cleaned).otherwise(plain)
+    return F.when(plain_fields.isNull(), cleaned).otherwise(plain)
 
 
 @cache

@@ -76,7 +76,9 @@ def similar_movies(links: DataFrame, places: int, min_common: int = MIN_COMMON_U
     pairs = overlaps(links, "movie_id", "user_id", min_common, nearest=places)
     similarity = F.col("common") / F.sqrt(F.col("a.size").cast("double") * F.col("b.size"))
     directed = pairs.select(
-        both_ways(F.col("a.item"), F.col("b.item")), F.col("common").alias("common_users"), similarity.alias("similarity")
+        both_ways(F.col("a.item"), F.col("b.item")),
+        F.col("common").alias("common_users"),
+        similarity.alias("similarity"),
     )
     ranked = top_per_group(directed, ["movie_id"], [steady("similarity").desc(), "similar_id"], places)
     return ranked.select("movie_id", "place", "similar_id", "common_users", "similarity")

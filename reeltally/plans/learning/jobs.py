@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def predict_ratings(
     """Learn from the ratings before ``cutoff_epoch`` how users rate movies, and predict the later ones."""
     earlier, later = split_at(user_ratings(open_inputs(spark, source).ratings), cutoff_epoch)
     predictions, errors = OffsetModel.fit(earlier, damping, sweeps).evaluate(later)
-    log.info("Error on %d held-out ratings: model %s, movie means %s", errors.ratings, errors.model, errors.baseline)
+    log.info("Error on %d held-out ratings: model %s, movie means %s", *astuple(errors))
     return predictions
 
 
@@ -72,9 +73,7 @@ def predict_genre_from_tags(spark: SparkSession, source: Source, *, hold_out_eve
     is_training = F.col("known_genre").isNotNull() & (F.col("movie_id") % hold_out_every != 0)
     model = GenreModel.fit(movies.where(is_training), features)
     predictions, accuracy = model.evaluate(movies.where(~is_training), features)
-    log.info(
-        "Accuracy on %d held-out movies: model %s, commonest genre %s", accuracy.movies, accuracy.model, accuracy.baseline
-    )
+    log.info("Accuracy on %d held-out movies: model %s, commonest genre %s", *astuple(accuracy))
     return predictions
 
 

@@ -88,8 +88,12 @@ def movies_of_worst_tags(
     single_file: bool = False,
 ) -> DataFrame:
     """Save the rating count and mean of every movie under each of the worst-rated tags on the topics."""
-    pairs = materialize(tag_movie_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS)))
-    report = tag_breakdown(pairs, worst_tags(pairs, min_count, places), _decoded(spark, source, MOVIES))
+    pairs, titles = together(
+        spark,
+        lambda: materialize(tag_movie_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS))),
+        lambda: materialize(_decoded(spark, source, MOVIES).drop("genres")),
+    )
+    report = tag_breakdown(pairs, worst_tags(pairs, min_count, places), titles)
     return ReportFolder(spark, output_dir).save_breakdown(report, single_file)
 
 
@@ -105,6 +109,7 @@ def full_report_run(
     """Write the three samples and the three reports, and return the reports together.
 
     Each topic is read once, into a snapshot, so all six results rest on the same records while the topics grow.
+    To read topics of your own, pass ``Inputs(spark, live_topics=open_topics(spark, location, names))`` as the source.
     """
     inputs, folder = open_inputs(spark, source), ReportFolder(spark, output_dir)
 

@@ -80,7 +80,9 @@ converted AS (
         FROM (
             SELECT *, [
                 CASE WHEN regexp_full_match(number, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*')
-                    THEN try_cast(regexp_extract(number, '-|$') || '0' || regexp_extract(number, '^[\s+-]*(\d*)', 1) AS BIGINT) END
+                    THEN try_cast(
+                        regexp_extract(number, '-|$') || '0' || regexp_extract(number, '^[\s+-]*(\d*)', 1) AS BIGINT
+                    ) END
                 FOR number IN [user_id_text, movie_id_text, timestamp_text]
             ] AS integers
             FROM (

@@ -6,9 +6,10 @@ A later run with the same ``output_dir`` resumes where the last one stopped. Giv
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.concurrency import for_each
 from reeltally.feeds import ALL_COLUMNS, FEEDS, MOVIES, RATINGS, TAGS, Feed
 from reeltally.operators.joins import stack_labelled
 from reeltally.operators.messages import POSITION, as_text
@@ -16,9 +17,12 @@ from reeltally.sources.inputs import Source, open_inputs
 from reeltally.sources.scratch import output_path
 from reeltally.sources.topics import Topics, open_topics
 from reeltally.streaming.activity import TagRatingMatcher, UserSessions
+from reeltally.streaming.consumer import await_all
 from reeltally.streaming.ingest import CatalogUpsert, Deduplicator, LinePublisher, TopicIngest
 from reeltally.streaming.rankings import DailyGenreRatings, TopRatedMovies, TrendingMovies, WorstRatedTags
 
+log = logging.getLogger(__name__)
+
 
 def stream_publish_rating_files(
     spark: SparkSession,
@@ -40,11 +44,11 @@ def stream_ingest_topics(
 ) -> DataFrame:
     """Decode the three topics into typed tables as their records arrive, and return the tables together."""
     folder = output_path(spark, output_dir, "ingested")
-
-    def ingest(feed: Feed) -> DataFrame:
-        return TopicIngest(spark, f"{folder}/{feed.name}", feed).run(*_streams(spark, source, feed), every=every)
-
-    tables = stack_labelled("topic", {feed.name: rows for feed, rows in for_each(spark, FEEDS, ingest).items()})
+    jobs = [TopicIngest(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS]
+    await_all(job.start(*_streams(spark, source, job.feed), every=every) for job in jobs)
+    for job in jobs:
+        log.info("Ingested %s: %d raw records, %d decoded", job.feed.name, job.counts.raw, job.counts.decoded)
+    tables = stack_labelled("topic", {job.feed.name: job.result() for job in jobs})
     return tables.select("topic", *POSITION, *ALL_COLUMNS)
 
 

@@ -14,19 +14,21 @@ from reeltally.operators.selection import usable_movies, usable_ratings, usable_
 from reeltally.sources.csv_files import read_feed_files, write_csv, write_feed_files
 from reeltally.sources.filesystem import write_table
 from reeltally.sources.inputs import STORED_TABLES, Source, open_inputs
-from reeltally.sources.scratch import output_path
+from reeltally.sources.scratch import ScratchTable, output_path
 from reeltally.sources.synthetic import SyntheticData
 
 
 def load_rating_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Load the rating CSV files into a typed table, and keep the rejected lines aside with their reason."""
     lines = convert(fields_of_lines(open_inputs(spark, source).lines(RATINGS), RATINGS), RATINGS)
-    accepted = lines.where(is_accepted()).select("file_name", "line_no", *RATINGS.columns)
-    rejected = lines.where(~is_accepted()).select("file_name", "line_no", "line_text", "reason")
+    judged = ScratchTable(lines.drop("fields").withColumn("line_text", F.when(~is_accepted(), F.col("line_text"))))
+    accepted = judged.rows.where(is_accepted()).select("file_name", "line_no", *RATINGS.columns)
+    rejected = judged.rows.where(~is_accepted()).select("file_name", "line_no", "line_text", "reason")
     folder = output_path(spark, output_dir, "loaded_ratings")
     table, _ = together(
         spark, lambda: write_table(accepted, f"{folder}/accepted"), lambda: write_table(rejected, f"{folder}/rejected")
     )
+    judged.discard()
     return table
 
 

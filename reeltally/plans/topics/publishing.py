@@ -35,7 +35,10 @@ def publish_tags(spark: SparkSession, source: Source, *, topics: Topics | None =
 def publish_all_topics(
     spark: SparkSession, source: Source, *, topics: Topics | None = None, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Publish the movie, rating and tag files, and count the messages and keys of each topic partition."""
+    """Publish the movie, rating and tag files, and count the messages and keys of each topic partition.
+
+    ``topics`` come from :func:`reeltally.sources.topics.open_topics`, which takes their location and names.
+    """
     topics = topics or empty_topics(spark)
     publish_lines(open_inputs(spark, source), topics, partitions)
     return (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reeltally.feeds import Feed
 from reeltally.functions.csv_record import name_fields, split_record
@@ -53,15 +53,27 @@ def write_feed_files(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
 def read_feed_files(spark: SparkSession, folder: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
     """Read a feed's file or folder, such as ``tags.csv``, into the struct ``fields`` as untouched text.
 
-    Empty fields are empty text, missing ones are null and surplus ones are ignored. A file whose quoted fields
-    may hold ``line_breaks`` has to be read by one task; without them, large files are split among many.
+    Fields are found by the header, which must be the same in all files. Empty fields are empty text, missing ones
+    are null and surplus ones are ignored. A file whose quoted fields may hold ``line_breaks`` has to be read by one
+    task; without them, large files are split among many.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*feed.wire_names, _RAGGED))
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, columnNameOfCorruptRecord=_RAGGED)
+    path = _feed_path(folder, feed)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    header = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
+
+    # Spark reads empty and missing fields alike as null, so a record with too few or too many is split again.
+    # It notices such a record only if it parses all columns.
+    records = reader.options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False).schema(schema).csv(path)
     ragged = F.btrim(F.col(_RAGGED), F.lit("\r\n"))
-    complete = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in feed.wire_names))
-    fields = F.when(ragged.isNull(), complete).otherwise(name_fields(split_record(ragged), feed.wire_names))
-    return reader.schema(schema).csv(_feed_path(folder, feed)).select(fields.alias("fields"))
+    split_again = name_fields(split_record(ragged), header)
+
+    def text(name: str) -> Column:
+        if name not in header:
+            return F.lit(None).cast("string")
+        return F.when(ragged.isNull(), F.coalesce(name, F.lit(""))).otherwise(split_again[name])
+
+    return records.select(F.struct(*(text(name).alias(name) for name in feed.wire_names)).alias("fields"))
 
 
 def _feed_path(folder: str, feed: Feed) -> str:

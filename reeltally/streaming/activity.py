@@ -1,13 +1,13 @@
 """Streaming jobs that relate a user's events to each other in time.
 
 Spark's stream-stream join and session window keep each key in one task, and cannot split a hot one. These jobs
-keep their history in tables and join each batch to it, so that adaptive execution can. A small batch is broadcast,
-and the history is then filtered where it lies.
+keep their history in tables and join each batch to it, so that adaptive execution can. The scan skips events that
+are too early to meet any of the batch. A small batch is broadcast, and the rest is then filtered where it lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.feeds import RATINGS, TAGS
@@ -41,8 +41,9 @@ class TagRatingMatcher(Consumer):
         return dated(with_user(events))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        old = self.events.read(before=version)
-        new = self.events.commit(batch, version)
+        reach = Observation()
+        new = self.events.commit(batch.observe(reach, (F.min("event_epoch") - self.within).alias("start")), version)
+        old = self.events.read(before=version).where(F.col("event_epoch") >= F.lit(reach.get["start"]))
         self.matches.commit(stack(self._match(new, stack(old, new)), self._match(old, new)), version)
 
     def result(self) -> DataFrame:
@@ -102,9 +103,12 @@ class UserSessions(Consumer):
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = self.slots.commit(batch.groupBy("user_id", "slot", "movie_id").agg(*_span()), version)
         saved = self.sessions.read(before=version).join(arrived.select("user_id").distinct(), "user_id", "left_semi")
-        merged = ScratchTable(self._merge(stack(saved, arrived.groupBy("user_id", "slot").agg(*_span()))))
-        unchanged = merged.rows.where(~F.col("changed"))
-        self.sessions.commit(stack(unchanged, self._count_movies(merged.rows.where("changed"))), version)
+        merged = ScratchTable(
+            self._merge(stack(saved, arrived.groupBy("user_id", "slot").agg(*_span()))),
+            changed_from=F.min(F.when(F.col("changed"), F.col("start_epoch"))),
+        )
+        recounted = self._count_movies(merged.rows.where("changed"), merged.metrics["changed_from"])
+        self.sessions.commit(stack(merged.rows.where(~F.col("changed")), recounted), version)
         merged.discard()
 
     def result(self) -> DataFrame:
@@ -121,11 +125,12 @@ class UserSessions(Consumer):
             .agg(*_span(), F.max("movie_count").alias("movie_count"), (F.count("slot") > 0).alias("changed"))
         )
 
-    def _count_movies(self, sessions: DataFrame) -> DataFrame:
+    def _count_movies(self, sessions: DataFrame, first_epoch: int | None) -> DataFrame:
         session = ["user_id", "start_epoch", "end_epoch", "rating_count"]
         slots = F.sequence(period_number(F.col("start_epoch"), self.gap), period_number(F.col("end_epoch"), self.gap))
         covered = sessions.select(*session, F.explode(slots).alias("slot"))
-        rated = skew_join(self.slots.read().select("user_id", "slot", "movie_id"), covered, ["user_id", "slot"])
+        recent = self.slots.read().where(F.col("start_epoch") >= F.lit(first_epoch))
+        rated = skew_join(recent.select("user_id", "slot", "movie_id"), covered, ["user_id", "slot"])
         return rated.groupBy(*session).agg(F.count_distinct("movie_id").alias("movie_count"))
 
 

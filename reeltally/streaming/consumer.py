@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -63,10 +65,21 @@ class Consumer(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it stops, and return its :meth:`result`."""
-        self.start(*streams, every=every).awaitTermination()
+        await_all([self.start(*streams, every=every)])
         return self.result()
 
 
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until the queries have stopped. If one fails, stop the others and raise its error."""
+    with ExitStack() as running:
+        started = []
+        for query in queries:
+            running.callback(query.stop)
+            started.append(query)
+        while started:
+            started = [query for query in started if not query.awaitTermination(timeout=1)]
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.feeds import RATINGS, TAGS
@@ -100,8 +100,24 @@ class TrendingMovies(Consumer):
         self.lists = UpsertTable(spark, f"{folder}/trending", schema, ["window_start"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        ratings = _daily_ratings(records).withColumn("age", F.explode(F.lit(list(range(self.days)))))
-        return rating_totals(ratings, F.date_sub("event_day", F.col("age")).alias("window_start"), "movie_id")
+        """A row of state holds a block of ``days`` consecutive windows, so a rating touches two rows at most."""
+        day = F.unix_date("event_day")
+        blocks = F.sequence(F.floor((day - self.days + 1) / self.days), F.floor(day / self.days))
+
+        def window(position: int) -> Column:
+            start = (F.col("block") * self.days + position).cast("int")
+            rating = F.when(day.between(start, start + self.days - 1), F.col("rating"))
+            totals = F.count(rating).alias("rating_count"), F.sum(rating).alias("rating_sum")
+            return F.struct(F.date_from_unix_date(start).alias("window_start"), *totals)
+
+        return (
+            _daily_ratings(records)
+            .withColumn("block", F.explode(blocks))
+            .groupBy("block", "movie_id")
+            .agg(F.array(*map(window, range(self.days))).alias("windows"))
+            .select("movie_id", F.inline("windows"))
+            .where(F.col("rating_count") > 0)
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         saved = self.lists.read(before=version)

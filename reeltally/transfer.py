@@ -31,10 +31,6 @@ class DecodeCounts:
     raw: int
     decoded: int
 
-    @property
-    def dropped(self) -> int:
-        return self.raw - self.decoded
-
     def __add__(self, other: DecodeCounts) -> DecodeCounts:
         return DecodeCounts(self.raw + other.raw, self.decoded + other.decoded)
 

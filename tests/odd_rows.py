@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reeltally.feeds import MOVIES, RATINGS, TAGS
+from reeltally.sources.inputs import LINE_TABLES, MESSAGE_TABLES, STORED_TABLES
 from tests.support import SCHEMAS, arrow_table, file_lines, records
 
 NOON = 1_692_100_800
@@ -21,7 +22,7 @@ HOT_MOVIE, HOT_USER = 905, 7_000
 INFINITE_MOVIE, UNDEFINED_MOVIE, WIDE_ID = 902, 903, 2**40
 
 ODD_EPOCHS = (None, -1, 0, 1, 4_102_444_799, 4_102_444_800, NOON * 1000)
-ODD_TAGS = ("", " ", "null", "007", "Slow  Burn", " slow\tburn\n", "caf\u00e9", "cafe\u0301", "\U0001f37f", "long " * 900)
+ODD_TAGS = ("", " ", "null", "007", "Slow  Burn", " slow\tburn\n", "caf\u00e9", "cafe\u0301", "\U0001f37f", "o" * 5000)
 
 MOVIE_ROWS = [
     (None, None, None),
@@ -41,7 +42,7 @@ RATING_ROWS = [
     (None, None, None, None),
     (1, None, 3.0, NOON),
     (None, 900, 3.0, NOON),
-    *((1, 900, rating, NOON) for rating in (None, nan, 0.0, -1.5, 3.25, 99.0)),
+    *((1, 900, rating, NOON) for rating in (None, nan, 0.0, -0.0, -1.5, 3.25, 99.0)),
     *((2, WIDE_ID, 4.0, epoch) for epoch in ODD_EPOCHS),
     *((user, INFINITE_MOVIE, inf if user == 1 else 2.0, NOON) for user in range(1, 13)),
     *((user, UNDEFINED_MOVIE, {1: inf, 2: -inf}.get(user, 2.0), NOON) for user in range(1, 13)),
@@ -105,10 +106,11 @@ ODD_LINES = [
 
 def with_odd_rows(sample: Path, parts: int) -> list[dict[str, pa.Table]]:
     """The sample's tables with the rows above, in random order, dealt into parts."""
-    odd = {"movies": MOVIE_ROWS, "ratings": RATING_ROWS, "movie_tags": TAG_ROWS}
-    for prefix, feed, rows in (("movie", MOVIES, MOVIE_ROWS), ("rating", RATINGS, RATING_ROWS), ("tag", TAGS, TAG_ROWS)):
-        odd[f"{prefix}_messages"] = records(feed, rows, 2**50) + records(feed, BROKEN_VALUES, 2**60, partition=7)
-        odd[f"{prefix}_lines"] = file_lines(feed, "odd.csv", ODD_LINES) + file_lines(feed, "header only.csv", [])
+    odd = {}
+    for feed, rows in ((MOVIES, MOVIE_ROWS), (RATINGS, RATING_ROWS), (TAGS, TAG_ROWS)):
+        odd[STORED_TABLES[feed]] = rows
+        odd[MESSAGE_TABLES[feed]] = records(feed, rows, 2**50) + records(feed, BROKEN_VALUES, 2**60, partition=7)
+        odd[LINE_TABLES[feed]] = file_lines(feed, "odd.csv", ODD_LINES) + file_lines(feed, "header only.csv", [])
 
     random = np.random.default_rng(0)
     dealt: list[dict[str, pa.Table]] = [{} for _ in range(parts)]

@@ -57,8 +57,8 @@ def message(feed: Feed, row: Sequence) -> bytes:
 
 def records(feed: Feed, values: Iterable[tuple | bytes | None], first_offset: int = 0, partition: int = 0) -> list:
     """Consecutive records of a topic. A tuple is sent as its message, and anything else as it is."""
-    encoded = (message(feed, value) if isinstance(value, tuple) else value for value in values)
-    return [(b"", value, feed.name, partition, offset, SENT_AT, 0) for offset, value in enumerate(encoded, first_offset)]
+    sent = (message(feed, value) if isinstance(value, tuple) else value for value in values)
+    return [(b"", value, feed.name, partition, offset, SENT_AT, 0) for offset, value in enumerate(sent, first_offset)]
 
 
 def file_lines(feed: Feed, file_name: str, lines: Iterable[str]) -> list:

@@ -49,6 +49,13 @@ def test_files_give_the_same_fields_as_lines(spark, tmp_path, line_breaks, line_
     assert_same_rows(fields.select("fields.*"), RAGGED_LINES.values())
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_fields_are_found_by_the_header(spark, tmp_path, line_breaks):
+    (tmp_path / "movies.csv").write_text("title,year,movieId,note\nUp,2009,7,\n,,8,x\nShort\nA,1,9,x,surplus\n")
+    fields = read_feed_files(spark, str(tmp_path), MOVIES, line_breaks=line_breaks).select("fields.*")
+    assert_same_rows(fields, [("7", "Up", None), ("8", "", None), (None, "Short", None), ("9", "A", None)])
+
+
 @given(rows=st.lists(st.tuples(st.integers(0, 2**62), st.none() | TEXTS, TEXTS), min_size=100, max_size=100))
 def test_written_rows_read_back_unchanged(spark, output_dir, rows):
     rows = [*rows, (None, None, None), (1, "", ""), (2, "null", '""'), (3, "long " * 20_000, " ")]

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reeltally.feeds import RATINGS
+from reeltally.feeds import RATINGS, TAGS
 from reeltally.plans.registry import JOBS
 from reeltally.sources.inputs import Inputs
 from reeltally.streaming.consumer import Consumer
+from reeltally.streaming.ingest import TopicIngest
 from reeltally.streaming.rankings import TopRatedMovies
 from tests.support import DataFolder, assert_matches_plain_sql, records, rows_of
 
@@ -53,3 +54,14 @@ def test_a_running_job_refreshes_its_ranking_after_each_batch(spark, data, outpu
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_failing_topic_stops_the_ingestion_of_the_others(spark, data, monkeypatch):
+    def apply(self, batch, version):
+        if self.feed is TAGS:
+            raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(TopicIngest, "apply", apply)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        JOBS["stream_ingest_topics"](spark, data.path, every="1 second")
+    assert spark.streams.active == []

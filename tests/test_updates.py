@@ -25,6 +25,14 @@ def test_merging_again_changes_nothing_and_late_ratings_lose(spark, data, output
         assert_same_rows(merge_current_ratings(spark, data.path, output_dir=output_dir), expected)
 
 
+def test_merging_in_two_runs_equals_merging_in_one(spark, data, output_dir):
+    data.add(ratings=[(1, 1, 2.0, 10)])
+    for epoch in (20, 30):
+        data.add(rating_messages=records(RATINGS, [(1, 1, 3.0, epoch), (1, 2, 3.0, epoch)], first_offset=epoch))
+        merged = merge_current_ratings(spark, data.path, output_dir=output_dir)
+    assert_matches_plain_sql(merged, merge_current_ratings, data)
+
+
 def test_appending_again_adds_nothing(spark, data, output_dir):
     stored, new = (None, 1, "slow", None), (None, 1, "Slow", None)
     data.add(movie_tags=[stored, stored], tag_messages=records(TAGS, [stored, new, new]))
