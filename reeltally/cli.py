@@ -40,8 +40,7 @@ def _generate(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     spark = _session()
-    topics = _topics(spark, arguments)
-    publish_files(spark, arguments.input, topics, arguments.partitions, line_breaks=arguments.line_breaks)
+    publish_files(spark, arguments.input, _topics(spark, arguments), arguments.partitions)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -132,12 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--input", required=True, help="folder with movies.csv, ratings.csv and tags.csv")
     _add_topic_arguments(publish, required=True)
     publish.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="partitions of each topic")
-    publish.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field holds a line break, so large files can be split among tasks",
-    )
 
     report = commands.add_parser("report", help="write the samples and reports from the topics")
     report.set_defaults(command=_report)

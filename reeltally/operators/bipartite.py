@@ -1,13 +1,11 @@
 """Links between two kinds of node, laid out once for a loop that sends values along them again and again.
 
 A step joins one value of each node to its links and aggregates at their other end. The links far outweigh the
-values, so only the values move:
+values, so only the values move: they are shuffled to a copy of the links that is partitioned and sorted by their
+kind of node. A hub, a node with too many links for one task, is salted into shards there.
 
-* If the nodes are measured to be few, their values are broadcast to a copy of the links that is partitioned by
-  the other end. The aggregation then finds the links of a node together, and shuffles next to nothing.
-* Otherwise the values are shuffled to a copy that is partitioned and sorted by their own end.
-
-In both copies a hub, a node with too many links for one task, is salted into shards.
+If the nodes of one kind are measured to be few, their values are broadcast to the copy of the other kind instead.
+One copy then serves both directions.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import for_each
 from reeltally.sources.scratch import ScratchTable
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 MIN_LINKS_PER_TASK = 50_000
 
 # What a broadcast holds for each node besides its name: a few numbers.
@@ -35,9 +33,9 @@ class Bipartite:
     """
 
     def __init__(self, links: DataFrame, first: str, second: str) -> None:
-        self._opposite = {first: second, second: first}
-        self._sides = for_each(links.sparkSession, self._opposite, lambda node: _Side(links, node))
-        self.link_count = self._sides[first].link_count
+        self._sides = for_each(links.sparkSession, (first, second), lambda node: _Side(links, node))
+        self._smaller, self._larger = sorted(self._sides.values(), key=lambda side: side.value_bytes)
+        self.link_count = self._larger.link_count
 
     def __enter__(self) -> Bipartite:
         return self
@@ -52,9 +50,10 @@ class Bipartite:
 
     def send(self, values: DataFrame, node: str) -> DataFrame:
         """The links of the nodes in ``values``, each with the few numbers of its node's one row there."""
-        if self._sides[node].value_bytes <= MAX_BROADCAST_BYTES:
-            return self._sides[self._opposite[node]].layout().join(F.broadcast(values), node)
-        return self._sides[node].join(values)
+        side = self._sides[node]
+        if side is self._smaller and side.value_bytes <= MAX_BROADCAST_BYTES:
+            return self._larger.layout().join(F.broadcast(values), node)
+        return side.join(values)
 
 
 class _Side:

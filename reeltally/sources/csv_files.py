@@ -50,15 +50,14 @@ def write_feed_files(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
     return write_csv(rows.select(*feed.columns).toDF(*feed.wire_names), _feed_path(folder, feed)).toDF(*feed.columns)
 
 
-def read_feed_files(spark: SparkSession, folder: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
+def read_feed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read a feed's file or folder, such as ``tags.csv``, into the struct ``fields`` as untouched text.
 
     Fields are found by the header, which must be the same in all files. Empty fields are empty text, missing ones
-    are null and surplus ones are ignored. A file whose quoted fields may hold ``line_breaks`` has to be read by one
-    task; without them, large files are split among many.
+    are null and surplus ones are ignored. Large files are split among tasks, unless a field holds a line break.
     """
     path = _feed_path(folder, feed)
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=_has_quoted_line_break(spark, path), enforceSchema=False)
     header = reader.csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
 
@@ -76,5 +75,11 @@ def read_feed_files(spark: SparkSession, folder: str, feed: Feed, *, line_breaks
     return records.select(F.struct(*(text(name).alias(name) for name in feed.wire_names)).alias("fields"))
 
 
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. The scan is parallel, and stops at the first such line."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _feed_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.name}.csv"

@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reeltally.sources import filesystem
 
-STEPS_PER_WRITE = 3
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -74,11 +72,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def iterate(step: Callable[[DataFrame], DataFrame], start: DataFrame, times: int) -> DataFrame:
-    """Apply ``step``, which reads its input once, to its own result. Every few results are written."""
-    rows, table = start, None
-    for remaining in reversed(range(times)):
-        rows = step(rows)
-        if remaining % STEPS_PER_WRITE == 0:
-            table = table.replace(rows) if table else ScratchTable(rows)
-            rows = table.rows
-    return rows
+    """Apply ``step`` to its own result, writing each result so that plans stay short."""
+    table = ScratchTable(start)
+    for _ in range(times):
+        table = table.replace(step(table.rows))
+    return table.rows

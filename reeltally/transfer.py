@@ -57,11 +57,10 @@ def publish(
 
 
 def publish_files(
-    spark: SparkSession, folder: str, topics: Topics, partitions: int = TOPIC_PARTITIONS, *, line_breaks: bool = True
+    spark: SparkSession, folder: str, topics: Topics, partitions: int = TOPIC_PARTITIONS
 ) -> dict[Feed, int]:
     """:func:`publish` a folder's ``movies.csv``, ``ratings.csv`` and ``tags.csv``, each a file or a folder."""
-    rows = {feed: read_feed_files(spark, folder, feed, line_breaks=line_breaks) for feed in topics}
-    return publish(spark, rows, topics, partitions)
+    return publish(spark, {feed: read_feed_files(spark, folder, feed) for feed in topics}, topics, partitions)
 
 
 def publish_lines(inputs: Inputs, topics: Topics, partitions: int = TOPIC_PARTITIONS) -> dict[Feed, int]:

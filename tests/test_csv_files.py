@@ -4,12 +4,13 @@ import io
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reeltally.feeds import MOVIES, TAGS
 from reeltally.operators.messages import fields_of_lines
 from reeltally.sources.csv_files import read_feed_files, write_csv
 from reeltally.sources.inputs import LINE_SCHEMA
-from tests.support import assert_same_rows, csv_files, file_lines, frame
+from tests.support import assert_same_rows, csv_files, file_lines, frame, rows_of, session_settings
 
 TEXTS = st.text('a1 ,"\\\n\r\t#\u00e9\U0001f37f', max_size=8)
 
@@ -42,20 +43,26 @@ def test_empty_fields_of_a_line_differ_from_missing_ones(spark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_files_give_the_same_fields_as_lines(spark, tmp_path, line_breaks, line_end):
-    (tmp_path / "tags.csv").write_bytes(line_end.join([",".join(TAGS.wire_names), "", *RAGGED_LINES, ""]).encode())
-    fields = read_feed_files(spark, str(tmp_path), TAGS, line_breaks=line_breaks)
-    assert_same_rows(fields.select("fields.*"), RAGGED_LINES.values())
+@pytest.mark.parametrize("broken_line", [{}, {'1,2,"two\nlines",3': ("1", "2", "two\nlines", "3")}])
+def test_files_give_the_same_fields_as_lines(spark, tmp_path, broken_line, line_end):
+    lines = RAGGED_LINES | broken_line
+    (tmp_path / "tags.csv").write_bytes(line_end.join([",".join(TAGS.wire_names), "", *lines, ""]).encode())
+    assert_same_rows(read_feed_files(spark, str(tmp_path), TAGS).select("fields.*"), lines.values())
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_fields_are_found_by_the_header(spark, tmp_path, line_breaks):
+def test_fields_are_found_by_the_header(spark, tmp_path):
     (tmp_path / "movies.csv").write_text("title,year,movieId,note\nUp,2009,7,\n,,8,x\nShort\nA,1,9,x,surplus\n")
-    fields = read_feed_files(spark, str(tmp_path), MOVIES, line_breaks=line_breaks).select("fields.*")
+    fields = read_feed_files(spark, str(tmp_path), MOVIES).select("fields.*")
     assert_same_rows(fields, [("7", "Up", None), ("8", "", None), (None, "Short", None), ("9", "A", None)])
 
 
+def test_a_large_file_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n" + '1,"Up, up",Drama\n' * 1_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = rows_of(read_feed_files(spark, str(tmp_path), MOVIES).select("fields.title", F.spark_partition_id()))
+    assert [title for title, _ in found] == ["Up, up"] * 1_000 and len({task for _, task in found}) > 3
+
+
 @given(rows=st.lists(st.tuples(st.integers(0, 2**62), st.none() | TEXTS, TEXTS), min_size=100, max_size=100))
 def test_written_rows_read_back_unchanged(spark, output_dir, rows):
     rows = [*rows, (None, None, None), (1, "", ""), (2, "null", '""'), (3, "long " * 20_000, " ")]
