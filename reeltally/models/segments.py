@@ -32,7 +32,8 @@ def _cluster(genre_counts: DataFrame, segments: int, seed: int) -> DataFrame:
     shares = (F.sum(F.when(within, F.col("movie_count")).otherwise(0)) / F.sum("movie_count") for within in dimensions)
     users = materialize(genre_counts.groupBy("user_id").agg(F.array(*shares).alias("shares")))
     vectors = users.select("user_id", array_to_vector(F.col("shares")).alias("features"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=30, tol=0.002).fit(vectors)
+    # Unlike the default solver, this one copes with fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=30, tol=0.002, solver="row").fit(vectors)
     return materialize(model.transform(vectors).select("user_id", "segment"))
 
 

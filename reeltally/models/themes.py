@@ -11,32 +11,31 @@ from pyspark.sql import functions as F
 from reeltally.operators.joins import skew_join
 from reeltally.sources.scratch import ScratchTable, materialize
 
-# The model knows this many of the most widespread tags, which bounds its size and that of a movie's document.
-VOCABULARY_SIZE = 50_000
+# This many of the most widespread tags are words of their own, and the others are hashed into as many groups.
+# That bounds the model and a movie's document without leaving a tag out.
+NAMED_TAGS = 50_000
 MOVIES_PER_UPDATE = 4_000
 UPDATES = 30
 TAGS_PER_NAME = 5
 
 
-def theme_mixes(tags: DataFrame, themes: int, seed: int, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def theme_mixes(tags: DataFrame, themes: int, seed: int, named_tags: int = NAMED_TAGS) -> DataFrame:
     """From distinct pairs of movie and tag, the ``weight`` of every theme in every movie.
 
-    A movie's weights add up to 1, and are even if the model knows none of its tags. ``theme_tags`` names a theme by
-    its likeliest tags. There are no themes, and no rows, unless some tag is on two movies.
+    A movie's weights add up to 1, and are even if it shares no tag with another movie. ``theme_tags`` names a theme
+    by its likeliest tags. There are no themes, and no rows, unless some tag is on two movies.
     """
     tags = materialize(tags)
-    widespread = tags.groupBy("tag").count().where(F.col("count") > 1).orderBy(F.desc("count"), "tag")
-    known_tag = F.when(F.col("count").isNotNull(), F.col("tag"))
     documents = ScratchTable(
-        skew_join(tags, widespread.limit(vocabulary_size), "tag", "left")
+        skew_join(tags, _words(tags, named_tags), "tag", "left")
         .groupBy("movie_id")
-        .agg(F.collect_list(known_tag).alias("tags")),
+        .agg(F.collect_set("word").alias("tags")),
         usable=F.count_if(F.size("tags") > 0),
     )
     if not documents.metrics["usable"]:
         return tags.sparkSession.createDataFrame([], "movie_id bigint, theme int, theme_tags string, weight double")
 
-    vectorizer = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=vocabulary_size).fit(documents.rows)
+    vectorizer = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=2 * named_tags).fit(documents.rows)
     vectors = vectorizer.transform(documents.rows.repartition(tags.sparkSession.sparkContext.defaultParallelism))
     model = LDA(
         k=themes,
@@ -54,3 +53,11 @@ def theme_mixes(tags: DataFrame, themes: int, seed: int, vocabulary_size: int =
     weights = F.when(F.size("tags") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(even)
     mixes = model.transform(vectors).select("movie_id", F.posexplode(weights).alias("theme", "weight"))
     return mixes.select("movie_id", "theme", F.get(names, "theme").alias("theme_tags"), "weight")
+
+
+def _words(tags: DataFrame, named_tags: int) -> DataFrame:
+    """The ``word`` of each tag that can tie movies together, which takes two of them."""
+    shared = tags.groupBy("tag").count().where(F.col("count") > 1)
+    named = shared.orderBy(F.desc("count"), "tag").limit(named_tags).select("tag", F.col("tag").alias("word"))
+    group = F.format_string("GROUP %d", F.pmod(F.xxhash64("tag"), F.lit(named_tags)))
+    return shared.join(named, "tag", "left").select("tag", F.coalesce("word", group).alias("word"))

@@ -16,40 +16,49 @@ from reeltally.sources.inputs import Source, open_inputs
 
 
 def approx_movie_audience(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the number of distinct users who rated each movie."""
+    """Count each movie's ratings exactly, and its distinct raters to within about 2%."""
     return sketches.movie_audiences(user_ratings(open_inputs(spark, source).ratings))
 
 
 def approx_tag_audience(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate for each tag the number of distinct users who rated any movie that carries it."""
+    """Gauge a tag's reach: the distinct raters of all its movies, to within about 2%."""
     inputs = open_inputs(spark, source)
     return sketches.tag_audiences(user_ratings(inputs.ratings), usable_tags(inputs.tags))
 
 
 def approx_monthly_active_users(spark: SparkSession, source: Source, *, days: int = 30) -> DataFrame:
-    """Estimate for each day the number of distinct users who rated or tagged in the ``days`` up to it."""
+    """Track the users who rated or tagged in a rolling window of ``days``, to within about 1%."""
     inputs = open_inputs(spark, source)
     return sketches.active_users(dated(with_user(stack(inputs.ratings, inputs.tags))), days)
 
 
 def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate for each day how long ratings took to reach the topic: median, 95th and 99th percentile."""
+    """Monitor producers' lag: daily quantiles of the seconds from giving a rating to sending it.
+
+    Each quantile is a delay that occurred, at most 0.05% of the day's records from the true rank.
+    """
     records = open_inputs(spark, source).topic(RATINGS).read()
     return sketches.arrival_delays(dated(decode(records, RATINGS, keep=["msg_time"])))
 
 
 def approx_frequent_tags(spark: SparkSession, source: Source, *, min_share: float = 0.0045) -> DataFrame:
-    """Find the tags with at least ``min_share`` of all uses, however large the vocabulary."""
+    """Name the tags with at least ``min_share`` of all uses, without shuffling the vocabulary."""
     return sketches.frequent_tags(usable_tags(open_inputs(spark, source).tags), min_share)
 
 
 def approx_similar_movies_by_tags(
     spark: SparkSession, source: Source, *, min_tags: int = 3, places: int = PLACES
 ) -> DataFrame:
-    """Find for each movie with enough tags nearly those with the most similar set of tags."""
+    """Suggest look-alikes by the Jaccard similarity of tag sets, for movies with ``min_tags`` tags or more.
+
+    The search is approximate, but the ``similarity`` of what it finds is exact.
+    """
     return similar_by_tags(usable_tags(open_inputs(spark, source).tags), places, min_tags)
 
 
 def sample_ratings_per_movie(spark: SparkSession, source: Source, *, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw up to ``size`` random ratings of every movie, so that popular movies do not crowd out the rest."""
+    """Take a stratified sample for spot checks: up to ``size`` ratings of each movie.
+
+    The draw is uniform, and the same for the same rows and ``seed``.
+    """
     return sample_per_group(finite_ratings(open_inputs(spark, source).ratings), ["movie_id"], size, seed)

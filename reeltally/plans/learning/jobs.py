@@ -32,7 +32,10 @@ CUTOFF_EPOCH = 1_690_000_000
 def predict_ratings(
     spark: SparkSession, source: Source, *, cutoff_epoch: int = CUTOFF_EPOCH, damping: float = 3, sweeps: int = 3
 ) -> DataFrame:
-    """Learn from the ratings before ``cutoff_epoch`` how users rate movies, and predict the later ones."""
+    """Forecast the ratings from ``cutoff_epoch`` on with movie and user offsets fitted on those before.
+
+    There is one row for each user and movie of the later ratings, whose values are used only to log the error.
+    """
     earlier, later = split_at(user_ratings(open_inputs(spark, source).ratings), cutoff_epoch)
     predictions, errors = OffsetModel.fit(earlier, damping, sweeps).evaluate(later)
     log.info("Error on %d held-out ratings: model %s, movie means %s", *astuple(errors))
@@ -47,7 +50,10 @@ def recommend_movies(
     cutoff_epoch: int = CUTOFF_EPOCH,
     places: int = 10,
 ) -> DataFrame:
-    """Learn from the ratings before ``cutoff_epoch``, and save for each user the best movies they had not rated."""
+    """Save a personal list of unrated movies for every user, by item-based collaborative filtering.
+
+    Only ratings before ``cutoff_epoch`` are used, so that later ones can test the lists.
+    """
     earlier, _ = split_at(user_ratings(open_inputs(spark, source).ratings), cutoff_epoch)
     return write_table(recommend(earlier, places), output_path(spark, output_dir, "recommendations"))
 
@@ -55,13 +61,16 @@ def recommend_movies(
 def tag_effect_model(
     spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT, penalty: float = 10
 ) -> DataFrame:
-    """Learn how much each tag raises or lowers a movie's mean rating once its other tags are accounted for."""
+    """Separate the effects of tags that come together, by ridge regression of movies' means on their tags.
+
+    A tag's ``weight`` is in rating points, relative to the average movie.
+    """
     inputs = open_inputs(spark, source)
     return fit_tag_effects(finite_ratings(inputs.ratings), usable_tags(inputs.tags), min_count, penalty)
 
 
 def predict_genre_from_tags(spark: SparkSession, source: Source, *, hold_out_every: int = 5) -> DataFrame:
-    """Learn the main genre from tags, and suggest one for tagged movies that lack it.
+    """Fill gaps in the catalog with the main genre that a naive Bayes model reads from a movie's tags.
 
     Movies whose id is a multiple of ``hold_out_every`` are predicted too, instead of learned from, to test the model.
     """
@@ -78,11 +87,17 @@ def predict_genre_from_tags(spark: SparkSession, source: Source, *, hold_out_eve
 
 
 def user_taste_segments(spark: SparkSession, source: Source, *, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Group users into segments by the genres of the movies they rate, and tell how typical each is of theirs."""
+    """Cluster users with k-means by the share that each genre has in the movies they rated.
+
+    ``distance`` is how far a user lies from the mean of their ``segment``.
+    """
     inputs = open_inputs(spark, source)
     return taste_segments(movies_per_genre(rating_links(inputs.ratings), movie_genres(inputs.movies)), segments, seed)
 
 
 def learn_tag_themes(spark: SparkSession, source: Source, *, themes: int = 12, seed: int = 0) -> DataFrame:
-    """Learn themes from tags that occur together, and give each movie a ``weight`` for every theme."""
+    """Summarise the tag vocabulary as a few themes, and weigh each of them in every tagged movie.
+
+    A movie's weights add up to 1. ``theme_tags`` names a theme by its likeliest tags.
+    """
     return theme_mixes(cleaned_tags(usable_tags(open_inputs(spark, source).tags)), themes, seed)

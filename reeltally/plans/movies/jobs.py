@@ -20,7 +20,10 @@ _TITLED_STATS = ("movie_id", "title", "rating_count", "avg_rating")
 
 
 def movie_rating_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every rated movie its title, number of ratings and mean. A movie listed twice appears twice."""
+    """List the title, rating count and mean of all rated movies, however few ratings they have.
+
+    A movie that the catalog lists twice appears twice, and one that it lacks has a null title.
+    """
     inputs = open_inputs(spark, source)
     stats = with_mean(rating_totals(usable_ratings(inputs.ratings), "movie_id"))
     return with_titles(stats, inputs.movies).select(*_TITLED_STATS)
@@ -29,9 +32,9 @@ def movie_rating_stats(spark: SparkSession, source: Source) -> DataFrame:
 def top_movies_one_vote_each(
     spark: SparkSession, source: Source, *, min_count: int = 30, places: int = PLACES
 ) -> DataFrame:
-    """Find the best-rated movies when only each user's latest rating of a movie counts.
+    """Rank movies so that rating one again cannot sway it: only a user's latest rating counts.
 
-    A movie takes one place, under the smallest of its titles.
+    A movie needs more than ``min_count`` such votes. It takes one place, under the smallest of its titles.
     """
     inputs = open_inputs(spark, source)
     best = best_movies(rating_totals(current_votes(user_ratings(inputs.ratings)), "movie_id"), min_count, places)
@@ -41,38 +44,53 @@ def top_movies_one_vote_each(
 
 
 def weighted_movie_ranking(spark: SparkSession, source: Source, *, prior_weight: float = 10) -> DataFrame:
-    """Rank all rated movies by a score that pulls the mean of a few ratings toward the overall mean."""
+    """Number all rated movies by a Bayesian mean, which needs no minimum count.
+
+    The ``score`` is the mean that a movie would have with ``prior_weight`` more ratings at the overall mean.
+    """
     return movie_stats.weighted_ranking(finite_ratings(open_inputs(spark, source).ratings), prior_weight)
 
 
 def top_movies_per_genre(
     spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT, places: int = PLACES
 ) -> DataFrame:
-    """Find the best-rated movies of each genre, among those with more than ``min_count`` ratings."""
+    """Make a chart of the highest means for every genre.
+
+    A movie needs more than ``min_count`` ratings, and competes in each genre that any of its entries names.
+    """
     inputs = open_inputs(spark, source)
     return movie_stats.best_per_genre(finite_ratings(inputs.ratings), movie_genres(inputs.movies), min_count, places)
 
 
 def genre_ratings_by_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise ratings, raters, movies and mean rating for each genre and year, and for each genre in all."""
+    """Tabulate ratings, distinct raters, distinct movies and mean by genre and UTC year.
+
+    The ``year_label`` is 'unknown' for ratings without a plausible time, and 'all' for a genre's total.
+    """
     inputs = open_inputs(spark, source)
     return movie_stats.genre_years(finite_ratings(inputs.ratings), movie_genres(inputs.movies))
 
 
 def movie_rating_spread(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Show how far viewers disagree on each movie: median, standard deviation, and low and high ratings."""
+    """Tell divisive movies from agreed ones by their exact median, deviation and extreme ratings.
+
+    Ratings up to 2 are low and those from 4 are high. A movie needs more than ``min_count`` ratings.
+    """
     return movie_stats.rating_spread(finite_ratings(open_inputs(spark, source).ratings), min_count)
 
 
 def monthly_movie_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each movie's rating count and mean month by month, with its standing at the end of each."""
+    """Trace how a movie's reception develops: count and mean in each UTC month, and running up to it."""
     return movie_stats.monthly_trend(dated(finite_ratings(open_inputs(spark, source).ratings)))
 
 
 def rating_bursts(
     spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT, prior_days: int = 28, factor: float = 5
 ) -> DataFrame:
-    """Flag days on which a movie got far more ratings than in the weeks before, as in a rating campaign."""
+    """Detect possible vote brigading: days on which a movie's ratings jump.
+
+    Such a day has more than ``min_count`` ratings, and more than ``factor`` times the rate of the ``prior_days``.
+    """
     ratings = dated(finite_ratings(open_inputs(spark, source).ratings))
     return movie_stats.burst_days(ratings, min_count, prior_days, factor)
 
@@ -80,5 +98,8 @@ def rating_bursts(
 def similar_movies_by_raters(
     spark: SparkSession, source: Source, *, min_common: int = MIN_COMMON_USERS, places: int = PLACES
 ) -> DataFrame:
-    """Find for each movie exactly those whose audiences overlap most with its own. Every user counts."""
+    """List what else a movie's raters watch: its exact nearest movies by the cosine of their audiences.
+
+    Two movies need ``min_common`` raters in common. Every user counts, and rating values do not.
+    """
     return similar_movies(materialize(rating_links(open_inputs(spark, source).ratings)), places, min_common)

@@ -27,21 +27,21 @@ from reeltally.transfer import publish_lines, store_decoded
 def sample_movies(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, size: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Save some decoded rows of the movies topic, to show that it can be read."""
+    """Save a few decoded movies as CSV, as a quick look at the topic."""
     return ReportFolder(spark, output_dir).save_sample(MOVIES, _decoded(spark, source, MOVIES), size)
 
 
 def sample_ratings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, size: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Save some decoded rows of the ratings topic, to show that it can be read."""
+    """Save a few decoded ratings as CSV, as a quick look at the topic."""
     return ReportFolder(spark, output_dir).save_sample(RATINGS, _decoded(spark, source, RATINGS), size)
 
 
 def sample_tags(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, size: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Save some decoded rows of the tags topic, to show that it can be read."""
+    """Save a few decoded tags as CSV, as a quick look at the topic."""
     return ReportFolder(spark, output_dir).save_sample(TAGS, _decoded(spark, source, TAGS), size)
 
 
@@ -138,7 +138,7 @@ def full_report_run(
 def files_to_report(
     spark: SparkSession, source: Source, *, topics: Topics | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole chain: publish the CSV files, read the topics back, and write the samples and reports."""
+    """Go from CSV lines to the six result folders in one call, by way of the topics."""
     topics = topics or empty_topics(spark)
     publish_lines(open_inputs(spark, source), topics)
     return full_report_run(spark, Inputs(spark, live_topics=topics), output_dir=output_dir)

@@ -32,7 +32,10 @@ def stream_publish_rating_files(
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Publish rating files as they arrive, each line once across restarts, and show the topic's messages."""
+    """Watch for new rating lines and send them to the topic; then list its messages as text.
+
+    A folder topic gets each line exactly once across restarts, and Kafka at least once.
+    """
     folder = output_path(spark, output_dir, "rating_publisher")
     topic = (topics or open_topics(spark, f"{folder}/topics"))[RATINGS]
     lines = open_inputs(spark, source).line_stream(RATINGS)
@@ -42,7 +45,7 @@ def stream_publish_rating_files(
 def stream_ingest_topics(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Decode the three topics into typed tables as their records arrive, and return the tables together."""
+    """Append the decoded records of each topic to a typed table, and return the three tables together."""
     folder = output_path(spark, output_dir, "ingested")
     jobs = [TopicIngest(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS]
     await_all(job.start(*_streams(spark, source, job.feed), every=every) for job in jobs)
@@ -55,7 +58,10 @@ def stream_ingest_topics(
 def stream_dedupe_ratings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pass each rating on once, although retries and repeated publishing put it on the topic several times."""
+    """Filter the ratings topic into a table without copies, such as a producer's retries leave.
+
+    Records are copies if their four decoded values are equal, however far apart they come.
+    """
     job = Deduplicator(spark, output_path(spark, output_dir, "distinct_ratings"), RATINGS)
     return job.run(*_streams(spark, source, RATINGS), every=every)
 
@@ -63,7 +69,10 @@ def stream_dedupe_ratings(
 def stream_upsert_movie_catalog(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a catalog, begun from the stored one, current by upserting movie messages as they arrive."""
+    """Maintain one row per movie, starting from the stored catalog and following the movies topic.
+
+    ``updated_at`` is the sending time of the winning record, and null while the stored entry stands.
+    """
     job = CatalogUpsert(spark, output_path(spark, output_dir, "live_catalog"))
     job.seed(open_inputs(spark, source).movies)
     return job.run(*_streams(spark, source, MOVIES), every=every)
@@ -72,7 +81,10 @@ def stream_upsert_movie_catalog(
 def stream_top_rated_movies(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every movie's rating statistics and the five best movies up to date as ratings arrive."""
+    """Maintain a live chart of movies, which is saved after every batch.
+
+    The result has all movies with more than 10 ratings, and a ``top_place`` for the best five.
+    """
     job = TopRatedMovies(spark, output_path(spark, output_dir, "live_movie_stats"))
     return job.run(*_streams(spark, source, RATINGS), every=every)
 
@@ -80,7 +92,10 @@ def stream_top_rated_movies(
 def stream_worst_rated_tags(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every tag's rating statistics and the five worst tags up to date as ratings and tags arrive."""
+    """Maintain a live chart of the worst tags from two topics, which is saved after every batch.
+
+    The result has all tags with more than 10 ratings, and a ``worst_place`` for the lowest five.
+    """
     job = WorstRatedTags(spark, output_path(spark, output_dir, "live_tag_stats"))
     return job.run(*_streams(spark, source, RATINGS, TAGS), every=every)
 
@@ -88,7 +103,10 @@ def stream_worst_rated_tags(
 def stream_trending_movies(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the five most-rated movies of every seven-day window, and correct old windows for late ratings."""
+    """Maintain, for the week that starts on each day, the five movies with the most ratings.
+
+    A late rating revises the weeks in which it was given.
+    """
     job = TrendingMovies(spark, output_path(spark, output_dir, "trending_movies"))
     return job.run(*_streams(spark, source, RATINGS), every=every)
 
@@ -96,7 +114,10 @@ def stream_trending_movies(
 def stream_daily_genre_ratings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Look arriving ratings up in the stored catalog, and keep daily counts and means for each genre."""
+    """Maintain each genre's rating count and mean by the UTC day on which ratings were given.
+
+    Genres come from the stored catalog. A movie without any counts under '(unknown)'.
+    """
     folder = output_path(spark, output_dir, "daily_genre_ratings")
     job = DailyGenreRatings(spark, folder, open_inputs(spark, source).movies)
     return job.run(*_streams(spark, source, RATINGS), every=every)
@@ -105,7 +126,10 @@ def stream_daily_genre_ratings(
 def stream_match_tags_to_ratings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match arriving tags with the ratings that the same user gave the same movie within an hour."""
+    """Record each tag and rating that one user gave one movie at most an hour apart.
+
+    Either may arrive first. ``lag_seconds`` is negative if the tag was given before the rating.
+    """
     job = TagRatingMatcher(spark, output_path(spark, output_dir, "tag_rating_matches"))
     return job.run(*_streams(spark, source, TAGS, RATINGS), every=every)
 
@@ -113,7 +137,10 @@ def stream_match_tags_to_ratings(
 def stream_user_sessions(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Group each user's arriving ratings into sessions that end after 30 minutes without a rating."""
+    """Maintain users' sittings: runs of ratings without a pause of more than 30 minutes.
+
+    Open sessions are included, and a late rating may join two into one.
+    """
     job = UserSessions(spark, output_path(spark, output_dir, "user_sessions"))
     return job.run(*_streams(spark, source, RATINGS), every=every)
 

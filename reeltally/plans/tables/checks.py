@@ -12,20 +12,29 @@ from reeltally.sources.inputs import STORED_TABLES, Source, open_inputs
 
 
 def profile_stored_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the rows, nulls, void values and distinct values of every column of the stored tables."""
+    """Count the rows, nulls, void values and distinct values of every stored column.
+
+    Empty text and NaN are void. Distinct counts are exact.
+    """
     inputs = open_inputs(spark, source)
     profiles = {name: profile_columns(inputs.stored(feed)) for feed, name in STORED_TABLES.items()}
     return stack_labelled("table_name", profiles)
 
 
 def catalog_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which movies are unknown, repeated or unrated, and how much each weighs in the tag reports."""
+    """Cross-check the stored tables by movie, to spot unlisted, doubly listed and unrated ones.
+
+    ``pair_count``, its ratings times its tags, is the weight that a movie has in the tag reports.
+    """
     inputs = open_inputs(spark, source)
     return coverage(inputs.movies, inputs.ratings, inputs.tags)
 
 
 def reconcile_files_with_topic(spark: SparkSession, source: Source) -> DataFrame:
-    """Count for each rating file the valid rows that never reached the topic, did so once, or did so repeatedly."""
+    """Verify publishing: how many valid lines of each rating file are on the topic never, once or repeatedly.
+
+    Lines and records are compared by their four typed values, with null equal to null.
+    """
     inputs = open_inputs(spark, source)
     lines = inputs.lines(RATINGS)
     received = decode(inputs.topic(RATINGS).read(), RATINGS)

@@ -19,7 +19,10 @@ from reeltally.sources.synthetic import SyntheticData
 
 
 def load_rating_files(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Load the rating CSV files into a typed table, and keep the rejected lines aside with their reason."""
+    """Convert rating lines to a typed table without a topic in between.
+
+    Lines that lack a usable movie or rating go to a second table, with their file, number, text and reason.
+    """
     lines = convert(fields_of_lines(open_inputs(spark, source).lines(RATINGS), RATINGS), RATINGS)
     judged = ScratchTable(lines.drop("fields").withColumn("line_text", F.when(~is_accepted(), F.col("line_text"))))
     accepted = judged.rows.where(is_accepted()).select("file_name", "line_no", *RATINGS.columns)
@@ -35,7 +38,10 @@ def load_rating_files(spark: SparkSession, source: Source, *, output_dir: str |
 def export_catalog_csv(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Export the stored catalog as CSV, and return what reading it back gives: the same rows."""
+    """Write the stored movies as CSV for other tools, and return what reading the files gives.
+
+    Those are the same rows: null and empty text stay apart, and quotes and line breaks survive.
+    """
     path = output_path(spark, output_dir, "catalog_csv")
     return write_csv(open_inputs(spark, source).movies, path, single_file=single_file)
 

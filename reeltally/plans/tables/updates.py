@@ -19,13 +19,19 @@ from reeltally.streaming.tag_ledger import TopicTagLedger
 
 
 def latest_movie_records(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Save a catalog with the latest record of each movie on the movies topic."""
+    """Compact the movies topic into a catalog table with one row per movie.
+
+    The record sent last wins, nulls included. ``record_count`` tells how many the movie had.
+    """
     records = decode(open_inputs(spark, source).topic(MOVIES).read(), MOVIES, keep=SEND_ORDER)
     return write_table(latest_records(records), output_path(spark, output_dir, "latest_movies"))
 
 
 def movie_change_history(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Save every version of each movie's title and genres, with the period in which it held."""
+    """Save what each movie's title and genres were at any time, as numbered versions.
+
+    A version holds from ``valid_from`` until ``valid_to``, which is null for the current one.
+    """
     records = decode(open_inputs(spark, source).topic(MOVIES).read(), MOVIES, keep=SEND_ORDER)
     return write_table(change_history(records), output_path(spark, output_dir, "movie_history"))
 

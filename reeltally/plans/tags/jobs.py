@@ -20,14 +20,14 @@ from reeltally.sources.scratch import output_path
 
 
 def tag_rating_stats(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Give every tag with more than ``min_count`` ratings its number of movies, rating count and mean."""
+    """Rate all tags by the movies that carry them, if those have more than ``min_count`` ratings."""
     inputs = open_inputs(spark, source)
     pairs = tag_movie_totals(usable_ratings(inputs.ratings), usable_tags(inputs.tags))
     return with_mean(well_rated(tag_totals(pairs), min_count))
 
 
 def tag_movie_stats(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Save the drill-down table: uses, rating count and mean for every tag and rated movie."""
+    """Save a table that explains any tag's mean: uses, rating count and mean for each of its rated movies."""
     inputs = open_inputs(spark, source)
     pairs = tag_movie_totals(usable_ratings(inputs.ratings), usable_tags(inputs.tags))
     return write_table(with_mean(pairs), output_path(spark, output_dir, "tag_movie_stats"))
@@ -36,13 +36,16 @@ def tag_movie_stats(spark: SparkSession, source: Source, *, output_dir: str | No
 def worst_tag_uses(
     spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT, places: int = PLACES
 ) -> DataFrame:
-    """List every use of the worst-rated tags, with its user, movie and time, for moderation."""
+    """Hand moderators the stored tag rows that carry one of the worst-rated tags, repeats included."""
     inputs = open_inputs(spark, source)
     return uses_of_worst_tags(usable_ratings(inputs.ratings), usable_tags(inputs.tags), min_count, places)
 
 
 def cleaned_tag_stats(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Rate tags with their variants in case and spacing merged, and each tag counted once per movie."""
+    """Rate tags regardless of case, spacing and how often they were put on one movie.
+
+    Blank tags are left out. Accents and Unicode form still tell tags apart.
+    """
     inputs = open_inputs(spark, source)
     pairs = tag_movie_totals(finite_ratings(inputs.ratings), tag_stats.cleaned_tags(usable_tags(inputs.tags)))
     return with_mean(well_rated(tag_totals(pairs), min_count))
@@ -51,29 +54,44 @@ def cleaned_tag_stats(spark: SparkSession, source: Source, *, min_count: int = M
 def worst_tags_per_genre(
     spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT, places: int = PLACES
 ) -> DataFrame:
-    """Find the worst-rated tags within each genre."""
+    """Make a chart of the tags with the lowest means for every genre.
+
+    Only the genre's own movies count, and a tag needs more than ``min_count`` ratings among them.
+    """
     inputs = open_inputs(spark, source)
     pairs = tag_movie_totals(finite_ratings(inputs.ratings), usable_tags(inputs.tags))
     return tag_stats.worst_per_genre(pairs, movie_genres(inputs.movies), min_count, places)
 
 
 def tagger_rating_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach to each tag the rating that its user had last given the movie when tagging it."""
+    """Look up what a tagger thought of the movie: their latest rating of it no later than the tag.
+
+    Of two in the same second the higher wins. ``rating`` and ``rated_epoch`` are null if there is none.
+    """
     inputs = open_inputs(spark, source)
     return tag_stats.with_rating_as_of(usable_tags(inputs.tags), finite_ratings(inputs.ratings))
 
 
 def ratings_before_and_after_tag(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Compare for each tag how its movies were rated before and after they first got it. A rating counts once."""
+    """Check whether ratings shift once a tag appears, by splitting them at its first use on each movie.
+
+    A rating counts once for a tag, however often that was used. One of the same second counts as after.
+    """
     inputs = open_inputs(spark, source)
     return tag_stats.before_and_after(dated(finite_ratings(inputs.ratings)), dated(usable_tags(inputs.tags)), min_count)
 
 
 def distinctive_tags_per_movie(spark: SparkSession, source: Source, *, places: int = PLACES) -> DataFrame:
-    """Pick the tags that best describe each movie: often put on it, and rare elsewhere."""
+    """Label each movie with its most telling tags by TF-IDF.
+
+    The ``score`` is ``tag_uses`` times the logarithm of all tagged movies over the tag's ``tag_movies``.
+    """
     return tag_stats.distinctive_tags(usable_tags(open_inputs(spark, source).tags), places)
 
 
 def tag_cooccurrence(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Find pairs of tags that share more than ``min_count`` movies, and how much more that is than by chance."""
+    """List the tags that go together: pairs that share more than ``min_count`` movies.
+
+    ``lift`` is that number over the one expected if the two tags were independent.
+    """
     return tag_stats.cooccurring_tags(usable_tags(open_inputs(spark, source).tags), min_count)

@@ -36,7 +36,10 @@ def decode_tags(spark: SparkSession, source: Source, *, output_dir: str | None =
 
 
 def decode_audit(spark: SparkSession, source: Source, *, preview_rows: int = 5) -> DataFrame:
-    """Count the raw, decoded and dropped records of each topic, and log its schema and first rows."""
+    """Account for each topic's records as decoded or dropped, so that no loss goes unnoticed.
+
+    Both counts come from one scan. The schema and the first raw and decoded rows are logged.
+    """
     inputs = open_inputs(spark, source)
 
     def audit(feed: Feed) -> DataFrame:
@@ -51,7 +54,10 @@ def decode_audit(spark: SparkSession, source: Source, *, preview_rows: int = 5)
 
 
 def quarantine_messages(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Save every record that decoding drops, bytes unchanged, with the reason, so that it can be repaired."""
+    """Set the records that cannot be decoded aside, bytes unchanged, for someone to mend.
+
+    The ``reason`` is the first of 'no_value', 'not_an_object', 'bad_movie_id', 'bad_rating' and 'no_tag' to apply.
+    """
     topics = open_inputs(spark, source).topics
     dropped = {
         feed.name: inspect(topic.read(), feed).where(~is_accepted()).select(*POSITION, "reason", "msg_key", "msg_value")

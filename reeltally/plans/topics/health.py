@@ -14,12 +14,18 @@ from reeltally.sources.inputs import Source, open_inputs
 
 
 def topic_offset_ranges(spark: SparkSession, source: Source) -> DataFrame:
-    """List the first and last offset of every topic partition, and the records missing between them."""
+    """Reveal lost records: each partition's range of offsets, and the holes within it.
+
+    ``missing_count`` offsets are absent, in ``gap_count`` runs of at most ``largest_gap``.
+    """
     topics = open_inputs(spark, source).topics
     positions = {feed.name: topic.read().select(*POSITION) for feed, topic in topics.items()}
     return offset_ranges(stack_labelled("topic", positions))
 
 
 def key_partition_load(spark: SparkSession, source: Source, *, partition_counts: Sequence[int] = (8, 32)) -> DataFrame:
-    """Show whether more partitions would even out the ratings topic, in which a movie stays in one partition."""
+    """Preview how the keyed ratings would fall on other numbers of partitions, before resizing the topic.
+
+    A movie never leaves its partition, so no resizing brings one below its ``top_key_records``.
+    """
     return partition_load(open_inputs(spark, source).topic(RATINGS).read(), partition_counts)

@@ -18,17 +18,17 @@ from reeltally.transfer import publish, publish_lines, store_decoded
 
 
 def publish_movies(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
-    """Publish every row of the movie CSV files, keyed by movie, and show the topic's messages as text."""
+    """Send each movie line to its topic as JSON, keyed by movie, and list the topic's messages as text."""
     return _publish_and_show(spark, source, MOVIES, topics)
 
 
 def publish_ratings(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
-    """Publish every row of the rating CSV files, keyed by movie, and show the topic's messages as text."""
+    """Send each rating line to its topic as JSON, keyed by movie, and list the topic's messages as text."""
     return _publish_and_show(spark, source, RATINGS, topics)
 
 
 def publish_tags(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
-    """Publish every row of the tag CSV files, keyed by movie, and show the topic's messages as text."""
+    """Send each tag line to its topic as JSON, keyed by movie, and list the topic's messages as text."""
     return _publish_and_show(spark, source, TAGS, topics)
 
 
@@ -49,7 +49,7 @@ def publish_all_topics(
 
 
 def republish_stored_ratings(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
-    """Refill the ratings topic from the stored table, and decode it to show that the same ratings come back."""
+    """Restore a lost ratings topic from the stored table, and decode it again as proof."""
     topics = topics or empty_topics(spark)
     publish(spark, {RATINGS: fields_of_rows(open_inputs(spark, source).ratings, RATINGS)}, topics)
     decoded, _ = store_decoded(topics[RATINGS].read(), RATINGS, materialize, keep=["msg_key", "msg_partition"])

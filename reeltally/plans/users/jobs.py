@@ -11,12 +11,18 @@ from reeltally.sources.inputs import Source, open_inputs
 
 
 def user_activity_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Build one profile per user: numbers of ratings, movies and tags, mean rating and favourite genre."""
+    """Describe everyone who rated or tagged: how much they did, their mean rating and favourite genre.
+
+    The ``top_genre`` is the one with most of the distinct movies they rated.
+    """
     inputs = open_inputs(spark, source)
     tags = with_user(usable_tags(inputs.tags))
     return user_stats.activity_profiles(user_ratings(inputs.ratings), tags, movie_genres(inputs.movies))
 
 
 def user_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many users still rate movies in each month after that of their first rating."""
+    """Measure how long raters stay, in cohorts by the UTC month of their first rating.
+
+    ``retention`` is the share of a cohort that rated ``months_since`` months later.
+    """
     return user_stats.cohort_retention(dated(user_ratings(open_inputs(spark, source).ratings)))

@@ -120,3 +120,16 @@ class TotalsTable(_KeyedTable):
     def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
         return self._increments(base, versions).groupBy(*self.keys).agg(*sums).select(*self.schema.names)
+
+
+class RetractionTable(TotalsTable):
+    """A table in which a version adds rows with a ``weight`` of 1, and takes earlier ones back with one of -1.
+
+    All other columns form the key, so a filter on any of them reaches the scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, weight bigint", StructType.fromDDL(schema).names)
+
+    def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
+        return super()._merge(base, versions).where(F.col("weight") > 0)

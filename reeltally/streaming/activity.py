@@ -16,7 +16,7 @@ from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.messages import POSITION, decode
 from reeltally.operators.selection import dated, with_user
 from reeltally.sources.scratch import ScratchTable
-from reeltally.sources.tables import AppendTable, UpsertTable
+from reeltally.sources.tables import AppendTable, RetractionTable
 from reeltally.streaming.consumer import Consumer
 
 
@@ -77,7 +77,7 @@ class UserSessions(Consumer):
 
     Time is cut into slots of that length. The ratings of one slot always share a session, so they are summed first,
     and the calendar bounds what remains of even the most active user. A batch merges its slots into the saved
-    sessions of its users, and counts movies again only for the sessions that changed.
+    sessions of its users, and recounts and rewrites only the sessions that changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800) -> None:
@@ -85,9 +85,7 @@ class UserSessions(Consumer):
         self.gap = gap
         span = "start_epoch bigint, end_epoch bigint, rating_count bigint"
         self.slots = AppendTable(spark, f"{folder}/slots", f"user_id bigint, slot bigint, movie_id bigint, {span}")
-        self.sessions = UpsertTable(
-            spark, f"{folder}/sessions", f"user_id bigint, {span}, movie_count bigint", ["user_id"]
-        )
+        self.sessions = RetractionTable(spark, f"{folder}/sessions", f"user_id bigint, {span}, movie_count bigint")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         epoch = F.col("event_epoch")
@@ -101,28 +99,32 @@ class UserSessions(Consumer):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = self.slots.commit(batch.groupBy("user_id", "slot", "movie_id").agg(*_span()), version)
-        saved = self.sessions.read(before=version).join(arrived.select("user_id").distinct(), "user_id", "left_semi")
-        merged = ScratchTable(
-            self._merge(stack(saved, arrived.groupBy("user_id", "slot").agg(*_span()))),
-            changed_from=F.min(F.when(F.col("changed"), F.col("start_epoch"))),
+        slots, reach = batch.groupBy("user_id", "slot", "movie_id").agg(*_span()), Observation()
+        arrived = self.slots.commit(slots.observe(reach, (F.min("start_epoch") - self.gap).alias("start")), version)
+        saved = (
+            self.sessions.read(before=version)
+            .where(F.col("end_epoch") >= F.lit(reach.get["start"]))
+            .join(arrived.select("user_id").distinct(), "user_id", "left_semi")
         )
-        recounted = self._count_movies(merged.rows.where("changed"), merged.metrics["changed_from"])
-        self.sessions.commit(stack(merged.rows.where(~F.col("changed")), recounted), version)
-        merged.discard()
+        spans = stack(saved, arrived.groupBy("user_id", "slot").agg(*_span()))
+        touched = ScratchTable(self._in_changed_sessions(spans), start=F.min("start_epoch"))
+        merged = self._count_movies(touched.rows.groupBy("user_id", "session").agg(*_span()), touched.metrics["start"])
+        replaced = touched.rows.where(F.col("slot").isNull()).withColumn("weight", F.lit(-1))
+        self.sessions.commit(stack(merged.withColumn("weight", F.lit(1)), replaced), version)
+        touched.discard()
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("weight")
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        """Unite saved sessions and new slots that lie within the gap of each other."""
+    def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
+        """The new slots and the saved sessions within the gap of them, each with the ``session`` it now belongs to."""
         in_time = Window.partitionBy("user_id").orderBy("start_epoch", "end_epoch")
         reached = F.max("end_epoch").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spans.withColumn("follows_pause", F.col("start_epoch") - reached > self.gap)
             .withColumn("session", F.count_if("follows_pause").over(in_time))
-            .groupBy("user_id", "session")
-            .agg(*_span(), F.max("movie_count").alias("movie_count"), (F.count("slot") > 0).alias("changed"))
+            .withColumn("new_slots", F.count("slot").over(Window.partitionBy("user_id", "session")))
+            .where(F.col("new_slots") > 0)
         )
 
     def _count_movies(self, sessions: DataFrame, first_epoch: int | None) -> DataFrame:

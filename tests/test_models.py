@@ -8,9 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reeltally.models.themes import theme_mixes
 from reeltally.plans.learning import jobs
 from reeltally.plans.learning.jobs import CUTOFF_EPOCH
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
+
+THEMES = ("space", "love")
 
 
 @pytest.fixture(params=["odd_data", "sample_data"])
@@ -155,16 +158,36 @@ def test_users_lie_nearest_to_the_mean_of_their_own_segment(spark, any_data):
     assert np.sum(np.square(distances)) <= 0.75 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 
-def test_planted_themes_are_found(spark, data):
+def test_there_may_be_fewer_tastes_than_segments(spark, data):
+    data.add(
+        movies=[(1, "One", "Drama"), (2, "Two", "Noir"), (3, "Three", None)],
+        ratings=[(user, movie, 3.0, None) for user, movie in ((1, 1), (2, 1), (3, 2), (4, 3), (None, 1))],
+    )
+    found = {user: rest for user, *rest in rows_of(jobs.user_taste_segments(spark, data.path))}
+    assert found.keys() == {1, 2, 3} and found[1] == found[2] != found[3]
+    assert [distance for _, distance in found.values()] == [0, 0, 0]
+
+
+@pytest.fixture
+def two_themes():
+    """Pairs of movie and tag, in which even movies are about space and odd ones about love."""
     draw = random.Random(0)
-    themes = [[f"{name} {number}" for number in range(6)] for name in ("space", "love")]
-    planted = [(1, movie, tag, 1) for movie in range(200) for tag in draw.sample(themes[movie % 2], 4)]
-    data.add(movie_tags=[*planted, (None, 500, "only here", None), (1, None, "space 1", 1), (1, 501, None, 1)])
+    return [(movie, f"{THEMES[movie % 2]} {number}") for movie in range(200) for number in draw.sample(range(6), 4)]
+
 
+def test_planted_themes_are_found(spark, data, two_themes):
+    odd = [(500, "only here"), (None, "space 1"), (501, None)]
+    data.add(movie_tags=[(None, movie, tag, None) for movie, tag in two_themes + odd])
     result = rows_of(jobs.learn_tag_themes(spark, data.path, themes=2))
     mixes = grouped((movie, (weight, name)) for movie, _, name, weight in result)
     assert mixes.keys() == {*range(200), 500} and [weight for weight, _ in mixes[500]] == [0.5, 0.5]
     for movie in range(200):
         weight, name = max(mixes[movie])
         assert sum(weight for weight, _ in mixes[movie]) == pytest.approx(1)
-        assert weight > 0.8 and set(name.split(" | ")) <= set(themes[movie % 2])
+        assert weight > 0.8 and all(tag.startswith(THEMES[movie % 2]) for tag in name.split(" | "))
+
+
+def test_tags_beyond_the_named_ones_still_count(spark, two_themes):
+    mixes = theme_mixes(frame(spark, "movie_id bigint, tag string", two_themes), themes=2, seed=0, named_tags=6)
+    main = {movie: theme for movie, theme, _, weight in rows_of(mixes) if weight > 0.5}
+    assert len(main) == 200 and abs(np.corrcoef([movie % 2 for movie in main], list(main.values()))[0, 1]) > 0.8

@@ -9,7 +9,7 @@ from reeltally.sources.inputs import Inputs
 from reeltally.streaming.consumer import Consumer
 from reeltally.streaming.ingest import TopicIngest
 from reeltally.streaming.rankings import TopRatedMovies
-from tests.support import DataFolder, assert_matches_plain_sql, records, rows_of
+from tests.support import DataFolder, assert_matches_plain_sql, assert_same_rows, records, rows_of
 
 
 def crash_after_saving(monkeypatch, crash_version):
@@ -41,6 +41,23 @@ def test_job_resumes_and_matches_its_statement(spark, odd_parts, tmp_path, outpu
     assert_matches_plain_sql(JOBS[name](spark, inputs, output_dir=output_dir), JOBS[name], data)
 
 
+def test_a_late_rating_at_just_the_gap_joins_two_sessions_and_leaves_the_others_alone(spark, data, output_dir):
+    for epochs in ([1_000, 10_000, 13_600, 20_000], [11_800]):
+        data.add(rating_messages=records(RATINGS, [(1, 7, 3.0, epoch) for epoch in epochs], first_offset=epochs[0]))
+        sessions = JOBS["stream_user_sessions"](spark, data.path, output_dir=output_dir)
+    assert_same_rows(sessions, [(1, 1_000, 1_000, 1, 1), (1, 10_000, 13_600, 3, 1), (1, 20_000, 20_000, 1, 1)])
+    written = spark.read.parquet(f"{output_dir}/user_sessions/sessions/changes/version=2")
+    assert_same_rows(written.select("end_epoch", "weight"), [(10_000, -1), (13_600, -1), (13_600, 1)])
+
+
+def test_a_tag_meets_a_rating_of_an_earlier_run_just_an_hour_before(spark, data, output_dir):
+    data.add(rating_messages=records(RATINGS, [(1, 7, 3.0, 9_999), (1, 7, 4.0, 10_000)]))
+    JOBS["stream_match_tags_to_ratings"](spark, data.path, output_dir=output_dir)
+    data.add(tag_messages=records(TAGS, [(1, 7, "late", 13_600)]))
+    matches = JOBS["stream_match_tags_to_ratings"](spark, data.path, output_dir=output_dir)
+    assert rows_of(matches.select("tag", "rating", "lag_seconds")) == [("late", 4.0, 3_600)]
+
+
 def test_a_running_job_refreshes_its_ranking_after_each_batch(spark, data, output_dir):
     job = TopRatedMovies(spark, output_dir, min_count=0, places=1)
     data.add(rating_messages=records(RATINGS, [(1, 1, 5.0, 1), (1, 2, 4.0, 1)]))
