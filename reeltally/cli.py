@@ -66,7 +66,8 @@ def _run(arguments: argparse.Namespace) -> None:
     topics = _topics(spark, arguments) if arguments.topics else None
     locations = {"topics": topics, "output_dir": arguments.output}
     settings = {name: value for name, value in locations.items() if name in accepted} | settings
-    result = job(spark, Inputs(spark, arguments.data, topics), **settings)
+    inputs = Inputs(spark, arguments.data, topics, stream_options=dict(arguments.topic_option))
+    result = job(spark, inputs, **settings)
     if arguments.save:
         result = write_table(result, arguments.save)
     result.show(PREVIEW_ROWS, truncate=60)

@@ -4,8 +4,9 @@ from statistics import fmean
 import pytest
 
 from reeltally.cli import main
+from reeltally.feeds import RATINGS
 from reeltally.plans.registry import JOBS
-from tests.support import csv_files, rows_of
+from tests.support import csv_files, records, rows_of
 
 
 def test_files_are_generated_published_and_reported_on(spark, tmp_path):
@@ -28,6 +29,13 @@ def test_any_job_runs_by_name_with_settings(spark, data, output_dir):
     assert rows_of(spark.read.parquet(output_dir)) == [("good", 1, 1, 4.0)]
 
 
+def test_a_stream_takes_batches_of_the_given_size(spark, data, output_dir):
+    data.add(rating_messages=records(RATINGS, [(1, 1, 4.0, 1)] * 2))
+    limit = ["--topic-option", "maxFilesPerTrigger=1"]
+    main(["run", "stream_dedupe_ratings", "--data", data.path, "--output", output_dir, *limit])
+    assert rows_of(spark.read.parquet(f"{output_dir}/distinct_ratings/table").select("rating", "version")) == [(4.0, 2)]
+
+
 def test_an_unknown_setting_is_refused():
     with pytest.raises(SystemExit, match="has no setting colour. It has: min_count"):
         main(["run", "tag_rating_stats", "--set", "colour=red"])

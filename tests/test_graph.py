@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import bipartite, graph
 from reeltally.operators.bipartite import Bipartite
-from reeltally.plans.graph.jobs import audience_communities
-from tests.support import assert_same_rows, frame, rows_of
+from reeltally.plans.graph.jobs import audience_communities, bias_adjusted_movie_scores, dense_rating_core
+from tests.support import assert_matches_plain_sql, assert_same_rows, frame, rows_of
 
 LINKS = "user_id bigint, movie_id bigint"
 
@@ -40,7 +40,14 @@ def test_values_reach_every_link_and_a_hub_is_spread_over_tasks(spark, monkeypat
     assert len({task for _, movie, _, task in sent if movie == 0}) > 2
 
 
-def test_planted_communities_are_found_despite_a_blockbuster(spark, data):
+@pytest.mark.parametrize("job", [dense_rating_core, bias_adjusted_movie_scores])
+def test_loops_give_the_same_result_without_broadcasting_nodes(spark, odd_data, large_graph, job):
+    assert_matches_plain_sql(job(spark, odd_data.path), job, odd_data)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_planted_communities_are_found_despite_a_blockbuster(spark, data, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(bipartite, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     draw = random.Random(0)
     links = {(user, user % 3 * 100 + movie) for user in range(120) for movie in draw.sample(range(10), 7)}
     links |= {(user, 999) for user in range(120)}

@@ -95,10 +95,18 @@ def test_recommendations_beat_chance_and_vary_more_than_a_chart(spark, sample_da
 
 
 def test_tag_effects_are_as_good_as_the_closed_form(spark, any_data):
-    means = dict(any_data.sql("SELECT movie_id, avg(rating) FROM finite_ratings GROUP BY 1 HAVING count(*) > 10"))
-    links = any_data.sql("SELECT DISTINCT tag, movie_id FROM usable_tags")
+    assert_tag_effects_are_optimal(spark, any_data)
+
+
+def test_tag_effects_are_as_good_without_broadcasting_tags(spark, odd_data, large_graph):
+    assert_tag_effects_are_optimal(spark, odd_data)
+
+
+def assert_tag_effects_are_optimal(spark, data):
+    means = dict(data.sql("SELECT movie_id, avg(rating) FROM finite_ratings GROUP BY 1 HAVING count(*) > 10"))
+    links = data.sql("SELECT DISTINCT tag, movie_id FROM usable_tags")
     tagged = {tag: set(movies) for tag, movies in grouped(link for link in links if link[1] in means).items()}
-    result = rows_of(jobs.tag_effect_model(spark, any_data.path))
+    result = rows_of(jobs.tag_effect_model(spark, data.path))
     features = [(tag, len(movies)) for tag, movies in tagged.items() if len(movies) > 10]
     assert_same_rows([row[:2] for row in result], features)
 
