@@ -32,7 +32,12 @@ class Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows; 0 for the first."""
-    return Running(value, F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
+    return Running(value, F.sum, _add)
+
+
+def sum_after(value: Column) -> Running:
+    """The sum over later rows; 0 for the last."""
+    return Running(value, F.sum, _add, F.desc)
 
 
 def max_before(value: Column) -> Running:
@@ -62,6 +67,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     )
 
 
+def _add(first: Column, second: Column) -> Column:
+    return F.zeroifnull(first) + F.zeroifnull(second)
+
+
 def _carried_into_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
     """For the outermost groups of each slice, the aggregates of their rows in the other slices."""
     ends = sliced.groupBy("_slice").agg(F.min("_group").alias("_first"), F.max("_group").alias("_last"))

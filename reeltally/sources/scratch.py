@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reeltally.sources import filesystem
 
+Table = TypeVar("Table", bound="ScratchTable")
+
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -39,7 +45,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 class ScratchTable:
-    """Rows written to a new folder, which is removed on :meth:`discard` or when the application ends.
+    """Rows written to a new folder, which is removed on :meth:`discard`, with its :func:`scratch_scope` or at exit.
 
     The aggregates given as ``metrics`` are measured during the write, at no further pass over the rows.
     """
@@ -53,6 +59,8 @@ class ScratchTable:
         self.metrics: dict[str, Any] = observation.get if metrics else {}
         self._filesystem, self._location = filesystem.resolve(rows.sparkSession, path)
         self._filesystem.deleteOnExit(self._location)
+        if scope := _open_scope.get():
+            scope.tables.append(self)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> ScratchTable:
         """The next state of a loop, which may be computed from this one. This one is discarded."""
@@ -66,6 +74,34 @@ class ScratchTable:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
+class ScratchScope:
+    """The scratch tables that were made within a :func:`scratch_scope`."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.tables: list[ScratchTable] = []
+        self._outer = outer
+
+    def keep(self, table: Table) -> Table:
+        """Let a table outlive this scope, as part of the one around it."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Discards the scratch tables made inside it. Also a decorator, for a function that saves its result."""
+    scope = ScratchScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        for table in scope.tables:
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several readers."""
     return ScratchTable(rows).rows
