@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.words import Words, bounds_of, chunks, places_within, segment_sums, split_words
 
-ORDER = 4
+ORDER = 5
 BEAM = 12
 MIN_SPACED_LETTERS = 3
 

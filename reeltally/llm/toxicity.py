@@ -1,12 +1,14 @@
 """Toxicity of whole texts, scored after their disguised words are restored.
 
-A few words make a text toxic however long it is, so the score is a noisy OR: each *cue* in the text, a word or the
-beginning of one, independently makes it toxic with a learned probability. Cues are learned from labels alone, in
-whatever languages those cover.
+A few words make a text toxic however long it is, so the score is a noisy OR: each *cue* in the text independently
+makes it toxic with a learned probability. A cue is a word, or a stem with which longer words begin. The first, second
+and third word with a stem have a probability each, since one such word may be innocent where several are not. Cues
+are learned from labels alone, in whatever languages those cover.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,17 +25,18 @@ from reeltally.llm.staging import Staged
 MAX_LABELLED = 20_000
 MAX_CANDIDATE_CUES = 1_000
 THRESHOLD = 0.3
-STEM_LENGTHS = range(3, 8)
+STEM_LENGTHS = range(3, 11)
+WORDS_PER_STEM = 3
 
 # A cue must raise the log-likelihood of the labels by this much among the documents that no other cue explains.
-MIN_GAIN = 10.0
+MIN_GAIN = 12.0
 # A cue that explains nothing new must stand on its own: by its gain, its share of the toxic documents, and by not
 # being the shadow of a single other cue.
-MIN_SOLE_GAIN = 14.0
-MIN_SOLE_SHARE = 0.02
+MIN_SOLE_GAIN = 10.0
+MIN_SOLE_SHARE = 0.01
 MAX_OVERLAP = 0.9
 
-_STEM_DISCOUNT = 0.9
+_STEM_DISCOUNT = 0.7
 _EM_STEPS = 30
 
 
@@ -52,22 +55,24 @@ class ToxicityModel:
         sample = Staged(_without_copies(restored), toxic=F.count_if("label"))
 
         candidates = _candidate_cues(sample)
-        present, mentions, is_toxic = _occurrences(sample.rows, candidates)
+        mentions, is_toxic = _mentions(sample.rows, candidates)
         sample.discard()
-        chosen = _choose_cues(candidates, present, mentions, is_toxic)
-        self.base_rate, strengths = _fit_noisy_or(present[chosen], is_toxic)
-        # A cue that ends in a space is a whole word.
-        self.cues: dict[str, float] = {candidates[cue]: float(p) for cue, p in zip(chosen, strengths, strict=True)}
+        chosen = _choose_cues(candidates, mentions, is_toxic)
+        self.base_rate, strengths = _fit_noisy_or(mentions[chosen], is_toxic)
+        # A cue that ends in a space is a whole word, and has only a first strength.
+        self.cues: dict[str, np.ndarray] = dict(zip((candidates[cue] for cue in chosen), strengths, strict=True))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. It is read whole; a null or empty one gets the base rate."""
-        cues, spared, base_rate = list(self.cues), 1 - np.array(list(self.cues.values())), self.base_rate
+        cues, base_rate = list(self.cues), self.base_rate
+        spared = [np.cumprod(1 - strengths) for strengths in self.cues.values()]
 
         @F.arrow_udf("double")
         def noisy_or(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             find = _cue_finder(cues)
             for texts in batches:
-                clean = np.array([spared[sorted(find(text.as_py()))].prod() for text in texts])
+                found = (find(text.as_py()) for text in texts)
+                clean = np.array([math.prod(spared[cue][words - 1] for cue, words in of_text) for of_text in found])
                 yield pa.array(1 - (1 - base_rate) * clean)
 
         return noisy_or(self.deobfuscator.restore(text))
@@ -88,13 +93,13 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 def _candidate_cues(sample: Staged) -> list[str]:
     """The words and stems that lean most surely towards toxic documents."""
-    words = F.array_distinct(F.array_remove(F.split("text", " "), ""))
-    split = sample.rows.withColumn("words", F.transform(words, lambda word: F.concat(word, F.lit(" "))))
+    split = sample.rows.withColumn("words", F.array_distinct(F.array_remove(F.split("text", " "), "")))
+    whole = F.transform("words", lambda word: F.concat(word, F.lit(" ")))
 
     def stems(length: int) -> Column:
-        return F.transform("words", lambda word: F.substring(word, 1, length))
+        return F.transform(F.filter("words", lambda word: F.length(word) > length), lambda word: word.substr(1, length))
 
-    cues = split.select("label", F.explode(F.array_distinct(F.concat("words", *map(stems, STEM_LENGTHS)))).alias("cue"))
+    cues = split.select("label", F.explode(F.array_distinct(F.concat(whole, *map(stems, STEM_LENGTHS)))).alias("cue"))
     counted = cues.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count("*").alias("seen"))
     lift = F.col("toxic") / F.col("seen") * sample.count / max(sample.metrics["toxic"], 1)
     leaning = counted.where((F.col("toxic") > 1) & (lift > 1))
@@ -102,79 +107,88 @@ def _candidate_cues(sample: Staged) -> list[str]:
     return [row["cue"] for row in best.collect()]
 
 
-def _cue_finder(cues: Sequence[str]) -> Callable[[str], Counter]:
-    """A function that counts the cues of a restored text by their numbers, in one pass over it."""
+def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[tuple[int, int]]]:
+    """A function that lists the cues of a restored text by number, each with its distinct words up to the limit."""
     if not cues:
-        return lambda text: Counter()
+        return lambda text: []
     automaton = ahocorasick.Automaton()
     for number, cue in enumerate(cues):
         automaton.add_word(f" {cue}", number)
     automaton.make_automaton()
-    return lambda text: Counter(number for _, number in automaton.iter(f" {text} "))
 
+    def find(text: str) -> list[tuple[int, int]]:
+        padded = f" {text} "
+        endings = {(cue, padded[last : padded.index(" ", last)]) for last, cue in automaton.iter(padded)}
+        # An ending of one character is the stem's own last one, and such a word is not longer than the stem.
+        counts = Counter(cue for cue, ending in endings if len(ending) != 1)
+        return sorted((cue, min(words, WORDS_PER_STEM)) for cue, words in counts.items())
 
-def _occurrences(sample: DataFrame, cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each cue is in each sampled document, how often it is mentioned in all, and the documents' labels."""
+    return find
+
+
+def _mentions(sample: DataFrame, cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words with each cue in each sampled document, and the documents' labels."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _cue_finder(cues)
         for batch in batches:
-            found = [list(find(text.as_py()).items()) for text in batch["text"]]
+            found = [find(text.as_py()) for text in batch["text"]]
             yield pa.record_batch({"label": batch["label"], "found": pa.array(found, pa.map_(pa.int32(), pa.int32()))})
 
     table = sample.mapInArrow(count, "label boolean, found map<int, int>").toArrow()
-    present, mentions = np.zeros((len(cues), len(table)), bool), np.zeros(len(cues))
+    mentions = np.zeros((len(cues), len(table)), np.uint8)
     for document, found in enumerate(table["found"]):
-        numbers, times = (column.to_numpy() for column in found.values.flatten())
-        present[numbers, document] = True
-        mentions[numbers] += times
-    return present, mentions, table["label"].to_numpy()
+        numbers, words = (column.to_numpy() for column in found.values.flatten())
+        mentions[numbers, document] = words
+    return mentions, table["label"].to_numpy()
 
 
 def _gains(packed: np.ndarray, is_toxic: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """How much each cue raises the log-likelihood of the labels ``among`` some documents; 0 if it leans clean."""
+    """How much each packed set of documents raises the log-likelihood of the labels; 0 if it leans clean."""
 
     def fit(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / np.maximum(toxic + clean, 1)) for part in (toxic, clean))
 
     classes = (among & is_toxic, among & ~is_toxic)
-    toxic, clean = (np.bitwise_count(packed & np.packbits(rows)).sum(axis=1, dtype=np.int64) for rows in classes)
+    toxic, clean = (np.bitwise_count(packed & np.packbits(rows)).sum(axis=-1, dtype=np.int64) for rows in classes)
     all_toxic, all_clean = (rows.sum() for rows in classes)
     gains = fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean)
     return np.where(toxic * all_clean > clean * all_toxic, gains, 0.0)
 
 
-def _choose_cues(cues: Sequence[str], present: np.ndarray, mentions: np.ndarray, is_toxic: np.ndarray) -> list[int]:
+def _choose_cues(cues: Sequence[str], mentions: np.ndarray, is_toxic: np.ndarray) -> list[int]:
     """Greedily explain the toxic documents, then add the cues that stand on their own."""
     if not cues:
         return []
     discount = np.array([1.0 if cue.endswith(" ") else _STEM_DISCOUNT for cue in cues])
-    lengths, packed = np.array([len(cue) for cue in cues]), np.packbits(present, axis=1)
+    lengths = np.array([len(cue) for cue in cues])
+    more_than = np.stack([np.packbits(mentions > words, axis=1) for words in range(WORDS_PER_STEM)])
+    chosen, unexplained = [], np.ones(len(is_toxic), bool)
 
     def ranked(gains: np.ndarray, least: float) -> list[int]:
-        order = np.lexsort((-lengths, -mentions, -gains * discount))
-        return order[gains[order] >= least].tolist()
-
-    chosen, unexplained = [], np.ones(len(is_toxic), bool)
-    sole_gains = _gains(packed, is_toxic, unexplained)
-    while useful := ranked(_gains(packed, is_toxic, unexplained), MIN_GAIN):
-        chosen.append(useful[0])
-        unexplained &= ~present[useful[0]]
-
-    in_toxic = present[:, is_toxic]
-    for cue in ranked(sole_gains, MIN_SOLE_GAIN):
-        overlap = in_toxic[chosen][:, in_toxic[cue]].mean(axis=1).max()
+        order = np.lexsort((-lengths, -gains * discount))
+        return [cue for cue in order[gains[order] >= least].tolist() if cue not in chosen]
+
+    sole_gains = gains = _gains(more_than, is_toxic, unexplained)
+    while useful := ranked(gains.sum(axis=0), MIN_GAIN):
+        chosen.append(best := useful[0])
+        unexplained &= mentions[best] <= gains[:, best].argmax()
+        gains = _gains(more_than, is_toxic, unexplained)
+
+    in_toxic = mentions[:, is_toxic] > 0
+    for cue in ranked(sole_gains[0], MIN_SOLE_GAIN):
+        overlap = in_toxic[chosen][:, in_toxic[cue]].mean(axis=1).max(initial=0)
         if in_toxic[cue].mean() >= MIN_SOLE_SHARE and overlap < MAX_OVERLAP:
             chosen.append(cue)
     return chosen
 
 
-def _fit_noisy_or(present: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.ndarray]:
-    """The base rate and the strength of each cue, by expectation maximisation.
+def _fit_noisy_or(mentions: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.ndarray]:
+    """The base rate and the strengths of each cue's first words, by expectation maximisation.
 
-    The base rate is a cue that every document has. No strength exceeds what one more clean document would leave.
+    The base rate is a cause that every document has. No strength exceeds what one more clean document would leave.
     """
-    causes = np.vstack([np.ones(len(is_toxic), bool), present])
+    causes = np.vstack([np.ones(len(is_toxic), bool), *(mentions > words for words in range(WORDS_PER_STEM))])
     seen, in_toxic = causes.sum(axis=1), causes[:, is_toxic].astype(float)
     strengths = ceilings = in_toxic.sum(axis=1) / (seen + 1)
     for _ in range(_EM_STEPS):
@@ -182,4 +196,4 @@ def _fit_noisy_or(present: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.
         strengths = np.minimum(strengths * (in_toxic @ (1 / explained)) / np.maximum(seen, 1), ceilings)
     # Rounding hides the order in which the documents were summed.
     strengths = strengths.round(9)
-    return float(strengths[0]), strengths[1:]
+    return float(strengths[0]), strengths[1:].reshape(WORDS_PER_STEM, len(mentions)).T
