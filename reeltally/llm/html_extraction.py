@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.html_page import Element, Page
@@ -25,10 +25,10 @@ PATHS_PER_HOST = 8
 
 # A path that wins on fewer of the pages that nominate it is a wrapper or a side column.
 _MIN_WIN_RATE = 0.25
+# A path with the same text on all of at least this many pages is part of the template, unless it holds their title.
+_MIN_TEMPLATE_PAGES = 3
 
-_NOMINATIONS = pa.schema(
-    {"site": pa.int64(), "path": pa.int64(), "won": pa.bool_(), "percent": pa.int64(), "digest": pa.int64()}
-)
+_NOMINATION = "site bigint, path bigint, won boolean, percent bigint, has_title boolean, digest bigint"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,23 +42,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = host_of(F.col("url"))
     pages = pages.select("page_id", "url", "html", F.when(host != "", F.xxhash64(host)).alias("site"))
     voters = pages.where(F.col("site").isNotNull()).select("site", "html")
-    nominations = voters.mapInArrow(_nominate, "site bigint, path bigint, won boolean, percent bigint, digest bigint")
+    nominations = voters.mapInArrow(_nominate, _NOMINATION)
     guided = pages.join(Staged(_winning_paths(nominations)).lookup, "site", "left")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, path string"
     return guided.mapInArrow(_extract, schema)
 
 
 def _winning_paths(nominations: DataFrame) -> DataFrame:
-    """The best ``paths`` of each ``site``, in order. One whose text is the same on all its pages comes last."""
+    """For each ``site``, its best ``paths`` in order, and the ``fixed`` ones, whose text belongs to its template."""
+    never_changes = (F.count("*") >= _MIN_TEMPLATE_PAGES) & (F.min("digest") == F.max("digest"))
     tallies = nominations.groupBy("site", "path").agg(
-        ((F.count("*") > 1) & (F.min("digest") == F.max("digest"))).alias("is_fixed"),
+        (never_changes & ~F.bool_or("has_title")).alias("is_fixed"),
         (F.count_if("won") < _MIN_WIN_RATE * F.count("*")).alias("is_weak"),
         F.count_if("won").alias("wins"),
         F.sum("percent").alias("support"),
     )
-    order = ["is_fixed", "is_weak", F.desc("wins"), F.desc("support"), "path"]
-    best = top_per_group(tallies, ["site"], order, PATHS_PER_HOST)
-    return best.groupBy("site").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    order = ["is_weak", F.desc("wins"), F.desc("support"), "path"]
+    best = top_per_group(tallies, ["site", "is_fixed"], order, PATHS_PER_HOST)
+
+    def listed(wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "path"))))["path"]
+
+    is_fixed = F.col("is_fixed")
+    return best.groupBy("site").agg(listed(~is_fixed).alias("paths"), listed(is_fixed).alias("fixed"))
 
 
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,23 +75,29 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = [(path, found[0]) for path, found in _by_path(page).items() if found[0].score]
             for place, (path, container) in enumerate(best[:NOMINATIONS_PER_PAGE]):
                 percent = round(100 * container.score / best[0][1].score)
-                rows.append((site, path, place == 0, percent, _digest("".join(page.blocks(container)))))
+                digest = _digest("".join(page.blocks(container)))
+                rows.append((site, path, place == 0, percent, container.has_title, digest))
         if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_NOMINATIONS)
+            names = [column.split()[0] for column in _NOMINATION.split(",")]
+            yield pa.record_batch(list(zip(*rows, strict=True)), names)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["html"]):
             part = batch[rows]
-            pages = zip(part["html"].to_pylist(), part["paths"].to_pylist(), strict=True)
-            texts, paths = zip(*(_main_text(Page(html), winners or ()) for html, winners in pages), strict=True)
+            found = map(_main_text, *(part[name].to_pylist() for name in ("html", "paths", "fixed")))
+            texts, paths = zip(*found, strict=True)
             yield pa.record_batch({"page_id": part["page_id"], "url": part["url"], "text": texts, "path": paths})
 
 
-def _main_text(page: Page, winners: Sequence[int]) -> tuple[str, str]:
+def _main_text(html: str | None, winners: Sequence[int] | None, fixed: Sequence[int] | None) -> tuple[str, str]:
+    page = Page(html)
     containers = _by_path(page)
-    best, *alike = containers[next(path for path in (*winners, *containers) if path in containers)]
+    voted = [path for path in winners or () if path in containers]
+    best, *alike = containers[voted[0] if voted else next(iter(containers))]
+    for path in fixed if voted else ():
+        page.remove(containers.get(path, ()))
     # Containers that share a path are parts of one article, unless the path is a bare div or cell, which fits anything.
     parts = [best] if best.step in ("div", "td") else sorted([best, *alike], key=lambda part: part.start)
     return "\n\n".join(block for part in parts for block in page.blocks(part)), best.path

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -108,6 +108,12 @@ class Page(HTMLParser):
                 parts.setdefault(block, []).append(text)
         return filter(None, (" ".join("".join(texts).split()) for texts in parts.values()))
 
+    def remove(self, containers: Iterable[Element]) -> None:
+        """Treat the text of these containers as furniture."""
+        for container in containers:
+            for _, owner, _ in self._pieces[container.start : container.stop]:
+                owner.is_furniture = True
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._block += 1
