@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.staging import Staged
@@ -21,6 +21,8 @@ from reeltally.operators.joins import skew_join
 
 SIGNATURES_PER_BLOCK = 1_000
 
+_SAMPLE_SIZE = 20_000
+_MIN_HOT_COUNT = 5
 _COMPARED_AT_ONCE = 16
 
 
@@ -62,13 +64,20 @@ class Layout:
         return close
 
 
-def shared_buckets(signatures: DataFrame, layout: Layout) -> Staged:
-    """``key``, ``id`` and the key's least id as ``leader``, for the keys that several ids' signatures share."""
-    keys = _keys(signatures, layout)
-    spans = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = Staged(spans.where(F.col("leader") < F.col("last")).drop("last"))
-    buckets = Staged(keys.join(shared.lookup, "key"))
-    shared.discard()
+def shared_buckets(signatures: Staged, layout: Layout) -> Staged:
+    """``key``, ``id`` and one of the key's ids as its ``leader``, for the keys that several ids' signatures share.
+
+    A key that recurs in a sample is shared for certain and needs no grouping. That takes out every key hot enough
+    to burden a task, so the others can be grouped in a single shuffle.
+    """
+    sample = signatures.rows.where(F.pmod(F.xxhash64("id"), F.lit(signatures.count // _SAMPLE_SIZE + 1)) == 0)
+    counted = _keys(sample, layout).groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
+    hot = Staged(counted.where(F.col("count") >= _MIN_HOT_COUNT).drop("count"))
+    keys, bucket = _keys(signatures.rows, layout), Window.partitionBy("key")
+    ends = {"leader": F.min("id").over(bucket), "last": F.max("id").over(bucket)}
+    others = keys.join(hot.lookup, "key", "left_anti").withColumns(ends).where(F.col("leader") < F.col("last"))
+    buckets = Staged(keys.join(hot.lookup, "key").union(others.drop("last")))
+    hot.discard()
     return buckets
 
 

@@ -56,7 +56,7 @@ def near_duplicate_groups(
     originals = Staged(by_set.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     copied = originals.rows.where(F.col("copies") > 1).select("digest", F.col("id").alias("original"))
     equal = skew_join(sketches.rows.where(can_link).select("id", "digest"), copied, "digest").select("id", "original")
-    similar = _similar(texts, originals.rows, shingle_words, min_similarity, layout)
+    similar = _similar(texts, originals, shingle_words, min_similarity, layout)
     components = connected_components(equal.union(similar))
     originals.discard()
     return with_component(sketches.rows, components).select(
@@ -83,11 +83,11 @@ def drop_near_duplicates(
 
 
 def _similar(
-    texts: DataFrame, originals: DataFrame, shingle_words: int, min_similarity: float, layout: hamming.Layout
+    texts: DataFrame, originals: Staged, shingle_words: int, min_similarity: float, layout: hamming.Layout
 ) -> DataFrame:
     """Pairs of ids that connect the originals just as all links between close signatures would."""
     buckets = hamming.shared_buckets(originals, layout)
-    members = Staged(originals.join(buckets.rows.select("id").distinct(), "id").select("id", "size", "signature"))
+    members = Staged(originals.rows.select("id", "size", "signature").join(buckets.rows.select("id").distinct(), "id"))
     leader_pairs = Staged(hamming.close_leaders(buckets.rows, members.rows, layout))
     homes = _homes(members.rows, leader_pairs.rows)
 
