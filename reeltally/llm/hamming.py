@@ -7,8 +7,10 @@ chunk is masked in turn to make a key, so two such signatures are certain to sha
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.staging import Staged
-from reeltally.llm.tiles import TILE, block_count, first_blocks, into_tiles, sides
+from reeltally.llm.tiles import TILE, block_count, first_blocks, into_tiles
+from reeltally.llm.words import bounds_of
 from reeltally.operators.joins import skew_join
 
 SIGNATURES_PER_BLOCK = 1_000
@@ -101,8 +104,8 @@ def close_homes(buckets: DataFrame, places: DataFrame, signatures: DataFrame, la
     are compared only with the rest, so a bucket of copies that are already linked costs next to nothing.
     """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, layout)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_compare_tiles(batch, layout) for batch in batches)
 
     members = buckets.select("key", "id").join(places, "id")
     in_core, cores, others = F.col("component") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
@@ -110,8 +113,12 @@ def close_homes(buckets: DataFrame, places: DataFrame, signatures: DataFrame, la
     dealt = skew_join(members, Staged(_open_buckets(members)).lookup, "key").withColumn("block", block)
     signed = dealt.join(signatures.select("id", "signature"), "id")
     tiles = into_tiles(signed, first_blocks(F.when(in_core, others).otherwise(others + cores)))
-    grouped = tiles.select("key", *TILE, "block", "id", "component", "home", "signature").groupBy("key", *TILE)
-    return grouped.applyInArrow(compare, "id bigint, partner_home bigint")
+    member = F.struct("block", "id", "component", "home", "signature")
+    gathered = tiles.groupBy("key", *TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    found = gathered.mapInArrow(compare, "id bigint, homes array<bigint>")
+    # An id finds much the same homes in all its buckets, so its lists are merged before they are unfolded.
+    by_id = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
+    return by_id.select("id", F.explode("homes").alias("partner_home"))
 
 
 def _keys(signatures: DataFrame, layout: Layout) -> DataFrame:
@@ -141,15 +148,19 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return buckets.where("is_open").drop("is_open")
 
 
-def _compare_tile(tile: pa.Table, layout: Layout) -> pa.Table:
-    tile, left, right = sides(tile)
-    ids, components, homes = (tile[name].to_numpy() for name in ("id", "component", "home"))
-    matrix = layout.matrix(tile["signature"])
-    apart = (components[left, None] != components[right]) & (homes[left, None] != homes[right])
-    a, b = np.nonzero(apart & layout.closeness(matrix[left], matrix[right]))
-    b += right.start
-    distinct_homes, home_numbers = np.unique(homes, return_inverse=True)
-    wanted = np.zeros((len(ids), len(distinct_homes)), bool)
-    wanted[a, home_numbers[b]] = wanted[b, home_numbers[a]] = True
-    member, home = np.nonzero(wanted)
-    return pa.table({"id": ids[member], "partner_home": distinct_homes[home]})
+def _compare_tiles(tiles: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
+    """Each ``id`` that has a close partner in these tiles, with the ``homes`` of its partners."""
+    members, bounds = tiles["members"].flatten(), bounds_of(tiles["members"].value_lengths()).tolist()
+    blocks, ids, components, homes = (members.field(name).to_numpy() for name in ("block", "id", "component", "home"))
+    matrix = layout.matrix(members.field("signature"))
+    wanted: defaultdict[int, set[int]] = defaultdict(set)
+    for (start, stop), low, high in zip(pairwise(bounds), *(tiles[name].to_pylist() for name in TILE), strict=True):
+        left = slice(start, start + blocks[start:stop].searchsorted(low, "right"))
+        right = slice(start + blocks[start:stop].searchsorted(high), stop)
+        apart = (components[left, None] != components[right]) & (homes[left, None] != homes[right])
+        close = apart & layout.closeness(matrix[left], matrix[right])
+        for own, other, partners in ((left, right, close), (right, left, close.T))[: 1 if low == high else 2]:
+            for row in np.flatnonzero(partners.any(axis=1)):
+                wanted[int(ids[own][row])].update(homes[other][partners[row]].tolist())
+    lists = pa.array([sorted(of_id) for of_id in wanted.values()], pa.list_(pa.int64()))
+    return pa.record_batch({"id": pa.array(list(wanted), pa.int64()), "homes": lists})
