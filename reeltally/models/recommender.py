@@ -3,6 +3,7 @@
 A movie's score for a user is the share of all users who liked it, plus the mean chance that someone who rated
 one of the user's movies went on to like it. Only neighbours of the user's movies have that second part, so the
 best movies are among those neighbours and the best-liked unrated ones. No user is scored against the whole catalog.
+Neighbours come from MinHash signatures of all audiences, so no pairs of a user's movies are formed either.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.movie_stats import HIGH_RATING
-from reeltally.operators.overlap import similar_movies
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
-# The model's neighbours of a movie. Scoring costs in proportion, and twice as many predicted later likes no better.
+# The model's neighbours of a movie. Scoring costs in proportion.
 NEIGHBOURS = 5
 # Raters added to a movie's audience, so that overlaps with a small audience count for less.
 AUDIENCE_DAMPING = 20
+HASHES = 32
 
+_LEADERS_PER_BUCKET = 2
+_MIN_COLLISIONS = 2
 _RANKS_PER_ROW = 1_000
 
 
@@ -40,7 +43,7 @@ def recommend(ratings: DataFrame, places: int, neighbours: int = NEIGHBOURS) ->
     lift = (F.col("chance") / F.col("rated")).alias("lift")
     evidence = stack(
         led_to.select("user_id", F.col("similar_id").alias("movie_id"), "appeal", lift),
-        _best_liked(users.rows, _chart(movies, users.metrics["most"] + places), places),
+        _best_liked(users.rows, links, _chart(movies, users.metrics["most"] + places), places),
         links.select("user_id", "movie_id", F.lit(True).alias("is_rated")),
     )
     candidates = (
@@ -54,11 +57,22 @@ def recommend(ratings: DataFrame, places: int, neighbours: int = NEIGHBOURS) ->
 
 def _transitions(links: DataFrame, movies: DataFrame, neighbours: int) -> DataFrame:
     """The ``chance`` that a rater of ``movie_id`` also rates ``similar_id`` and likes it, and its ``appeal``."""
-    like_rate = (F.col("likes") + 1) / (F.col("audience") + 2)
-    targets = movies.select(F.col("movie_id").alias("similar_id"), like_rate.alias("like_rate"), "appeal")
-    pairs = similar_movies(links, neighbours).join(movies.select("movie_id", "audience"), "movie_id")
-    chance = (F.col("common_users") / (F.col("audience") + AUDIENCE_DAMPING) * F.col("like_rate")).alias("chance")
-    return materialize(skew_join(pairs, targets, "similar_id").select("movie_id", "similar_id", "appeal", chance))
+    minimums = F.expr(f"array({', '.join(f'min(xxhash64(user_id, {seed}))' for seed in range(HASHES))})")
+    signatures = materialize(links.groupBy("movie_id").agg(minimums.alias("minimums")).join(movies, "movie_id"))
+    buckets = signatures.withColumn("bucket", F.explode("minimums"))
+    # A movie is paired with the best-liked few of each of its buckets, which keeps the work linear.
+    leaders = top_per_group(buckets, ["bucket"], [F.desc("likes"), "movie_id"], _LEADERS_PER_BUCKET)
+    targets = leaders.select("bucket", F.struct("movie_id", "audience", "likes", "appeal").alias("other"))
+    met = skew_join(buckets, targets, "bucket").where(F.col("movie_id") != F.col("other.movie_id"))
+    collisions = met.groupBy("movie_id", "audience", "other").count().where(F.col("count") >= _MIN_COLLISIONS)
+
+    # The share of collisions estimates the Jaccard similarity, from which the common raters follow.
+    estimate = F.col("count") / (HASHES + F.col("count")) * (F.col("audience") + F.col("other.audience"))
+    like_rate = (F.col("other.likes") + 1) / (F.col("other.audience") + 2)
+    chance = F.least(estimate, "audience", "other.audience") / (F.col("audience") + AUDIENCE_DAMPING) * like_rate
+    similar_id = F.col("other.movie_id").alias("similar_id")
+    pairs = collisions.select("movie_id", similar_id, "other.appeal", chance.alias("chance"))
+    return materialize(top_per_group(pairs, ["movie_id"], [F.desc("chance"), "similar_id"], neighbours).drop("place"))
 
 
 def _chart(movies: DataFrame, length: int) -> DataFrame:
@@ -67,12 +81,15 @@ def _chart(movies: DataFrame, length: int) -> DataFrame:
     return materialize(ranked.where(F.col("place") <= length).select("place", "movie_id", "appeal"))
 
 
-def _best_liked(users: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+def _best_liked(users: DataFrame, links: DataFrame, chart: DataFrame, places: int) -> DataFrame:
     """For each user, as much of the chart as surely leaves ``places`` unrated movies.
 
-    The ranks are dealt out in stretches, so that those of a very active user spread over many tasks.
+    That is part of its head, unless the user rated most of the head. The ranks are dealt out in stretches, so that
+    those of a very active user spread over many tasks.
     """
-    last_rank = F.col("rated") + places
+    head = F.broadcast(chart.where(F.col("place") <= 2 * places))
+    users = users.join(links.join(head, "movie_id", "left_semi").groupBy("user_id").count(), "user_id", "left")
+    last_rank = F.when(F.col("count") > places, F.col("rated")).otherwise(F.zeroifnull("count")) + places
     stretches = users.withColumn("first", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last_rank))
     wanted = stretches.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("place"))

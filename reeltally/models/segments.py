@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.operators.joins import skew_join
-from reeltally.sources.scratch import materialize
-
-# The commonest genres get a dimension each, and any others share one. This bounds the centres sent to each task.
-MAX_DIMENSIONS = 256
+from reeltally.operators.ranking import number_rows
+from reeltally.sources.scratch import ScratchTable, materialize
 
 
 def taste_segments(genre_counts: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -19,24 +18,31 @@ def taste_segments(genre_counts: DataFrame, segments: int, seed: int) -> DataFra
     genre_counts = materialize(genre_counts)
     totals = genre_counts.groupBy("user_id").agg(F.sum("movie_count").alias("total"))
     share = (F.col("movie_count") / F.col("total")).alias("share")
-    profiles = skew_join(genre_counts, totals, "user_id").select("user_id", "genre", share)
-    return _with_distances(_cluster(genre_counts, segments, seed), profiles)
-
-
-def _cluster(genre_counts: DataFrame, segments: int, seed: int) -> DataFrame:
-    commonest = genre_counts.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_DIMENSIONS - 1)
-    genres = [row["genre"] for row in commonest]
-    if not genres:
-        return genre_counts.select("user_id", F.lit(0).alias("segment"))
-    dimensions = [*(F.col("genre") == genre for genre in genres), ~F.col("genre").isin(genres)]
-    shares = (F.sum(F.when(within, F.col("movie_count")).otherwise(0)) / F.sum("movie_count") for within in dimensions)
-    users = materialize(genre_counts.groupBy("user_id").agg(F.array(*shares).alias("shares")))
-    vectors = users.select("user_id", array_to_vector(F.col("shares")).alias("features"))
+    profiles = materialize(skew_join(genre_counts, totals, "user_id").select("user_id", "genre", share))
+    return _with_distances(_cluster(profiles, segments, seed), profiles)
+
+
+def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Every genre is a dimension, and a user's vector holds only the genres that they have."""
+    genres = ScratchTable(number_rows(profiles.select("genre").distinct(), ["genre"]), count=F.count("*"))
+    if not genres.metrics["count"]:
+        return profiles.select("user_id", F.lit(0).alias("segment"))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "share")))
+    users = skew_join(profiles, genres.rows, "genre").groupBy("user_id").agg(entries.alias("entries"))
+    vector = _sparse_vector(genres.metrics["count"], F.col("entries.index"), F.col("entries.share"))
+    vectors = materialize(users.select("user_id", vector.alias("features")))
     # Unlike the default solver, this one copes with fewer distinct profiles than segments.
     model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=30, tol=0.002, solver="row").fit(vectors)
     return materialize(model.transform(vectors).select("user_id", "segment"))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from the JSON of its fields."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distances over all genres. Those that a user lacks contribute the rest of the mean's squared length."""
     placed = materialize(skew_join(profiles, members, "user_id"))

@@ -1,63 +1,67 @@
-"""Themes as the topics of latent Dirichlet allocation, with movies as documents and tags as words."""
+"""Themes as the topics of latent Dirichlet allocation, with movies as documents and tags as words.
+
+The model is one table: for every movie and every tag, how many of its links each theme accounts for. A pass of
+expectation maximisation shares every link among the themes by the counts at its two ends, and sums the shares
+again. Only the totals of the themes leave the cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import skew_join
+from reeltally.operators.ranking import top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
-# This many of the most widespread tags are words of their own, and the others are hashed into as many groups.
-# That bounds the model and a movie's document without leaving a tag out.
-NAMED_TAGS = 50_000
-MOVIES_PER_UPDATE = 4_000
-UPDATES = 30
+PASSES = 25
 TAGS_PER_NAME = 5
 
+# The Dirichlet priors, as links that every movie and every tag is taken to have in each theme.
+_MOVIE_PRIOR = 0.1
+_TAG_PRIOR = 0.01
+
 
-def theme_mixes(tags: DataFrame, themes: int, seed: int, named_tags: int = NAMED_TAGS) -> DataFrame:
+def theme_mixes(tags: DataFrame, themes: int, seed: int, passes: int = PASSES) -> DataFrame:
     """From distinct pairs of movie and tag, the ``weight`` of every theme in every movie.
 
-    A movie's weights add up to 1, and are even if it shares no tag with another movie. ``theme_tags`` names a theme
-    by its likeliest tags. There are no themes, and no rows, unless some tag is on two movies.
+    A movie's weights add up to 1. A tag of a single movie takes that movie's themes, so the weights are even if a
+    movie shares no tag with another. ``theme_tags`` names a theme by its likeliest tags.
     """
     tags = materialize(tags)
-    documents = ScratchTable(
-        skew_join(tags, _words(tags, named_tags), "tag", "left")
-        .groupBy("movie_id")
-        .agg(F.collect_set("word").alias("tags")),
-        usable=F.count_if(F.size("tags") > 0),
-    )
-    if not documents.metrics["usable"]:
-        return tags.sparkSession.createDataFrame([], "movie_id bigint, theme int, theme_tags string, weight double")
-
-    vectorizer = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=2 * named_tags).fit(documents.rows)
-    vectors = vectorizer.transform(documents.rows.repartition(tags.sparkSession.sparkContext.defaultParallelism))
-    model = LDA(
-        k=themes,
-        seed=seed,
-        optimizer="online",
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(0.05, MOVIES_PER_UPDATE / documents.metrics["usable"])),
-        learningOffset=1.0,
-    ).fit(vectors)
-
-    vocabulary = vectorizer.vocabulary
-    described = sorted(model.describeTopics(TAGS_PER_NAME).collect())
-    names = F.lit([" | ".join(vocabulary[index] for index in row["termIndices"]) for row in described])
-    even = F.array_repeat(F.lit(1 / themes), themes)
-    weights = F.when(F.size("tags") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(even)
-    mixes = model.transform(vectors).select("movie_id", F.posexplode(weights).alias("theme", "weight"))
-    return mixes.select("movie_id", "theme", F.get(names, "theme").alias("theme_tags"), "weight")
-
-
-def _words(tags: DataFrame, named_tags: int) -> DataFrame:
-    """The ``word`` of each tag that can tie movies together, which takes two of them."""
-    shared = tags.groupBy("tag").count().where(F.col("count") > 1)
-    named = shared.orderBy(F.desc("count"), "tag").limit(named_tags).select("tag", F.col("tag").alias("word"))
-    group = F.format_string("GROUP %d", F.pmod(F.xxhash64("tag"), F.lit(named_tags)))
-    return shared.join(named, "tag", "left").select("tag", F.coalesce("word", group).alias("word"))
+    reach = tags.groupBy("tag").agg((F.count("*") > 1).alias("is_shared"))
+    links = materialize(skew_join(tags, reach, "tag"))
+    totals = F.array(*(F.sum(F.when(F.isnull("tag"), F.col("counts")[theme])) for theme in range(themes)))
+
+    draws = [f"pow(1 + pmod(xxhash64(tag, {theme}, {seed}), 100), 2)" for theme in range(themes)]
+    model = ScratchTable(_counts(links, ["1D"] * themes, draws), totals=totals)
+    of_movie = [f"movie_counts[{theme}] + {_MOVIE_PRIOR}D" for theme in range(themes)]
+    of_tag = [f"(tag_counts[{theme}] + {_TAG_PRIOR}D) / (totals[{theme}] + 1)" for theme in range(themes)]
+    for _ in range(passes):
+        joined = links.withColumn("totals", F.lit(model.metrics["totals"]).cast("array<double>"))
+        for key, name in (("movie_id", "movie_counts"), ("tag", "tag_counts")):
+            joined = joined.join(model.rows.select(key, F.col("counts").alias(name)), key)
+        model = model.replace(_counts(joined, of_movie, of_tag), totals=totals)
+
+    all_links = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("links")
+    cells = model.rows.select("movie_id", "tag", all_links, F.posexplode("counts").alias("theme", "count"))
+    # There is one name for each theme.
+    named = cells.where(F.isnull("tag")).join(F.broadcast(_names(cells.where(F.isnotnull("tag")))), "theme")
+    return named.select("movie_id", "theme", "theme_tags", (F.col("count") / F.col("links")).alias("weight"))
+
+
+def _counts(links: DataFrame, of_movie: Sequence[str], of_tag: Sequence[str]) -> DataFrame:
+    """``counts`` for each movie and each tag, given for each theme how much a link's movie and tag lean towards it."""
+    leanings = (f"({movie}) * IF(is_shared, {tag}, 1D)" for movie, tag in zip(of_movie, of_tag, strict=True))
+    weights = {f"weight_{theme}": F.expr(leaning) for theme, leaning in enumerate(leanings)}
+    shared = links.withColumns(weights).withColumn("whole", F.expr(" + ".join(weights)))
+    sums = F.expr(f"array({', '.join(f'sum({weight} / whole)' for weight in weights)})")
+    return shared.groupingSets([["movie_id"], ["tag"]], "movie_id", "tag").agg(sums.alias("counts"))
+
+
+def _names(cells: DataFrame) -> DataFrame:
+    likeliest = top_per_group(cells, ["theme"], [F.desc("count"), "tag"], TAGS_PER_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
+    return likeliest.groupBy("theme").agg(F.array_join(in_order, " | ").alias("theme_tags"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reeltally.models.genres import GenreModel
 from reeltally.models.offsets import OffsetModel
-from reeltally.models.recommender import recommend
+from reeltally.models.recommender import NEIGHBOURS, recommend
 from reeltally.models.segments import taste_segments
 from reeltally.models.tag_effects import fit_tag_effects
-from reeltally.models.themes import theme_mixes
+from reeltally.models.themes import PASSES, theme_mixes
 from reeltally.operators.catalog import main_genres, movie_genres
 from reeltally.operators.selection import finite_ratings, rating_links, split_at, usable_tags, user_ratings
 from reeltally.operators.tag_stats import cleaned_tags
@@ -21,7 +21,7 @@ from reeltally.operators.totals import MIN_COUNT
 from reeltally.operators.user_stats import movies_per_genre
 from reeltally.sources.filesystem import write_table
 from reeltally.sources.inputs import Source, open_inputs
-from reeltally.sources.scratch import materialize, output_path
+from reeltally.sources.scratch import materialize, output_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ def predict_ratings(
     return predictions
 
 
+@scratch_scope()
 def recommend_movies(
     spark: SparkSession,
     source: Source,
@@ -49,13 +50,15 @@ def recommend_movies(
     output_dir: str | None = None,
     cutoff_epoch: int = CUTOFF_EPOCH,
     places: int = 10,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Save a personal list of unrated movies for every user, by item-based collaborative filtering.
 
-    Only ratings before ``cutoff_epoch`` are used, so that later ones can test the lists.
+    Only ratings before ``cutoff_epoch`` are used, so that later ones can test the lists. Each rated movie leads to
+    at most ``neighbours`` others.
     """
     earlier, _ = split_at(user_ratings(open_inputs(spark, source).ratings), cutoff_epoch)
-    return write_table(recommend(earlier, places), output_path(spark, output_dir, "recommendations"))
+    return write_table(recommend(earlier, places, neighbours), output_path(spark, output_dir, "recommendations"))
 
 
 def tag_effect_model(
@@ -95,9 +98,12 @@ def user_taste_segments(spark: SparkSession, source: Source, *, segments: int =
     return taste_segments(movies_per_genre(rating_links(inputs.ratings), movie_genres(inputs.movies)), segments, seed)
 
 
-def learn_tag_themes(spark: SparkSession, source: Source, *, themes: int = 12, seed: int = 0) -> DataFrame:
+def learn_tag_themes(
+    spark: SparkSession, source: Source, *, themes: int = 12, seed: int = 0, passes: int = PASSES
+) -> DataFrame:
     """Summarise the tag vocabulary as a few themes, and weigh each of them in every tagged movie.
 
-    A movie's weights add up to 1. ``theme_tags`` names a theme by its likeliest tags.
+    A movie's weights add up to 1. ``theme_tags`` names a theme by its likeliest tags. Each of the ``passes`` reads
+    every movie and tag.
     """
-    return theme_mixes(cleaned_tags(usable_tags(open_inputs(spark, source).tags)), themes, seed)
+    return theme_mixes(cleaned_tags(usable_tags(open_inputs(spark, source).tags)), themes, seed, passes)

@@ -64,3 +64,10 @@ def test_planted_communities_are_found_despite_a_blockbuster(spark, data, monkey
     inside = Counter(end for user, movie in ends if members[user][0] == members[movie][0] for end in (user, movie))
     assert all(counts == [degrees[member], inside[member]] for member, (_, *counts) in members.items())
     assert inside.total() > 0.9 * degrees.total()
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    draw = random.Random(0)
+    links = frame(spark, LINKS, {(draw.randrange(60), draw.randrange(40)) for _ in range(300)})
+    with pytest.raises(RuntimeError, match="not settled after 2 sweeps"):
+        graph.communities(links, max_sweeps=2)

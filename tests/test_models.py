@@ -166,6 +166,19 @@ def test_users_lie_nearest_to_the_mean_of_their_own_segment(spark, any_data):
     assert np.sum(np.square(distances)) <= 0.75 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 
+def test_the_rarest_of_many_genres_still_tell_users_apart(spark, data):
+    broad = [(user, movie) for user in range(101) for movie in range(255)]
+    narrow = [(1_000 + user, 255 + user // 100) for user in range(800)]
+    data.add(
+        movies=[(movie, "Title", f"genre {movie}") for movie in range(263)],
+        ratings=[(user, movie, 3.0, None) for user, movie in broad + narrow],
+    )
+    profiles = np.zeros((901, 263))
+    profiles[:101, :255], profiles[np.arange(101, 901), 255 + np.arange(800) // 100] = 1 / 255, 1
+    distances = [distance for *_, distance in rows_of(jobs.user_taste_segments(spark, data.path))]
+    assert np.sum(np.square(distances)) <= 0.25 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
+
+
 def test_there_may_be_fewer_tastes_than_segments(spark, data):
     data.add(
         movies=[(1, "One", "Drama"), (2, "Two", "Noir"), (3, "Three", None)],
@@ -195,7 +208,11 @@ def test_planted_themes_are_found(spark, data, two_themes):
         assert weight > 0.8 and all(tag.startswith(THEMES[movie % 2]) for tag in name.split(" | "))
 
 
-def test_tags_beyond_the_named_ones_still_count(spark, two_themes):
-    mixes = theme_mixes(frame(spark, "movie_id bigint, tag string", two_themes), themes=2, seed=0, named_tags=6)
-    main = {movie: theme for movie, theme, _, weight in rows_of(mixes) if weight > 0.5}
+def test_every_tag_counts_under_its_own_name_however_rare(spark, two_themes):
+    rare = [(movie, f"rare {movie} {number}") for movie in range(200) for number in range(3)]
+    mixes = rows_of(theme_mixes(frame(spark, "movie_id bigint, tag string", two_themes + rare), themes=2, seed=0))
+    main = {movie: theme for movie, theme, _, weight in mixes if weight > 0.5}
     assert len(main) == 200 and abs(np.corrcoef([movie % 2 for movie in main], list(main.values()))[0, 1]) > 0.8
+
+    lone = theme_mixes(frame(spark, "movie_id bigint, tag string", [(1, "only")]), themes=2, seed=0, passes=1)
+    assert_same_rows(lone, [(1, 0, "only", 0.5), (1, 1, "only", 0.5)])
