@@ -6,39 +6,35 @@ in several such orders, so the work is linear in the movies, even if a third of
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import skew_join
 from reeltally.operators.overlap import both_ways
-from reeltally.operators.ranking import top_per_group
-from reeltally.sources.scratch import ScratchTable, materialize
+from reeltally.operators.ranking import number_rows, top_per_group
+from reeltally.sources.scratch import materialize
 
 SIGNATURE_LENGTH = 4
-MIN_ORDERINGS = 12
+ORDERINGS = 12
 
 
 def similar_by_tags(
-    tags: DataFrame, places: int, min_tags: int, *, orderings: int | None = None, neighbours: int = 2
+    tags: DataFrame, places: int, min_tags: int, *, orderings: int = ORDERINGS, neighbours: int = 2
 ) -> DataFrame:
     """For each movie with at least ``min_tags`` distinct tags, nearly the most similar others.
 
     The Jaccard ``similarity`` is exact. More ``orderings`` or ``neighbours`` find more of the true best. The best
-    are harder to find among more movies, so by default the orderings grow with the logarithm of the data.
+    are harder to find among more movies. The result does not depend on how the rows are partitioned.
     """
     links = materialize(tags.select("movie_id", F.xxhash64("tag").alias("tag")).distinct())
     sizes = links.groupBy("movie_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_tags)
     # A tag of one movie counts toward the size of its set, but cannot lead to another movie.
     shared_tags = links.groupBy("tag").count().where(F.col("count") > 1)
-    leads = skew_join(skew_join(links, shared_tags, "tag", "left_semi"), sizes, "movie_id")
-    shared = ScratchTable(leads, links=F.count("*"))
-    orderings = orderings or max(MIN_ORDERINGS, round(2.5 * math.log10(shared.metrics["links"] + 1)))
+    shared = materialize(skew_join(skew_join(links, shared_tags, "tag", "left_semi"), sizes, "movie_id"))
 
     # The tags of the smaller set are looked up in the larger one, which is never gathered or repeated.
-    probes = skew_join(_candidates(shared.rows, orderings, neighbours), shared.rows.drop("size"), "movie_id")
-    larger_sets = shared.rows.select(F.col("movie_id").alias("larger_id"), "tag")
+    probes = skew_join(_candidates(shared, orderings, neighbours), shared.drop("size"), "movie_id")
+    larger_sets = shared.select(F.col("movie_id").alias("larger_id"), "tag")
     common = skew_join(probes, larger_sets, ["larger_id", "tag"]).groupBy("movie_id", "larger_id", "sizes").count()
     similarity = (F.col("count") / (F.col("sizes") - F.col("count"))).alias("similarity")
     directed = common.select(both_ways(F.col("movie_id"), F.col("larger_id")), similarity)
@@ -57,14 +53,11 @@ def _candidates(links: DataFrame, orderings: int, neighbours: int) -> DataFrame:
         F.struct(*signature, "size", F.xxhash64("movie_id", "ordering")).alias("signature"),
         F.struct("size", "movie_id").alias("movie"),
     )
-    sliced = entries.repartitionByRange("ordering", "signature").withColumn("slice", F.spark_partition_id())
-    in_order = Window.partitionBy("slice", "ordering").orderBy("signature")
-    following = F.array(*(F.lead("movie", step + 1).over(in_order) for step in range(neighbours)))
+    numbered = materialize(number_rows(entries, ["ordering", "signature"]).drop("signature"))
+    reaching = numbered.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + neighbours)))
     smaller, larger = F.least("movie", "neighbour"), F.greatest("movie", "neighbour")
     return (
-        sliced.select("movie", following.alias("following"))
-        .select("movie", F.explode("following").alias("neighbour"))
-        .where(F.col("neighbour").isNotNull())
+        reaching.join(numbered.withColumnRenamed("movie", "neighbour"), ["ordering", "place"])
         .select(
             smaller["movie_id"].alias("movie_id"),
             larger["movie_id"].alias("larger_id"),

@@ -11,7 +11,7 @@ from reeltally.operators.messages import decode
 from reeltally.operators.ranking import PLACES
 from reeltally.operators.sampling import sample_per_group
 from reeltally.operators.selection import dated, finite_ratings, usable_tags, user_ratings, with_user
-from reeltally.operators.tag_similarity import similar_by_tags
+from reeltally.operators.tag_similarity import ORDERINGS, similar_by_tags
 from reeltally.sources.inputs import Source, open_inputs
 
 
@@ -47,13 +47,14 @@ def approx_frequent_tags(spark: SparkSession, source: Source, *, min_share: floa
 
 
 def approx_similar_movies_by_tags(
-    spark: SparkSession, source: Source, *, min_tags: int = 3, places: int = PLACES
+    spark: SparkSession, source: Source, *, min_tags: int = 3, places: int = PLACES, orderings: int = ORDERINGS
 ) -> DataFrame:
     """Suggest look-alikes by the Jaccard similarity of tag sets, for movies with ``min_tags`` tags or more.
 
-    The search is approximate, but the ``similarity`` of what it finds is exact.
+    The search is approximate, but the ``similarity`` of what it finds is exact. More ``orderings`` find more, and a
+    larger catalog needs more of them.
     """
-    return similar_by_tags(usable_tags(open_inputs(spark, source).tags), places, min_tags)
+    return similar_by_tags(usable_tags(open_inputs(spark, source).tags), places, min_tags, orderings=orderings)
 
 
 def sample_ratings_per_movie(spark: SparkSession, source: Source, *, size: int = 20, seed: int = 0) -> DataFrame:

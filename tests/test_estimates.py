@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.operators import sketches
 from reeltally.operators.sampling import sample_per_group
 from reeltally.plans.estimates import jobs
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 
 def assert_close_counts(estimated, exact, share):
@@ -101,6 +101,14 @@ def test_similar_movies_come_close_to_the_true_best(spark, request, folder):
     assert sum(row[2] for row in found) >= 0.8 * best
 
 
+def test_similar_movies_do_not_depend_on_the_partitioning(spark, odd_data):
+    found, as_given = [], {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for partitions in ("2", "24"):
+        with session_settings(spark, as_given | {"spark.sql.shuffle.partitions": partitions}):
+            found.append(rows_of(jobs.approx_similar_movies_by_tags(spark, odd_data.path)))
+    assert_same_rows(*found)
+
+
 def test_each_movie_gets_up_to_twenty_of_its_own_ratings(spark, odd_data):
     ratings = odd_data.sql("SELECT * FROM finite_ratings")
     sample = rows_of(jobs.sample_ratings_per_movie(spark, odd_data.path))
