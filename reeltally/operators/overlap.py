@@ -1,79 +1,84 @@
 """Exact overlaps between items: movies that share raters, or tags that share movies.
 
-Joining the links to themselves would shuffle every pair of items that a holder (a rater, or a tagged movie) has.
-Three things avoid that, and none of them leaves out a link:
+Every holder (a rater, or a tagged movie) adds one to each pair of its items. No link is left out, but:
 
 * A pair that needs ``min_common`` holders has one outside the ``min_common - 1`` busiest. Those few therefore
-  produce no pairs; a bit mask on each item adds them to the counts.
-* Items are hashed into blocks, as many as the measured work asks for. One task counts a tile of two blocks in
-  full, and passes on only the pairs that can be part of the result.
-* An item with more links than a whole block would overload its tiles. The few such items are counted by an
-  ordinary aggregation, which spreads over their holders.
+  produce no pairs; a bit mask on each item adds them to the counts. Items with too few holders produce none either.
+* A light holder's items form one bounded list, whose pairs are counted in the task that gathers it.
+* A heavy holder's items are hashed into blocks of that size. Each pair of its blocks is a tile, and tiles are dealt
+  out by holder and block, so even one holder spreads over all tasks.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reeltally.functions.numbers import steady
 from reeltally.operators.joins import skew_join
-from reeltally.operators.overlap_tile import tile_counter
 from reeltally.operators.ranking import top_per_group
-from reeltally.sources.scratch import ScratchTable
+from reeltally.sources.scratch import ScratchTable, materialize
 
-PAIRS_PER_TILE = 2_000_000
+ITEMS_PER_BLOCK = 256
+PAIRS_PER_TASK = 20_000_000
 MIN_COMMON_USERS = 3
 
 _MASK_BITS = 62
-
-
-@dataclass(frozen=True)
-class _Workload:
-    busiest_holders: list[Any]
-    blocks: int
-    links_per_block: float
+_MAX_TASKS = 200_000
 
 
 def overlaps(
-    links: DataFrame,
-    item: str,
-    holder: str,
-    min_common: int,
-    *,
-    nearest: int | None = None,
-    pairs_per_tile: int = PAIRS_PER_TILE,
+    links: DataFrame, item: str, holder: str, min_common: int, *, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """Pairs of items with at least ``min_common`` holders in ``common``.
 
     ``links`` are distinct, without nulls, and cheap to read more than once. Each pair comes once, as the structs
-    ``a`` and ``b`` with ``a.item < b.item``, and with the ``size`` of each item in holders. Given ``nearest``, a
-    pair may be left out unless it is among that many nearest of one of its items, by cosine similarity.
+    ``a`` and ``b`` with ``a.item < b.item``, and with the ``size`` of each item in holders.
     """
     links = links.select(F.col(item).alias("item"), F.col(holder).alias("holder"))
-    workload = _measure(links, min(min_common - 1, _MASK_BITS), pairs_per_tile)
-    bits = (F.when(F.col("holder") == busy, 1 << bit) for bit, busy in enumerate(workload.busiest_holders))
+    degrees = ScratchTable(links.groupBy("holder").count(), pairs=F.sum(F.pow("count", 2)))
+    busiest = degrees.rows.orderBy(F.desc("count"), "holder").take(min(min_common - 1, _MASK_BITS))
+    bits = (F.when(F.col("holder") == busy["holder"], 1 << bit) for bit, busy in enumerate(busiest))
     flagged = links.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-
     sized = flagged.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-    is_large = F.col("size") - F.bit_count("mask") > workload.links_per_block
-    items = ScratchTable(sized.where(F.col("size") >= min_common), large=F.count_if(is_large))
-    members = skew_join(flagged.where(F.col("bit") == 0), items.rows, "item").select(
-        "holder", F.struct("item", "size", "mask").alias("member"), is_large.alias("is_large")
+    items = materialize(sized.where(F.col("size") >= min_common))
+    members = skew_join(flagged.where(F.col("bit") == 0), items, "item").withColumn("member", F.struct("item", "mask"))
+
+    pair_count = (degrees.metrics["pairs"] or 0) - sum(busy["count"] ** 2 for busy in busiest)
+    usual_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, min(int(pair_count / 2 / PAIRS_PER_TASK), _MAX_TASKS))
+    pairs = _count(tiles(members, degrees.rows, items_per_block, tasks)).where(F.col("common") >= min_common)
+    for end in ("a", "b"):
+        described = items.select(F.col("item").alias(f"{end}_item"), F.struct("item", "size").alias(end))
+        pairs = skew_join(pairs, described, f"{end}_item")
+    return pairs.select("a", "b", "common")
+
+
+def tiles(members: DataFrame, degrees: DataFrame, items_per_block: int, tasks: int) -> DataFrame:
+    """A ``holder`` with two lists of its members, ``left`` and ``right``, which are the same list if ``is_square``."""
+    blocks = F.ceil(F.col("count") / items_per_block).alias("blocks")
+    heavy = materialize(degrees.where(F.col("count") > items_per_block).select("holder", blocks))
+    dealt = skew_join(members, heavy, "holder", "left").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
+
+    def lists(rows: DataFrame) -> DataFrame:
+        grouped = rows.repartition(tasks, "holder", "block").groupBy("holder", "block", "blocks")
+        return grouped.agg(F.collect_list("member").alias("list"))
+
+    light = lists(dealt.where(F.isnull("blocks"))).select("holder", F.lit(True), "list", "list")
+    copies = lists(dealt.where(F.isnotnull("blocks"))).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-
-    pairs = _count_in_tiles(members.where(~F.col("is_large")), workload.blocks, min_common, nearest)
-    return pairs.unionByName(_count_with_large_items(members, min_common)) if items.metrics["large"] else pairs
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    sides = (F.first(F.when(F.col("block") == F.col(end), F.col("list")), True).alias(f"{end}_list") for end in ends)
+    met = copies.withColumns(ends).repartition(tasks, "holder", *ends).groupBy("holder", *ends).agg(*sides)
+    paired = met.select("holder", F.col("low") == F.col("high"), "low_list", "high_list")
+    names = ("holder", "is_square", "left", "right")
+    return light.toDF(*names).union(paired.toDF(*names))
 
 
 def similar_movies(links: DataFrame, places: int, min_common: int = MIN_COMMON_USERS) -> DataFrame:
     """From distinct pairs of user and movie, each movie's nearest others by the cosine of their audiences."""
-    pairs = overlaps(links, "movie_id", "user_id", min_common, nearest=places)
+    pairs = overlaps(links, "movie_id", "user_id", min_common)
     similarity = F.col("common") / F.sqrt(F.col("a.size").cast("double") * F.col("b.size"))
     directed = pairs.select(
         both_ways(F.col("a.item"), F.col("b.item")),
@@ -90,39 +95,14 @@ def both_ways(first: Column, second: Column) -> Column:
     return F.inline(F.array(*(F.struct(own.alias("movie_id"), other.alias("similar_id")) for own, other in ends)))
 
 
-def _measure(links: DataFrame, masked: int, pairs_per_tile: int) -> _Workload:
-    degree = F.col("count").cast("double")
-    degrees = ScratchTable(links.groupBy("holder").count(), links=F.sum(degree), pairs=F.sum(degree * degree))
-    busiest = degrees.rows.orderBy(F.desc("count"), "holder").take(masked)
-    degrees.discard()
-    link_count = (degrees.metrics["links"] or 0) - sum(row["count"] for row in busiest)
-    pair_count = (degrees.metrics["pairs"] or 0) - sum(row["count"] ** 2 for row in busiest)
-    blocks = math.ceil(math.sqrt(max(pair_count, link_count, 1) / pairs_per_tile))
-    return _Workload([row["holder"] for row in busiest], blocks, link_count / blocks)
-
-
-def _count_in_tiles(members: DataFrame, blocks: int, min_common: int, nearest: int | None) -> DataFrame:
-    # A holder's share of a block is about the square root of a tile's work at most, which bounds these lists.
-    block = F.pmod(F.xxhash64("member.item"), F.lit(blocks)).alias("block")
-    shares = members.repartition("holder").groupBy("holder", block).agg(F.collect_list("member"))
-    left, right = shares.toDF("holder", "left_block", "left"), shares.toDF("holder", "right_block", "right")
-    within_block = (F.col("left_block") == F.col("right_block")) & (F.size("left") > 1)
-    tiles = left.join(right, "holder").where((F.col("left_block") < F.col("right_block")) | within_block)
-    member_type = members.schema["member"].dataType
-    schema = StructType().add("a", member_type).add("b", member_type).add("common", "long")
-    counter = tile_counter(min_common, nearest)
-    return tiles.drop("holder").groupBy("left_block", "right_block").applyInArrow(counter, schema)
-
-
-def _count_with_large_items(members: DataFrame, min_common: int) -> DataFrame:
-    large = members.where("is_large").select("holder", F.col("member").alias("large"))
-    counted_once = ~F.col("is_large") | (F.col("member") < F.col("large"))
-    masked = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+def _count(rows: DataFrame) -> DataFrame:
+    one, other = F.col("one.item"), F.col("other.item")
+    masked = F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask"))).alias("masked")
     return (
-        skew_join(members, large, "holder")
-        .where(counted_once)
-        .groupBy(F.least("member", "large").alias("a"), F.greatest("member", "large").alias("b"))
+        rows.withColumn("one", F.explode("left"))
+        .withColumn("other", F.explode("right"))
+        .where(~F.col("is_square") | (one < other))
+        .groupBy(F.least(one, other).alias("a_item"), F.greatest(one, other).alias("b_item"), masked)
         .count()
-        .select("a", "b", (F.col("count") + masked).alias("common"))
-        .where(F.col("common") >= min_common)
+        .select("a_item", "b_item", (F.col("count") + F.col("masked")).alias("common"))
     )

@@ -3,11 +3,12 @@
 import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.operators.overlap import overlaps
+from reeltally.operators.overlap import overlaps, similar_movies, tiles
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -30,18 +31,29 @@ def all_pairs(audiences, min_common):
     return [pair for pair in pairs if pair[2] >= min_common]
 
 
-@pytest.mark.parametrize(("min_common", "pairs_per_tile"), [(1, 200), (3, 200), (5, 10), (3, 10**6)])
-def test_every_overlap_is_counted_in_full(spark, audiences, min_common, pairs_per_tile):
-    found = found_pairs(spark, audiences, min_common, pairs_per_tile=pairs_per_tile)
+@pytest.mark.parametrize(("min_common", "items_per_block"), [(1, 8), (3, 8), (5, 2), (3, 10**6)])
+def test_every_overlap_is_counted_in_full(spark, audiences, min_common, items_per_block):
+    found = found_pairs(spark, audiences, min_common, items_per_block=items_per_block)
     assert_same_rows(found, all_pairs(audiences, min_common))
 
 
-def test_pruning_keeps_the_nearest_of_every_item(spark, audiences):
+def test_every_movie_gets_exactly_its_nearest(spark, audiences):
     ranked = defaultdict(list)
     for a, b, common in all_pairs(audiences, 3):
         similarity = round(common / math.sqrt(len(audiences[a]) * len(audiences[b])), 9)
-        ranked[a].append((-similarity, b, (a, b, common)))
-        ranked[b].append((-similarity, a, (a, b, common)))
-    needed = {pair for others in ranked.values() for *_, pair in sorted(others)[:2]}
-    found = set(found_pairs(spark, audiences, 3, nearest=2, pairs_per_tile=1_000))
-    assert needed <= found < set(all_pairs(audiences, 3))
+        ranked[a].append((-similarity, b, common))
+        ranked[b].append((-similarity, a, common))
+    expected = [(movie, *other[1:]) for movie, others in ranked.items() for other in sorted(others)[:2]]
+    links = [(movie, user) for movie, users in audiences.items() for user in users]
+    found = similar_movies(frame(spark, "movie_id bigint, user_id bigint", links), places=2)
+    assert_same_rows(found.select("movie_id", "similar_id", "common_users"), expected)
+
+
+def test_the_work_of_each_heavy_holder_is_spread_over_tasks(spark):
+    members = spark.range(5_000).select((F.col("id") % 5).alias("holder"), F.col("id").alias("member"))
+    dealt = tiles(members, members.groupBy("holder").count(), items_per_block=50, tasks=8)
+    work = defaultdict(Counter)
+    sized = dealt.select("holder", F.spark_partition_id(), F.size("left") * F.size("right"))
+    for holder, task, pairs in rows_of(sized):
+        work[holder][task] += pairs
+    assert len(work) == 5 and all(max(tasks.values()) < tasks.total() / 4 for tasks in work.values())
