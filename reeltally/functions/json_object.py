@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 PLAIN_TEXT = r'[^"\\\x00-\x1f\ufffd]*+'
 
 _MALFORMED = "_malformed"
+# The name of a member that no message has.
+_END_MARK = f"_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _MALFORMED,
     "allowSingleQuotes": "false",
@@ -20,7 +23,8 @@ _STRICT_JSON = {
 _HAS_BARE_DECIMAL = r":\s*+-?\d++[.eE]"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_BARE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+_UP_TO_BARE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,}}\]])'
+_TYPES_BY_FIRST_CHARACTER = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def write_object(fields: Column) -> Column:
@@ -31,15 +35,36 @@ def write_object(fields: Column) -> Column:
 def parse_object(value: Column, names: Sequence[str]) -> Column:
     """Parse any value for the named members. Read the result with :func:`parsed_members`."""
     text = value.cast("string")
-    # Spark's parser stops at the closing brace and repairs broken UTF-8, so both are checked beforehand.
-    intact = F.is_valid_utf8(text) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    schema = ", ".join(f"`{name}` string" for name in (*names, _MALFORMED))
-    return F.from_json(F.when(intact, _quote_numbers(text)), schema, _STRICT_JSON)
+    # Spark's parser repairs broken UTF-8, and ignores whatever follows the closing brace. So the former is checked
+    # beforehand, and the value is parsed in an array, where it must be followed directly by a mark.
+    marked = F.concat(F.lit('{"objects": ['), _quote_numbers(text), F.lit(f', {{"{_END_MARK}": ""}}]}}'))
+    members = ", ".join(f"`{name}`: string" for name in (*names, _END_MARK))
+    schema = f"objects array<struct<{members}>>, {_MALFORMED} string"
+    return F.from_json(F.when(F.is_valid_utf8(text), marked), schema, _STRICT_JSON)
 
 
 def parsed_members(parsed: Column) -> Column:
-    """A struct with the text of the members, or null if the value was not a complete JSON object."""
-    return F.when(parsed[_MALFORMED].isNull(), parsed.dropFields(_MALFORMED))
+    """A struct with the text of the members, or null if the value was not exactly one complete JSON object."""
+    first, second = (F.get(parsed["objects"], position) for position in (0, 1))
+    return F.when(parsed[_MALFORMED].isNull() & second[_END_MARK].isNotNull(), first.dropFields(_END_MARK))
+
+
+def member_texts(value: Column) -> Column:
+    """All members of a valid object in order, repeats included, as structs of ``key`` and the ``value``'s text."""
+    return _entries(_quote_numbers(value.cast("string")))
+
+
+def member_types(value: Column) -> Column:
+    """Like :func:`member_texts`, with the name of its JSON type as each ``value``."""
+
+    def typed(member: Column) -> Column:
+        first = F.substring(member["value"], 1, 1)
+        cases = (F.when(first == character, name) for character, name in _TYPES_BY_FIRST_CHARACTER.items())
+        name = F.coalesce(F.when(first.isNull(), "null"), *cases, F.lit("number"))
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), name.alias("value"))
+
+    # An "s" at the start of every string keeps it apart from a number or a nested value with the same text.
+    return F.transform(_entries(F.regexp_replace(value.cast("string"), f'"({_STRING[1:]})', '"s$1')), typed)
 
 
 def split_plain_object(value: Column, patterns: Mapping[str, str]) -> Column:
@@ -58,6 +83,10 @@ def name_members(pieces: Column, names: Sequence[str]) -> Column:
     return F.struct(*(F.get(pieces, 4 * position + 3).alias(name) for position, name in enumerate(names)))
 
 
+def _entries(text: Column) -> Column:
+    return F.map_entries(F.from_json(text, "map<string, string>"))
+
+
 def _quote_numbers(text: Column) -> Column:
     """Keep the spelling of bare decimals, which the parser would turn from ``10000009789.0`` into ``1.0…E10``."""
     return F.when(text.rlike(_HAS_BARE_DECIMAL), F.regexp_replace(text, _UP_TO_BARE_NUMBER, '$1"$2"')).otherwise(text)

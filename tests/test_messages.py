@@ -3,10 +3,11 @@
 import json
 import zlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reeltally.feeds import MOVIES, RATINGS, TAGS
+from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS
 from reeltally.operators.messages import decode, encode, fields_of_rows, inspect
 from reeltally.sources.topics import RECORD_SCHEMA
 from tests.support import assert_same_rows, frame, records, rows_of
@@ -62,6 +63,8 @@ def test_a_dropped_record_gets_the_first_reason_that_applies(spark):
         b"": "no_value",
         b" ": "not_an_object",
         b'"text"': "not_an_object",
+        b'""': "not_an_object",
+        b"null": "not_an_object",
         b'{"movieId": "1", "rating": "4"': "not_an_object",
         b'{"movieId": "1", "rating": "4", "origin": {"app": "tv"}': "not_an_object",
         b'{"movieId": "1", "rating": "4"} and more': "not_an_object",
@@ -76,3 +79,13 @@ def test_a_dropped_record_gets_the_first_reason_that_applies(spark):
         b' {"movieId": "1", "rating": "Infinity", "userId": "nobody"}\n': None,
     }
     assert dict(rows_of(inspect(topic(spark, RATINGS, reasons), RATINGS).select("msg_value", "reason"))) == reasons
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_only_one_complete_object_is_decoded(spark, feed):
+    members = b'"movieId": "1", "rating": 4.5, "tag": "a"'
+    endings = [b'}{"movieId": "2"}', b"} junk }", b"}}", b", 7: 1}", b"}, {}", b"}]}", b"}, {}]}", b', "x": "\\q"}']
+    sound = [b"}", b', "extra": {"list": [1.5, {"deep": -2}]}}', b', "note": "}{ 7: 1 \\"}"} \r\n']
+    values = [b"{" + members + ending for ending in endings + sound]
+    reasons = dict(rows_of(inspect(topic(spark, feed, values), feed).select("msg_value", "reason")))
+    assert [reasons[value] for value in values] == ["not_an_object"] * len(endings) + [None] * len(sound)
