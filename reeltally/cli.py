@@ -11,8 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from reeltally.feeds import FEEDS
-from reeltally.operators.messages import TOPIC_PARTITIONS
+from reeltally.feeds import FEEDS, KEY_FIELD, TOPIC_PARTITIONS
 from reeltally.operators.ranking import PLACES
 from reeltally.operators.totals import MIN_COUNT
 from reeltally.plans.registry import JOBS
@@ -40,7 +39,7 @@ def _generate(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     spark = _session()
-    publish_files(spark, arguments.input, _topics(spark, arguments), arguments.partitions)
+    publish_files(spark, arguments.input, _topics(spark, arguments), arguments.partitions, arguments.key_field)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -64,7 +63,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} has no setting {', '.join(unknown)}. It has: {known}.")
     spark = _session()
     topics = _topics(spark, arguments) if arguments.topics else None
-    locations = {"topics": topics, "output_dir": arguments.output}
+    locations = {"topics": topics, "partitions": arguments.partitions, "output_dir": arguments.output}
     settings = {name: value for name, value in locations.items() if name in accepted} | settings
     inputs = Inputs(spark, arguments.data, topics, stream_options=dict(arguments.topic_option))
     result = job(spark, inputs, **settings)
@@ -85,7 +84,7 @@ def _session() -> SparkSession:
 
 def _topics(spark: SparkSession, arguments: argparse.Namespace) -> Topics:
     names = {feed.name: getattr(arguments, f"{feed.name}_topic") for feed in FEEDS}
-    return open_topics(spark, arguments.topics, names, dict(arguments.topic_option))
+    return open_topics(spark, arguments.topics, names, dict(arguments.topic_option), arguments.partitions)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -107,6 +106,7 @@ def _add_topic_arguments(parser: argparse.ArgumentParser, required: bool) -> Non
     parser.add_argument("--topics", required=required, help="kafka://host:port[,host:port], or a folder")
     for feed in FEEDS:
         parser.add_argument(f"--{feed.name}-topic", default=feed.name, metavar="NAME", help="default: %(default)s")
+    parser.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="partitions of each topic")
     _add_assignments(parser, "--topic-option", "an option for Spark's Kafka connector or file stream")
 
 
@@ -131,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.set_defaults(command=_publish)
     publish.add_argument("--input", required=True, help="folder with movies.csv, ratings.csv and tags.csv")
     _add_topic_arguments(publish, required=True)
-    publish.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="partitions of each topic")
+    key = publish.add_mutually_exclusive_group()
+    key.add_argument("--key-field", default=KEY_FIELD, help="the field that keys a message; default: %(default)s")
+    key.add_argument("--no-key", dest="key_field", action="store_const", const=None, help="spread messages evenly")
 
     report = commands.add_parser("report", help="write the samples and reports from the topics")
     report.set_defaults(command=_report)

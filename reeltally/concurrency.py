@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -15,9 +16,9 @@ Result = TypeVar("Result")
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """The results of the actions, which keep the caller's job group. All finish before a failure is raised."""
+    """The actions' results, run in the caller's job group and context. All finish before a failure is raised."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Messages of every feed are keyed by this field.
+# Messages of every feed are keyed by this field, unless the publisher chooses another.
 KEY_FIELD = "movieId"
+TOPIC_PARTITIONS = 3
 
 
 @dataclass(frozen=True)

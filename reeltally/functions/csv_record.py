@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _COMMA_AND_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
@@ -22,9 +23,27 @@ def split_record(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def name_fields(pieces: Column, names: Sequence[str]) -> Column:
-    """A struct of the unquoted pieces. Missing fields are null and surplus ones are ignored."""
-    return F.struct(*(_unquote(F.get(pieces, position)).alias(name) for position, name in enumerate(names)))
+def name_fields(pieces: Column, names: Sequence[str], positions: Column | None = None) -> Column:
+    """A struct of the unquoted pieces, in order or from an array of ``positions``. Missing fields are null."""
+    places = (place if positions is None else positions[place] for place in range(len(names)))
+    return F.struct(*(_unquote(F.get(pieces, place)).alias(name) for place, name in zip(places, names, strict=True)))
+
+
+def header_positions(header: Column, names: Sequence[str]) -> Column:
+    """Where a header record has each of the names, from 0; -1 where it has not."""
+    given = F.transform(split_record(header), _unquote)
+    return F.array(*((F.array_position(given, name) - 1).cast("int") for name in names))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted field. A quote within an unquoted field is an ordinary character."""
+    field = rf"(?>{_QUOTED}(?=,|\r?\z)|(?!{_OPENED}\z)[^,]*+)"
+    return line.contains('"') & line.rlike(rf"\A(?:{field},)*+{_OPENED}\z")
+
+
+def closes_badly(line: Column) -> Column:
+    """Whether a line begins with a quoted field whose closing quote is followed by more than a comma or line end."""
+    return line.rlike(rf"\A{_QUOTED}(?!,|\r?\z)")
 
 
 def _unquote(piece: Column) -> Column:

@@ -11,11 +11,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.feeds import KEY_FIELD, Feed
+from reeltally.feeds import KEY_FIELD, TOPIC_PARTITIONS, Feed
 from reeltally.functions import csv_record, json_object, numbers
 
-TOPIC_PARTITIONS = 3
-
 POSITION = ("msg_partition", "msg_offset")
 
 _CONVERSIONS = {"bigint": numbers.to_integer, "double": numbers.to_decimal, "string": lambda text: text}
@@ -50,14 +48,18 @@ def key_partition(key: Column, partitions: Column | int) -> Column:
     return F.coalesce(F.crc32(key) % partitions, F.lit(0)).cast("int")
 
 
-def encode(rows: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """One message for each row with ``fields``, keyed by movie. Nothing is trimmed, converted or rejected."""
-    key = F.col("fields")[KEY_FIELD].cast("binary")
-    return rows.select(
-        key.alias("msg_key"),
-        json_object.write_object(F.col("fields")).alias("msg_value"),
-        key_partition(key, partitions).alias("msg_partition"),
-    )
+def encode(rows: DataFrame, partitions: int = TOPIC_PARTITIONS, key_field: str | None = KEY_FIELD) -> DataFrame:
+    """One message for each row with ``fields``. Nothing is trimmed, converted or rejected.
+
+    If ``key_field`` is none of the fields, the messages have no key and are dealt to the partitions in turn.
+    """
+    if key_field in rows.schema["fields"].dataType.names:
+        key = F.col("fields")[key_field].cast("binary")
+        partition = key_partition(key, partitions)
+    else:
+        key, partition = F.lit(None).cast("binary"), (F.monotonically_increasing_id() % partitions).cast("int")
+    value = json_object.write_object(F.col("fields"))
+    return rows.select(key.alias("msg_key"), value.alias("msg_value"), partition.alias("msg_partition"))
 
 
 def convert(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import with_titles
 from reeltally.operators.ranking import PLACES, Order, top_per_group
-from reeltally.operators.totals import MIN_COUNT, roll_up, tag_movie_totals, well_rated, with_mean
+from reeltally.operators.totals import MIN_COUNT, rankable_totals, roll_up, well_rated, with_mean
 
 
 def best_movie_first() -> Order:
@@ -19,7 +19,7 @@ def best_title_first() -> Order:
 
 
 def worst_tag_first() -> Order:
-    return ["avg_rating", "tag"]
+    return ["exact_mean", "tag"]
 
 
 def best_movies(movie_totals: DataFrame, min_count: int = MIN_COUNT, places: int = PLACES) -> DataFrame:
@@ -40,7 +40,7 @@ def best_titles(
 
 
 def worst_tags(pairs: DataFrame, min_count: int = MIN_COUNT, places: int = PLACES) -> DataFrame:
-    """From totals by tag and movie, the tags with the lowest mean over more than ``min_count`` pairs."""
+    """From exact totals by tag and movie, the tags with the lowest mean over more than ``min_count`` pairs."""
     return with_mean(well_rated(roll_up(pairs, "tag"), min_count)).orderBy(*worst_tag_first()).limit(places)
 
 
@@ -59,4 +59,4 @@ def uses_of_worst_tags(
     ratings: DataFrame, tags: DataFrame, min_count: int = MIN_COUNT, places: int = PLACES
 ) -> DataFrame:
     """The rows of ``tags`` that carry one of the :func:`worst_tags`, also those on unrated movies."""
-    return with_listed_tag(tags, worst_tags(tag_movie_totals(ratings, tags), min_count, places))
+    return with_listed_tag(tags, worst_tags(rankable_totals(ratings, tags), min_count, places))

@@ -11,7 +11,7 @@ from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.overlap import overlaps
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.reports import worst_tag_first
-from reeltally.operators.running import max_before, sum_before, with_running
+from reeltally.operators.running import max_before, sum_after, sum_before, with_running
 from reeltally.operators.totals import count_tag_uses, rating_totals, roll_up, sums, well_rated, with_mean
 from reeltally.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def cleaned_tags(tags: DataFrame) -> DataFrame:
 
 
 def worst_per_genre(pairs: DataFrame, genres: DataFrame, min_count: int, places: int) -> DataFrame:
-    """From totals by tag and movie, each genre's tags with the lowest mean over more than ``min_count`` pairs."""
+    """From exact totals by tag and movie, each genre's worst tags among those with more than ``min_count`` pairs."""
     totals = roll_up(skew_join(pairs, genres, "movie_id"), "genre", "tag")
     ranked = top_per_group(with_mean(well_rated(totals, min_count)), ["genre"], worst_tag_first(), places)
     return ranked.select("genre", "place", "tag", "rating_count", "avg_rating")
@@ -47,32 +47,25 @@ def with_rating_as_of(tags: DataFrame, ratings: DataFrame) -> DataFrame:
 def before_and_after(ratings: DataFrame, tags: DataFrame, min_count: int) -> DataFrame:
     """For each tag, its movies' dated ratings before they first got the tag, and from then on.
 
-    Each first use reads the movie's running totals at its time; the rest of the movie's totals came after.
+    The ratings of tagged movies are summed by second, and each first use reads the running totals on either side.
     """
-    first_uses = tags.groupBy("tag", "movie_id").agg(F.min("event_epoch").alias("event_epoch"))
-    timeline = stack(
-        first_uses.withColumn("ratings", F.lit(0)),
-        ratings.select("movie_id", "event_epoch", "rating", F.lit(1).alias("ratings")),
-    )
-    counted = with_running(
-        timeline,
-        ["movie_id"],
-        ["event_epoch", "ratings"],
-        before_count=sum_before(F.col("ratings")),
-        before_sum=sum_before(F.col("rating")),
-    )
-    totals = (
-        skew_join(counted.where(F.col("ratings") == 0), rating_totals(ratings, "movie_id"), "movie_id")
-        .groupBy("tag")
-        .agg(*sums("before_count", "before_sum", "rating_count", "rating_sum"))
-    )
-    after_count = F.col("rating_count") - F.col("before_count")
-    return well_rated(totals, min_count).select(
+    first_uses = materialize(tags.groupBy("tag", "movie_id").agg(F.min("event_epoch").alias("event_epoch")))
+    relevant = skew_join(ratings, materialize(first_uses.select("movie_id").distinct()), "movie_id", "left_semi")
+    timeline = stack(first_uses, rating_totals(relevant, "movie_id", "event_epoch"))
+    sides = {
+        f"{side}_{total}": running(F.col(f"rating_{total}"))
+        for side, running in (("before", sum_before), ("after", sum_after))
+        for total in ("count", "sum")
+    }
+    ordered = timeline.withColumn("is_rating", F.isnull("tag"))
+    uses = with_running(ordered, ["movie_id"], ["event_epoch", "is_rating"], **sides).where(~F.col("is_rating"))
+    totals = uses.groupBy("tag").agg(*sums(*sides))
+    return totals.where(F.col("before_count") + F.col("after_count") > max(min_count, 0)).select(
         "tag",
         "before_count",
         F.try_divide("before_sum", "before_count").alias("before_avg"),
-        after_count.alias("after_count"),
-        F.try_divide(F.col("rating_sum") - F.col("before_sum"), after_count).alias("after_avg"),
+        "after_count",
+        F.try_divide("after_sum", "after_count").alias("after_avg"),
     )
 
 

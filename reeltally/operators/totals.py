@@ -3,6 +3,9 @@
 A tag is rated by pairing each of its uses with each rating of the same movie. Those pairs grow with the square of
 a movie's popularity, so they are never formed: a tag used k times on a movie with n ratings that add up to s has
 k * n pairs that add up to k * s.
+
+In floating point, (k * s) / (k * n) can differ from s / n in the last bit, which would decide a tie. Totals that are
+to be ranked therefore also carry an ``exact_sum`` in decimal, and the functions here keep it where it is present.
 """
 
 from __future__ import annotations
@@ -14,12 +17,21 @@ from reeltally.operators.joins import skew_join
 
 MIN_COUNT = 10
 
+EXACT_TOTALS = "rating_count bigint, rating_sum double, exact_sum decimal(38, 12)"
+
+_MOVIE_SUM = "decimal(25, 12)"
+
 
 def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """``rating_count`` and ``rating_sum`` for each group."""
     return ratings.groupBy(*keys).agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
 
 
+def with_exact_sum(totals: DataFrame) -> DataFrame:
+    """Add ``exact_sum`` to the totals of movies. It is null for a sum that is infinite or absurdly large."""
+    return totals.withColumn("exact_sum", F.col("rating_sum").try_cast(_MOVIE_SUM))
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up these columns under their own names."""
     return [F.sum(name).alias(name) for name in names]
@@ -27,7 +39,7 @@ def sums(*names: str) -> list[Column]:
 
 def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     """The totals of coarser groups."""
-    return totals.groupBy(*keys).agg(*sums("rating_count", "rating_sum"))
+    return totals.groupBy(*keys).agg(*sums("rating_count", "rating_sum", *{"exact_sum"}.intersection(totals.columns)))
 
 
 def avg_rating() -> Column:
@@ -36,8 +48,14 @@ def avg_rating() -> Column:
 
 
 def with_mean(totals: DataFrame) -> DataFrame:
-    """Totals with ``avg_rating`` in place of the sum."""
-    return totals.select("*", avg_rating()).drop("rating_sum")
+    """Totals with ``avg_rating`` in place of the sum, and ``exact_mean``, to rank by, in place of an exact sum."""
+    means = totals.select("*", avg_rating()).drop("rating_sum")
+    if "exact_sum" not in totals.columns:
+        return means
+    # The two disagree only if the exact sum lacks a part that has no decimal form.
+    exact = (F.col("exact_sum") / F.col("rating_count")).cast("double")
+    exact_mean = F.when(F.abs(exact - F.col("avg_rating")) < 1e-6, exact).otherwise(F.col("avg_rating"))
+    return means.withColumn("exact_mean", exact_mean).drop("exact_sum")
 
 
 def well_rated(totals: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -53,6 +71,8 @@ def count_tag_uses(tags: DataFrame) -> DataFrame:
 def pair_totals(tag_uses: DataFrame, movie_totals: DataFrame) -> DataFrame:
     """For each tag and rated movie, the count and sum of their tag-rating pairs."""
     weighted = {name: F.col("tag_uses") * F.col(name) for name in ("rating_count", "rating_sum")}
+    if "exact_sum" in movie_totals.columns:
+        weighted["exact_sum"] = F.col("tag_uses").try_cast("decimal(12)") * F.col("exact_sum").try_cast(_MOVIE_SUM)
     return skew_join(tag_uses, movie_totals, "movie_id").withColumns(weighted)
 
 
@@ -61,6 +81,11 @@ def tag_movie_totals(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return pair_totals(count_tag_uses(tags), rating_totals(ratings, "movie_id"))
 
 
+def rankable_totals(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """:func:`tag_movie_totals` with an exact sum."""
+    return pair_totals(count_tag_uses(tags), with_exact_sum(rating_totals(ratings, "movie_id")))
+
+
 def tag_totals(pairs: DataFrame) -> DataFrame:
     """For each tag of :func:`pair_totals`, its rated movies and the count and sum of all its pairs."""
     return pairs.groupBy("tag").agg(F.count("*").alias("movie_count"), *sums("rating_count", "rating_sum"))

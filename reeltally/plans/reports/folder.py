@@ -29,7 +29,8 @@ class ReportFolder:
         return write_csv(report, f"{self.path}/{TOP_RATED_MOVIES}", order=best_title_first(), single_file=True)
 
     def save_worst_tags(self, report: DataFrame) -> DataFrame:
-        return write_csv(report, f"{self.path}/{WORST_RATED_TAGS}", order=worst_tag_first(), single_file=True)
+        in_one_file = report.repartition(1).sortWithinPartitions(*worst_tag_first())
+        return write_csv(in_one_file.drop("exact_mean"), f"{self.path}/{WORST_RATED_TAGS}")
 
     def save_breakdown(self, report: DataFrame, single_file: bool) -> DataFrame:
         """This report grows with the catalog, so it goes into a single file only on request."""

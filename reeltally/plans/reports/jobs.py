@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reeltally.concurrency import for_each, together
-from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS, Feed
-from reeltally.operators.joins import stack_labelled
-from reeltally.operators.messages import decode
+from reeltally.feeds import FEEDS, KEY_FIELD, MOVIES, RATINGS, TAGS, Feed
+from reeltally.functions.epochs import utc_day
+from reeltally.operators.joins import stack, stack_labelled
+from reeltally.operators.messages import decode, inspect, is_accepted
 from reeltally.operators.ranking import PLACES
+from reeltally.operators.report_history import daily_best_titles, daily_worst_tags
 from reeltally.operators.reports import best_titles, tag_breakdown, worst_tags
-from reeltally.operators.totals import MIN_COUNT, count_tag_uses, pair_totals, rating_totals, tag_movie_totals
+from reeltally.operators.totals import (
+    MIN_COUNT,
+    count_tag_uses,
+    pair_totals,
+    rankable_totals,
+    rating_totals,
+    with_exact_sum,
+)
 from reeltally.plans.reports.folder import (
     MOVIES_OF_WORST_TAGS,
     SAMPLE_ROWS,
@@ -18,10 +28,12 @@ from reeltally.plans.reports.folder import (
     WORST_RATED_TAGS,
     ReportFolder,
 )
+from reeltally.plans.topics.publishing import publish_all_topics
+from reeltally.sources.filesystem import write_table
 from reeltally.sources.inputs import Inputs, Source, open_inputs
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import ScratchTable, materialize, output_path, scratch_scope
 from reeltally.sources.topics import Topics, empty_topics
-from reeltally.transfer import publish_lines, store_decoded
+from reeltally.transfer import store_decoded
 
 
 def sample_movies(
@@ -74,10 +86,11 @@ def worst_rated_tags(
 
     A tag that was put on a movie k times counts each of its ratings k times. Ties go to the smaller tag.
     """
-    pairs = tag_movie_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS))
+    pairs = rankable_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS))
     return ReportFolder(spark, output_dir).save_worst_tags(worst_tags(pairs, min_count, places))
 
 
+@scratch_scope()
 def movies_of_worst_tags(
     spark: SparkSession,
     source: Source,
@@ -90,13 +103,14 @@ def movies_of_worst_tags(
     """Save the rating count and mean of every movie under each of the worst-rated tags on the topics."""
     pairs, titles = together(
         spark,
-        lambda: materialize(tag_movie_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS))),
+        lambda: materialize(rankable_totals(_decoded(spark, source, RATINGS), _decoded(spark, source, TAGS))),
         lambda: materialize(_decoded(spark, source, MOVIES).drop("genres")),
     )
     report = tag_breakdown(pairs, worst_tags(pairs, min_count, places), titles)
     return ReportFolder(spark, output_dir).save_breakdown(report, single_file)
 
 
+@scratch_scope()
 def full_report_run(
     spark: SparkSession,
     source: Source,
@@ -125,7 +139,7 @@ def full_report_run(
         return {TOP_RATED_MOVIES: folder.save_top_movies(best_titles(movie_totals, tables[MOVIES], min_count, places))}
 
     def report_tags() -> dict[str, DataFrame]:
-        pairs = pair_totals(count_tag_uses(tables[TAGS]), movie_totals)
+        pairs = pair_totals(count_tag_uses(tables[TAGS]), with_exact_sum(movie_totals))
         worst = folder.save_worst_tags(worst_tags(pairs, min_count, places))
         breakdown = folder.save_breakdown(tag_breakdown(pairs, worst, tables[MOVIES]), single_file)
         return {WORST_RATED_TAGS: worst, MOVIES_OF_WORST_TAGS: breakdown}
@@ -136,13 +150,52 @@ def full_report_run(
 
 
 def files_to_report(
-    spark: SparkSession, source: Source, *, topics: Topics | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    topics: Topics | None = None,
+    output_dir: str | None = None,
+    csv_folder: str | None = None,
+    key_field: str | None = KEY_FIELD,
 ) -> DataFrame:
-    """Go from CSV lines to the six result folders in one call, by way of the topics."""
+    """Go from CSV lines, or the files of ``csv_folder``, to the six result folders by way of the topics."""
     topics = topics or empty_topics(spark)
-    publish_lines(open_inputs(spark, source), topics)
+    publish_all_topics(spark, source, topics=topics, csv_folder=csv_folder, key_field=key_field)
     return full_report_run(spark, Inputs(spark, live_topics=topics), output_dir=output_dir)
 
 
+@scratch_scope()
+def backfill_ranking_history(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    places: int = PLACES,
+) -> DataFrame:
+    """Rebuild what overwritten reports lose: the best movies and worst tags at the end of every day.
+
+    The days are the UTC days on which any record was sent. Each rests on all records sent by then, out of one read.
+    """
+    inputs, sent_on = open_inputs(spark, source), utc_day(F.unix_seconds("msg_time")).alias("report_day")
+
+    def snapshot(feed: Feed) -> DataFrame:
+        return materialize(inspect(inputs.topic(feed).read(), feed).select(sent_on, *feed.columns, "reason"))
+
+    snapshots = for_each(spark, FEEDS, snapshot).values()
+    # The calendar bounds the days.
+    dates = stack(*(rows.select("report_day") for rows in snapshots)).distinct()
+    numbered = ScratchTable(dates.withColumn("day", F.rank().over(Window.orderBy("report_day"))), last=F.count("*"))
+    days, settings = F.broadcast(numbered.rows), (numbered.metrics["last"], min_count, places)
+    movies, ratings, tags = (rows.where(is_accepted()).join(days, "report_day") for rows in snapshots)
+    reports = {
+        TOP_RATED_MOVIES: daily_best_titles(ratings, movies, *settings),
+        WORST_RATED_TAGS: daily_worst_tags(ratings, tags, *settings),
+    }
+    history = stack_labelled("report", reports).join(days, "day")
+    columns = ("report_day", "report", "place", "tag", "movie_id", "title", "rating_count", "avg_rating")
+    return write_table(history.select(*columns), output_path(spark, output_dir, "ranking_history"))
+
+
 def _decoded(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return decode(open_inputs(spark, source).topic(feed).read(), feed)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.feeds import MOVIES, RATINGS, TAGS
+from reeltally.concurrency import for_each
+from reeltally.feeds import MOVIES, RATINGS, TAGS, Feed
 from reeltally.operators.catalog import SEND_ORDER, change_history, latest_records
 from reeltally.operators.merging import VOTE_KEY, changed_votes, current_votes, unseen_rows
-from reeltally.operators.messages import decode
+from reeltally.operators.messages import POSITION, decode
 from reeltally.operators.selection import usable_ratings, usable_tags, with_user
 from reeltally.operators.totals import MIN_COUNT, avg_rating, well_rated
+from reeltally.sources.bookmark import Bookmark
 from reeltally.sources.filesystem import write_table
-from reeltally.sources.inputs import Source, open_inputs
-from reeltally.sources.scratch import output_path
+from reeltally.sources.inputs import Inputs, Source, open_inputs
+from reeltally.sources.scratch import materialize, output_path, scratch_scope
 from reeltally.sources.tables import AppendTable, UpsertTable
-from reeltally.streaming.tag_ledger import TopicTagLedger
+from reeltally.streaming.tag_ledger import TagLedger, as_events
 
 
 def latest_movie_records(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -27,15 +29,17 @@ def latest_movie_records(spark: SparkSession, source: Source, *, output_dir: str
     return write_table(latest_records(records), output_path(spark, output_dir, "latest_movies"))
 
 
+@scratch_scope()
 def movie_change_history(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Save what each movie's title and genres were at any time, as numbered versions.
 
     A version holds from ``valid_from`` until ``valid_to``, which is null for the current one.
     """
     records = decode(open_inputs(spark, source).topic(MOVIES).read(), MOVIES, keep=SEND_ORDER)
-    return write_table(change_history(records), output_path(spark, output_dir, "movie_history"))
+    return write_table(change_history(materialize(records)), output_path(spark, output_dir, "movie_history"))
 
 
+@scratch_scope()
 def merge_current_ratings(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Upsert the ratings topic into a table of each user's current rating of each movie.
 
@@ -47,20 +51,27 @@ def merge_current_ratings(spark: SparkSession, source: Source, *, output_dir: st
     table = UpsertTable(spark, path, f"{RATINGS.schema}, outcome string", VOTE_KEY)
     if not table.versions():
         table.commit(current_votes(with_user(usable_ratings(inputs.ratings))).withColumn("outcome", F.lit("kept")), 0)
-    arrived = with_user(decode(inputs.topic(RATINGS).read(), RATINGS))
-    table.commit(changed_votes(table.read(), arrived), table.next_version())
+    bookmark = Bookmark(spark, f"{path}/offsets")
+    arrived = _arrivals(inputs, RATINGS, bookmark)
+    table.commit(changed_votes(table.read(), with_user(arrived)), table.next_version())
+    bookmark.advance({RATINGS: arrived})
     return table.read()
 
 
+@scratch_scope()
 def append_new_tags(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Append the rows of the tags topic that a table, begun from the stored tags, lacks; return those rows."""
-    inputs = open_inputs(spark, source)
-    table = AppendTable(spark, output_path(spark, output_dir, "all_tags"), TAGS.schema)
+    inputs, path = open_inputs(spark, source), output_path(spark, output_dir, "all_tags")
+    table, bookmark = AppendTable(spark, path, TAGS.schema), Bookmark(spark, f"{path}_offsets")
     if not table.versions():
         table.commit(inputs.tags, 0)
-    return table.commit(unseen_rows(table.read(), decode(inputs.topic(TAGS).read(), TAGS)), table.next_version())
+    arrived = _arrivals(inputs, TAGS, bookmark)
+    appended = table.commit(unseen_rows(table.read(), arrived.drop(*POSITION)), table.next_version())
+    bookmark.advance({TAGS: arrived})
+    return appended
 
 
+@scratch_scope()
 def refresh_tag_stats(
     spark: SparkSession, source: Source, *, output_dir: str | None = None, min_count: int = MIN_COUNT
 ) -> DataFrame:
@@ -68,11 +79,18 @@ def refresh_tag_stats(
 
     ``earlier_count`` is the part of a tag's ``rating_count`` that comes from the history alone.
     """
-    inputs = open_inputs(spark, source)
-    ledger = TopicTagLedger(spark, output_path(spark, output_dir, "tag_ledger"))
-    if not ledger.has_history():
-        ledger.save_history(usable_ratings(inputs.ratings), usable_tags(inputs.tags))
-    ledger.refresh(inputs.topic(RATINGS).read(), inputs.topic(TAGS).read())
-    earlier = ledger.history_totals().select("tag", F.col("rating_count").alias("earlier_count"))
+    inputs, folder = open_inputs(spark, source), output_path(spark, output_dir, "tag_ledger")
+    ledger, bookmark = TagLedger(spark, folder), Bookmark(spark, f"{folder}/offsets")
+    if not ledger.tag_totals.versions():
+        ledger.add(as_events(usable_ratings(inputs.ratings), usable_tags(inputs.tags)), 0)
+    arrived = for_each(spark, (RATINGS, TAGS), lambda feed: _arrivals(inputs, feed, bookmark))
+    ledger.add(as_events(arrived[RATINGS], arrived[TAGS]), bookmark.next_run())
+    bookmark.advance(arrived)
+    earlier = ledger.tag_totals.read(before=1).select("tag", F.col("rating_count").alias("earlier_count"))
     stats = well_rated(ledger.tag_totals.read(), min_count).join(earlier, "tag", "left").fillna(0, "earlier_count")
     return stats.select("tag", "earlier_count", "rating_count", avg_rating())
+
+
+def _arrivals(inputs: Inputs, feed: Feed, bookmark: Bookmark) -> DataFrame:
+    """The decoded records beyond the bookmark, which stay the same while the topic grows."""
+    return materialize(decode(bookmark.unread(feed, inputs.topic(feed)), feed, keep=POSITION))

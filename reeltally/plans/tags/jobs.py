@@ -13,7 +13,7 @@ from reeltally.operators.catalog import movie_genres
 from reeltally.operators.ranking import PLACES
 from reeltally.operators.reports import uses_of_worst_tags
 from reeltally.operators.selection import dated, finite_ratings, usable_ratings, usable_tags
-from reeltally.operators.totals import MIN_COUNT, tag_movie_totals, tag_totals, well_rated, with_mean
+from reeltally.operators.totals import MIN_COUNT, rankable_totals, tag_movie_totals, tag_totals, well_rated, with_mean
 from reeltally.sources.filesystem import write_table
 from reeltally.sources.inputs import Source, open_inputs
 from reeltally.sources.scratch import output_path
@@ -59,7 +59,7 @@ def worst_tags_per_genre(
     Only the genre's own movies count, and a tag needs more than ``min_count`` ratings among them.
     """
     inputs = open_inputs(spark, source)
-    pairs = tag_movie_totals(finite_ratings(inputs.ratings), usable_tags(inputs.tags))
+    pairs = rankable_totals(finite_ratings(inputs.ratings), usable_tags(inputs.tags))
     return tag_stats.worst_per_genre(pairs, movie_genres(inputs.movies), min_count, places)
 
 

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import for_each
-from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS, Feed
+from reeltally.feeds import ALL_COLUMNS, FEEDS, MOVIES, RATINGS, TAGS, Feed
 from reeltally.operators.joins import stack_labelled
-from reeltally.operators.messages import POSITION, decode, inspect, is_accepted
+from reeltally.operators.message_fields import repaired_fields
+from reeltally.operators.messages import POSITION, convert, decode, encode, inspect, is_accepted
+from reeltally.sources.bookmark import Bookmark
 from reeltally.sources.filesystem import write_table
 from reeltally.sources.inputs import Source, open_inputs
 from reeltally.sources.scratch import output_path
-from reeltally.transfer import store_decoded
+from reeltally.sources.tables import AppendTable
+from reeltally.sources.topics import open_topics
+from reeltally.transfer import deliver, store_decoded
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +64,45 @@ def quarantine_messages(spark: SparkSession, source: Source, *, output_dir: str
     The ``reason`` is the first of 'no_value', 'not_an_object', 'bad_movie_id', 'bad_rating' and 'no_tag' to apply.
     """
     topics = open_inputs(spark, source).topics
-    dropped = {
-        feed.name: inspect(topic.read(), feed).where(~is_accepted()).select(*POSITION, "reason", "msg_key", "msg_value")
-        for feed, topic in topics.items()
-    }
+    dropped = {feed.name: _dropped(topic.read(), feed) for feed, topic in topics.items()}
     quarantine = write_table(stack_labelled("topic", dropped), output_path(spark, output_dir, "quarantine"))
     return quarantine.drop("msg_key", "msg_value")
 
 
+def replay_quarantined_messages(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, retry_location: str | None = None
+) -> DataFrame:
+    """Mend the undecodable records whose content can be recovered, send them again, and list them.
+
+    They go to ``movies_retry``, ``ratings_retry`` and ``tags_retry`` at ``retry_location``, a folder or ``kafka://``
+    address. The quarantine tables keep all dropped records with their bytes, and mark which are ``is_repaired``.
+    A later run takes only new records.
+    """
+    inputs, folder = open_inputs(spark, source), output_path(spark, output_dir, "replay")
+    names = {feed.name: f"{feed.name}_retry" for feed in FEEDS}
+    retry_topics = open_topics(spark, retry_location or f"{folder}/topics", names)
+
+    def replay(feed: Feed) -> DataFrame:
+        bookmark = Bookmark(spark, f"{folder}/offsets/{feed.name}")
+        dropped = _dropped(bookmark.unread(feed, inputs.topic(feed)), feed).withColumnRenamed("reason", "fault")
+        tried = convert(repaired_fields(dropped, feed), feed).withColumn("is_repaired", is_accepted()).drop("reason")
+        table, run = AppendTable(spark, f"{folder}/quarantine/{feed.name}", tried.schema.toDDL()), bookmark.next_run()
+        # A run that stopped early may have sent its rows, so it is finished with those same rows.
+        if run not in table.versions():
+            table.commit(tried, run)
+        stored = table.read_versions([run])
+        deliver(encode(stored.where("is_repaired")), retry_topics[feed], f"{zlib.crc32(folder.encode())}-{run}")
+        bookmark.advance({feed: stored})
+        return table.read().where("is_repaired").select(*POSITION, *feed.columns)
+
+    repaired = {feed.name: rows for feed, rows in for_each(spark, FEEDS, replay).items()}
+    return stack_labelled("topic", repaired).select("topic", *POSITION, *ALL_COLUMNS)
+
+
+def _dropped(records: DataFrame, feed: Feed) -> DataFrame:
+    return inspect(records, feed).where(~is_accepted()).select(*POSITION, "reason", "msg_key", "msg_value")
+
+
 def _decode_to_table(spark: SparkSession, source: Source, feed: Feed, output_dir: str | None) -> DataFrame:
     store = partial(write_table, path=output_path(spark, output_dir, f"decoded_{feed.name}"))
     rows, _ = store_decoded(open_inputs(spark, source).topic(feed).read(), feed, store)

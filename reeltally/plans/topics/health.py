@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.feeds import RATINGS
 from reeltally.operators.joins import stack_labelled
+from reeltally.operators.message_fields import field_census
 from reeltally.operators.messages import POSITION
 from reeltally.operators.topic_health import offset_ranges, partition_load
 from reeltally.sources.inputs import Source, open_inputs
@@ -29,3 +30,13 @@ def key_partition_load(spark: SparkSession, source: Source, *, partition_counts:
     A movie never leaves its partition, so no resizing brings one below its ``top_key_records``.
     """
     return partition_load(open_inputs(spark, source).topic(RATINGS).read(), partition_counts)
+
+
+def discover_message_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Show drift from the declared schemas: the JSON fields and types that each topic carries, and since when.
+
+    Every complete object counts, decodable or not. One that lacks a declared field counts under the type 'missing',
+    and a name that is given twice counts by its last value.
+    """
+    topics = open_inputs(spark, source).topics
+    return stack_labelled("topic", {feed.name: field_census(topic.read(), feed) for feed, topic in topics.items()})

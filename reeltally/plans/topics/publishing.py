@@ -5,16 +5,21 @@ They append to the ``topics`` they are given, and else to empty folder topics ma
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.feeds import MOVIES, RATINGS, TAGS, Feed
-from reeltally.operators.joins import stack
-from reeltally.operators.messages import TOPIC_PARTITIONS, as_text, fields_of_rows
+from reeltally.concurrency import for_each
+from reeltally.feeds import KEY_FIELD, MOVIES, RATINGS, TAGS, TOPIC_PARTITIONS, Feed
+from reeltally.operators.joins import stack, stack_labelled
+from reeltally.operators.messages import as_text, fields_of_rows
 from reeltally.sources.inputs import Source, open_inputs
-from reeltally.sources.scratch import materialize
-from reeltally.sources.topics import Topics, empty_topics
-from reeltally.transfer import publish, publish_lines, store_decoded
+from reeltally.sources.scratch import materialize, output_path
+from reeltally.sources.topics import Topics, empty_topics, open_topics
+from reeltally.transfer import publish, publish_files, publish_lines, store_decoded
+
+RATING_KEYS = {"ratings_by_user": "userId", "ratings_unkeyed": None}
 
 
 def publish_movies(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
@@ -33,14 +38,25 @@ def publish_tags(spark: SparkSession, source: Source, *, topics: Topics | None =
 
 
 def publish_all_topics(
-    spark: SparkSession, source: Source, *, topics: Topics | None = None, partitions: int = TOPIC_PARTITIONS
+    spark: SparkSession,
+    source: Source,
+    *,
+    topics: Topics | None = None,
+    partitions: int = TOPIC_PARTITIONS,
+    csv_folder: str | None = None,
+    key_field: str | None = KEY_FIELD,
 ) -> DataFrame:
     """Publish the movie, rating and tag files, and count the messages and keys of each topic partition.
 
-    ``topics`` come from :func:`reeltally.sources.topics.open_topics`, which takes their location and names.
+    The files are those of ``csv_folder``, or else the source's tables of lines. ``topics`` come from
+    :func:`reeltally.sources.topics.open_topics`, which takes their location and names. Messages are keyed by
+    ``key_field``; those of a feed that has no such field are spread evenly.
     """
     topics = topics or empty_topics(spark)
-    publish_lines(open_inputs(spark, source), topics, partitions)
+    if csv_folder:
+        publish_files(spark, csv_folder, topics, partitions, key_field)
+    else:
+        publish_lines(open_inputs(spark, source), topics, partitions, key_field)
     return (
         stack(*(topic.read() for topic in topics.values()))
         .groupBy("topic", "msg_partition")
@@ -48,6 +64,23 @@ def publish_all_topics(
     )
 
 
+def publish_with_chosen_key(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None, keys: Mapping[str, str | None] = RATING_KEYS
+) -> DataFrame:
+    """Publish the rating lines under other keys than the movie, so that no blockbuster fills a partition.
+
+    ``keys`` gives the key field, or none, for each folder topic to fill. The result lists their messages as text.
+    """
+    inputs, location = open_inputs(spark, source), output_path(spark, output_dir, "topics")
+
+    def send(name: str) -> DataFrame:
+        topic = open_topics(spark, location, {RATINGS.name: name})[RATINGS]
+        publish_lines(inputs, {RATINGS: topic}, key_field=keys[name])
+        return as_text(topic.read(), RATINGS).drop("msg_value")
+
+    return stack_labelled("topic", for_each(spark, keys, send))
+
+
 def republish_stored_ratings(spark: SparkSession, source: Source, *, topics: Topics | None = None) -> DataFrame:
     """Restore a lost ratings topic from the stored table, and decode it again as proof."""
     topics = topics or empty_topics(spark)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reeltally.feeds import Feed
-from reeltally.functions.csv_record import name_fields, split_record
+from reeltally.functions.csv_record import header_positions, name_fields, split_record
+from reeltally.sources.csv_records import read_records
 
 _DIALECT = {
     "header": "true",
@@ -19,7 +20,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_RAGGED = "_ragged_record"
 
 
 def write_csv(
@@ -53,32 +53,17 @@ def write_feed_files(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
 def read_feed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read a feed's file or folder, such as ``tags.csv``, into the struct ``fields`` as untouched text.
 
-    Fields are found by the header, which must be the same in all files. Empty fields are empty text, missing ones
-    are null and surplus ones are ignored. Large files are split among tasks, unless a field holds a line break.
+    Fields are found by each file's header, and split just as those of a table of lines are. Empty fields are empty
+    text, missing ones are null and surplus ones are ignored. Large files are split among tasks.
     """
-    path = _feed_path(folder, feed)
-    reader = spark.read.options(**_DIALECT, multiLine=_has_quoted_line_break(spark, path), enforceSchema=False)
-    header = reader.csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-
-    # Spark reads empty and missing fields alike as null, so a record with too few or too many is split again.
-    # It notices such a record only if it parses all columns.
-    records = reader.options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False).schema(schema).csv(path)
-    ragged = F.btrim(F.col(_RAGGED), F.lit("\r\n"))
-    split_again = name_fields(split_record(ragged), header)
-
-    def text(name: str) -> Column:
-        if name not in header:
-            return F.lit(None).cast("string")
-        return F.when(ragged.isNull(), F.coalesce(name, F.lit(""))).otherwise(split_again[name])
-
-    return records.select(F.struct(*(text(name).alias(name) for name in feed.wire_names)).alias("fields"))
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. The scan is parallel, and stops at the first such line."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    records = read_records(spark, _feed_path(folder, feed))
+    firsts = records.groupBy("file").agg(F.min(F.struct("position", "record")).alias("first"))
+    positions = header_positions(F.col("first.record"), feed.wire_names).alias("positions")
+    # A short row for each file, which is less than Spark itself keeps about the files of a scan.
+    headers = F.broadcast(firsts.select("file", F.col("first.position").alias("header"), positions))
+    data = records.join(headers, "file").where(F.col("position") != F.col("header"))
+    split = data.withColumn("pieces", split_record(F.col("record")))
+    return split.select(name_fields(F.col("pieces"), feed.wire_names, F.col("positions")).alias("fields"))
 
 
 def _feed_path(folder: str, feed: Feed) -> str:

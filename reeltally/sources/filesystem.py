@@ -29,10 +29,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace a Parquet table and return its rows as stored."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("overwrite").parquet(path)
+    marked.options(**options).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,22 +9,28 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources import filesystem
 
-VERSIONS_PER_SNAPSHOT = 16
+VERSIONS_PER_SNAPSHOT = 8
+MAX_SCAN_RANGES = 128
 
+_PARTS_PER_RANGE = 64
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _VERSION_PREFIX = "version="
 
 
 class AppendTable:
-    """A table that only gains rows. Any Parquet reader can read its folder."""
+    """A table that only gains rows. Any Parquet reader can read its folder. ``options`` go to the writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, **options: str) -> None:
+        self.options = options
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -45,7 +51,7 @@ class AppendTable:
         """Write a new version, or the latest one again, and return its rows as stored."""
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is past version {version}; does the checkpoint belong to this table?")
-        filesystem.write_table(rows.to(self.schema), self._folder(version))
+        filesystem.write_table(rows.to(self.schema), self._folder(version), **self.options)
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -64,72 +70,104 @@ class AppendTable:
 
 
 class _KeyedTable(AppendTable, ABC):
-    """A table whose versions are merged by key on reading. Snapshots keep the number of merged versions small."""
+    """A table whose versions are merged by key on reading.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, f"{path}/changes", schema)
+    Every few versions are merged into a snapshot, every few of those into a larger one, and so on. The folders that
+    a reader opens, and the times that a row is rewritten, thus grow only with the logarithm of the versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options: str) -> None:
+        super().__init__(spark, f"{path}/changes", schema, **options)
         self.keys = list(keys)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, **options)
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
-        written = super().commit(rows, version)
+        written = super().commit(self._arrange(rows), version)
         # The latest version may yet be written again with other rows, so a snapshot ends with the one before.
-        if version > 0 and version % VERSIONS_PER_SNAPSHOT == 0 and version - 1 not in self._snapshots.versions():
-            self._snapshots.commit(self.read(before=version), version - 1)
+        if (span := _snapshot_span(version - 1)) > 1 and version - 1 not in self._snapshots.versions():
+            self._snapshots.commit(self._arrange(self._merge(*self._pieces(version, version - span))), version - 1)
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
-        base, later = self._base_and_later_versions(before)
-        return self._merge(base, later) if later else base
-
-    def _base_and_later_versions(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        versions = self.versions(before)
-        snapshot = self._snapshots.versions(before)[-1:]
-        if snapshot:
-            later = [version for version in versions if version > snapshot[0]]
-            return self._snapshots.read_versions(snapshot).drop("version"), later
-        return self.read_versions(versions[:1]).drop("version"), versions[1:]
+        return self._merge(*self._pieces(before))
+
+    def _pieces(self, before: int | None, first: int = 0) -> tuple[DataFrame, DataFrame | None]:
+        """The oldest snapshot or version from ``first`` on, and any later ones together, with their ``version``."""
+        snapshots, covered_from, pieces = set(self._snapshots.versions(before)), None, []
+        for version in reversed(self.versions(before)):
+            if version >= first and (covered_from is None or version < covered_from):
+                is_merged = version in snapshots
+                pieces.append((self._snapshots if is_merged else self).read_versions([version]))
+                covered_from = version + 1 - (_snapshot_span(version) if is_merged else 1)
+        base = pieces.pop() if pieces else self.read_versions([])
+        return base.drop("version"), reduce(lambda newer, older: newer.union(older), pieces) if pieces else None
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order in which they are to be stored."""
+        return rows
 
     @abstractmethod
-    def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
-        """The rows of ``base`` with the changes of these versions."""
+    def _merge(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """The rows of ``base`` with the changes."""
 
 
 class UpsertTable(_KeyedTable):
     """A table in which a version replaces all rows of the keys it holds. Keys are never null."""
 
-    def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
-        changes = self.read_versions(versions)
-        untouched = base.join(changes, self.keys, "left_anti")
-        if len(versions) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            changes = changes.withColumn("age", age).where(F.col("age") == 1)
-        return changes.select(*self.schema.names).unionByName(untouched)
+    def _merge(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return base
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        newest = changes.withColumn("age", age).where(F.col("age") == 1)
+        return newest.select(*self.schema.names).unionByName(base.join(changes, self.keys, "left_anti"))
 
 
 class TotalsTable(_KeyedTable):
-    """A table in which a version adds to the numbers of the keys it holds."""
-
-    def increments(self, before: int | None = None) -> DataFrame:
-        """The table not yet summed by key, for readers that sum anyway and can spare the shuffle."""
-        return self._increments(*self._base_and_later_versions(before))
-
-    def _increments(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
-        return base.unionByName(self.read_versions(versions).drop("version"))
-
-    def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
-        return self._increments(base, versions).groupBy(*self.keys).agg(*sums).select(*self.schema.names)
-
-
-class RetractionTable(TotalsTable):
-    """A table in which a version adds rows with a ``weight`` of 1, and takes earlier ones back with one of -1.
-
-    All other columns form the key, so a filter on any of them reaches the scan.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, weight bigint", StructType.fromDDL(schema).names)
-
-    def _merge(self, base: DataFrame, versions: Sequence[int]) -> DataFrame:
-        return super()._merge(base, versions).where(F.col("weight") > 0)
+    """A table in which a version adds to the numbers of the keys it holds. A key whose numbers are all 0 is gone."""
+
+    def _merge(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return base
+        numbers = [name for name in self.schema.names if name not in self.keys]
+        by_key = base.unionByName(changes.drop("version")).groupBy(*self.keys)
+        summed = by_key.agg(*(F.sum(name).alias(name) for name in numbers))
+        return summed.where(" OR ".join(f"{name} != 0" for name in numbers)).select(*self.schema.names)
+
+
+class PartedTable(TotalsTable):
+    """Totals that are stored in the order of a ``part`` number, so that a batch reads only the parts it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, numbers: str) -> None:
+        keys = f"part bigint, {keys}"
+        super().__init__(spark, path, f"{keys}, {numbers}", StructType.fromDDL(keys).names, **_SMALL_PAGES)
+
+    def read_parts(self, touched: DataFrame, before: int | None = None) -> DataFrame:
+        """Whole parts: each ``part`` of ``touched``, and perhaps some that lie close between those."""
+        wanted = _covering_ranges(touched)
+        base, changes = self._pieces(before)
+        return self._merge(base.where(wanted), changes and changes.where(wanted))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("part")
+
+
+def _snapshot_span(last_version: int) -> int:
+    """How many versions the snapshot that ends with this one covers; 1 if none ends here."""
+    span = 1
+    while last_version > 0 and (last_version + 1) % (span * VERSIONS_PER_SNAPSHOT) == 0:
+        span *= VERSIONS_PER_SNAPSHOT
+    return span
+
+
+def _covering_ranges(touched: DataFrame) -> Column:
+    """A condition on ``part`` by which Parquet can skip pages: a few ranges that leave out the widest gaps."""
+    # Parts are numbered from a fixed range, which bounds these rows.
+    stretches = touched.groupBy(F.floor(F.col("part") / _PARTS_PER_RANGE)).agg(F.min("part"), F.max("part"))
+    ranges = sorted((low, high) for _, low, high in stretches.collect())
+    if not ranges:
+        return F.lit(False)
+    gaps = sorted(((high, low) for (_, high), (low, _) in pairwise(ranges)), key=lambda gap: gap[0] - gap[1])
+    widest = [end for high, low in gaps[: MAX_SCAN_RANGES - 1] if low - high > _PARTS_PER_RANGE for end in (high, low)]
+    ends = sorted([ranges[0][0], *widest, ranges[-1][1]])
+    pairs = zip(ends[::2], ends[1::2], strict=True)
+    return F.expr(" OR ".join(f"(part >= {low}L AND part <= {high}L)" for low, high in pairs))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping
@@ -11,9 +12,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.feeds import FEEDS, Feed
+from reeltally.feeds import FEEDS, TOPIC_PARTITIONS, Feed
 from reeltally.sources import filesystem
-from reeltally.sources.scratch import new_folder
+from reeltally.sources.scratch import ScratchTable, new_folder, scratch_scope
 
 KAFKA_SCHEME = "kafka://"
 
@@ -35,17 +36,21 @@ _RECORD_COLUMNS = {
 
 # The last option cuts a partition into offset ranges, so that the one with the hottest key is read by many tasks.
 _KAFKA_READING = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxRecordsPerPartition": "2000000"}
+_KAFKA_EARLIEST = -2
 
 _SEGMENT = re.compile(r"segment-(?P<first_offset>\d{19})-(?P<send_id>.+)")
 
+# An offset for each of some partitions.
+Offsets = Mapping[int, int]
+
 
 class Topic(Protocol):
     """An append-only log of records in the shape of ``RECORD_SCHEMA``."""
 
     name: str
 
-    def read(self) -> DataFrame:
-        """The records from the earliest to the latest offset. Lost offsets are skipped."""
+    def read(self, after: Offsets | None = None) -> DataFrame:
+        """The records up to the latest offset, from the earliest or from just ``after`` these. Gaps are skipped."""
 
     def read_stream(self) -> DataFrame:
         """The same records as a stream."""
@@ -59,27 +64,37 @@ Topics = Mapping[Feed, Topic]
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic behind Spark's Kafka connector. ``options`` go to the connector, such as ``minPartitions``."""
+    """A topic behind Spark's Kafka connector. ``options`` go to the connector, such as ``minPartitions``.
+
+    The connector seeks only if it is given an offset for each of the topic's ``partitions``.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = TOPIC_PARTITIONS
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._reading(endingOffsets="latest"))
-        return reader.load().withColumnsRenamed(_RECORD_COLUMNS)
+    def read(self, after: Offsets | None = None) -> DataFrame:
+        options = self._reading(endingOffsets="latest")
+        if after:
+            starts = {partition: offset + 1 for partition, offset in after.items()}
+            starts = dict.fromkeys(range(max(self.partitions, max(after))), _KAFKA_EARLIEST) | starts
+            options["startingOffsets"] = json.dumps({self.name: starts})
+        return self.spark.read.format("kafka").options(**options).load().withColumnsRenamed(_RECORD_COLUMNS)
 
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self._reading())
         return reader.load().withColumnsRenamed(_RECORD_COLUMNS)
 
+    @scratch_scope()
     def send(self, messages: DataFrame, send_id: str | None = None) -> int:
         """Deliver at least once: the connector has no transactions, so ``send_id`` cannot hold back a retry."""
         records = messages.select(*(F.col(f"msg_{name}").alias(name) for name in ("key", "value", "partition")))
-        records.write.format("kafka").options(**self._connecting(topic=self.name)).mode("append").save()
-        # The connector runs its own job, which reports no observed metrics, so the messages are counted separately.
-        return messages.count()
+        # The connector's job reports no observed metrics, so the messages are counted while they are staged for it.
+        staged = ScratchTable(records, count=F.count("*"))
+        staged.rows.write.format("kafka").options(**self._connecting(topic=self.name)).mode("append").save()
+        return staged.metrics["count"]
 
     def _reading(self, **defaults: str) -> dict[str, str]:
         return self._connecting(subscribe=self.name, **_KAFKA_READING, **defaults)
@@ -100,8 +115,12 @@ class FolderTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+    def read(self, after: Offsets | None = None) -> DataFrame:
+        records = self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        if not after:
+            return records
+        is_new = (f"(msg_partition != {partition} OR msg_offset > {offset}L)" for partition, offset in after.items())
+        return records.where(" AND ".join(is_new))
 
     def read_stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.options)
@@ -160,6 +179,7 @@ def open_topics(
     location: str,
     names: Mapping[str, str] | None = None,
     options: Mapping[str, str] | None = None,
+    partitions: int = TOPIC_PARTITIONS,
 ) -> Topics:
     """The three topics at ``kafka://host:port[,host:port]`` or in a folder.
 
@@ -168,7 +188,7 @@ def open_topics(
 
     def open_topic(name: str) -> Topic:
         if location.startswith(KAFKA_SCHEME):
-            return KafkaTopic(spark, location.removeprefix(KAFKA_SCHEME), name, options or {})
+            return KafkaTopic(spark, location.removeprefix(KAFKA_SCHEME), name, options or {}, partitions)
         return FolderTopic(spark, f"{location}/{name}", name, options or {})
 
     return {feed: open_topic((names or {}).get(feed.name, feed.name)) for feed in FEEDS}

@@ -1,34 +1,31 @@
-"""Streaming jobs that relate a user's events to each other in time.
-
-Spark's stream-stream join and session window keep each key in one task, and cannot split a hot one. These jobs
-keep their history in tables and join each batch to it, so that adaptive execution can. The scan skips events that
-are too early to meet any of the batch. A small batch is broadcast, and the rest is then filtered where it lies.
-"""
+"""Streaming jobs that relate a user's events to each other in time. A batch costs what it touches, however late."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.feeds import RATINGS, TAGS
-from reeltally.functions.epochs import period_number
+from reeltally.functions.epochs import SECONDS_PER_DAY, period_number
 from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.messages import POSITION, decode
 from reeltally.operators.selection import dated, with_user
-from reeltally.sources.scratch import ScratchTable
-from reeltally.sources.tables import AppendTable, RetractionTable
+from reeltally.sources.scratch import materialize, scratch_scope
+from reeltally.sources.tables import AppendTable, PartedTable
 from reeltally.streaming.consumer import Consumer
 
+USER_BUCKETS = 1024
+
 
 class TagRatingMatcher(Consumer):
-    """Appends each pair of a tag and a rating that one user gave one movie ``within`` so many seconds."""
+    """Appends each pair of a tag and a rating that one user gave one movie ``within`` so many seconds.
+
+    This is a stream-stream join, whose state is keyed by user, movie and period, and is read only for a batch's keys.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, within: int = 3600) -> None:
         super().__init__(spark, folder)
         self.within = within
-        self.events = AppendTable(
-            spark, f"{folder}/events", f"msg_partition int, msg_offset bigint, {RATINGS.schema}, tag string"
-        )
         self.matches = AppendTable(
             spark,
             f"{folder}/matches",
@@ -37,23 +34,10 @@ class TagRatingMatcher(Consumer):
         )
 
     def prepare(self, tag_records: DataFrame, rating_records: DataFrame) -> DataFrame:
-        events = stack(decode(tag_records, TAGS, keep=POSITION), decode(rating_records, RATINGS, keep=POSITION))
-        return dated(with_user(events))
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        reach = Observation()
-        new = self.events.commit(batch.observe(reach, (F.min("event_epoch") - self.within).alias("start")), version)
-        old = self.events.read(before=version).where(F.col("event_epoch") >= F.lit(reach.get["start"]))
-        self.matches.commit(stack(self._match(new, stack(old, new)), self._match(old, new)), version)
-
-    def result(self) -> DataFrame:
-        return self.matches.read()
-
-    def _match(self, tag_events: DataFrame, rating_events: DataFrame) -> DataFrame:
         """Join on periods twice as long as the tolerance, of which a tag's reach touches exactly two."""
         epoch = F.col("event_epoch")
         first_period = period_number(epoch - self.within, 2 * self.within)
-        tags = tag_events.where(F.col("tag").isNotNull()).select(
+        tags = dated(with_user(decode(tag_records, TAGS, keep=POSITION))).select(
             F.col("msg_partition").alias("tag_partition"),
             F.col("msg_offset").alias("tag_offset"),
             "user_id",
@@ -63,14 +47,19 @@ class TagRatingMatcher(Consumer):
             F.explode(F.array(first_period, first_period + 1)).alias("period"),
         )
         ratings = (
-            rating_events.where(F.col("tag").isNull())
-            .drop("tag")
+            dated(with_user(decode(rating_records, RATINGS, keep=POSITION)))
             .withColumnsRenamed({"msg_partition": "rating_partition", "msg_offset": "rating_offset"})
             .withColumn("period", period_number(epoch, 2 * self.within))
         )
-        pairs = skew_join(tags, ratings, ["user_id", "movie_id", "period"])
+        pairs = tags.join(ratings, ["user_id", "movie_id", "period"])
         return pairs.withColumn("lag_seconds", F.col("tag_epoch") - epoch).where(F.abs("lag_seconds") <= self.within)
 
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.matches.commit(batch, version)
+
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
 
 class UserSessions(Consumer):
     """Keeps each user's sessions: runs of ratings with no more than ``gap`` seconds between two.
@@ -78,14 +67,18 @@ class UserSessions(Consumer):
     Time is cut into slots of that length. The ratings of one slot always share a session, so they are summed first,
     and the calendar bounds what remains of even the most active user. A batch merges its slots into the saved
     sessions of its users, and recounts and rewrites only the sessions that changed.
+
+    Both tables are parted by day and user. A session is stored under each of its days with a ``weight`` of 1, and
+    taken back with one of -1.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        span = "start_epoch bigint, end_epoch bigint, rating_count bigint"
-        self.slots = AppendTable(spark, f"{folder}/slots", f"user_id bigint, slot bigint, movie_id bigint, {span}")
-        self.sessions = RetractionTable(spark, f"{folder}/sessions", f"user_id bigint, {span}, movie_count bigint")
+        session = "user_id bigint, start_epoch bigint, end_epoch bigint, rating_count bigint, movie_count bigint"
+        slot = "user_id bigint, slot bigint, movie_id bigint"
+        self.slots = PartedTable(spark, f"{folder}/slots", slot, "rating_count bigint")
+        self.sessions = PartedTable(spark, f"{folder}/sessions", session, "weight bigint")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         epoch = F.col("event_epoch")
@@ -98,23 +91,21 @@ class UserSessions(Consumer):
             F.lit(1).alias("rating_count"),
         )
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, version: int) -> None:
-        slots, reach = batch.groupBy("user_id", "slot", "movie_id").agg(*_span()), Observation()
-        arrived = self.slots.commit(slots.observe(reach, (F.min("start_epoch") - self.gap).alias("start")), version)
-        saved = (
-            self.sessions.read(before=version)
-            .where(F.col("end_epoch") >= F.lit(reach.get["start"]))
-            .join(arrived.select("user_id").distinct(), "user_id", "left_semi")
-        )
+        arrived = materialize(batch.groupBy("user_id", "slot", "movie_id").agg(*_span()))
+        self.slots.commit(arrived.withColumn("part", _part(F.col("start_epoch"))), version)
+        nearby = self.sessions.read_parts(_in_each_part(arrived, self.gap), before=version)
+        saved = nearby.join(arrived.select("user_id").distinct(), "user_id", "left_semi").drop("part").distinct()
         spans = stack(saved, arrived.groupBy("user_id", "slot").agg(*_span()))
-        touched = ScratchTable(self._in_changed_sessions(spans), start=F.min("start_epoch"))
-        merged = self._count_movies(touched.rows.groupBy("user_id", "session").agg(*_span()), touched.metrics["start"])
-        replaced = touched.rows.where(F.col("slot").isNull()).withColumn("weight", F.lit(-1))
-        self.sessions.commit(stack(merged.withColumn("weight", F.lit(1)), replaced), version)
-        touched.discard()
+        touched = materialize(self._in_changed_sessions(spans))
+        slots = self.slots.read_parts(_in_each_part(touched))
+        merged = self._count_movies(touched.groupBy("user_id", "session").agg(*_span()), slots)
+        replaced = touched.where(F.col("slot").isNull()).withColumn("weight", F.lit(-1))
+        self.sessions.commit(_in_each_part(stack(merged.withColumn("weight", F.lit(1)), replaced)), version)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("weight")
+        return self.sessions.read().where(F.col("part") == _part(F.col("start_epoch"))).drop("part", "weight")
 
     def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
         """The new slots and the saved sessions within the gap of them, each with the ``session`` it now belongs to."""
@@ -127,15 +118,24 @@ class UserSessions(Consumer):
             .where(F.col("new_slots") > 0)
         )
 
-    def _count_movies(self, sessions: DataFrame, first_epoch: int | None) -> DataFrame:
+    def _count_movies(self, sessions: DataFrame, saved_slots: DataFrame) -> DataFrame:
         session = ["user_id", "start_epoch", "end_epoch", "rating_count"]
         slots = F.sequence(period_number(F.col("start_epoch"), self.gap), period_number(F.col("end_epoch"), self.gap))
         covered = sessions.select(*session, F.explode(slots).alias("slot"))
-        recent = self.slots.read().where(F.col("start_epoch") >= F.lit(first_epoch))
-        rated = skew_join(recent.select("user_id", "slot", "movie_id"), covered, ["user_id", "slot"])
+        rated = skew_join(saved_slots.select("user_id", "slot", "movie_id"), covered, ["user_id", "slot"])
         return rated.groupBy(*session).agg(F.count_distinct("movie_id").alias("movie_count"))
 
 
+def _part(epoch: Column) -> Column:
+    return period_number(epoch, SECONDS_PER_DAY) * USER_BUCKETS + F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+
+
+def _in_each_part(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """A row for each day that a span reaches, give or take ``margin`` seconds."""
+    first, last = _part(F.col("start_epoch") - margin), _part(F.col("end_epoch") + margin)
+    return spans.withColumn("part", F.explode(F.sequence(first, last, F.lit(USER_BUCKETS).cast("bigint"))))
+
+
 def _span() -> list[Column]:
     return [
         F.min("start_epoch").alias("start_epoch"),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.feeds import MOVIES, Feed
+from reeltally.feeds import MOVIES, TOPIC_PARTITIONS, Feed
 from reeltally.operators.catalog import SEND_ORDER, latest_records, one_entry_per_movie
-from reeltally.operators.messages import POSITION, TOPIC_PARTITIONS, decode, encode, fields_of_lines
+from reeltally.operators.messages import POSITION, decode, encode, fields_of_lines
 from reeltally.sources.tables import AppendTable, UpsertTable
 from reeltally.sources.topics import Topic
 from reeltally.streaming.consumer import Consumer

@@ -60,27 +60,34 @@ class TopRatedMovies(Consumer):
 
 
 class WorstRatedTags(Consumer):
-    """Keeps every tag's totals while ratings and tags arrive, and saves the worst tags after each batch."""
+    """Keeps every tag's totals while ratings and tags arrive, and saves the worst tags after each batch.
+
+    The worst tags of each part of the ledger are saved too, so a batch sums only the parts whose tags it changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_count: int = MIN_COUNT, places: int = PLACES) -> None:
         super().__init__(spark, folder)
         self.min_count = min_count
         self.places = places
         self.ledger = TagLedger(spark, folder)
+        contender = f"part bigint, tag string, {_MEAN}, exact_mean double"
+        self.contenders = UpsertTable(spark, f"{folder}/contenders", contender, ["part"])
         self.podium = UpsertTable(spark, f"{folder}/worst_tags", f"place int, tag string, {_MEAN}", ["place"])
 
     def prepare(self, rating_records: DataFrame, tag_records: DataFrame) -> DataFrame:
         return as_events(decode(rating_records, RATINGS), decode(tag_records, TAGS))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.ledger.add(batch, version)
-        self.podium.commit(top(self._stats(), worst_tag_first(), self.places), version)
+        changed = self._stats(self.ledger.tag_totals.read_parts(self.ledger.add(batch, version)))
+        self.contenders.commit(top_per_group(changed, ["part"], worst_tag_first(), self.places), version)
+        self.podium.commit(top(self.contenders.read(), worst_tag_first(), self.places), version)
 
     def result(self) -> DataFrame:
-        return _with_place(self._stats(), self.podium, "tag", "worst_place")
+        stats = self._stats(self.ledger.tag_totals.read()).drop("part", "exact_mean")
+        return _with_place(stats, self.podium, "tag", "worst_place")
 
-    def _stats(self) -> DataFrame:
-        return with_mean(well_rated(self.ledger.tag_totals.read(), self.min_count))
+    def _stats(self, totals: DataFrame) -> DataFrame:
+        return with_mean(well_rated(totals, self.min_count))
 
 
 class TrendingMovies(Consumer):

@@ -2,92 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.feeds import RATINGS, TAGS, Feed
+from reeltally.concurrency import together
 from reeltally.operators.joins import stack
-from reeltally.operators.messages import POSITION, decode
-from reeltally.operators.totals import pair_totals, roll_up
+from reeltally.operators.totals import EXACT_TOTALS, pair_totals, roll_up, with_exact_sum
 from reeltally.sources.scratch import ScratchTable
-from reeltally.sources.tables import TotalsTable, UpsertTable
+from reeltally.sources.tables import PartedTable
+
+PARTS = 2**16
 
 
 def as_events(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Clean ratings and tags as one table or stream, in which a rating is a row without a ``tag``."""
-    return stack(ratings.drop("user_id", "event_epoch"), tags.drop("user_id", "event_epoch"))
+    return stack(ratings.select("movie_id", "rating"), tags.select("movie_id", "tag"))
 
 
 class TagLedger:
-    """Saved totals of each movie's ratings and tag uses, and of each tag's tag-rating pairs."""
+    """Saved totals of each movie's ratings, of its tag uses, and of each tag's tag-rating pairs.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.movie_events = TotalsTable(
-            spark,
-            f"{folder}/movie_events",
-            "movie_id bigint, tag string, event_count bigint, rating_sum double",
-            ["movie_id", "tag"],
-        )
-        self.tag_totals = TotalsTable(
-            spark, f"{folder}/tag_totals", "tag string, rating_count bigint, rating_sum double", ["tag"]
-        )
+    The first two are parted by movie, so a batch reads the ratings of the movies that it tags and the tags of the
+    movies that it rates. The third is parted by tag.
+    """
 
-    def add(self, events: DataFrame, version: int) -> None:
-        """Count :func:`as_events`. The pairs gained are new tags with all ratings, and old tags with new ratings."""
-        counted = events.groupBy("movie_id", "tag").agg(
-            F.count("*").alias("event_count"), F.sum("rating").alias("rating_sum")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.movie_totals = PartedTable(spark, f"{folder}/movie_totals", "movie_id bigint", EXACT_TOTALS)
+        self.tag_uses = PartedTable(spark, f"{folder}/tag_uses", "movie_id bigint, tag string", "tag_uses bigint")
+        self.tag_totals = PartedTable(spark, f"{folder}/tag_totals", "tag string", EXACT_TOTALS)
+
+    def add(self, events: DataFrame, version: int) -> DataFrame:
+        """Count :func:`as_events`, and return what the tags gained: new uses with all ratings, old with new ones."""
+        totals = F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")
+        counted = ScratchTable(events.groupBy("movie_id", "tag").agg(*totals).withColumn("part", _part("movie_id")))
+        ratings = with_exact_sum(counted.rows.where(F.isnull("tag")))
+        uses = counted.rows.where(F.isnotnull("tag")).withColumnRenamed("rating_count", "tag_uses")
+        ratings, uses = together(
+            events.sparkSession,
+            lambda: self.movie_totals.commit(ratings, version),
+            lambda: self.tag_uses.commit(uses, version),
         )
-        old = self.movie_events.increments(before=version)
-        new = self.movie_events.commit(counted, version)
+        counted.discard()
         gained = stack(
-            pair_totals(_tag_uses(new), _movie_totals(stack(old, new))),
-            pair_totals(_tag_uses(old), _movie_totals(new)),
+            pair_totals(uses, self.movie_totals.read_parts(uses).drop("part")),
+            pair_totals(self.tag_uses.read_parts(ratings, before=version), ratings.drop("part")),
         )
-        self.tag_totals.commit(roll_up(gained, "tag"), version)
-
-
-class TopicTagLedger(TagLedger):
-    """A ledger that starts from stored history and then follows the topics in batch runs.
-
-    It saves the last offset taken from each topic partition, and does so last. A run that stops earlier leaves a
-    version that the next run writes again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = "feed string, msg_partition int, last_offset bigint"
-        self.offsets = UpsertTable(spark, f"{folder}/offsets", schema, ["feed", "msg_partition"])
-
-    def has_history(self) -> bool:
-        return bool(self.tag_totals.versions())
-
-    def save_history(self, ratings: DataFrame, tags: DataFrame) -> None:
-        self.add(as_events(ratings, tags), 0)
-
-    def history_totals(self) -> DataFrame:
-        return self.tag_totals.read(before=1)
-
-    def refresh(self, rating_records: DataFrame, tag_records: DataFrame) -> None:
-        """Count the records beyond the saved offsets."""
-        version = max(self.offsets.next_version(), 1)
-        events = ScratchTable(as_events(self._unread(rating_records, RATINGS), self._unread(tag_records, TAGS)))
-        self.add(events.rows, version)
-        reached = events.rows.groupBy(*self.offsets.keys).agg(F.max("msg_offset").alias("last_offset"))
-        self.offsets.commit(reached, version)
-        events.discard()
-
-    def _unread(self, records: DataFrame, feed: Feed) -> DataFrame:
-        # There is one saved offset for each topic partition.
-        marks = F.broadcast(self.offsets.read())
-        marked = records.withColumn("feed", F.lit(feed.name)).join(marks, self.offsets.keys, "left")
-        unread = marked.where(F.col("last_offset").isNull() | (F.col("msg_offset") > F.col("last_offset")))
-        return decode(unread, feed, keep=["feed", *POSITION])
-
-
-def _tag_uses(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("tag").isNotNull()).select("tag", "movie_id", F.col("event_count").alias("tag_uses"))
+        return self.tag_totals.commit(roll_up(gained, "tag").withColumn("part", _part("tag")), version)
 
 
-def _movie_totals(totals: DataFrame) -> DataFrame:
-    ratings = totals.where(F.col("tag").isNull())
-    return ratings.select("movie_id", F.col("event_count").alias("rating_count"), "rating_sum")
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS))

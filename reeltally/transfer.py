@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import for_each
-from reeltally.feeds import Feed
-from reeltally.operators.messages import TOPIC_PARTITIONS, decode, encode, fields_of_lines
+from reeltally.feeds import KEY_FIELD, TOPIC_PARTITIONS, Feed
+from reeltally.operators.messages import decode, encode, fields_of_lines
 from reeltally.sources.csv_files import read_feed_files
 from reeltally.sources.inputs import Inputs
+from reeltally.sources.scratch import scratch_scope
 from reeltally.sources.topics import Topic, Topics
 
 log = logging.getLogger(__name__)
@@ -47,26 +48,41 @@ def deliver(messages: DataFrame, topic: Topic, send_id: str | None = None) -> in
 
 
 def publish(
-    spark: SparkSession, rows: Mapping[Feed, DataFrame], topics: Topics, partitions: int = TOPIC_PARTITIONS
+    spark: SparkSession,
+    rows: Mapping[Feed, DataFrame],
+    topics: Topics,
+    partitions: int = TOPIC_PARTITIONS,
+    key_field: str | None = KEY_FIELD,
 ) -> dict[Feed, int]:
     """Append each feed's rows with ``fields`` to its topic, and return the numbers sent.
 
     A failure on one topic does not keep the others from being served.
     """
-    return for_each(spark, rows, lambda feed: deliver(encode(rows[feed], partitions), topics[feed]))
+    return for_each(spark, rows, lambda feed: deliver(encode(rows[feed], partitions, key_field), topics[feed]))
 
 
+@scratch_scope()
 def publish_files(
-    spark: SparkSession, folder: str, topics: Topics, partitions: int = TOPIC_PARTITIONS
+    spark: SparkSession,
+    folder: str,
+    topics: Topics,
+    partitions: int = TOPIC_PARTITIONS,
+    key_field: str | None = KEY_FIELD,
 ) -> dict[Feed, int]:
-    """:func:`publish` a folder's ``movies.csv``, ``ratings.csv`` and ``tags.csv``, each a file or a folder."""
-    return publish(spark, {feed: read_feed_files(spark, folder, feed) for feed in topics}, topics, partitions)
+    """:func:`publish` a folder's ``movies.csv``, ``ratings.csv`` and ``tags.csv``, each a file or a folder.
+
+    Nothing is sent if a quote in one of them never closes.
+    """
+    rows = for_each(spark, topics, lambda feed: read_feed_files(spark, folder, feed))
+    return publish(spark, rows, topics, partitions, key_field)
 
 
-def publish_lines(inputs: Inputs, topics: Topics, partitions: int = TOPIC_PARTITIONS) -> dict[Feed, int]:
+def publish_lines(
+    inputs: Inputs, topics: Topics, partitions: int = TOPIC_PARTITIONS, key_field: str | None = KEY_FIELD
+) -> dict[Feed, int]:
     """:func:`publish` the tables of CSV lines that belong to these topics."""
     rows = {feed: fields_of_lines(inputs.lines(feed), feed) for feed in topics}
-    return publish(inputs.spark, rows, topics, partitions)
+    return publish(inputs.spark, rows, topics, partitions, key_field)
 
 
 def store_decoded(

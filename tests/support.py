@@ -143,6 +143,15 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans deliver when the rows are computed."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}

@@ -1,5 +1,7 @@
 import csv
 import io
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from reeltally.feeds import MOVIES, TAGS
 from reeltally.operators.messages import fields_of_lines
 from reeltally.sources.csv_files import read_feed_files, write_csv
+from reeltally.sources.csv_records import UnclosedQuoteError
 from reeltally.sources.inputs import LINE_SCHEMA
 from tests.support import assert_same_rows, csv_files, file_lines, frame, rows_of, session_settings
 
-TEXTS = st.text('a1 ,"\\\n\r\t#\u00e9\U0001f37f', max_size=8)
+CHARACTERS = 'a1 ,"\\\n\r\t#\u00e9\U0001f37f'
+TEXTS = st.text(CHARACTERS, max_size=8)
 
 # Made-up lines, ragged on purpose, and their fields.
 RAGGED_LINES = {
@@ -23,6 +27,8 @@ RAGGED_LINES = {
     "1,2,": ("1", "2", "", None),
     "1": ("1", None, None, None),
     "1,2,funny,3,surplus": ("1", "2", "funny", "3"),
+    "   ": ("   ", None, None, None),
+    '1,2,12" single,3': ("1", "2", '12" single', "3"),
 }
 
 
@@ -56,11 +62,28 @@ def test_fields_are_found_by_the_header(spark, tmp_path):
     assert_same_rows(fields, [("7", "Up", None), ("8", "", None), (None, "Short", None), ("9", "A", None)])
 
 
-def test_a_large_file_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "movies.csv").write_text("movieId,title,genres\n" + '1,"Up, up",Drama\n' * 1_000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+@pytest.mark.parametrize(("field", "title"), [("Up", "Up"), ('12" single', '12" single'), ('"a\nb"', "a\nb")])
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, field, title):
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n" + f'1,"Up, up",Drama\n2,{field},Drama\n' * 500)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, small_tasks):
         found = rows_of(read_feed_files(spark, str(tmp_path), MOVIES).select("fields.title", F.spark_partition_id()))
-    assert [title for title, _ in found] == ["Up, up"] * 1_000 and len({task for _, task in found}) > 3
+    assert Counter(row[0] for row in found) == {"Up, up": 500, title: 500} and len({task for _, task in found}) > 3
+
+
+def test_files_are_split_as_a_csv_writer_joined_them(spark, tmp_path):
+    draw = random.Random(0)
+    rows = [tuple("".join(draw.choices(CHARACTERS, k=draw.randrange(8))) for _ in range(3)) for _ in range(2_000)]
+    with open(tmp_path / "movies.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([MOVIES.wire_names, *rows])
+    assert_same_rows(read_feed_files(spark, str(tmp_path), MOVIES).select("fields.*"), rows)
+
+
+@pytest.mark.parametrize("later_line", ["3,Up,Drama", '3,"Up, up",Drama'])
+def test_a_quote_that_never_closes_is_reported(spark, tmp_path, later_line):
+    (tmp_path / "movies.csv").write_text(f'movieId,title,genres\n1,"Open,Drama\n2,Lost,Drama\n{later_line}\n')
+    with pytest.raises(UnclosedQuoteError, match="movies.csv"):
+        read_feed_files(spark, str(tmp_path), MOVIES)
 
 
 @given(rows=st.lists(st.tuples(st.integers(0, 2**62), st.none() | TEXTS, TEXTS), min_size=100, max_size=100))

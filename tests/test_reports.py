@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from reeltally.feeds import MOVIES, RATINGS, TAGS
+from reeltally.plans.registry import JOBS
 from reeltally.plans.reports import jobs
 from reeltally.plans.reports.folder import ReportFolder
+from reeltally.sources.scratch import shared_folder
 from tests.support import assert_same_rows, csv_files, records, rows_of
 
 TOP_MOVIES = [
@@ -83,3 +85,32 @@ def test_a_sample_is_one_file_of_twenty_decoded_rows(spark, odd_data, output_dir
     decoded = odd_data.sql(f"SELECT {', '.join(feed.columns)} FROM decoded_{feed.name}")
     assert len(sample) == 20 and not Counter(sample) - Counter(decoded)
     assert [(file[0], len(file)) for file in csv_files(f"{output_dir}/{feed.name}_sample")] == [(feed.columns, 21)]
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("worst_rated_tags", None),
+        ("worst_tag_uses", "tag"),
+        ("worst_tags_per_genre", "place"),
+        ("stream_worst_rated_tags", "worst_place"),
+        ("backfill_ranking_history", "place"),
+    ],
+)
+def test_the_tag_decides_between_equal_means_however_often_it_was_used(spark, data, name, order):
+    ratings = [(1, 1, rating, 1) for rating in [1.0] * 10 + [0.7]]
+    tags = [(1, 1, tag, 1) for tag in "abcdezzz"]
+    data.add(movies=[(1, "One", "Drama")], ratings=ratings, movie_tags=tags)
+    data.add(rating_messages=records(RATINGS, ratings), tag_messages=records(TAGS, tags))
+    result = JOBS[name](spark, data.path)
+    ranked = result.dropna(subset=["tag", order]).orderBy(order) if order else result
+    assert "".join(tag for (tag,) in rows_of(ranked.select("tag"))) == "abcde"
+
+
+@pytest.mark.parametrize("name", ["full_report_run", "recommend_movies", "refresh_tag_stats", "movie_change_history"])
+def test_a_job_that_saves_its_result_leaves_no_scratch_table(spark, small_case, output_dir, name):
+    small_case.add(ratings=[(1, 1, 4.0, 1), (2, 2, 4.0, 1)])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.glob("*/scratch-*"))
+    assert JOBS[name](spark, small_case.path, output_dir=output_dir).collect()
+    assert set(shared.glob("*/scratch-*")) == earlier

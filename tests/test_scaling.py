@@ -13,7 +13,7 @@ from reeltally.operators.messages import decode
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.operators.running import max_before, min_after, sum_before, with_running
 from reeltally.operators.totals import tag_movie_totals
-from reeltally.plans.tags.jobs import tag_rating_stats
+from reeltally.plans.tags.jobs import ratings_before_and_after_tag, tag_rating_stats
 from reeltally.sources.inputs import Inputs
 from tests.support import assert_same_rows, frame, plan_of, rows_of, session_settings
 
@@ -87,3 +87,8 @@ def test_a_message_is_parsed_once_and_in_the_jvm_whatever_filters_follow(spark,
     ratings = decode(Inputs(spark, odd_data.path).topic(RATINGS).read(), RATINGS)
     plan = plan_of(ratings.where("user_id > 0 AND rating > 1 AND event_epoch > 2"))
     assert plan.count("from_json") == 1 and "Python" not in plan
+
+
+def test_a_huge_early_rating_does_not_swallow_the_later_ones(spark, data):
+    data.add(ratings=[(1, 1, 1e18, 5), *[(1, 1, 3.0, 10)] * 11], movie_tags=[(1, 1, "turn", 10)])
+    assert rows_of(ratings_before_and_after_tag(spark, data.path)) == [("turn", 1, 1e18, 11, 3.0)]

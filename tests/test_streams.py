@@ -2,14 +2,17 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reeltally.feeds import RATINGS, TAGS
 from reeltally.plans.registry import JOBS
 from reeltally.sources.inputs import Inputs
+from reeltally.sources.tables import PartedTable
+from reeltally.streaming.activity import UserSessions
 from reeltally.streaming.consumer import Consumer
 from reeltally.streaming.ingest import TopicIngest
-from reeltally.streaming.rankings import TopRatedMovies
-from tests.support import DataFolder, assert_matches_plain_sql, assert_same_rows, records, rows_of
+from reeltally.streaming.rankings import TopRatedMovies, WorstRatedTags
+from tests.support import DataFolder, assert_matches_plain_sql, assert_same_rows, records, rows_of, rows_scanned
 
 
 def crash_after_saving(monkeypatch, crash_version):
@@ -82,3 +85,30 @@ def test_a_failing_topic_stops_the_ingestion_of_the_others(spark, data, monkeypa
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         JOBS["stream_ingest_topics"](spark, data.path, every="1 second")
     assert spark.streams.active == []
+
+
+def rated_slots(numbers):
+    """One rating every ten minutes, by 5,000 users in turn."""
+    epoch = F.col("id") * 600
+    columns = {"user_id": F.col("id") % 5_000, "slot": F.floor(epoch / 1_800), "movie_id": F.col("id")}
+    return numbers.withColumns({**columns, "start_epoch": epoch, "end_epoch": epoch, "rating_count": F.lit(1)})
+
+
+def rated_and_tagged(numbers):
+    """One rating and one tag of its own for each movie."""
+    tag = F.explode(F.array(F.lit(None), F.col("id").cast("string"))).alias("tag")
+    return numbers.select(F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"), tag)
+
+
+@pytest.mark.parametrize(("kind", "events"), [(UserSessions, rated_slots), (WorstRatedTags, rated_and_tagged)])
+def test_a_small_batch_with_a_very_late_record_reads_little_history(spark, output_dir, monkeypatch, kind, events):
+    job, history, scanned = kind(spark, output_dir), 400_000, []
+    job.apply(events(spark.range(history)), 1)
+
+    def read_parts(*arguments, read=PartedTable.read_parts, **options):
+        scanned.append(rows_scanned(parts := read(*arguments, **options)))
+        return parts
+
+    monkeypatch.setattr(PartedTable, "read_parts", read_parts)
+    job.apply(events(spark.range(0, history, history - 1)), 2)
+    assert scanned and all(0 < rows < history / 10 for rows in scanned)

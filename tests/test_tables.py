@@ -64,3 +64,13 @@ def test_a_scratch_table_lies_in_the_shared_folder_until_it_is_replaced(spark):
 def test_iterate_applies_the_step_that_often(spark, times):
     doubled = iterate(lambda rows: rows.withColumn("id", F.col("id") * 2), spark.range(1, 2), times)
     assert_same_rows(doubled, [(2**times,)])
+
+
+def test_snapshots_of_snapshots_keep_the_folders_to_read_few(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_SNAPSHOT", 2)
+    table = TotalsTable(spark, output_dir, SCHEMA, ["name"])
+    for version in range(1, 7):
+        commit(table, version, a=version, b=(-1) ** version)
+    assert_same_rows(table.read(), [("a", 21)])
+    assert_same_rows(table.read(before=4), [("a", 6), ("b", -1)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=3", "version=5", "version=6"}

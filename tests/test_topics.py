@@ -1,4 +1,7 @@
+import json
 import logging
+import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -7,7 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reeltally.feeds import FEEDS, MOVIES, RATINGS, TAGS
 from reeltally.plans.topics.decoding import decode_audit, decode_ratings, quarantine_messages
-from reeltally.plans.topics.publishing import publish_all_topics
+from reeltally.plans.topics.publishing import publish_all_topics, publish_with_chosen_key
+from reeltally.sources.inputs import LINE_TABLES
 from reeltally.sources.topics import RECORD_SCHEMA, open_topics
 from reeltally.transfer import DeliveryError, deliver
 from tests.support import assert_same_rows, file_lines, frame, records, rows_of
@@ -98,3 +102,33 @@ def test_kafka_is_read_from_the_start_and_over_lost_offsets(spark, connector, me
 def test_sending_to_kafka_names_the_topic_and_counts(spark, connector):
     assert open_topics(spark, f"kafka://{BROKERS}")[TAGS].send(messages(spark, 3)) == 3
     assert connector == {"kafka.bootstrap.servers": BROKERS, "topic": "tags"}
+
+
+def test_kafka_seeks_past_saved_offsets_and_reads_other_partitions_whole(spark, connector):
+    open_topics(spark, f"kafka://{BROKERS}")[TAGS].read(after={1: 41})
+    assert json.loads(connector["startingOffsets"]) == {"tags": {"0": -2, "1": 42, "2": -2}}
+
+
+@pytest.mark.parametrize("key_field", ["userId", None])
+def test_files_and_tables_of_lines_give_equal_messages(spark, data, tmp_path, key_field):
+    lines = ["7,8,x,9", "  ", "", '7,"a,b",12" single', "7"]
+    data.add(**{table: file_lines(feed, "a.csv", lines) for feed, table in LINE_TABLES.items()})
+    for feed in FEEDS:
+        (tmp_path / f"{feed.name}.csv").write_text("\n".join([",".join(feed.wire_names), *lines]))
+    sent = []
+    for name, csv_folder in (("lines", None), ("files", str(tmp_path))):
+        topics = open_topics(spark, str(tmp_path / name))
+        publish_all_topics(spark, data.path, topics=topics, csv_folder=csv_folder, key_field=key_field)
+        sent.append([row[:3] for topic in topics.values() for row in rows_of(topic.read())])
+    assert_same_rows(*sent)
+    assert {key for key, _, name in sent[0] if name == "tags"} == ({b"7", b"  "} if key_field else {None})
+
+
+def test_another_key_or_none_spreads_a_blockbuster(spark, data):
+    data.add(rating_lines=file_lines(RATINGS, "a.csv", [f"{number % 50},1,4.0,9" for number in range(1_200)]))
+    sent = rows_of(publish_with_chosen_key(spark, data.path))
+    by_user, unkeyed = ([row[1:] for row in sent if row[0] == name] for name in ("ratings_by_user", "ratings_unkeyed"))
+    users = [str(number % 50) for number in range(1_200)]
+    assert_same_rows(by_user, [(user, zlib.crc32(user.encode()) % 3, user, "1", "4.0", "9") for user in users])
+    assert_same_rows([row[2:] for row in unkeyed], [row[2:] for row in by_user])
+    assert Counter(row[:2] for row in unkeyed) == {(None, partition): 400 for partition in range(3)}

@@ -5,9 +5,10 @@ import pytest
 from reeltally.feeds import RATINGS, TAGS
 from reeltally.plans.tables.files import load_rating_files
 from reeltally.plans.tables.updates import append_new_tags, merge_current_ratings, refresh_tag_stats
+from reeltally.sources.bookmark import Bookmark
 from reeltally.sources.inputs import Inputs
 from reeltally.sources.tables import UpsertTable
-from tests.support import assert_matches_plain_sql, assert_same_rows, file_lines, records, rows_of
+from tests.support import assert_matches_plain_sql, assert_same_rows, file_lines, plan_of, records, rows_of
 
 
 def test_merging_again_changes_nothing_and_late_ratings_lose(spark, data, output_dir):
@@ -68,3 +69,13 @@ def test_rejected_lines_are_kept_with_their_place_and_reason(spark, data, output
         spark.read.parquet(f"{output_dir}/loaded_ratings/rejected"),
         [("a.csv", 4, "1,two,3.5,4", "bad_movie_id"), ("a.csv", 5, "1,2", "bad_rating")],
     )
+
+
+def test_a_later_refresh_seeks_past_the_saved_offsets_in_its_scan(spark, data, output_dir):
+    data.add(rating_messages=records(RATINGS, [(1, 2, 5.0, 1)] * 3, first_offset=40))
+    refresh_tag_stats(spark, data.path, output_dir=output_dir)
+    data.add(rating_messages=records(RATINGS, [None], first_offset=43) + records(RATINGS, [None], partition=1))
+    bookmark = Bookmark(spark, f"{output_dir}/tag_ledger/offsets")
+    unread = bookmark.unread(RATINGS, Inputs(spark, data.path).topic(RATINGS))
+    assert "PushedFilters: [Or(Not(EqualTo(msg_partition,0)),GreaterThan(msg_offset,42))]" in plan_of(unread)
+    assert_same_rows(unread.select("msg_partition", "msg_offset"), [(0, 43), (1, 0)])
