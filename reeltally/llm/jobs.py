@@ -63,11 +63,11 @@ def group_near_duplicates(spark: SparkSession, folder: str, shingle_words: int =
 
 def pack_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
-    return packing_manifest(read_table(spark, folder, "documents"), tokenizer_file)
+    return checksummed_pieces(read_table(spark, folder, "documents"), tokenizer_file).drop("token_ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed pieces, with the CRC-32 of their ids as little-endian 32-bit numbers in place of the ids.
+def checksummed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The packed pieces, each with the CRC-32 of its ids as little-endian 32-bit numbers.
 
     The tokenizer is by default ``TOKENIZER_NAME`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
@@ -81,7 +81,7 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT)
     crc = checksum("token_ids", "length").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def find_neighbours(spark: SparkSession, folder: str, query_every: int = 20, nearest: int = 20) -> DataFrame:

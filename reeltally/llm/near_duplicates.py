@@ -93,7 +93,7 @@ def _similar(
 
     def links(requests: DataFrame, places: DataFrame) -> DataFrame:
         visits = Staged(requests.distinct().join(places, "id").withColumnRenamed("home", "block"))
-        visitors = texts.join(visits.lookup, "id", "left_semi")
+        visitors = texts.join(visits.lookup, "id", "left_semi").distinct()
         sets = minhash.shingle_sets(visitors, shingle_words, layout.signature_bytes).where(F.length("shingles") > 0)
         tiles = into_tiles(sets.join(visits.lookup, "id"), F.array("partner_home"))
         found = Staged(tiles.groupBy(*TILE).applyInArrow(_tile_check(layout, min_similarity), "a bigint, b bigint"))

@@ -13,7 +13,7 @@ from reeltally.llm.words import bounds_of, places_within, segment_sums, split_wo
 MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 64
-_PROBE = "It's  a\tprobe,\n\n12 3 ́e ?! ' s the end .\r\n"
+_PROBE = "It's  a\tprobe,\n\n12 3 \N{COMBINING ACUTE ACCENT}e ?! ' s the end .\r\n"
 
 
 class TextEncoder:

@@ -27,7 +27,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_data
     labels = rows_of(read_table(spark, sample_data.path, "labels").select("doc_id", "quality", "toxic"))
     clean = {doc_id for doc_id, quality, toxic in labels if quality and not toxic}
     unwanted = {row[0] for row in labels} - clean
-    assert len(clean.intersection(good)) >= 0.98 * len(clean) and len(unwanted.intersection(good)) <= 0.05 * len(unwanted)
+    assert len(clean.intersection(good)) >= 0.98 * len(clean)
+    assert len(unwanted.intersection(good)) <= 0.05 * len(unwanted)
     assert len(set(given["mixing"]["text"].to_pylist())) == len(unique)
     assert max(Counter(mixed).values()) in (2, 3)
     assert Counter(doc_id for (doc_id,) in rows_of(pieces.where("start = 0").select("doc_id"))) == Counter(mixed)

@@ -11,6 +11,7 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
 PAGES = "page_id bigint, url string, html string"
+MARKUP_PIECES = '< > </ <! <!-- <![ <? /> p div a script td class = " & &# x ; 9999999999 d800'.split()
 
 FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style><script>a = "</p><p>x"</script></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
@@ -25,7 +26,7 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style><
 ARTICLES = {
     FURNISHED: "The title\n\nOne & two! Three four\n\nUnclosed\n\nFirst\n\nSecond",
     "<form><div class='sidebar-layout'><h1>Wrapped</h1><p>All in a form.</p></div></form>": "Wrapped\n\nAll in a form.",
-    "<article><section><p>A short one.</p></section><section><p>A much, much, much longer one.</p></section></article>": (
+    "<article><section><p>A short one.</section><section><p>A much, much, much longer one.</section></article>": (
         "A short one.\n\nA much, much, much longer one."
     ),
     "<table><tr><td>Left<td><p>The story is in a cell.<p>It goes on.<td>Right</table>": (
@@ -61,7 +62,7 @@ def test_the_vote_of_a_host_corrects_pages_that_mislead_alone(spark):
         for number, story in enumerate(stories)
     ]
     rows = [(number, f"https://one.test/{number}", html) for number, html in enumerate(pages)]
-    found = {number: text for number, _, text in rows_of(extracted(spark, [*rows, (99, "https://two.test/", pages[0])]))}
+    found = dict(rows_of(extracted(spark, [*rows, (99, "https://two.test/", pages[0])]).drop("url")))
     assert found.pop(99) != stories[0]
     assert found == dict(enumerate(stories))
 
@@ -78,7 +79,7 @@ def test_an_empty_table_gives_no_texts(spark):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <!-- <![ <? /> p div a script td class = \" & &# x ; 9999999999 d800".split())))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_any_soup_of_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     assert all(block == " ".join(block.split()) for block in page.blocks(page.containers()[0]))

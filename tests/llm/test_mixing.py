@@ -18,7 +18,7 @@ def test_what_a_source_cannot_supply_is_shared_again_until_all_can(spark):
     # "Z" and "é" are exhausted at once, and the null source after that. "a" and "b" share the rest.
     expected = [("Z", 10, 30.0), ("a", 200, 670 * 2 / 3), ("b", 690, 670 / 3), ("é", 0, 0.0), (None, 100, 300.0)]
     assert_same_rows(mix.sources.select("source", "source_size", "target"), expected)
-    shares = {doc_id: (size, copies) for doc_id, size, copies in rows_of(mix.shares().select("doc_id", "size", "copies"))}
+    shares = {row[0]: row[1:] for row in rows_of(mix.shares().select("doc_id", "size", "copies"))}
     assert [shares[doc_id] for doc_id in (1, 4, 5)] == [(10, 3), (0, 0), (100, 3)]
     assert shares[6][0] == shares[None][0] == 0
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reeltally.llm.jobs import packing_manifest
+from reeltally.llm.jobs import checksummed_pieces
 from reeltally.llm.packing import Pattern, assemble_sequences, pack_documents, shortest_pack_first
 from reeltally.llm.tokenization import TextEncoder
 from tests.llm.support import documents, prose, tokenizer_file
@@ -74,11 +74,11 @@ def test_every_document_can_be_read_back_from_nearly_full_sequences(spark):
     assert max(sizes) == 128 and sum(sizes) == sum(map(len, ended)) > 0.97 * 128 * len(sizes)
 
 
-def test_the_manifest_has_the_checksum_of_wide_ids(spark):
+def test_a_piece_has_the_checksum_of_wide_ids(spark):
     ids = [*plain_ids(["Two words"])[0], 2]
     expected = [(1, 0, len(ids), zlib.crc32(np.array(ids, "<u4")), len(ids), 0, 0)]
-    assert rows_of(packing_manifest(documents(spark, [(1, "Two words")]))) == expected
+    assert rows_of(checksummed_pieces(documents(spark, [(1, "Two words")])).drop("token_ids")) == expected
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert rows_of(packing_manifest(documents(spark, []))) == []
+    assert rows_of(checksummed_pieces(documents(spark, []))) == []

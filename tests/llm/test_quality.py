@@ -47,7 +47,9 @@ def test_the_filter_drops_junk_and_keeps_prose_with_all_its_columns(spark):
     assert_same_rows([row for row in kept if row[1]], [(*row, "extra", "extra", "extra") for row in good])
 
 
-@pytest.mark.parametrize(("rows", "labels"), [([], []), ([(1, "| | |"), (2, None)], []), ([(1, "a"), (2, "")], [(1, 1)])])
+@pytest.mark.parametrize(
+    ("rows", "labels"), [([], []), ([(1, "| | |"), (2, None)], []), ([(1, "a"), (2, "")], [(1, 1)])]
+)
 def test_without_a_bad_example_nothing_is_dropped(spark, rows, labels):
     assert_same_rows(drop_low_quality(documents(spark, rows), frame(spark, LABELS, labels)), rows)
 

@@ -26,7 +26,8 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return frame(spark, LABELS, [*((number, int(number % 5 == 0)) for number in range(200)), (0, 1), (205, None), (None, 1)])
+    known = [(number, int(number % 5 == 0)) for number in range(200)]
+    return frame(spark, LABELS, [*known, (0, 1), (205, None), (None, 1)])
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,12 @@ from tests.llm.support import made_up_words, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 PAGES = "page_id bigint, url string"
-RULES = [Rule(ALLOW, "test"), Rule(BLOCK, "a.test", "/en/"), Rule(ALLOW, "www.a.test", "/en/"), Rule(ALLOW, "a.test", "/en/")]
+RULES = [
+    Rule(ALLOW, "test"),
+    Rule(ALLOW, "a.test", "/en/"),
+    Rule(BLOCK, "a.test", "/en/"),
+    Rule(ALLOW, "www.a.test", "/en/"),
+]
 
 
 def labelled(spark, rows):
