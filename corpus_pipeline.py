@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.llm.jobs import SOURCE_WEIGHTS, packing_manifest, read_table
+from reeltally.llm.jobs import SOURCE_WEIGHTS, checksummed_pieces, read_table
 from reeltally.llm.mixing import Mix, repeating_weights
 from reeltally.llm.near_duplicates import drop_near_duplicates
 from reeltally.llm.quality import drop_low_quality
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the sequence and offset of every piece of every copy."""
-    return packing_manifest(docs)
+    """Tokenise every copy, and give each piece of its ids a sequence and an offset."""
+    return checksummed_pieces(docs)
 
 
 STAGES = [
