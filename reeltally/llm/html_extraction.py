@@ -27,6 +27,7 @@ PATHS_PER_HOST = 8
 _MIN_WIN_RATE = 0.25
 # A path with the same text on all of at least this many pages is part of the template, unless it holds their title.
 _MIN_TEMPLATE_PAGES = 3
+_MIN_SCORE_SHARE = 0.05
 
 _NOMINATION = "site bigint, path bigint, won boolean, percent bigint, has_title boolean, digest bigint"
 
@@ -94,8 +95,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _main_text(html: str | None, winners: Sequence[int] | None, fixed: Sequence[int] | None) -> tuple[str, str]:
     page = Page(html)
     containers = _by_path(page)
-    voted = [path for path in winners or () if path in containers]
-    best, *alike = containers[voted[0] if voted else next(iter(containers))]
+    own = next(iter(containers.values()))
+    voted = [containers[path] for path in winners or () if path in containers]
+    best, *alike = next((found for found in voted if _may_overrule(found[0], own[0])), own)
     for path in fixed if voted else ():
         page.remove(containers.get(path, ()))
     # Containers that share a path are parts of one article, unless the path is a bare div or cell, which fits anything.
@@ -103,6 +105,11 @@ def _main_text(html: str | None, winners: Sequence[int] | None, fixed: Sequence[
     return "\n\n".join(block for part in parts for block in page.blocks(part)), best.path
 
 
+def _may_overrule(voted: Element, own: Element) -> bool:
+    """Not if it lacks the title or is tiny by comparison. In this page's template, the path holds something else."""
+    return voted.has_title or (not own.has_title and voted.score >= _MIN_SCORE_SHARE * own.score)
+
+
 def _by_path(page: Page) -> dict[int, list[Element]]:
     """The containers by the digest of their path, best first both among and within paths. Ties go to the innermost."""
     containers: dict[int, list[Element]] = {}

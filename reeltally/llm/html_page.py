@@ -44,13 +44,14 @@ _IMPLIED_ENDS = {
 }
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _STATE_CLASS = re.compile(r"(?:has|with|no|is|tag|category)[-_]", re.IGNORECASE)
+_OF_ONE_PAGE = re.compile(r"\d{4}|(?:article|entry|id|item|node|page|post|story)[-_]?\d", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Element:
-    """``step`` is the tag with those classes that have no digits and name no state, so that it fits many pages.
+    """``step`` is the tag with its classes, or else its id, less those that number a page or name a state.
 
     The element spans the page's pieces of text from ``start`` up to ``stop``.
     """
@@ -194,7 +195,8 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element, s
     element.in_heading = parent.in_heading or tag in _HEADINGS
     if attributes:
         classes = [name for name in (attributes.get("class") or "").split() if not _STATE_CLASS.match(name)]
-        element.step = ".".join([tag, *sorted({name.lower() for name in classes if not re.search(r"\d", name)})])
+        general = {name for name in classes or (attributes.get("id") or "").split() if not _OF_ONE_PAGE.search(name)}
+        element.step = ".".join([tag, *sorted(general)])
         # The id of a heading is usually made of its text.
         keys = ("role", "itemprop") if element.in_heading else ("id", "role", "itemprop")
         names = " ".join([*classes, *(attributes.get(key) or "" for key in keys)])

@@ -56,7 +56,7 @@ def test_the_vote_of_a_host_corrects_pages_that_mislead_alone(spark):
     """No class says what it holds. On every fifth page the readers wrote far more than the author."""
     draw = random.Random(0)
     stories = [prose(draw) for _ in range(30)]
-    layouts = ['<div class="k post-{0}">{1}</div><div class="m">{2}</div>', '<div class="other">{1}</div>']
+    layouts = ['<div class="x1 post-{0}">{1}</div><div class="x2">{2}</div>', '<div class="other">{1}</div>']
     pages = [
         layouts[number >= 25].format(number, story, prose(draw, 1 if number % 5 else 40))
         for number, story in enumerate(stories)
@@ -67,6 +67,15 @@ def test_the_vote_of_a_host_corrects_pages_that_mislead_alone(spark):
     assert found == dict(enumerate(stories))
 
 
+def test_a_rare_template_keeps_its_article_where_the_common_path_holds_something_else(spark):
+    draw = random.Random(2)
+    stories = [prose(draw) for _ in range(6)]
+    pages = [f'<div class="k">{story}</div>' for story in stories[:5]]
+    pages.append(f'<div class="k">{prose(draw, 2)}</div><article><h1>{stories[5]}</h1></article>')
+    found = extracted(spark, [(number, "https://one.test/", html) for number, html in enumerate(pages)])
+    assert_same_rows(found.drop("url"), enumerate(stories))
+
+
 def test_text_that_all_pages_of_a_host_share_is_not_their_article(spark):
     draw = random.Random(1)
     legal, stories = prose(draw, 30), [prose(draw) for _ in range(4)]
