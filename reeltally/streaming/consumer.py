@@ -16,10 +16,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
+    # One store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -84,7 +86,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""
     with _starting:
-        missing = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+        uses_rocksdb = spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB
+        missing = [key for key in _STATE_STORE_DEFAULTS if uses_rocksdb and spark.conf.get(key, None) is None]
         for key in missing:
             spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
         try:
