@@ -68,53 +68,56 @@ class Layout:
 
 
 def shared_buckets(signatures: Staged, layout: Layout) -> Staged:
-    """``key``, ``id`` and one of the key's ids as its ``leader``, for the keys that several ids' signatures share.
+    """Rows with ``id`` and ``signature`` in buckets, named by a ``leader``. Two that share a key share a bucket.
 
-    A key that recurs in a sample is shared for certain and needs no grouping. That takes out every key hot enough
+    One of a key's ids is its leader, and the keys of one leader make one bucket, since they hold much the same ids.
+    A key that recurs in a sample gets its leader from there and needs no grouping. That covers every key hot enough
     to burden a task, so the others can be grouped in a single shuffle.
     """
     sample = signatures.rows.where(F.pmod(F.xxhash64("id"), F.lit(signatures.count // _SAMPLE_SIZE + 1)) == 0)
-    counted = _keys(sample, layout).groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
+    counted = _keys(sample, layout).groupBy("key").agg(F.min("id").alias("hot_leader"), F.count("*").alias("count"))
     hot = Staged(counted.where(F.col("count") >= _MIN_HOT_COUNT).drop("count"))
-    keys, bucket = _keys(signatures.rows, layout), Window.partitionBy("key")
-    ends = {"leader": F.min("id").over(bucket), "last": F.max("id").over(bucket)}
-    others = keys.join(hot.lookup, "key", "left_anti").withColumns(ends).where(F.col("leader") < F.col("last"))
-    buckets = Staged(keys.join(hot.lookup, "key").union(others.drop("last")))
+    keys = _keys(signatures.rows, layout).join(hot.lookup, "key", "left")
+    is_hot = F.col("hot_leader").isNotNull()
+    of_key = Window.partitionBy("key")
+    spread = keys.withColumn("key", F.when(is_hot, F.xxhash64("key", "id")).otherwise(F.col("key")))
+    spans = spread.withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)})
+    shared = spans.where(is_hot | (F.col("first") < F.col("last")))
+    members = shared.select(F.coalesce("hot_leader", "first").alias("leader"), "id").distinct()
+    buckets = Staged(members.join(signatures.rows, "id"))
     hot.discard()
     return buckets
 
 
-def close_leaders(buckets: DataFrame, signatures: DataFrame, layout: Layout) -> DataFrame:
+def close_leaders(buckets: DataFrame, layout: Layout) -> DataFrame:
     """``id`` and ``leader`` where a bucket's member is close to its leader. This takes linear work."""
 
     @F.arrow_udf("boolean")
     def is_close(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array((layout.matrix(first) != layout.matrix(second)).sum(axis=1) <= layout.max_distance)
 
-    signatures = signatures.select("id", "signature")
-    pairs = buckets.where(F.col("id") != F.col("leader")).select("id", "leader").distinct()
-    signed = pairs.join(signatures, "id").join(signatures.toDF("leader", "leader_signature"), "leader")
+    leads = F.col("id") == F.col("leader")
+    leaders = buckets.where(leads).select("leader", F.col("signature").alias("leader_signature"))
+    signed = buckets.where(~leads).join(leaders, "leader")
     return signed.where(is_close("signature", "leader_signature")).select("id", "leader")
 
 
-def close_homes(buckets: DataFrame, places: DataFrame, signatures: DataFrame, layout: Layout) -> DataFrame:
+def close_homes(members: DataFrame, layout: Layout) -> DataFrame:
     """``id`` and ``partner_home``, wherever an id is close to one of another component and another home.
 
-    ``places`` has the ``component`` and ``home`` of every id. Members of a bucket's largest component, its core,
+    The buckets' ``members`` have their ``component`` and ``home``. Those of a bucket's largest component, its core,
     are compared only with the rest, so a bucket of copies that are already linked costs next to nothing.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_compare_tiles(batch, layout) for batch in batches)
 
-    members = buckets.select("key", "id").join(places, "id")
     in_core, cores, others = F.col("component") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
     block = F.when(in_core, others + F.pmod(F.xxhash64("id"), cores)).otherwise(F.pmod(F.xxhash64("id"), others))
-    dealt = skew_join(members, Staged(_open_buckets(members)).lookup, "key").withColumn("block", block)
-    signed = dealt.join(signatures.select("id", "signature"), "id")
-    tiles = into_tiles(signed, first_blocks(F.when(in_core, others).otherwise(others + cores)))
+    dealt = skew_join(members, Staged(_open_buckets(members)).lookup, "leader").withColumn("block", block)
+    tiles = into_tiles(dealt, first_blocks(F.when(in_core, others).otherwise(others + cores)))
     member = F.struct("block", "id", "component", "home", "signature")
-    gathered = tiles.groupBy("key", *TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    gathered = tiles.groupBy("leader", *TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
     found = gathered.mapInArrow(compare, "id bigint, homes array<bigint>")
     # An id finds much the same homes in all its buckets, so its lists are merged before they are unfolded.
     by_id = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
@@ -136,10 +139,10 @@ def _keys(signatures: DataFrame, layout: Layout) -> DataFrame:
 
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The buckets that span several components and homes, with their ``core`` and their numbers of blocks."""
-    parts = members.groupBy("key", "component").agg(
+    parts = members.groupBy("leader", "component").agg(
         F.count("*").alias("size"), F.min("home").alias("first_home"), F.max("home").alias("last_home")
     )
-    buckets = parts.groupBy("key").agg(
+    buckets = parts.groupBy("leader").agg(
         ((F.count("*") > 1) & (F.min("first_home") < F.max("last_home"))).alias("is_open"),
         F.max(F.struct("size", "component"))["component"].alias("core"),
         block_count(F.max("size"), SIGNATURES_PER_BLOCK).alias("core_blocks"),

@@ -87,9 +87,8 @@ def _similar(
 ) -> DataFrame:
     """Pairs of ids that connect the originals just as all links between close signatures would."""
     buckets = hamming.shared_buckets(originals, layout)
-    members = Staged(originals.rows.select("id", "size", "signature").join(buckets.rows.select("id").distinct(), "id"))
-    leader_pairs = Staged(hamming.close_leaders(buckets.rows, members.rows, layout))
-    homes = _homes(members.rows, leader_pairs.rows)
+    leader_pairs = Staged(hamming.close_leaders(buckets.rows, layout))
+    homes = _homes(buckets.rows.groupBy("id").agg(F.max("size").alias("size")), leader_pairs.rows)
 
     def links(requests: DataFrame, places: DataFrame) -> DataFrame:
         visits = Staged(requests.distinct().join(places, "id").withColumnRenamed("home", "block"))
@@ -107,8 +106,9 @@ def _similar(
     so_far = connected_components(links(requests, homes.lookup.withColumn("component", F.col("id"))))
 
     places = Staged(with_component(homes.rows, so_far))
-    further = links(hamming.close_homes(buckets.rows, places.lookup, members.rows, layout), places.lookup)
-    for table in (buckets, members, leader_pairs, homes, places):
+    members = Staged(buckets.rows.join(places.lookup, "id"))
+    further = links(hamming.close_homes(members.rows, layout), places.lookup)
+    for table in (buckets, leader_pairs, homes, places, members):
         table.discard()
     return so_far.rows.union(further)
 

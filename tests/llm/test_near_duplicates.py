@@ -25,7 +25,7 @@ def shingles(text, width):
 def brute_force(rows, width):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
-    links = [(a, b) for (a, of_a), (b, of_b) in combinations(linkable, 2) if 5 * len(of_a & of_b) >= 4 * len(of_a | of_b)]
+    links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 5 * len(x & y) >= 4 * len(x | y)]
     least = components_of({doc_id for doc_id, _ in sets}, links)
     return [(doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets]
 
@@ -44,8 +44,8 @@ def corpus():
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
     texts += [" ".join(made_up_words(draw, 30) + base[:50]) for _ in range(30)]
     texts += [" ".join(long), " ".join(edited(long, 100)), " ".join(long[:30_000])]
-    texts += [None, None, "", " \n", "one", "ONE\t", "one two", "two one", "École", "école", "a\N{NO-BREAK SPACE}b", "a b"]
-    texts += ["p q r s t u v", "p q r s t u v w", "z z z z", "z z z z z z"]
+    texts += [None, None, "", " \n", "one", "ONE\t", "one two", "two one", "École", "école"]
+    texts += ["a\N{NO-BREAK SPACE}b", "a b", "p q r s t u v", "p q r s t u v w", "z z z z", "z z z z z z"]
     rows = list(zip(draw.sample(range(-50, 10**12), len(texts)), texts, strict=True))
     return [*rows, rows[3], (None, texts[0]), (None, None)]
 
@@ -72,8 +72,8 @@ def test_no_link_is_lost_if_no_leader_helps(spark, corpus, monkeypatch):
 def test_all_signatures_within_the_distance_share_a_bucket(spark, layout):
     signatures = np.random.default_rng(0).choice(np.array([0, 1, 200, 255], np.uint8), (60, layout.signature_bytes))
     table = Staged(frame(spark, "id bigint, signature binary", enumerate(map(bytes, signatures))))
-    buckets = hamming.shared_buckets(table, layout).rows.select("key", "id")
-    met = set(rows_of(buckets.join(buckets.toDF("key", "other"), "key").drop("key").distinct()))
+    buckets = hamming.shared_buckets(table, layout).rows.select("leader", "id")
+    met = set(rows_of(buckets.join(buckets.toDF("leader", "other"), "leader").drop("leader").distinct()))
     distances = (signatures[:, None] != signatures).sum(axis=2)
     close = set(map(tuple, np.argwhere(np.triu(distances <= layout.max_distance, 1)).tolist()))
     assert len(close) > 100 and close <= met and len(met) < 60 * 60
