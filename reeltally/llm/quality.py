@@ -88,7 +88,7 @@ class _Scorer:
 class QualityModel:
     """Fitted on ``doc_id``, ``text``, ``source`` and ``lang`` of ``docs``, and ``quality`` (0 or 1) of ``labels``.
 
-    The fit holds at most ``max_labelled`` labelled rows, plus ``PSEUDO_LABELS_PER_EXCHANGE`` for each view and
+    The fit holds at most ``max_labelled`` labelled rows, plus about ``PSEUDO_LABELS_PER_EXCHANGE`` for each view and
     exchange, which are drawn from all other documents. Null labels are skipped, and repeats of a labelled row count
     once. Unless the labels show both classes there is nothing to learn: every score is then their mean, or 1 if there
     are none, as on an empty table.
@@ -129,12 +129,11 @@ class QualityModel:
         learners = {view: _Learner(inputs, is_good) for view, inputs in encode(sample).items()}
         # Pseudo-labels keep the proportion of the classes, and an exchange never brings more than there are labels.
         budget = min(PSEUDO_LABELS_PER_EXCHANGE, len(is_good))
-        quota = F.when(F.col("label"), budget * self.good_share).otherwise(budget * (1 - self.good_share))
+        quotas = {True: budget * self.good_share, False: budget * (1 - self.good_share)}
         for number in range(exchanges):
             pool = unlabelled.where(F.pmod(F.hash("doc_id"), F.lit(exchanges)) == number)
             offers = _confident(pool, encode, {view: learner.model for view, learner in learners.items()})
-            drawn = top_per_group(offers, ["teacher", "label"], [F.xxhash64(*pool.columns)], budget)
-            lessons = drawn.where(F.col("place") <= quota).toArrow().sort_by("label").sort_by("place")
+            lessons = _draw(offers, quotas)
             for view, learner in learners.items():
                 if lesson := lessons.filter(pc.not_equal(lessons["teacher"], view)):
                     learner.learn(encode(lesson)[view], lesson["label"].to_numpy())
@@ -172,3 +171,15 @@ def _confident(pool: DataFrame, encode: _Encoder, models: dict[str, Logistic]) -
                 yield judged.filter(np.maximum(chances, 1 - chances) >= MIN_CONFIDENCE)
 
     return pool.mapInArrow(judge, f"{pool.schema.toDDL()}, teacher string, label boolean")
+
+
+def _draw(offers: DataFrame, quotas: dict[bool, float]) -> pa.Table:
+    """About its quota of each teacher's offers of each label, thinned by hash where they lie."""
+    kinds = {f"{view}_{label}": (view, label) for view in VIEWS for label in quotas}
+    belongs = {kind: (F.col("teacher") == view) & (F.col("label") == label) for kind, (view, label) in kinds.items()}
+    staged = Staged(offers, **{kind: F.count_if(condition) for kind, condition in belongs.items()})
+    rates = (F.when(belongs[kind], quotas[label] / max(staged.metrics[kind], 1)) for kind, (_, label) in kinds.items())
+    drawn = staged.rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*offers.columns), 11) / 2.0**53)
+    lessons = drawn.where(F.col("draw") < F.coalesce(*rates)).distinct().toArrow().sort_by("draw")
+    staged.discard()
+    return lessons
