@@ -42,7 +42,7 @@ def near_duplicate_groups(
     """For each row, ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their word shingles is at least ``min_similarity``, with
-    A-Z read as a-z. No link is false. The default layout misses 1 in 3,000 pairs at a similarity of exactly 0.8, and
+    A-Z read as a-z. No link is false. The default layout misses 1 in 2,500 pairs at a similarity of exactly 0.8, and
     under one in a million at 0.85; a lower similarity needs shorter chunks or more errors.
 
     A text with too few words is one shingle, and a text of any length is read whole. Null and blank texts link with
