@@ -2,7 +2,10 @@
 
 The writer is modelled as a noisy channel. Each written character has a few readings at a cost, which makes a
 lattice. The Viterbi algorithm finds the path that is cheapest under those costs and a character language model,
-which is counted over the whole corpus. A word of plain letters has one path only, and skips the search.
+which is counted over the whole corpus.
+
+Most words look plain, and skip the search. A single doubled letter (``helloo``) or a gap between two words (``hel lo``)
+is searched only where the model finds the text far likelier to go on without it.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from reeltally.llm.words import Words, bounds_of, chunks, places_within, segment
 ORDER = 5
 BEAM = 12
 MIN_SPACED_LETTERS = 3
+# A character is out of place if the one after it is this many times as common in its stead.
+INTRUSION_ODDS = 20
 
 # The letters for which a character stands in leetspeak.
 LEETSPEAK = {
@@ -49,7 +54,7 @@ _REMEMBERED = 100_000
 _CLOSING_MARKS = "".join(sorted(set(string.punctuation) - set("$@"))) + "”’»…"
 _OPENING_MARKS = "".join(sorted(set(string.punctuation) - set("$@!|+"))) + "“‘«¿¡"
 _NOT_A_WORD = re.compile(r"[\W_]+")
-_DISGUISE = re.compile(rf"[{re.escape(''.join(LEETSPEAK) + SPACERS)}]|(.)\1(?:\1|(.)\2)")
+_DISGUISE = re.compile(rf"[{re.escape(''.join(LEETSPEAK) + SPACERS)}]|(.)\1")
 
 
 class Deobfuscator:
@@ -88,8 +93,11 @@ class Decoder:
         self.restore_span = lru_cache(_REMEMBERED)(self._restore_span)
 
     def restore_texts(self, texts: pa.Array) -> pa.Array:
-        words = _with_spaced_letters_joined(_bare_words(texts))
-        is_suspect = pa.array(~_is_plain(words.vocabulary))
+        words = _bare_words(texts)
+        spellings = _Spellings(words.vocabulary, self._counts)
+        is_plain = spellings.is_plain()
+        words = _joined_across(words, np.union1d(_gaps_between_letters(words), spellings.gaps_within_words(words)))
+        is_suspect = pa.array(~np.pad(is_plain, (0, len(words.vocabulary) - len(is_plain))))
         readings = [self.restore_span(span) for span in words.vocabulary.filter(is_suspect).to_pylist()]
         vocabulary = pc.replace_with_mask(words.vocabulary, is_suspect, pa.array(readings, pa.string()))
         remains = pc.binary_length(vocabulary).to_numpy()[words.codes] > 0
@@ -142,6 +150,48 @@ class Decoder:
         return _NOT_A_WORD.sub(" ", span).strip()
 
 
+class _Spellings:
+    """Finds what is worth a search, in a whole vocabulary at once."""
+
+    def __init__(self, vocabulary: pa.Array, counts: np.ndarray) -> None:
+        self._counts = counts
+        self._is_spelled = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        self._points, lengths = _code_points(vocabulary)
+        self._bounds, self._places = bounds_of(lengths), places_within(lengths)
+
+    def is_plain(self) -> np.ndarray:
+        """Letters only, of which none is tripled or doubled out of place, and at most two are doubled."""
+        points = self._points
+        doubled = (points == np.roll(points, 1)) & (points != ord(" "))
+        stretched = doubled & np.roll(doubled, 1)
+        at = np.flatnonzero(doubled)
+        stretched[at] |= self._intrudes(self._contexts(at), points[at], points[at + 1])
+        stretches, doubles = (segment_sums(marked, self._bounds) for marked in (stretched, doubled))
+        return self._is_spelled & (stretches == 0) & (doubles <= 2)
+
+    def gaps_within_words(self, words: Words) -> np.ndarray:
+        """The places in ``words.codes`` after which a word seems to be broken off. Two lone letters stay apart."""
+        before, after = words.codes[:-1], words.codes[1:]
+        endings, initials = self._contexts(self._bounds[1:] - 1), self._points[self._bounds[:-1]]
+        gaps = np.flatnonzero(self._intrudes(endings[before], ord(" "), initials[after]))
+        letters = np.diff(self._bounds) - 1
+        is_piece = self._is_spelled[before[gaps]] & (np.maximum(letters[before[gaps]], letters[after[gaps]]) > 1)
+        gaps = _within_texts(words, gaps[is_piece])
+        # A second piece that is shorter than the model's context cannot show whether the word ends with it.
+        return np.union1d(gaps, _within_texts(words, gaps[letters[after[gaps]] < ORDER - 1] + 1))
+
+    def _intrudes(self, contexts: np.ndarray, written: np.ndarray | int, following: np.ndarray) -> np.ndarray:
+        with_it, without_it = (self._counts[(contexts * _HASH_BASE + last) % _CELLS] for last in (written, following))
+        return without_it > INTRUSION_ODDS * with_it
+
+    def _contexts(self, at: np.ndarray) -> np.ndarray:
+        """The cells of the characters before these, as far back as the model looks and the word reaches."""
+        cells, reach = np.zeros(len(at), np.int64), self._places[at] + 1
+        for back in range(ORDER - 1, 0, -1):
+            cells = (cells * _HASH_BASE + self._points.take(at - back, mode="wrap")) % _CELLS * (back <= reach)
+        return cells
+
+
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each written character, and then for the end, what may have been meant and at what cost."""
     previous = None
@@ -196,28 +246,33 @@ def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(text.encode("utf-32-le"), "<u4"), pc.utf8_length(words).to_numpy() + 1
 
 
-def _is_plain(words: pa.Array) -> np.ndarray:
-    """Letters only, of which none is tripled and no two in a row are doubled."""
-    points, lengths = _code_points(words)
-    doubled = (points == np.roll(points, 1)) & (points != ord(" "))
-    stretched = segment_sums(doubled & (np.roll(doubled, 1) | np.roll(doubled, 2)), bounds_of(lengths))
-    return pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (stretched == 0)
+def _within_texts(words: Words, gaps: np.ndarray) -> np.ndarray:
+    """The gaps, less those between the last word of one text and the first of the next."""
+    return gaps[~np.isin(gaps + 1, words.bounds)]
+
+
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first number and the length of each run of consecutive numbers."""
+    firsts = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    return places[firsts], np.diff(firsts, append=len(places))
+
 
+def _gaps_between_letters(words: Words) -> np.ndarray:
+    """The gaps within each long enough run of one-character words."""
+    is_single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes]
+    gaps = _within_texts(words, np.flatnonzero(is_single[:-1] & is_single[1:]))
+    _, lengths = _runs(gaps)
+    return gaps[np.repeat(lengths + 1 >= MIN_SPACED_LETTERS, lengths)]
 
-def _with_spaced_letters_joined(words: Words) -> Words:
-    """Make one entry of each run of one-character words, so that it is decoded as a whole."""
-    singles = np.flatnonzero((pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes])
-    # Adding the number of the text leaves a gap between the last word of one text and the first of the next.
-    steps = np.diff(singles + np.searchsorted(words.bounds, singles, "right"), prepend=-2)
-    firsts = np.flatnonzero(steps != 1)
-    lengths = np.diff(firsts, append=len(singles))
-    is_run = lengths >= MIN_SPACED_LETTERS
-    starts, lengths = singles[firsts[is_run]], lengths[is_run]
 
-    spaced = np.repeat(starts, lengths) + places_within(lengths)
-    letters = pa.ListArray.from_arrays(bounds_of(lengths), words.vocabulary.take(words.codes[spaced]))
-    vocabulary = pa.concat_arrays([words.vocabulary, pc.binary_join(letters, " "), pa.array([""])])
+def _joined_across(words: Words, gaps: np.ndarray) -> Words:
+    """Add one entry to the vocabulary for the words around each run of gaps, so that they are decoded as a whole."""
+    starts, gap_counts = _runs(gaps)
+    lengths = gap_counts + 1
+    joined = np.repeat(starts, lengths) + places_within(lengths)
+    spans = pa.ListArray.from_arrays(bounds_of(lengths), words.vocabulary.take(words.codes[joined]))
+    vocabulary = pa.concat_arrays([words.vocabulary, pc.binary_join(spans, " "), pa.array([""])])
     codes = words.codes.copy()
-    codes[spaced] = len(vocabulary) - 1
+    codes[joined] = len(vocabulary) - 1
     codes[starts] = len(words.vocabulary) + np.arange(len(starts))
     return Words(vocabulary, codes, words.bounds)

@@ -57,6 +57,29 @@ def test_disguises_are_undone_and_plain_words_left_alone(model):
     assert model.deobfuscator.decoder().restore_texts(pa.array(list(restored))).to_pylist() == list(restored.values())
 
 
+def test_one_doubled_letter_or_one_gap_is_undone_within_a_text(model):
+    restored = {
+        "nittwit usseless buffoonn": "nitwit useless buffoon",
+        "so nit wit so": "so nitwit so",
+        "use le ss buf f00n": "useless buffoon",
+        "useless buffoon": "useless buffoon",
+        "nit": "nit",
+        "wit": "wit",
+    }
+    assert model.deobfuscator.decoder().restore_texts(pa.array(list(restored))).to_pylist() == list(restored.values())
+
+
+@pytest.mark.parametrize("texts", [[None], ["", " "], ["a"]])
+def test_a_batch_may_have_hardly_any_words(model, texts):
+    restored = model.deobfuscator.decoder().restore_texts(pa.array(texts, pa.string()))
+    assert restored.to_pylist() == [(text or "").strip() for text in texts]
+
+
+def test_the_words_of_an_undisguised_corpus_stay_as_they_are(model, corpus):
+    restored = model.deobfuscator.decoder().restore_texts(pa.array([text for _, text in corpus]))
+    assert restored.to_pylist() == [text.lower().replace(".", "").strip() for _, text in corpus]
+
+
 @pytest.mark.parametrize("span", ["n1tw1t", "b-u-f-f", "h@@l3", "a b 0 1", "reee$0"])
 def test_the_decoder_finds_the_cheapest_of_all_paths(model, span):
     decoder = model.deobfuscator.decoder()
