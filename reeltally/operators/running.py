@@ -1,8 +1,8 @@
 """Running aggregates over groups of any size.
 
-A window function hands each group to one task. Here the rows are cut into even slices of their order, across
-groups, and windows run within a slice. Only the first and last group of a slice can go on in another one, so
-what has to be carried between slices is a table of at most two rows per slice.
+A window function hands each group to one task. Here a group that is too large for that is cut into even slices of
+its order, and windows run within a slice. A sample says where to cut, which has no bearing on the result. The cuts,
+and the totals carried from slice to slice, are a few rows for each shuffle partition. The rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import ScratchTable
+
+_SLICES_PER_PARTITION = 4
+_SAMPLED_PER_SLICE = 25
 
 
 @dataclass(frozen=True)
@@ -52,15 +55,12 @@ def min_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within each group of ``keys``, along the ascending ``order``."""
-    # Rows that tie in the order are told apart by their input partition, which is the same when a task is retried.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
-    sliced = materialize(spread.drop("_origin").withColumn("_slice", F.spark_partition_id()))
-    group = F.struct(*keys) if keys else F.lit(0)
+    sliced = _sliced(rows, keys, order)
     within = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
-    carried = _carried_into_slices(sliced.withColumn("_group", group), columns)
     merged = {name: column.merge(F.col(name), F.col(f"_carried_{name}")) for name, column in columns.items()}
+    carried = _carried_into_slices(sliced.where("_is_cut").withColumn("_group", _group(keys)), columns)
     return (
-        sliced.withColumns({**within, "_group": group})
+        sliced.withColumns({**within, "_group": _group(keys)})
         .join(F.broadcast(carried), ["_slice", "_group"], "left")
         .withColumns(merged)
         .select(*rows.columns, *columns)
@@ -71,11 +71,40 @@ def _add(first: Column, second: Column) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
+def _group(keys: Sequence[str]) -> Column:
+    """Without keys, a stored constant stands for the one group, so that joins on it remain hash joins."""
+    return F.struct(*keys) if keys else F.col("_all")
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their ``_slice`` within their group, and whether that group ``_is_cut`` at all."""
+    # The number tells apart rows that tie in the order. It is written with them, so a retried task sees the same.
+    numbered = rows.withColumns({"_row": F.monotonically_increasing_id(), "_all": F.lit(0)})
+    table = ScratchTable(numbered, count=F.count("*"))
+    placed = table.rows.withColumns({"_group": _group(keys), "_place": F.struct(*order, "_row")})
+
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _cuts(placed, table.metrics["count"] // slices + 1)
+    searched = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
+        is_passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= F.col("_place")
+        searched = searched.withColumn("_slice", F.col("_slice") + F.when(is_passed, step).otherwise(0))
+    return searched.select(*rows.columns, "_all", "_slice", F.isnotnull("_cuts").alias("_is_cut"))
+
+
+def _cuts(placed: DataFrame, slice_rows: int) -> DataFrame:
+    """For each group of more than about ``slice_rows``, the ascending places at which a new slice begins."""
+    stride = slice_rows // _SAMPLED_PER_SLICE + 1
+    sample = placed.where(F.pmod(F.xxhash64("_row"), F.lit(stride)) == 0)
+    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
+    chosen = ranked.where(F.col("_rank") % (slice_rows // stride) == 0)
+    return chosen.groupBy("_group").agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+
+
 def _carried_into_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-    """For the outermost groups of each slice, the aggregates of their rows in the other slices."""
-    ends = sliced.groupBy("_slice").agg(F.min("_group").alias("_first"), F.max("_group").alias("_last"))
-    outermost = sliced.join(F.broadcast(ends), "_slice").where(F.col("_group").isin(F.col("_first"), F.col("_last")))
-    parts = outermost.groupBy("_slice", "_group").agg(
+    """For each slice, the aggregates of its group's rows in the other slices."""
+    parts = sliced.groupBy("_slice", "_group").agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
     carried = (

@@ -63,6 +63,16 @@ def test_rows_are_numbered_without_gaps_by_many_tasks(spark, tiny_tasks):
     assert len({task for *_, task in found}) > 3
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_large_hot_group_is_sliced_evenly_without_a_global_sort(spark, tiny_tasks, keys):
+    rows = spark.range(0, 60_000, 1, 4).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
+    running = with_running(rows, keys, ["id"], earlier=sum_before(F.lit(1)))
+    expected = F.when(F.isnull("key"), F.floor(F.col("id") / 2)).otherwise(0) if keys else F.col("id")
+    tasks = rows_of(running.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("earlier") == expected)))
+    assert sum(right for _, right in tasks) == 60_000 and max(right for _, right in tasks) < 20_000
+    assert not re.search("rangepartitioning|SinglePartition|NestedLoop", plan_of(running))
+
+
 def test_first_places_are_cut_before_the_shuffle(spark):
     plan = plan_of(top_per_group(spark.range(99).withColumn("key", F.col("id") % 2), ["key"], ["id"], 5))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
