@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.epochs import is_plausible, utc_day, utc_month
 from reeltally.functions.numbers import steady
-from reeltally.operators.joins import skew_join, stack
+from reeltally.operators.joins import skew_join
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.operators.reports import best_movie_first
 from reeltally.operators.running import sum_before, with_running
@@ -40,11 +40,9 @@ def genre_years(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """
     epoch = F.col("event_epoch")
     yearly = ratings.withColumn("year", F.when(is_plausible(epoch), F.year(utc_day(epoch))))
-    own_label = F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("year_label")
-    total_label = F.lit("all").alias("year_label")
+    both_labels = F.explode(F.array(F.coalesce(F.col("year").cast("string"), F.lit("unknown")), F.lit("all")))
     cell = ["genre", "year_label"]
 
-    both_labels = F.explode(F.array(own_label, total_label))
     movie_years = rating_totals(yearly, "movie_id", "year").withColumn("year_label", both_labels)
     totals = (
         skew_join(roll_up(movie_years, "movie_id", "year_label"), genres, "movie_id")
@@ -52,10 +50,8 @@ def genre_years(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         .agg(*sums("rating_count", "rating_sum"), F.count("*").alias("movie_count"))
     )
     active = skew_join(yearly, genres, "movie_id").select("genre", "year", "user_id").distinct()
-    raters = stack(
-        active.groupBy("genre", own_label).agg(F.count("user_id").alias("user_count")),
-        active.groupBy("genre", total_label).agg(F.count_distinct("user_id").alias("user_count")),
-    )
+    labelled = active.withColumn("year_label", both_labels)
+    raters = labelled.groupBy(*cell).agg(F.count_distinct("user_id").alias("user_count"))
     return totals.join(raters, cell).select(*cell, "rating_count", "user_count", "movie_count", avg_rating())
 
 
