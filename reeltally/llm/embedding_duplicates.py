@@ -18,7 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import connected_components, least_reachable, with_component
@@ -73,13 +73,17 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, reca
     can_link = is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(can_link, F.col("embedding")).alias("embedding"))
     by_vector = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    vectors = Staged(by_vector.withColumn("vector", F.xxhash64("embedding")))
-    findings = _search(vectors.rows, Calibration.of(vectors.count, min_cosine, recall))
+    vectors = Staged(by_vector.withColumns(_digest()))
+    calibration = Calibration.of(vectors.count, min_cosine, recall)
+    located = Staged(_with_cells(vectors.rows, calibration)).rows
+    vectors.discard()
+    findings = _search(located.drop("check"), calibration)
 
     partners = findings.groupBy("id", "vector").agg(F.sum("partners").alias("partners"))
-    linked = with_component(vectors.rows, connected_components(findings.select("id", "reaches")))
+    linked = with_component(located.drop("embedding", "cells"), connected_components(findings.select("id", "reaches")))
+    counted = linked.join(partners, ["id", "vector"], "left")
     component = F.coalesce("component", "vec_id")
-    return skew_join(rows, linked.join(partners, ["id", "vector"], "left"), "embedding", "left").select(
+    return skew_join(rows.withColumns(_digest()), counted, list(_digest()), "left").select(
         "vec_id",
         (F.zeroifnull("partners") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -87,20 +91,28 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, reca
     )
 
 
-def _search(vectors: DataFrame, calibration: Calibration) -> DataFrame:
-    """For each linked vector and tile, the rows it is linked with there and an id that it ``reaches`` by them."""
+def _digest() -> dict[str, Column]:
+    """128 bits that stand for an ``embedding``, so that rows find their results without being shuffled with it."""
+    return {"vector": F.xxhash64("embedding"), "check": F.xxhash64(F.lit("check"), "embedding")}
+
 
+def _with_cells(vectors: DataFrame, calibration: Calibration) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, matrix in by_dimension(batch):
                 yield part.append_column("cells", as_lists(_cells(directions(matrix)[0], calibration)))
 
+    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, cells array<bigint>")
+
+
+def _search(located: DataFrame, calibration: Calibration) -> DataFrame:
+    """For each linked vector and tile, the rows it is linked with there and an id that it ``reaches`` by them."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, calibration)
 
-    located = Staged(vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, cells array<bigint>"))
     cell, dimension = ["dimension", "cut", "cell"], F.size("embedding").alias("dimension")
-    members = located.rows.select("*", dimension, F.posexplode("cells").alias("cut", "cell"))
+    members = located.select("*", dimension, F.posexplode("cells").alias("cut", "cell"))
     sizes = members.groupBy(*cell).agg(block_count(F.count("*"), VECTORS_PER_BLOCK).alias("blocks"))
     crowded = Staged(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -111,7 +123,6 @@ def _search(vectors: DataFrame, calibration: Calibration) -> DataFrame:
     for first in range(0, calibration.cuts, _CUTS_PER_PASS):
         of_pass = tiles.where(F.col("cut").between(first, first + _CUTS_PER_PASS - 1))
         findings.append(Staged(of_pass.groupBy(*cell, *TILE).applyInArrow(link, schema)).rows)
-    located.discard()
     crowded.discard()
     return stack(*findings)
 
