@@ -37,12 +37,10 @@ def theme_mixes(tags: DataFrame, themes: int, seed: int, passes: int = PASSES) -
 
     draws = [f"pow(1 + pmod(xxhash64(tag, {theme}, {seed}), 100), 2)" for theme in range(themes)]
     model = ScratchTable(_counts(links, ["1D"] * themes, draws), totals=totals)
-    of_movie = [f"movie_counts[{theme}] + {_MOVIE_PRIOR}D" for theme in range(themes)]
-    of_tag = [f"(tag_counts[{theme}] + {_TAG_PRIOR}D) / (totals[{theme}] + 1)" for theme in range(themes)]
+    of_movie = [f"counts[{theme}] + {_MOVIE_PRIOR}D" for theme in range(themes)]
+    of_tag = [f"chances[{theme}]" for theme in range(themes)]
     for _ in range(passes):
-        joined = links.withColumn("totals", F.lit(model.metrics["totals"]).cast("array<double>"))
-        for key, name in (("movie_id", "movie_counts"), ("tag", "tag_counts")):
-            joined = joined.join(model.rows.select(key, F.col("counts").alias(name)), key)
+        joined = links.join(model.rows.select("movie_id", "counts"), "movie_id").join(_tag_chances(model), "tag")
         model = model.replace(_counts(joined, of_movie, of_tag), totals=totals)
 
     all_links = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("links")
@@ -52,6 +50,17 @@ def theme_mixes(tags: DataFrame, themes: int, seed: int, passes: int = PASSES) -
     return named.select("movie_id", "theme", "theme_tags", (F.col("count") / F.col("links")).alias("weight"))
 
 
+def _tag_chances(model: ScratchTable) -> DataFrame:
+    """For each tag, the ``chances`` with which the themes produce it.
+
+    The totals change with every pass. Dividing by them here leaves the code that runs over the links the same, so
+    that it is compiled once.
+    """
+    totals = F.lit(model.metrics["totals"]).cast("array<double>")
+    chances = F.zip_with("counts", totals, lambda count, total: (count + _TAG_PRIOR) / (total + 1))
+    return model.rows.select("tag", chances.alias("chances"))
+
+
 def _counts(links: DataFrame, of_movie: Sequence[str], of_tag: Sequence[str]) -> DataFrame:
     """``counts`` for each movie and each tag, given for each theme how much a link's movie and tag lean towards it."""
     leanings = (f"({movie}) * IF(is_shared, {tag}, 1D)" for movie, tag in zip(of_movie, of_tag, strict=True))
