@@ -18,6 +18,7 @@ from reeltally.llm.mixing import Mix, repeating_weights
 from reeltally.llm.near_duplicates import near_duplicate_groups
 from reeltally.llm.neighbours import OneBitIndex
 from reeltally.llm.packing import pack_documents
+from reeltally.llm.quotations import format_conversations, link_replies
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -61,6 +62,11 @@ def group_near_duplicates(spark: SparkSession, folder: str, shingle_words: int =
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words)
 
 
+def format_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations in reply order and without quotes, as training text."""
+    return format_conversations(link_replies(read_table(spark, folder, "conversations")))
+
+
 def pack_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
     return checksummed_pieces(read_table(spark, folder, "documents"), tokenizer_file).drop("token_ids")
