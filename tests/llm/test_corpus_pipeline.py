@@ -1,10 +1,79 @@
-"""The pipeline on the sample documents, stage by stage."""
+"""The pipeline on the sample documents and on odd rows, stage by stage."""
 
+import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from reeltally.llm.jobs import read_table
-from tests.support import rows_of
+from tests.llm.support import prose, with_clashing_columns
+from tests.support import assert_same_rows, frame, rows_of
+
+CLASHING = "id size count kept score label features rate seed target source_size start length rank offset".split()
+
+# All texts are made up for the tests, the insult and the junk included.
+_draw = random.Random(0)
+CLEAN = [(number, prose(_draw), "en", "web") for number in range(40)]
+TOXIC = [(number, f"{prose(_draw)} nitwit", "en", "web") for number in range(40, 60)]
+JUNK = [(number, f"BUY $$$ {number} | " * 30, "en", "web") for number in range(60, 80)]
+LONG = (100, prose(_draw, 5_000), "en", "books")
+BLANK = [(101, None, "en", "web"), (102, "", "en", "web"), (None, None, None, None)]
+UNNAMED = [(None, CLEAN[1][1], "en", "web"), (103, prose(_draw), None, None)]
+COPIES = [CLEAN[0], (104, *CLEAN[0][1:])]
+ROWS = [*CLEAN, *TOXIC, *JUNK, LONG, *BLANK, *UNNAMED, *COPIES]
+
+
+@pytest.fixture(scope="module")
+def apply(spark, tmp_path_factory):
+    """Runs a stage on rows, which get extra columns under names that the operators use themselves."""
+    folder = tmp_path_factory.mktemp("corpus")
+    labels = [(row[0], int(row not in JUNK), int(row in TOXIC)) for row in [*CLEAN, *TOXIC, *JUNK]]
+    frame(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
+
+    def run(stage, rows):
+        docs = frame(spark, "doc_id bigint, text string, lang string, source string", rows).coalesce(2)
+        result = stage(spark, with_clashing_columns(docs, *CLASHING), str(folder)).toArrow()
+        if stage is corpus_pipeline.pack:
+            return rows_of(result.select(["doc_id", "start", "length", "doc_tokens"]))
+        assert result.column_names == [*docs.columns, *CLASHING]
+        assert all(set(row) == {"extra"} for row in rows_of(result.select(CLASHING)))
+        return rows_of(result.select(docs.columns))
+
+    return run
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_an_empty_table_stays_empty(apply, stage):
+    assert apply(stage, []) == []
+
+
+def test_only_toxic_rows_are_removed_as_toxic(apply):
+    assert_same_rows(apply(corpus_pipeline.remove_toxic, ROWS), [row for row in ROWS if row not in TOXIC])
+
+
+def test_junk_goes_while_prose_with_nulls_or_repeats_stays(apply):
+    kept = Counter(apply(corpus_pipeline.remove_low_quality, ROWS))
+    assert kept >= Counter([*CLEAN, LONG, *UNNAMED, *COPIES]) and kept.keys().isdisjoint(JUNK)
+    assert kept[BLANK[0]] == kept[BLANK[1]]
+
+
+def test_copies_go_while_blank_and_unnamed_rows_stay(apply):
+    assert_same_rows(apply(corpus_pipeline.remove_near_duplicates, ROWS), ROWS[: -len(COPIES)])
+
+
+def test_a_null_source_is_mixed_and_repeats_share_a_draw(apply):
+    copies = Counter(apply(corpus_pipeline.mix, ROWS))
+    assert copies.keys() <= set(ROWS) and all(count <= 3 * ROWS.count(row) for row, count in copies.items())
+    assert copies[UNNAMED[1]] == 3 and copies[CLEAN[0]] % 2 == 0
+
+
+def test_every_row_is_packed_whole(apply):
+    pieces = apply(corpus_pipeline.pack, ROWS)
+    firsts = [(doc_id, doc_tokens) for doc_id, start, _, doc_tokens in pieces if start == 0]
+    assert Counter(doc_id for doc_id, _ in firsts) == Counter(row[0] for row in ROWS)
+    assert sum(length for _, _, length, _ in pieces) == sum(doc_tokens for _, doc_tokens in firsts)
+    assert {(101, 1), (102, 1), (None, 1)} <= set(firsts)
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_data, monkeypatch):
