@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder, which also holds the
-labels. Every stage but the last returns rows with the columns that it was given. What a stage does with nulls, empty
-texts and repeated rows is stated by its operator in :mod:`reeltally.llm`.
+labels. Every stage but the last returns rows with the columns that it was given, whatever their names. All read whole
+texts, however long, and turn an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -19,27 +19,45 @@ from reeltally.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose restored text scores as toxic."""
+    """Drop the documents whose restored text scores as toxic.
+
+    Only the text counts, so repeated rows stay or go together. A null or empty text scores as one without any cue.
+    """
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely bad than good."""
+    """Drop the documents that are more likely bad than good; an even chance stays.
+
+    A null text is judged as an empty one, and a null source or language as a value of its own. Repeated rows stay or
+    go together.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first has the least id. Of rows equal in id and text, one stays. Null and blank texts and rows without an id
+    are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the documents of each source to reach its weight. Copies keep their ``doc_id``."""
+    """Repeat or thin the documents of each source to reach its weight. Copies keep their ``doc_id``.
+
+    Null is the last source. A null or blank text has no words, but is drawn like the rest of its source; a source
+    without any words is left out. Repeated rows each count, and share one draw.
+    """
     return Mix(docs, repeating_weights(SOURCE_WEIGHTS)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every copy, and give each piece of its ids a sequence and an offset."""
+    """Tokenise every copy, and give each piece of its ids a sequence and an offset.
+
+    A null or empty text is just the end id. Repeated rows and rows without an id are packed like any other.
+    """
     return checksummed_pieces(docs)
 
 
