@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from reeltally.llm.staging import Staged
 from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.running import max_before, sum_after, sum_before, with_running
+from reeltally.sources.scratch import scratch_scope
 
 MESSAGES_PER_PART = 64
 TEMPLATE = "<|%s|>\n%s\n"
 
+_PLACE = ("position", "depth", "parent_turn", "quote_level")
 _QUOTE_MARKS = r"\A[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Ana wrote:" directly above a quote.
 _ATTRIBUTION = r"(?md)^[^\n]*\bwrote:[ \t]*+\n(?=\s*+>)"
@@ -38,26 +40,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     rows = messages.select("conv_id", "turn", "role", "text")
     rows = rows.withColumn("message", F.unhex(F.md5(F.to_json(F.struct(*rows.columns)))))
-    keys = Staged(rows.select("conv_id", "turn", "message").distinct())
-    one = F.lit(1)
-    counted = with_running(keys.rows, ["conv_id"], ["turn", "message"], index=sum_before(one), later=sum_after(one))
-    numbered = Staged(counted.withColumn("size", F.col("index") + F.col("later") + 1).drop("later"))
-
-    quoted = _quoted_parents(rows.select("message", "text").join(numbered.lookup, "message"))
-    previous = F.when(F.col("index") > 0, F.col("index") - 1)
-    linked = skew_join(numbered.rows, quoted, ["conv_id", "index"], "left")
-    tree = Staged(linked.withColumn("parent", F.coalesce("parent", previous)), largest=F.max("size"))
-
-    parents = numbered.rows.select("conv_id", F.col("index").alias("parent"), F.col("turn").alias("parent_turn"))
-    ordered = skew_join(_reply_order(tree), tree.rows, ["conv_id", "index"])
-    added = ["position", "depth", "parent_turn", "quote_level"]
-    places = Staged(skew_join(ordered, parents, ["conv_id", "parent"], "left").select("message", *added))
-    for table in (keys, numbered, tree):
-        table.discard()
+    with scratch_scope() as scope:
+        places = scope.keep(Staged(_places(rows)))
 
     own_text = F.btrim(F.regexp_replace(_at_level(_lines(), F.lit(0)), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
     placed = rows.withColumn("text", own_text).dropDuplicates(["message"]).join(places.rows, "message")
-    return placed.select("conv_id", "turn", "role", "text", *added)
+    return placed.select("conv_id", "turn", "role", "text", *_PLACE)
 
 
 def format_conversations(
@@ -76,6 +64,23 @@ def format_conversations(
     return parts.select("conv_id", "part", *lists, F.array_join("messages.rendered", "").alias("text"))
 
 
+def _places(rows: DataFrame) -> DataFrame:
+    """The place of each ``message`` in its tree. Only hashes and numbers are shuffled for this, and no text."""
+    keys = Staged(rows.select("conv_id", "turn", "message").distinct())
+    one = F.lit(1)
+    counted = with_running(keys.rows, ["conv_id"], ["turn", "message"], index=sum_before(one), later=sum_after(one))
+    numbered = Staged(counted.withColumn("size", F.col("index") + F.col("later") + 1).drop("later"))
+
+    quoted = _quoted_parents(rows.select("message", "text").join(numbered.lookup, "message"))
+    previous = F.when(F.col("index") > 0, F.col("index") - 1)
+    linked = skew_join(numbered.rows, quoted, ["conv_id", "index"], "left")
+    tree = Staged(linked.withColumn("parent", F.coalesce("parent", previous)), largest=F.max("size"))
+
+    parents = numbered.rows.select("conv_id", F.col("index").alias("parent"), F.col("turn").alias("parent_turn"))
+    ordered = skew_join(_reply_order(tree), tree.rows, ["conv_id", "index"])
+    return skew_join(ordered, parents, ["conv_id", "parent"], "left").select("message", *_PLACE)
+
+
 def _lines() -> Column:
     """The lines of ``text`` as structs of their quote ``level`` and their ``words`` after the marks."""
 
