@@ -117,7 +117,8 @@ def _search(located: DataFrame, calibration: Calibration) -> DataFrame:
     crowded = Staged(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = members.join(crowded.lookup, cell, "left").withColumn("block", F.pmod("vector", blocks))
-    tiles = into_tiles(dealt, first_blocks(blocks)).drop("blocks")
+    dealt = dealt.withColumn("earlier_cells", F.slice("cells", 1, F.col("cut")))
+    tiles = into_tiles(dealt, first_blocks(blocks)).drop("blocks", "cells")
 
     schema, findings = "id bigint, vector bigint, partners bigint, reaches bigint", []
     for first in range(0, calibration.cuts, _CUTS_PER_PASS):
@@ -137,13 +138,12 @@ def _cells(units: np.ndarray, calibration: Calibration) -> np.ndarray:
 def _link_tile(tile: pa.Table, calibration: Calibration) -> pa.Table:
     tile, left, right = sides(tile)
     units = directions(as_matrix(tile["embedding"]).astype(np.float64))[0]
-    earlier_cells = as_matrix(tile["cells"])[:, : tile["cut"][0].as_py()]
+    earlier_cells = as_matrix(tile["earlier_cells"])
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     partners, reached = np.zeros(len(tile), np.int64), np.arange(len(tile))
 
-    for a, b in _frequent_collisions(units[left], units[right], calibration):
-        b += right.start
-        is_new = (a < b) & (earlier_cells[a] != earlier_cells[b]).all(axis=1)
+    for a, b in frequent_collisions(units, left, right, calibration):
+        is_new = (earlier_cells[a] != earlier_cells[b]).all(axis=1)
         a, b = a[is_new], b[is_new]
         (rows, row_of), (columns, column_of) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
         is_link = (units[rows] @ units[columns].T)[row_of, column_of] >= calibration.min_cosine
@@ -155,24 +155,27 @@ def _link_tile(tile: pa.Table, calibration: Calibration) -> pa.Table:
     return findings.filter(partners > 0)
 
 
-def _frequent_collisions(
-    queries: np.ndarray, others: np.ndarray, calibration: Calibration
+def frequent_collisions(
+    units: np.ndarray, queries: slice, others: slice, calibration: Calibration
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The numbers of queries and other vectors that collide often enough, for a few queries at a time."""
-    lines = np.random.default_rng(2).standard_normal((PROJECTIONS, queries.shape[1]))
-    rank_type = np.min_scalar_type(2 * len(others))
+    """Pairs of a row among ``queries`` and a later one among ``others`` that collide often enough, a few at a time."""
+    projections = np.random.default_rng(2).standard_normal((PROJECTIONS, units.shape[1])) @ units.T
+    places = np.arange(others.stop - others.start, dtype=np.min_scalar_type(2 * len(units)))
     windows = []
-    for centres, points in zip(lines @ queries.T, lines @ others.T, strict=True):
-        order = np.argsort(points)
-        first = np.searchsorted(points[order], centres - calibration.half_window, "left")
-        end = np.searchsorted(points[order], centres + calibration.half_window, "right")
-        windows.append([values.astype(rank_type) for values in (np.argsort(order), first, end - first)])
-
-    for start in range(0, len(queries), _COUNTED_AT_ONCE):
-        rows = slice(start, start + _COUNTED_AT_ONCE)
-        collisions = np.zeros((len(queries[rows]), len(others)), np.uint8)
+    for projected in projections:
+        order, ranks = np.argsort(projected[others]), np.empty_like(places)
+        ranks[order] = places
+        points = projected[others][order]
+        first = np.searchsorted(points, projected[: queries.stop] - calibration.half_window, "left")
+        end = np.searchsorted(points, projected[: queries.stop] + calibration.half_window, "right")
+        windows.append((ranks, first.astype(ranks.dtype), (end - first).astype(ranks.dtype)))
+
+    for start in range(queries.start, queries.stop, _COUNTED_AT_ONCE):
+        stop, skipped = min(start + _COUNTED_AT_ONCE, queries.stop), max(start - others.start, 0)
+        collisions = np.zeros((stop - start, len(places) - skipped), np.uint8)
         for ranks, first, width in windows:
             # A rank before the window wraps around to a large number, so one comparison tests both ends.
-            collisions += (ranks - first[rows, None] < width[rows, None]).view(np.uint8)
-        a, b = np.nonzero(collisions >= calibration.min_collisions)
-        yield a + start, b
+            collisions += (ranks[skipped:] - first[start:stop, None] < width[start:stop, None]).view(np.uint8)
+        a, b = np.divmod(np.flatnonzero(collisions >= calibration.min_collisions), collisions.shape[1])
+        a, b = a + start, b + others.start + skipped
+        yield a[a < b], b[a < b]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reeltally.llm import embedding_duplicates, neighbours
-from reeltally.llm.embedding_duplicates import embedding_groups
+from reeltally.llm.embedding_duplicates import PROJECTIONS, Calibration, embedding_groups, frequent_collisions
 from reeltally.llm.neighbours import Estimator, OneBitIndex
 from tests.llm.support import components_of, embeddings
 from tests.support import assert_same_rows, rows_of
@@ -41,6 +41,17 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, vectors_p
     assert_same_rows(embedding_groups(table), expected)
 
 
+@pytest.mark.parametrize(("queries", "others"), [(slice(0, 300), slice(0, 300)), (slice(0, 170), slice(170, 300))])
+def test_sorted_windows_count_the_collisions_that_distances_on_the_lines_give(queries, others):
+    units, calibration = unit(np.random.default_rng(0).standard_normal((300, 4))), Calibration.of(300, 0.95, 0.999)
+    on_lines = units @ np.random.default_rng(2).standard_normal((PROJECTIONS, 4)).T
+    collisions = (np.abs(on_lines[:, None] - on_lines) <= calibration.half_window).sum(axis=2)
+    frequent = np.argwhere(np.triu(collisions >= calibration.min_collisions, 1)).tolist()
+    expected = [[a, b] for a, b in frequent if a < queries.stop and b >= others.start]
+    found = np.hstack([np.stack(pairs) for pairs in frequent_collisions(units, queries, others, calibration)])
+    assert found.T.tolist() == expected and len(expected) > 100
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     lonely = list(enumerate([*UNUSABLE, *UNUSABLE, [3.0, 4.0, 0.0]]))
     rows = [*lonely, (None, [3.0, 4.0]), (50, [3.0, 4.0]), (50, [3.0, 4.0]), (51, [3e30, 4e30])]
