@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.staging import Staged
-from reeltally.llm.tokenization import TextEncoder
+from reeltally.llm.tokenization import worker_encoder
 from reeltally.llm.words import binary_array, bounds_of, chunks, places_within
 
 SEQUENCE_TOKENS = 4096
@@ -94,9 +94,8 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
 
 def _pieces(docs: DataFrame, tokenizer_definition: str, end_id: int, capacity: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = worker_encoder(tokenizer_definition)
         for batch in batches:
-            encoder = encoder or TextEncoder(tokenizer_definition)
             for rows in chunks(batch["text"]):
                 ids, counts = encoder.encode(batch["text"][rows])
                 ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1

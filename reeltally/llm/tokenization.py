@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import chain, pairwise
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reeltally.llm.words import bounds_of, places_within, segment_sums, split_words
+from reeltally.llm.words import bounds_of, segment_sums, split_words
 
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 12 << 20
 
 _WORDS_PER_CALL = 64
 _PROBE = "It's  a\tprobe,\n\n12 3 \N{COMBINING ACUTE ACCENT}e ?! ' s the end .\r\n"
@@ -20,7 +22,8 @@ class TextEncoder:
     """Adds no special tokens, and reads their spellings in a text as ordinary text.
 
     A tokenizer that drops white space encodes a word alike wherever it stands. Such a tokenizer, recognised by a
-    probe, sees each distinct word once, which is several times faster than reading the texts.
+    probe, sees each distinct word once, which is several times faster than reading the texts. The words are kept in
+    flat arrays, and forgotten when they and their ids outgrow ``MAX_REMEMBERED_BYTES``.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,37 +31,36 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._ids([_PROBE, *_PROBE.split()])
-        self._drops_white_space = whole == list(chain.from_iterable(words))
-        self._remembered: dict[str, bytes] = {}
+        self._drops_white_space = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._remembered = self._encode_words(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. A null text has none."""
         if not self._drops_white_space:
-            ids = [np.array(self._ids([text or ""])[0], self.id_type) for text in texts.to_pylist()]
+            ids = [np.array(self._ids(text or ""), self.id_type) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
         words = split_words(texts)
-        packed = self._packed_ids(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
-        lengths = sizes[words.codes]
-        places = np.repeat(bounds_of(sizes)[words.codes], lengths) + places_within(lengths)
-        return np.frombuffer(b"".join(packed), self.id_type)[places], segment_sums(lengths, words.bounds)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        remembered = self._remembered
-        if len(remembered) > MAX_REMEMBERED_WORDS:
-            remembered.clear()
-        if unseen := [word for word in words if word not in remembered]:
-            remembered.update(zip(unseen, self._encode_words(unseen), strict=True))
-        return [remembered[word] for word in words]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = self._word_ids(words.vocabulary).take(words.codes)
+        return ids.flatten().to_numpy(), segment_sums(ids.value_lengths().to_numpy(), words.bounds)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
+        """The list of ids of each distinct word."""
+        if self._remembered.nbytes > MAX_REMEMBERED_BYTES:
+            self._remembered = self._remembered[:0]
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], vocabulary))
+        fresh = self._encode_words(vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"]))))
+        self._remembered = pa.concat_tables([self._remembered, fresh]).combine_chunks()
+        entries = pa.concat_tables([known, fresh])
+        return entries["ids"].combine_chunks().take(pc.index_in(vocabulary, entries["word"]))
+
+    def _encode_words(self, vocabulary: pa.Array) -> pa.Table:
         """Encode the words a line at a time, and hand each token to the word in which it begins."""
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         word_starts = bounds_of([len(word) + 1 for word in words])
         ids, starts = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -66,6 +68,11 @@ class TextEncoder:
             line_start = int(word_starts[first])
             ids += line.ids
             starts += [line_start + start for start, _ in line.offsets]
-        packed = np.array(ids, self.id_type).tobytes()
-        cuts = np.searchsorted(starts, word_starts) * self.id_type.itemsize
-        return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
+        lists = pa.ListArray.from_arrays(np.searchsorted(starts, word_starts), np.array(ids, self.id_type))
+        return pa.table({"word": vocabulary, "ids": lists})
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that each begins with the words that the others have seen."""
+    return TextEncoder(definition)

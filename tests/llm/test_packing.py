@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from reeltally.llm import tokenization
 from reeltally.llm.jobs import checksummed_pieces
 from reeltally.llm.packing import Pattern, assemble_sequences, pack_documents, shortest_pack_first
 from reeltally.llm.tokenization import TextEncoder
@@ -36,6 +37,16 @@ def test_texts_get_the_ids_that_the_tokenizer_gives_them_whole(name):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, name)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 1 << 20])
+def test_ids_do_not_depend_on_what_the_encoder_remembers(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", remembered_bytes)
+    draw = random.Random(0)
+    texts = [None, *(prose(draw, 3) for _ in range(20)), "", "\xa0", AWKWARD] * 2
+    encoder = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    found = [encoder.encode(pa.array([text], pa.string())) for text in texts]
+    assert [(ids.tolist(), *counts) for ids, counts in found] == [(ids, len(ids)) for ids in plain_ids(texts)]
+
+
 @settings(max_examples=200)
 @given(histogram=st.dictionaries(st.integers(1, 32), st.integers(1, 50) | st.integers(1, 10**12)))
 def test_patterns_hold_every_piece_once(histogram):
