@@ -43,10 +43,14 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, which bounds the working memory of a task."""
+    """Runs of whole texts of about ``size`` bytes, which bounds the working memory of a task.
+
+    Arrow hands that memory back after the last run, since Spark keeps a worker alive for later stages.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray | pa.Array | list[int]) -> np.ndarray:
