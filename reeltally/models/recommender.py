@@ -3,7 +3,8 @@
 A movie's score for a user is the share of all users who liked it, plus the mean chance that someone who rated
 one of the user's movies went on to like it. Only neighbours of the user's movies have that second part, so the
 best movies are among those neighbours and the best-liked unrated ones. No user is scored against the whole catalog.
-Neighbours come from MinHash signatures of all audiences, so no pairs of a user's movies are formed either.
+Neighbours come from MinHash signatures of all audiences. All movies of a bucket are paired with each other, and those
+of a large bucket in tiles that spread over the tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import skew_join, stack
 from reeltally.operators.movie_stats import HIGH_RATING
+from reeltally.operators.overlap import both_ways, overlaps
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
@@ -22,7 +24,6 @@ NEIGHBOURS = 5
 AUDIENCE_DAMPING = 20
 HASHES = 32
 
-_LEADERS_PER_BUCKET = 2
 _MIN_COLLISIONS = 2
 _RANKS_PER_ROW = 1_000
 
@@ -58,20 +59,19 @@ def recommend(ratings: DataFrame, places: int, neighbours: int = NEIGHBOURS) ->
 def _transitions(links: DataFrame, movies: DataFrame, neighbours: int) -> DataFrame:
     """The ``chance`` that a rater of ``movie_id`` also rates ``similar_id`` and likes it, and its ``appeal``."""
     minimums = F.expr(f"array({', '.join(f'min(xxhash64(user_id, {seed}))' for seed in range(HASHES))})")
-    signatures = materialize(links.groupBy("movie_id").agg(minimums.alias("minimums")).join(movies, "movie_id"))
-    buckets = signatures.withColumn("bucket", F.explode("minimums"))
-    # A movie is paired with the best-liked few of each of its buckets, which keeps the work linear.
-    leaders = top_per_group(buckets, ["bucket"], [F.desc("likes"), "movie_id"], _LEADERS_PER_BUCKET)
-    targets = leaders.select("bucket", F.struct("movie_id", "audience", "likes", "appeal").alias("other"))
-    met = skew_join(buckets, targets, "bucket").where(F.col("movie_id") != F.col("other.movie_id"))
-    collisions = met.groupBy("movie_id", "audience", "other").count().where(F.col("count") >= _MIN_COLLISIONS)
+    signatures = links.groupBy("movie_id").agg(minimums.alias("minimums"))
+    buckets = materialize(signatures.select("movie_id", F.explode(F.array_distinct("minimums")).alias("bucket")))
+    met = overlaps(buckets, "movie_id", "bucket", _MIN_COLLISIONS)
+    directed = met.select(both_ways(F.col("a.item"), F.col("b.item")), F.col("common").alias("count"))
+    other = F.struct("audience", "likes", "appeal").alias("other")
+    others = movies.select(F.col("movie_id").alias("similar_id"), other)
+    collisions = skew_join(skew_join(directed, others, "similar_id"), movies.select("movie_id", "audience"), "movie_id")
 
     # The share of collisions estimates the Jaccard similarity, from which the common raters follow.
     estimate = F.col("count") / (HASHES + F.col("count")) * (F.col("audience") + F.col("other.audience"))
     like_rate = (F.col("other.likes") + 1) / (F.col("other.audience") + 2)
     chance = F.least(estimate, "audience", "other.audience") / (F.col("audience") + AUDIENCE_DAMPING) * like_rate
-    similar_id = F.col("other.movie_id").alias("similar_id")
-    pairs = collisions.select("movie_id", similar_id, "other.appeal", chance.alias("chance"))
+    pairs = collisions.select("movie_id", "similar_id", "other.appeal", chance.alias("chance"))
     return materialize(top_per_group(pairs, ["movie_id"], [F.desc("chance"), "similar_id"], neighbours).drop("place"))
 
 

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
+from reeltally.operators.overlap import ITEMS_PER_BLOCK
 from reeltally.plans.learning import jobs
 from reeltally.plans.learning.jobs import CUTOFF_EPOCH
 from tests.support import assert_same_rows, frame, rows_of
@@ -94,6 +96,16 @@ def test_recommendations_beat_chance_and_vary_more_than_a_chart(spark, sample_da
     assert len(set().union(*lists.values())) > len(set().union(*charted))
 
 
+@pytest.mark.parametrize("size", [6, ITEMS_PER_BLOCK + 50], ids=["one list", "tiles"])
+def test_every_movie_with_the_same_audience_can_be_a_neighbour(spark, size):
+    ratings = [(user, movie, 5.0) for user in range(10) for movie in range(size)] + [(99, 0, 5.0)]
+    lists = recommend(frame(spark, "user_id bigint, movie_id bigint, rating double", ratings), size, neighbours=size)
+    scores = dict(rows_of(lists.where("user_id = 99").select("movie_id", "score")))
+    appeal = 10 / 11
+    assert scores.keys() == set(range(1, size))
+    assert max(scores.values()) == min(scores.values()) > appeal
+
+
 def test_tag_effects_are_as_good_as_the_closed_form(spark, any_data):
     assert_tag_effects_are_optimal(spark, any_data)
 
