@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.html_page import Element, Page
@@ -26,10 +26,11 @@ PATHS_PER_HOST = 8
 # A path that wins on fewer of the pages that nominate it is a wrapper or a side column.
 _MIN_WIN_RATE = 0.25
 # A path with the same text on all of at least this many pages is part of the template, unless it holds their title.
+# Pages count only if their other prose differs, since copies of one page share their article too.
 _MIN_TEMPLATE_PAGES = 3
 _MIN_SCORE_SHARE = 0.05
 
-_NOMINATION = "site bigint, path bigint, won boolean, percent bigint, has_title boolean, digest bigint"
+_NOMINATION = "site bigint, path bigint, won boolean, percent bigint, has_title boolean, digest bigint, rest bigint"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -50,22 +51,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _winning_paths(nominations: DataFrame) -> DataFrame:
-    """For each ``site``, its best ``paths`` in order, and the ``fixed`` ones, whose text belongs to its template."""
-    never_changes = (F.count("*") >= _MIN_TEMPLATE_PAGES) & (F.min("digest") == F.max("digest"))
+    """For each ``site``, its best ``paths`` in order, and the ``fixed`` ones with their template text's digest."""
+    never_changes = (F.count_distinct("rest") >= _MIN_TEMPLATE_PAGES) & (F.min("digest") == F.max("digest"))
     tallies = nominations.groupBy("site", "path").agg(
         (never_changes & ~F.bool_or("has_title")).alias("is_fixed"),
         (F.count_if("won") < _MIN_WIN_RATE * F.count("*")).alias("is_weak"),
         F.count_if("won").alias("wins"),
         F.sum("percent").alias("support"),
+        F.min("digest").alias("digest"),
     )
     order = ["is_weak", F.desc("wins"), F.desc("support"), "path"]
     best = top_per_group(tallies, ["site", "is_fixed"], order, PATHS_PER_HOST)
-
-    def listed(wanted: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "path"))))["path"]
-
-    is_fixed = F.col("is_fixed")
-    return best.groupBy("site").agg(listed(~is_fixed).alias("paths"), listed(is_fixed).alias("fixed"))
+    paths = F.sort_array(F.collect_list(F.when(~F.col("is_fixed"), F.struct("place", "path"))))["path"]
+    fixed = F.map_from_entries(F.collect_set(F.when(F.col("is_fixed"), F.struct("path", "digest"))))
+    return best.groupBy("site").agg(paths.alias("paths"), fixed.alias("fixed"))
 
 
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +75,8 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = [(path, found[0]) for path, found in _by_path(page).items() if found[0].score]
             for place, (path, container) in enumerate(best[:NOMINATIONS_PER_PAGE]):
                 percent = round(100 * container.score / best[0][1].score)
-                digest = _digest("".join(page.blocks(container)))
-                rows.append((site, path, place == 0, percent, container.has_title, digest))
+                digest, rest = _text_digest(page, container), _digest(page.prose_outside([container]))
+                rows.append((site, path, place == 0, percent, container.has_title, digest, rest))
         if rows:
             names = [column.split()[0] for column in _NOMINATION.split(",")]
             yield pa.record_batch(list(zip(*rows, strict=True)), names)
@@ -92,14 +91,22 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"page_id": part["page_id"], "url": part["url"], "text": texts, "path": paths})
 
 
-def _main_text(html: str | None, winners: Sequence[int] | None, fixed: Sequence[int] | None) -> tuple[str, str]:
+def _main_text(html: str | None, winners: Sequence[int] | None, fixed: list[tuple[int, int]] | None) -> tuple[str, str]:
     page = Page(html)
     containers = _by_path(page)
     own = next(iter(containers.values()))
+    template = [
+        container
+        for path, digest in fixed or ()
+        for container in containers.get(path, ())
+        if _text_digest(page, container) == digest
+    ]
+    # Where the template's text is all that a page says, it is that page's article.
+    if template and not page.prose_outside(template):
+        winners = ()
     voted = [containers[path] for path in winners or () if path in containers]
     best, *alike = next((found for found in voted if _may_overrule(found[0], own[0])), own)
-    for path in fixed if voted else ():
-        page.remove(containers.get(path, ()))
+    page.remove(template if voted else ())
     # Containers that share a path are parts of one article, unless the path is a bare div or cell, which fits anything.
     parts = [best] if best.step in ("div", "td") else sorted([best, *alike], key=lambda part: part.start)
     return "\n\n".join(block for part in parts for block in page.blocks(part)), best.path
@@ -118,5 +125,9 @@ def _by_path(page: Page) -> dict[int, list[Element]]:
     return containers
 
 
+def _text_digest(page: Page, container: Element) -> int:
+    return _digest("".join(page.blocks(container)))
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1

@@ -109,6 +109,16 @@ class Page(HTMLParser):
                 parts.setdefault(block, []).append(text)
         return filter(None, (" ".join("".join(texts).split()) for texts in parts.values()))
 
+    def prose_outside(self, containers: Iterable[Element]) -> str:
+        """What the page says apart from these containers, less furniture, headings, links and white space."""
+        pieces, reached = [], 0
+        for container in sorted(containers, key=lambda container: container.start):
+            pieces += self._pieces[reached : container.start]
+            reached = max(reached, container.stop)
+        pieces += self._pieces[reached:]
+        texts = (text for _, owner, text in pieces if _is_content(owner) and not (owner.in_heading or owner.in_link))
+        return "".join("".join(texts).split())
+
     def remove(self, containers: Iterable[Element]) -> None:
         """Treat the text of these containers as furniture."""
         for container in containers:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,6 +84,24 @@ def test_text_that_all_pages_of_a_host_share_is_not_their_article(spark):
     assert_same_rows(extracted(spark, rows), [(7, "https://one.test/", story) for story in stories])
 
 
+@pytest.mark.parametrize(("urls", "titles"), [("aaa", "TTT"), ("abc", "TTT"), ("abc", "TUV")])
+def test_copies_of_one_page_keep_their_article(spark, urls, titles):
+    """They give what the page gives alone, on another host."""
+    story = prose(random.Random(3), 20)
+    layout = '<div class="wrap"><h1>{}</h1><div class="content">{}</div></div>'
+    rows = [(7, f"https://one.test/{url}", layout.format(top, story)) for url, top in zip(urls, titles, strict=True)]
+    rows.append((8, "https://two.test/", layout.format("T", story)))
+    assert_same_rows(extracted(spark, rows), [(page_id, url, story) for page_id, url, _ in rows])
+
+
+def test_shared_text_stays_on_the_page_that_says_nothing_else(spark):
+    draw = random.Random(4)
+    legal, stories = prose(draw, 8), [*(prose(draw) for _ in range(3)), ""]
+    pages = [f'<div class="wrap"><h1>T</h1><p>{story}</p><div class="m">{legal}</div></div>' for story in stories]
+    found = extracted(spark, [(number, "https://one.test/", html) for number, html in enumerate(pages)])
+    assert_same_rows(found.drop("url"), enumerate(f"T\n\n{story or legal}" for story in stories))
+
+
 def test_an_empty_table_gives_no_texts(spark):
     assert rows_of(extracted(spark, [])) == []
 
