@@ -13,15 +13,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reeltally.llm.html_page import Element, Page
 from reeltally.llm.staging import Staged
 from reeltally.llm.urls import host_of
 from reeltally.llm.words import chunks
-from reeltally.operators.ranking import top_per_group
 
 NOMINATIONS_PER_PAGE = 3
-PATHS_PER_HOST = 8
 
 # A path that wins on fewer of the pages that nominate it is a wrapper or a side column.
 _MIN_WIN_RATE = 0.25
@@ -30,7 +29,12 @@ _MIN_WIN_RATE = 0.25
 _MIN_TEMPLATE_PAGES = 3
 _MIN_SCORE_SHARE = 0.05
 
-_NOMINATION = "site bigint, path bigint, won boolean, percent bigint, has_title boolean, digest bigint, rest bigint"
+_NOMINATION = pa.struct(
+    dict.fromkeys(("path", "percent", "digest", "rest"), pa.int64()) | dict.fromkeys(("won", "has_title"), pa.bool_())
+)
+_BALLOT = pa.schema(
+    {"site": pa.int64(), "page": pa.int64(), "paths": pa.list_(pa.int64()), "nominations": pa.list_(_NOMINATION)}
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -43,43 +47,56 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = host_of(F.col("url"))
     pages = pages.select("page_id", "url", "html", F.when(host != "", F.xxhash64(host)).alias("site"))
-    voters = pages.where(F.col("site").isNotNull()).select("site", "html")
-    nominations = voters.mapInArrow(_nominate, _NOMINATION)
-    guided = pages.join(Staged(_winning_paths(nominations)).lookup, "site", "left")
+    pages = pages.withColumn("page", F.xxhash64("html"))
+    voters = pages.where(F.col("site").isNotNull()).select("site", "page", "html")
+    ballots = Staged(voters.mapInArrow(_ballots, from_arrow_schema(_BALLOT)))
+    tallies = Staged(_tally(ballots.rows.select("site", F.inline("nominations"))))
+    guides = Staged(_guides(ballots.rows, tallies.lookup))
+    ballots.discard()
+    tallies.discard()
+    guided = pages.join(guides.lookup, ["site", "page"], "left")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, path string"
     return guided.mapInArrow(_extract, schema)
 
 
-def _winning_paths(nominations: DataFrame) -> DataFrame:
-    """For each ``site``, its best ``paths`` in order, and the ``fixed`` ones with their template text's digest."""
+def _tally(nominations: DataFrame) -> DataFrame:
+    """The votes for each ``site`` and ``path``. If it ``is_fixed``, the text with its ``digest`` is the template's."""
     never_changes = (F.count_distinct("rest") >= _MIN_TEMPLATE_PAGES) & (F.min("digest") == F.max("digest"))
-    tallies = nominations.groupBy("site", "path").agg(
+    return nominations.groupBy("site", "path").agg(
         (never_changes & ~F.bool_or("has_title")).alias("is_fixed"),
         (F.count_if("won") < _MIN_WIN_RATE * F.count("*")).alias("is_weak"),
         F.count_if("won").alias("wins"),
         F.sum("percent").alias("support"),
         F.min("digest").alias("digest"),
     )
-    order = ["is_weak", F.desc("wins"), F.desc("support"), "path"]
-    best = top_per_group(tallies, ["site", "is_fixed"], order, PATHS_PER_HOST)
-    paths = F.sort_array(F.collect_list(F.when(~F.col("is_fixed"), F.struct("place", "path"))))["path"]
+
+
+def _guides(ballots: DataFrame, tallies: DataFrame) -> DataFrame:
+    """For each distinct page, those of its ``paths`` that its host nominated, best first, and the ``fixed`` ones."""
+    known = ballots.select("site", "page", F.explode("paths").alias("path")).join(tallies, ["site", "path"])
+    order = F.struct("is_weak", -F.col("wins"), -F.col("support"), "path")
+    paths = F.sort_array(F.collect_set(F.when(~F.col("is_fixed"), order)))["path"]
     fixed = F.map_from_entries(F.collect_set(F.when(F.col("is_fixed"), F.struct("path", "digest"))))
-    return best.groupBy("site").agg(paths.alias("paths"), fixed.alias("fixed"))
+    return known.groupBy("site", "page").agg(paths.alias("paths"), fixed.alias("fixed"))
 
 
-def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for site, html in zip(batch["site"].to_pylist(), batch["html"], strict=True):
+        paths, nominations = [], []
+        for html in batch["html"]:
             page = Page(html.as_py())
-            best = [(path, found[0]) for path, found in _by_path(page).items() if found[0].score]
-            for place, (path, container) in enumerate(best[:NOMINATIONS_PER_PAGE]):
-                percent = round(100 * container.score / best[0][1].score)
-                digest, rest = _text_digest(page, container), _digest(page.prose_outside([container]))
-                rows.append((site, path, place == 0, percent, container.has_title, digest, rest))
-        if rows:
-            names = [column.split()[0] for column in _NOMINATION.split(",")]
-            yield pa.record_batch(list(zip(*rows, strict=True)), names)
+            containers = _by_path(page)
+            paths.append(list(containers))
+            nominations.append(list(_nominate(page, containers)))
+        yield pa.record_batch([batch["site"], batch["page"], paths, nominations], schema=_BALLOT)
+
+
+def _nominate(page: Page, containers: dict[int, list[Element]]) -> Iterator[tuple]:
+    best = [(path, found[0]) for path, found in containers.items() if found[0].score]
+    for place, (path, container) in enumerate(best[:NOMINATIONS_PER_PAGE]):
+        percent = round(100 * container.score / best[0][1].score)
+        digest, rest = _text_digest(page, container), _digest(page.prose_outside([container]))
+        yield path, percent, digest, rest, place == 0, container.has_title
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,19 @@ def test_shared_text_stays_on_the_page_that_says_nothing_else(spark):
     assert_same_rows(found.drop("url"), enumerate(f"T\n\n{story or legal}" for story in stories))
 
 
+def test_every_template_of_a_host_gets_its_vote_and_loses_its_shared_text(spark):
+    draw = random.Random(5)
+    articles = {}
+    for kind in "abcdefghijkl":
+        legal = prose(draw, 8)
+        for number in range(5):
+            story, replies = prose(draw), prose(draw, 1 if number else 40)
+            articles[f'<div class="x{kind}">{story}</div><div class="y{kind}">{replies}</div>'] = story
+            articles[f'<div class="z{kind}"><h1>T</h1>{story}<div class="m">{legal}</div></div>'] = f"T\n\n{story}"
+    found = extracted(spark, [(number, "https://one.test/", html) for number, html in enumerate(articles)])
+    assert_same_rows(found.drop("url"), enumerate(articles.values()))
+
+
 def test_an_empty_table_gives_no_texts(spark):
     assert rows_of(extracted(spark, [])) == []
 
