@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from reeltally.llm.deobfuscation import Deobfuscator
 from reeltally.llm.labelled import sample_labels
 from reeltally.llm.staging import Staged
+from reeltally.llm.words import bounds_of
 
 MAX_LABELLED = 20_000
-MAX_CANDIDATE_CUES = 1_000
 THRESHOLD = 0.3
 STEM_LENGTHS = range(3, 11)
 WORDS_PER_STEM = 3
@@ -58,7 +59,7 @@ class ToxicityModel:
         mentions, is_toxic = _mentions(sample.rows, candidates)
         sample.discard()
         chosen = _choose_cues(candidates, mentions, is_toxic)
-        self.base_rate, strengths = _fit_noisy_or(mentions[chosen], is_toxic)
+        self.base_rate, strengths = _fit_noisy_or(mentions.of(chosen), is_toxic)
         # A cue that ends in a space is a whole word, and has only a first strength.
         self.cues: dict[str, np.ndarray] = dict(zip((candidates[cue] for cue in chosen), strengths, strict=True))
 
@@ -92,7 +93,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _candidate_cues(sample: Staged) -> list[str]:
-    """The words and stems that lean most surely towards toxic documents."""
+    """All words and stems that lean towards toxic documents and stand in more than one, the surest first."""
     split = sample.rows.withColumn("words", F.array_distinct(F.array_remove(F.split("text", " "), "")))
     whole = F.transform("words", lambda word: F.concat(word, F.lit(" ")))
 
@@ -103,8 +104,8 @@ def _candidate_cues(sample: Staged) -> list[str]:
     counted = cues.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count("*").alias("seen"))
     lift = F.col("toxic") / F.col("seen") * sample.count / max(sample.metrics["toxic"], 1)
     leaning = counted.where((F.col("toxic") > 1) & (lift > 1))
-    best = leaning.orderBy(F.desc(F.col("toxic") * F.log(lift) ** 2), "cue").limit(MAX_CANDIDATE_CUES)
-    return [row["cue"] for row in best.collect()]
+    ordered = leaning.orderBy(F.desc(F.col("toxic") * F.log(lift) ** 2), "cue")
+    return ordered.select("cue").toArrow()["cue"].to_pylist()
 
 
 def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[tuple[int, int]]]:
@@ -126,60 +127,89 @@ def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[tuple[int, int]]]:
     return find
 
 
-def _mentions(sample: DataFrame, cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words with each cue in each sampled document, and the documents' labels."""
+@dataclass(frozen=True)
+class _Mentions:
+    """Document ``i`` has the ``cues[bounds[i]:bounds[i + 1]]``, each in so many ``words``. Others take no space."""
+
+    cue_count: int
+    cues: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def of(self, cues: Sequence[int]) -> np.ndarray:
+        """The number of words with each of these cues in each document."""
+        rows = np.zeros((len(cues), len(self.bounds) - 1), np.uint8)
+        for row, cue in zip(rows, cues, strict=True):
+            at = np.flatnonzero(self.cues == cue)
+            row[np.searchsorted(self.bounds, at, "right") - 1] = self.words[at]
+        return rows
+
+    def tally(self, among: np.ndarray) -> np.ndarray:
+        """How many of these documents have each cue in at least one word, in at least two, and so on."""
+        exactly = np.zeros((WORDS_PER_STEM, self.cue_count), np.int64)
+        for document in np.flatnonzero(among):
+            own = slice(self.bounds[document], self.bounds[document + 1])
+            exactly[self.words[own] - 1, self.cues[own]] += 1
+        return exactly[::-1].cumsum(axis=0)[::-1]
+
+
+def _mentions(sample: DataFrame, cues: Sequence[str]) -> tuple[_Mentions, np.ndarray]:
+    """The cues of each sampled document, and the documents' labels."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _cue_finder(cues)
         for batch in batches:
-            found = [find(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch({"label": batch["label"], "found": pa.array(found, pa.map_(pa.int32(), pa.int32()))})
-
-    table = sample.mapInArrow(count, "label boolean, found map<int, int>").toArrow()
-    mentions = np.zeros((len(cues), len(table)), np.uint8)
-    for document, found in enumerate(table["found"]):
-        numbers, words = (column.to_numpy() for column in found.values.flatten())
-        mentions[numbers, document] = words
+            found = [np.array(find(text.as_py()), np.int32).reshape(-1, 2) for text in batch["text"]]
+            numbers = pa.array([pairs[:, 0] for pairs in found], pa.list_(pa.int32()))
+            words = pa.array([pairs[:, 1].astype(np.int8) for pairs in found], pa.list_(pa.int8()))
+            yield pa.record_batch({"label": batch["label"], "cues": numbers, "words": words})
+
+    table = sample.mapInArrow(count, "label boolean, cues array<int>, words array<tinyint>").toArrow()
+    numbers, words = (table[name].combine_chunks() for name in ("cues", "words"))
+    bounds = bounds_of(numbers.value_lengths())
+    mentions = _Mentions(len(cues), numbers.flatten().to_numpy(), words.flatten().to_numpy(), bounds)
     return mentions, table["label"].to_numpy()
 
 
-def _gains(packed: np.ndarray, is_toxic: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """How much each packed set of documents raises the log-likelihood of the labels; 0 if it leans clean."""
+def _gains(toxic: np.ndarray, clean: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """How much each set of so many documents raises the log-likelihood of the labels; 0 if it leans clean."""
 
     def fit(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / np.maximum(toxic + clean, 1)) for part in (toxic, clean))
 
-    classes = (among & is_toxic, among & ~is_toxic)
-    toxic, clean = (np.bitwise_count(packed & np.packbits(rows)).sum(axis=-1, dtype=np.int64) for rows in classes)
-    all_toxic, all_clean = (rows.sum() for rows in classes)
+    all_toxic, all_clean = is_toxic.sum(), (~is_toxic).sum()
     gains = fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean)
     return np.where(toxic * all_clean > clean * all_toxic, gains, 0.0)
 
 
-def _choose_cues(cues: Sequence[str], mentions: np.ndarray, is_toxic: np.ndarray) -> list[int]:
+def _choose_cues(cues: Sequence[str], mentions: _Mentions, is_toxic: np.ndarray) -> list[int]:
     """Greedily explain the toxic documents, then add the cues that stand on their own."""
     if not cues:
         return []
     discount = np.array([1.0 if cue.endswith(" ") else _STEM_DISCOUNT for cue in cues])
     lengths = np.array([len(cue) for cue in cues])
-    more_than = np.stack([np.packbits(mentions > words, axis=1) for words in range(WORDS_PER_STEM)])
     chosen, unexplained = [], np.ones(len(is_toxic), bool)
 
     def ranked(gains: np.ndarray, least: float) -> list[int]:
-        order = np.lexsort((-lengths, -gains * discount))
-        return [cue for cue in order[gains[order] >= least].tolist() if cue not in chosen]
+        enough = np.setdiff1d(np.flatnonzero(gains >= least), chosen)
+        return enough[np.lexsort((-lengths[enough], -gains[enough] * discount[enough]))].tolist()
 
-    sole_gains = gains = _gains(more_than, is_toxic, unexplained)
+    toxic, clean = mentions.tally(is_toxic), mentions.tally(~is_toxic)
+    sole_gains = gains = _gains(toxic, clean, is_toxic)
     while useful := ranked(gains.sum(axis=0), MIN_GAIN):
         chosen.append(best := useful[0])
-        unexplained &= mentions[best] <= gains[:, best].argmax()
-        gains = _gains(more_than, is_toxic, unexplained)
+        explained = unexplained & (mentions.of([best])[0] > gains[:, best].argmax())
+        unexplained &= ~explained
+        toxic -= mentions.tally(explained & is_toxic)
+        clean -= mentions.tally(explained & ~is_toxic)
+        gains = _gains(toxic, clean, is_toxic[unexplained])
 
-    in_toxic = mentions[:, is_toxic] > 0
+    covered = mentions.of(chosen)[:, is_toxic] > 0
     for cue in ranked(sole_gains[0], MIN_SOLE_GAIN):
-        overlap = in_toxic[chosen][:, in_toxic[cue]].mean(axis=1).max(initial=0)
-        if in_toxic[cue].mean() >= MIN_SOLE_SHARE and overlap < MAX_OVERLAP:
+        in_toxic = mentions.of([cue])[0, is_toxic] > 0
+        if in_toxic.mean() >= MIN_SOLE_SHARE and covered[:, in_toxic].mean(axis=1).max(initial=0) < MAX_OVERLAP:
             chosen.append(cue)
+            covered = np.vstack([covered, in_toxic])
     return chosen
 
 

@@ -39,6 +39,17 @@ def test_just_the_insults_are_learned(model):
     assert {cue for cue, strengths in model.cues.items() if strengths.max() > 0.1} == {f"{word} " for word in INSULTS}
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    """With their stems, these made-up words are nearly two thousand candidates."""
+    draw = random.Random(2)
+    insults = ["".join(letters) + "zuvwuqx" for letters in itertools.product("bdfgkl", "aeiouy", "qvwxzc")]
+    texts = [f"{prose(draw, 2)} {word}" for word in [*insults * 8, *[""] * 8_000]]
+    known = frame(spark, LABELS, [(number, int(number < 8 * len(insults))) for number in range(len(texts))])
+    fitted = ToxicityModel(documents(spark, enumerate(texts)), known)
+    scores = rows_of(documents(spark, enumerate(insults)).select(fitted.score(F.col("text"))))
+    assert sum(score > THRESHOLD for (score,) in scores) == len(insults)
+
+
 def test_disguises_are_undone_and_plain_words_left_alone(model):
     restored = {
         "N1tw1t!": "nitwit",
