@@ -23,6 +23,7 @@ from reeltally.llm.deobfuscation import Deobfuscator
 from reeltally.llm.labelled import sample_labels
 from reeltally.llm.staging import Staged
 from reeltally.llm.words import bounds_of
+from reeltally.operators.joins import skew_join
 
 MAX_LABELLED = 20_000
 THRESHOLD = 0.3
@@ -36,7 +37,10 @@ MIN_GAIN = 12.0
 MIN_SOLE_GAIN = 10.0
 MIN_SOLE_SHARE = 0.01
 MAX_OVERLAP = 0.9
+# Two texts are copies from this Jaccard similarity of their runs of three words on.
+COPY_SIMILARITY = 0.8
 
+_COPY_HASHES = 4
 _STEM_DISCOUNT = 0.7
 _EM_STEPS = 30
 
@@ -53,7 +57,7 @@ class ToxicityModel:
         labelled = docs.select("doc_id", "text").join(sample_labels(docs, labels, "toxic", max_labelled), "doc_id")
         texts = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
         restored = texts.select("label", self.deobfuscator.restore(F.col("text")).alias("text"))
-        sample = Staged(_without_copies(restored), toxic=F.count_if("label"))
+        sample = _without_copies(restored)
 
         candidates = _candidate_cues(sample)
         mentions, is_toxic = _mentions(sample.rows, candidates)
@@ -84,12 +88,39 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     return docs.where(ToxicityModel(docs, labels).score(F.col("text")) < threshold)
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text for each least hash of three words, lest the rare words of a much-copied text pass for cues."""
+def _without_copies(sample: DataFrame) -> Staged:
+    """The texts less their copies under the same label, lest the rare words of a much-copied text pass for cues.
+
+    Texts that share a least hash form a family. That only makes them suspects: one is dropped if it proves to be a
+    copy of the first text of one of its families.
+    """
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("phrases", lambda phrase: F.xxhash64(phrase, "label", F.lit(seed))))
+
+    families = F.array(*map(least_hash, range(_COPY_HASHES))).alias("families")
+    key = F.xxhash64("label", "text").alias("key")
+    texts = Staged(_with_phrases(sample.distinct()).select(key, "label", "text", families))
+    members = texts.rows.select("key", F.explode("families").alias("family"))
+    firsts = members.groupBy("family").agg(F.min("key").alias("first"))
+    suspects = Staged(members.join(F.broadcast(firsts), "family").where("key != first").drop("family").distinct())
+
+    own = _with_phrases(texts.rows.join(suspects.lookup, "key")).select("key", "first", F.col("phrases").alias("own"))
+    originals = texts.rows.select(F.col("key").alias("first"), "text").join(suspects.lookup, "first", "left_semi")
+    pairs = skew_join(own, _with_phrases(originals).select("first", "phrases"), "first")
+    similarity = F.size(F.array_intersect("own", "phrases")) / F.size(F.array_union("own", "phrases"))
+    copies = F.broadcast(pairs.where(similarity >= COPY_SIMILARITY).select("key"))
+    kept = Staged(texts.rows.join(copies, "key", "left_anti").select("label", "text"), toxic=F.count_if("label"))
+    texts.discard()
+    suspects.discard()
+    return kept
+
+
+def _with_phrases(texts: DataFrame) -> DataFrame:
+    """Add ``phrases``, the hash of the three words that begin at each word."""
     words = F.col("words")
     hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
-    keyed = sample.withColumn("words", F.split("text", " ")).withColumn("family", F.array_min(hashes))
-    return keyed.groupBy("family", "label").agg(F.max("text").alias("text")).drop("family")
+    return texts.withColumn("words", F.split("text", " ")).withColumn("phrases", hashes)
 
 
 def _candidate_cues(sample: Staged) -> list[str]:

@@ -50,6 +50,16 @@ def test_every_insult_is_learned_however_many_there_are(spark):
     assert sum(score > THRESHOLD for (score,) in scores) == len(insults)
 
 
+def test_texts_that_share_a_passage_all_count_and_copies_count_once(spark):
+    """With one toxic text there is no cue, so the base rate tells how many texts were counted."""
+    draw = random.Random(3)
+    passage, rant = prose(draw, 10), prose(draw, 40)
+    texts = [f"{passage} {prose(draw)}" for _ in range(60)] + [rant, rant, *(f"{rant} {word}" for word in INSULTS)]
+    known = frame(spark, LABELS, [(number, int(number >= 60)) for number in range(len(texts))])
+    fitted = ToxicityModel(documents(spark, enumerate(texts)), known)
+    assert not fitted.cues and round(1 / fitted.base_rate) - 1 == 61
+
+
 def test_disguises_are_undone_and_plain_words_left_alone(model):
     restored = {
         "N1tw1t!": "nitwit",
