@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from reeltally.operators import bipartite
+from reeltally.operators import bipartite, partitioning
 from tests.odd_rows import with_odd_rows
 from tests.support import SCHEMAS, DataFolder
 
@@ -82,3 +82,4 @@ def large_graph(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes loops treat any graph as one that needs many tasks and whose nodes are too many to broadcast."""
     monkeypatch.setattr(bipartite, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(bipartite, "MIN_LINKS_PER_TASK", 10)
+    monkeypatch.setattr(partitioning, "MIN_ROWS_PER_TASK", 10)
