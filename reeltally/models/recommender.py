@@ -9,12 +9,13 @@ of a large bucket in tiles that spread over the tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import skew_join, stack
+from reeltally.operators.joins import lookup, skew_join, stack
 from reeltally.operators.movie_stats import HIGH_RATING
 from reeltally.operators.overlap import both_ways, overlaps
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
@@ -26,59 +27,103 @@ HASHES = 32
 
 _MIN_COLLISIONS = 2
 _RANKS_PER_ROW = 1_000
+_RATERS_PER_SHARD = 100_000
+# What describes a neighbour, and the names of the lists that hold this for all neighbours of a movie.
+_NEIGHBOUR = {"similar_id": "bigint", "likes": "int", "other_audience": "int", "collisions": "tinyint"}
+_LEADS = ("ids", "likes", "audiences", "collisions")
 
 
 def recommend(ratings: DataFrame, places: int, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each user, the ``places`` best-scored movies that others rated and they did not, or all if fewer."""
     liked = (F.max("rating") >= HIGH_RATING).alias("liked")
-    links = materialize(ratings.groupBy("user_id", "movie_id").agg(liked))
+    size = ratings.count()
+    links = materialize(spread(ratings, size, "user_id", "movie_id").groupBy("user_id", "movie_id").agg(liked))
     rated = F.count("*").alias("rated")
     users = ScratchTable(links.groupBy("user_id").agg(rated), count=F.count("*"), most=F.zeroifnull(F.max("rated")))
     movies = materialize(
-        links.groupBy("movie_id")
-        .agg(F.count("*").alias("audience"), F.count_if("liked").alias("likes"))
-        .withColumn("appeal", F.col("likes") / users.metrics["count"])
+        links.groupBy("movie_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("likes"))
     )
 
-    led_to = skew_join(skew_join(links, users.rows, "user_id"), _transitions(links, movies, neighbours), "movie_id")
-    lift = (F.col("chance") / F.col("rated")).alias("lift")
+    charted = _best_liked(users.rows, links, _chart(movies, users.metrics["most"] + places), places)
+    unrelated = {"audiences": F.array(F.lit(0)), "collisions": F.array(F.lit(0).cast("tinyint")), "audience": F.lit(0)}
+    single = F.array("movie_id").alias("ids"), F.array(F.col("likes").cast("int")).alias("likes")
     evidence = stack(
-        led_to.select("user_id", F.col("similar_id").alias("movie_id"), "appeal", lift),
-        _best_liked(users.rows, links, _chart(movies, users.metrics["most"] + places), places),
-        links.select("user_id", "movie_id", F.lit(True).alias("is_rated")),
-    )
-    candidates = (
-        evidence.groupBy("user_id", "movie_id")
-        .agg((F.max("appeal") + F.zeroifnull(F.sum("lift"))).alias("score"), F.max("is_rated").alias("is_rated"))
-        .where(F.col("is_rated").isNull())
+        lookup(links.drop("liked"), _leads(_neighbours(links, size, movies, neighbours)), "movie_id", "left"),
+        charted.select("user_id", *single).withColumns(unrelated),
     )
+    # A user's evidence meets before it is unfolded, so the candidates are scored and cut without being shuffled.
+    met = spread(evidence, size * (neighbours + 1) + users.metrics["count"] * places, "user_id")
+    candidates = _scored(met, users.metrics["count"])
     ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], places)
     return ranked.select("user_id", "place", "movie_id", "score")
 
 
-def _transitions(links: DataFrame, movies: DataFrame, neighbours: int) -> DataFrame:
-    """The ``chance`` that a rater of ``movie_id`` also rates ``similar_id`` and likes it, and its ``appeal``."""
-    minimums = F.expr(f"array({', '.join(f'min(xxhash64(user_id, {seed}))' for seed in range(HASHES))})")
-    signatures = links.groupBy("movie_id").agg(minimums.alias("minimums"))
-    buckets = materialize(signatures.select("movie_id", F.explode(F.array_distinct("minimums")).alias("bucket")))
-    met = overlaps(buckets, "movie_id", "bucket", _MIN_COLLISIONS)
-    directed = met.select(both_ways(F.col("a.item"), F.col("b.item")), F.col("common").alias("count"))
-    other = F.struct("audience", "likes", "appeal").alias("other")
-    others = movies.select(F.col("movie_id").alias("similar_id"), other)
-    collisions = skew_join(skew_join(directed, others, "similar_id"), movies.select("movie_id", "audience"), "movie_id")
+def _leads(neighbours: DataFrame) -> DataFrame:
+    """One row for each movie, with lists that describe its neighbours.
+
+    Every rating carries a copy, so they hold small whole numbers, which compress better than the chances they give.
+    """
+    lists = neighbours.groupBy("movie_id", "audience").agg(F.collect_list(F.struct(*_NEIGHBOUR)).alias("all"))
+    narrow = (F.col(f"all.{name}").cast(f"array<{kind}>") for name, kind in _NEIGHBOUR.items())
+    return materialize(lists.select("movie_id", "audience", *narrow).toDF("movie_id", "audience", *_LEADS))
+
+
+def _scored(evidence: DataFrame, user_count: int) -> DataFrame:
+    """The ``score`` of each unrated movie among a user's leads. Rows that stem from a rating have its ``movie_id``."""
+    counted = evidence.withColumn("rated", F.count("movie_id").over(Window.partitionBy("user_id")))
+    # The rated movie joins its own leads, as the one id that the other lists do not describe.
+    ids = F.coalesce(F.array_append("ids", F.col("movie_id")), F.array("movie_id"))
+    leads = F.inline(F.arrays_zip(*_LEADS)).alias(*_NEIGHBOUR)
+    score = F.max("likes") / user_count + F.sum(_chance() / F.col("rated"))
+    return (
+        counted.withColumn("ids", ids)
+        .select("user_id", "rated", "audience", leads)
+        .groupBy("user_id", F.col("similar_id").alias("movie_id"))
+        .agg(score.alias("score"), F.bool_or(F.isnull("likes")).alias("is_rated"))
+        .where(~F.col("is_rated"))
+    )
+
+
+def _buckets(links: DataFrame, size: int, movies: DataFrame) -> DataFrame:
+    """Each movie with every ``bucket`` of its audience's signature. A large audience is hashed in shards."""
+    large = movies.select("movie_id", F.ceil(F.col("audience") / _RATERS_PER_SHARD).alias("shards")).where("shards > 1")
+    shard = F.pmod(F.xxhash64("user_id"), "shards").alias("shard")
+    sharded = links.join(F.broadcast(large), "movie_id", "left").select("movie_id", shard, "user_id")
+    minimums = {f"least_{seed}": F.min(F.xxhash64("user_id", F.lit(seed))) for seed in range(HASHES)}
+    signatures = (
+        spread(sharded, size, "movie_id", "shard")
+        .groupBy("movie_id", "shard")
+        .agg(*(least.alias(name) for name, least in minimums.items()))
+        .groupBy("movie_id")
+        .agg(F.array(*map(F.min, minimums)).alias("minimums"))
+    )
+    return materialize(signatures.select("movie_id", F.explode(F.array_distinct("minimums")).alias("bucket")))
+
+
+def _neighbours(links: DataFrame, size: int, movies: DataFrame, neighbours: int) -> DataFrame:
+    """For each ``movie_id`` with its ``audience``, the others with the best :func:`_chance`."""
+    met = overlaps(_buckets(links, size, movies), "movie_id", "bucket", _MIN_COLLISIONS)
+    pairs = ScratchTable(met.select("a.item", "b.item", "common").toDF("a", "b", "collisions"), size=2 * F.count("*"))
+    directed = pairs.rows.select(both_ways(F.col("a"), F.col("b")), "collisions")
+    others = movies.withColumnsRenamed({"movie_id": "similar_id", "audience": "other_audience"})
+    by_movie = spread(lookup(directed, others, "similar_id"), pairs.metrics["size"], "movie_id")
+    audiences = spread(movies.drop("likes"), pairs.metrics["size"], "movie_id")
+    described = by_movie.join(audiences.hint("shuffle_hash"), "movie_id").withColumn("chance", _chance())
+    return top_per_group(described, ["movie_id"], [F.desc("chance"), "similar_id"], neighbours)
+
 
+def _chance() -> Column:
+    """The chance that a rater of a movie also rates its neighbour and likes it; 0 without collisions."""
     # The share of collisions estimates the Jaccard similarity, from which the common raters follow.
-    estimate = F.col("count") / (HASHES + F.col("count")) * (F.col("audience") + F.col("other.audience"))
-    like_rate = (F.col("other.likes") + 1) / (F.col("other.audience") + 2)
-    chance = F.least(estimate, "audience", "other.audience") / (F.col("audience") + AUDIENCE_DAMPING) * like_rate
-    pairs = collisions.select("movie_id", "similar_id", "other.appeal", chance.alias("chance"))
-    return materialize(top_per_group(pairs, ["movie_id"], [F.desc("chance"), "similar_id"], neighbours).drop("place"))
+    estimate = F.col("collisions") / (HASHES + F.col("collisions")) * (F.col("audience") + F.col("other_audience"))
+    like_rate = (F.col("likes") + 1) / (F.col("other_audience") + 2)
+    return F.least(estimate, "audience", "other_audience") / (F.col("audience") + AUDIENCE_DAMPING) * like_rate
 
 
 def _chart(movies: DataFrame, length: int) -> DataFrame:
     """The best-liked movies with their ``place``."""
     ranked = number_rows(movies.withColumn("best_first", -F.col("likes")), ["best_first", "movie_id"])
-    return materialize(ranked.where(F.col("place") <= length).select("place", "movie_id", "appeal"))
+    return materialize(ranked.where(F.col("place") <= length).select("place", "movie_id", "likes"))
 
 
 def _best_liked(users: DataFrame, links: DataFrame, chart: DataFrame, places: int) -> DataFrame:

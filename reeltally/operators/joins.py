@@ -22,6 +22,11 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, entries: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`skew_join` to far fewer ``entries``, one for each key. Tasks hash those, and never hold the rows."""
+    return skew_join(rows, entries.hint("shuffle_hash"), keys, how)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

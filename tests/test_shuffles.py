@@ -1,7 +1,9 @@
 """How many rows the heavier operators shuffle, and that spreading their work leaves the results alone."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from reeltally.models.recommender import recommend
 from reeltally.operators import graph, partitioning
 from reeltally.sources import filesystem
 from tests.support import assert_same_rows, session_settings
@@ -60,3 +62,9 @@ def test_a_sweep_of_the_communities_shuffles_no_row_for_a_link_or_user(links, sh
     users = [("user", user, 2 * user % MOVIES, 2, 2) for user in range(USERS)]
     assert_same_rows(graph.communities(links, max_sweeps=2), movies + users)
     assert max(shuffled) < 100
+
+
+def test_recommendations_are_scored_without_shuffling_the_candidates(spark, links):
+    regulars = spark.range(40 * MOVIES).selectExpr(f"-1 - id div {MOVIES} AS user_id", f"id % {MOVIES} AS movie_id")
+    lists = recommend(links.union(regulars).withColumn("rating", F.lit(5.0)), places=1, neighbours=10)
+    assert largest_shuffle(lists) < 3 * LINKS
