@@ -1,18 +1,22 @@
 """Themes as the topics of latent Dirichlet allocation, with movies as documents and tags as words.
 
-The model is one table: for every movie and every tag, how many of its links each theme accounts for. A pass of
-expectation maximisation shares every link among the themes by the counts at its two ends, and sums the shares
-again. Only the totals of the themes leave the cluster.
+The model says, for every movie and every tag, how many of its links each theme accounts for. A pass of expectation
+maximisation shares every link among the themes by the counts at its two ends, and sums the shares again. The links
+lie in blocks by movie, so a tag's counts travel once for each block that has it, and not once for each link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import skew_join
+from reeltally.operators.joins import lookup, stack
+from reeltally.operators.link_blocks import Arrays, Block, LinkBlocks, Parcels
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import top_per_group
 from reeltally.sources.scratch import ScratchTable, materialize
 
@@ -22,6 +26,12 @@ TAGS_PER_NAME = 5
 # The Dirichlet priors, as links that every movie and every tag is taken to have in each theme.
 _MOVIE_PRIOR = 0.1
 _TAG_PRIOR = 0.01
+# Tags of a single movie all behave alike, so they go through the passes under this one number.
+_UNSHARED = -1
+# The passes in between are only cached, so a lost executor costs this many at most.
+_PASSES_PER_TABLE = 3
+# What a pass needs of the one before it.
+_CARRIED = ("counts", "parts", "totals")
 
 
 def theme_mixes(tags: DataFrame, themes: int, seed: int, passes: int = PASSES) -> DataFrame:
@@ -30,44 +40,100 @@ def theme_mixes(tags: DataFrame, themes: int, seed: int, passes: int = PASSES) -
     A movie's weights add up to 1. A tag of a single movie takes that movie's themes, so the weights are even if a
     movie shares no tag with another. ``theme_tags`` names a theme by its likeliest tags.
     """
-    tags = materialize(tags)
-    reach = tags.groupBy("tag").agg((F.count("*") > 1).alias("is_shared"))
-    links = materialize(skew_join(tags, reach, "tag"))
-    totals = F.array(*(F.sum(F.when(F.isnull("tag"), F.col("counts")[theme])) for theme in range(themes)))
-
-    draws = [f"pow(1 + pmod(xxhash64(tag, {theme}, {seed}), 100), 2)" for theme in range(themes)]
-    model = ScratchTable(_counts(links, ["1D"] * themes, draws), totals=totals)
-    of_movie = [f"counts[{theme}] + {_MOVIE_PRIOR}D" for theme in range(themes)]
-    of_tag = [f"chances[{theme}]" for theme in range(themes)]
-    for _ in range(passes):
-        joined = links.join(model.rows.select("movie_id", "counts"), "movie_id").join(_tag_chances(model), "tag")
-        model = model.replace(_counts(joined, of_movie, of_tag), totals=totals)
-
+    pairs = ScratchTable(tags, count=F.count("*"))
+    reach = pairs.rows.groupBy("tag").agg(F.count("*").alias("movies"), F.min("movie_id").alias("movie_id"))
+    number = F.when(F.col("movies") > 1, F.monotonically_increasing_id()).otherwise(_UNSHARED)
+    vocabulary = materialize(reach.select("tag", "movie_id", number.alias("number")))
+    draws = (F.expr(f"tinyint(1 + pmod(xxhash64(tag, {theme}, {seed}), 100)) draw_{theme}") for theme in range(themes))
+    links = lookup(pairs.rows, vocabulary.drop("movie_id"), "tag").select("movie_id", "number", *draws)
+    with LinkBlocks(links, pairs.metrics["count"], "movie_id", "number") as graph:
+        movies, shared = _fit(graph, themes, passes)
+
+    is_shared = F.col("number") != _UNSHARED
+    of_tags = stack(
+        vocabulary.where(is_shared).join(shared, "number").select("tag", "counts"),
+        vocabulary.where(~is_shared).join(movies, "movie_id").select("tag", F.col("unshared").alias("counts")),
+    )
+    cell = F.posexplode("counts").alias("theme", "count")
+    names = _names(spread(of_tags, vocabulary.count() * themes, "tag").select("tag", cell))
     all_links = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("links")
-    cells = model.rows.select("movie_id", "tag", all_links, F.posexplode("counts").alias("theme", "count"))
     # There is one name for each theme.
-    named = cells.where(F.isnull("tag")).join(F.broadcast(_names(cells.where(F.isnotnull("tag")))), "theme")
+    named = movies.select("movie_id", all_links, cell).join(F.broadcast(names), "theme")
     return named.select("movie_id", "theme", "theme_tags", (F.col("count") / F.col("links")).alias("weight"))
 
 
-def _tag_chances(model: ScratchTable) -> DataFrame:
-    """For each tag, the ``chances`` with which the themes produce it.
+def _fit(graph: LinkBlocks, themes: int, passes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``counts`` of the movies, with those of each of their ``unshared`` tags, and the counts of the other tags."""
+    model = ScratchTable(graph.home.apply(None, partial(_first_pass, themes=themes)))
+    for done in range(0, passes, _PASSES_PER_TABLE):
+        cached = []
+        state = _pass(graph, model.rows)
+        try:
+            for _ in range(min(_PASSES_PER_TABLE, passes - done) - 1):
+                cached.append(_parcels(state, *_CARRIED).persist())
+                cached[-1].count()
+                state = _pass(graph, cached[-1])
+            model = model.replace(state if done + _PASSES_PER_TABLE >= passes else _parcels(state, *_CARRIED))
+        finally:
+            for rows in reversed(cached):
+                rows.unpersist()
 
-    The totals change with every pass. Dividing by them here leaves the code that runs over the links the same, so
-    that it is compiled once.
-    """
-    totals = F.lit(model.metrics["totals"]).cast("array<double>")
-    chances = F.zip_with("counts", totals, lambda count, total: (count + _TAG_PRIOR) / (total + 1))
-    return model.rows.select("tag", chances.alias("chances"))
-
-
-def _counts(links: DataFrame, of_movie: Sequence[str], of_tag: Sequence[str]) -> DataFrame:
-    """``counts`` for each movie and each tag, given for each theme how much a link's movie and tag lean towards it."""
-    leanings = (f"({movie}) * IF(is_shared, {tag}, 1D)" for movie, tag in zip(of_movie, of_tag, strict=True))
-    weights = {f"weight_{theme}": F.expr(leaning) for theme, leaning in enumerate(leanings)}
-    shared = links.withColumns(weights).withColumn("whole", F.expr(" + ".join(weights)))
-    sums = F.expr(f"array({', '.join(f'sum({weight} / whole)' for weight in weights)})")
-    return shared.groupingSets([["movie_id"], ["tag"]], "movie_id", "tag").agg(sums.alias("counts"))
+    def of_movies(movies: Block, got: Arrays) -> dict:
+        return {"movie_id": movies.ids, "counts": _lists(got["counts"]), "unshared": _lists(got["unshared"])}
+
+    def of_tags(tags: Block, got: Arrays) -> dict:
+        return {"number": tags.ids, "counts": _lists(_tag_counts(tags, got))}
+
+    movie_schema = "movie_id bigint, counts array<double>, unshared array<double>"
+    movie_counts = graph.home.table(_parcels(model.rows, "counts", "unshared"), of_movies, movie_schema)
+    tag_counts = graph.away.table(_parcels(model.rows, "parts"), of_tags, "number bigint, counts array<double>")
+    return materialize(movie_counts), materialize(tag_counts)
+
+
+def _pass(graph: LinkBlocks, state: DataFrame) -> DataFrame:
+    chances = graph.away.apply(_parcels(state, "parts", "totals"), _tag_chances)
+    return graph.home.apply(stack(_parcels(state, "counts"), chances), _next_pass)
+
+
+def _parcels(state: DataFrame, *names: str) -> DataFrame:
+    return state.where(F.col("name").isin(*names))
+
+
+def _first_pass(movies: Block, _: Arrays, themes: int) -> Parcels:
+    draws = np.empty((len(movies.slot_ids), themes))
+    for theme in range(themes):
+        draws[movies.slots, theme] = movies.weights[f"draw_{theme}"]
+    return _share_links(movies, np.ones((len(movies.ids), themes)), draws**2)
+
+
+def _next_pass(movies: Block, got: Arrays) -> Parcels:
+    return _share_links(movies, got["counts"] + _MOVIE_PRIOR, got["chances"])
+
+
+def _share_links(movies: Block, of_movies: np.ndarray, of_tags: np.ndarray) -> Parcels:
+    """The movies' ``counts`` and this block's ``parts`` of the tags', from how much each leans towards each theme."""
+    of_tags = np.where(movies.slot_ids[:, None] == _UNSHARED, 1.0, of_tags)
+    weights = [movie[movies.nodes] * tag[movies.slots] for movie, tag in zip(of_movies.T, of_tags.T, strict=True)]
+    whole = sum(weights)
+    counts = np.column_stack([movies.by_node(weight / whole) for weight in weights])
+    parts = movies.send(parts=np.column_stack([movies.by_slot(weight / whole) for weight in weights]))
+    totals = {"totals": counts.sum(axis=0, keepdims=True)}
+    kept = movies.keep(counts=counts, unshared=of_movies / of_movies.sum(axis=1, keepdims=True))
+    return kept + [(number, arrays | totals) for number, arrays in parts]
+
+
+def _tag_counts(tags: Block, got: Arrays) -> np.ndarray:
+    return np.column_stack([tags.by_node(parts) for parts in got["parts"].T])
+
+
+def _tag_chances(tags: Block, got: Arrays) -> Parcels:
+    """For each tag, the ``chances`` with which the themes produce it."""
+    chances = (_tag_counts(tags, got) + _TAG_PRIOR) / (got["totals"].sum(axis=0) + 1)
+    return tags.send(chances=chances[tags.nodes])
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
 def _names(cells: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.models.recommender import recommend
+from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
 from reeltally.sources import filesystem
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, rows_of, session_settings
 
 USERS, MOVIES, LINKS = 1_500, 30, 3_000
 
@@ -68,3 +69,12 @@ def test_recommendations_are_scored_without_shuffling_the_candidates(spark, link
     regulars = spark.range(40 * MOVIES).selectExpr(f"-1 - id div {MOVIES} AS user_id", f"id % {MOVIES} AS movie_id")
     lists = recommend(links.union(regulars).withColumn("rating", F.lit(5.0)), places=1, neighbours=10)
     assert largest_shuffle(lists) < 3 * LINKS
+
+
+def test_themes_are_the_same_in_several_blocks_and_a_pass_shuffles_no_links(spark, shuffled, monkeypatch):
+    tags = spark.range(LINKS).selectExpr("id div 30 AS movie_id", "string(IF(id % 99 = 0, -id, id % 47)) AS tag")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        in_blocks = rows_of(theme_mixes(tags, themes=2, seed=0, passes=2))
+    assert max(shuffled) < LINKS
+    monkeypatch.undo()
+    assert_same_rows(theme_mixes(tags, themes=2, seed=0, passes=2), in_blocks)
