@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.joins import skew_join
+from reeltally.operators.joins import lookup, skew_join
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import number_rows
 from reeltally.sources.scratch import ScratchTable, materialize
 
 
 def taste_segments(genre_counts: DataFrame, segments: int, seed: int) -> DataFrame:
     """From each user's ``movie_count`` by genre, their ``segment`` and ``distance`` from its mean profile."""
-    genre_counts = materialize(genre_counts)
-    totals = genre_counts.groupBy("user_id").agg(F.sum("movie_count").alias("total"))
-    share = (F.col("movie_count") / F.col("total")).alias("share")
-    profiles = materialize(skew_join(genre_counts, totals, "user_id").select("user_id", "genre", share))
-    return _with_distances(_cluster(profiles, segments, seed), profiles)
+    counts = ScratchTable(genre_counts, size=F.count("*"))
+    size = counts.metrics["size"]
+    share = (F.col("movie_count") / F.sum("movie_count").over(Window.partitionBy("user_id"))).alias("share")
+    profiles = materialize(spread(counts.rows, size, "user_id").select("user_id", "genre", share))
+    return _with_distances(_cluster(profiles, segments, seed), profiles, size)
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -43,9 +44,9 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
+def _with_distances(members: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
     """Distances over all genres. Those that a user lacks contribute the rest of the mean's squared length."""
-    placed = materialize(skew_join(profiles, members, "user_id"))
+    placed = materialize(lookup(profiles, members, "user_id"))
     sizes = members.groupBy("segment").count()
     means = materialize(
         placed.groupBy("segment", "genre")
@@ -55,7 +56,7 @@ def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     lengths = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("whole"))
     own_genres = (
-        skew_join(placed, means, ["segment", "genre"])
+        spread(skew_join(placed, means, ["segment", "genre"]), size, "user_id")
         .groupBy("user_id", "segment")
         .agg(F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("own"), F.sum(F.pow("mean", 2)).alias("covered"))
     )

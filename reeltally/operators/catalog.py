@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import genre_pieces, main_genre
-from reeltally.operators.joins import skew_join
+from reeltally.operators.joins import lookup, skew_join
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.running import max_before, min_after, sum_before, with_running
 from reeltally.operators.selection import usable_movies
+from reeltally.sources.scratch import ScratchTable
 
 # The order in which the records of one movie took effect.
 SEND_ORDER = ("msg_time", "msg_offset", "msg_partition")
@@ -30,6 +32,18 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return pieces.withColumn("genre", F.trim("genre")).where(F.col("genre") != "").distinct()
 
 
+def under_genres(rows: DataFrame, genres: DataFrame, key: str) -> DataFrame:
+    """Each row with every ``genre`` of its movie in place of the ``movie_id``, spread by ``key``.
+
+    A row is shuffled with one list of genres and unfolded afterwards. The ``rows`` are read twice.
+    """
+    lists = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    catalog = ScratchTable(lists, length=F.zeroifnull(F.ceil(F.avg(F.size("genres")))))
+    listed = lookup(rows, catalog.rows, "movie_id").drop("movie_id")
+    dealt = spread(listed, rows.count() * catalog.metrics["length"], key)
+    return dealt.withColumn("genre", F.explode("genres")).drop("genres")
+
+
 def main_genres(movies: DataFrame) -> DataFrame:
     """The first-named ``genre`` of each movie that has one; the smallest where its entries disagree."""
     named = usable_movies(movies).select("movie_id", main_genre(F.col("genres")).alias("genre")).dropna()

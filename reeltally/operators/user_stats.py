@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.epochs import utc_month
-from reeltally.operators.joins import skew_join, stack
+from reeltally.operators.catalog import under_genres
+from reeltally.operators.joins import stack
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.totals import rating_totals
 from reeltally.sources.scratch import materialize
 
 
 def movies_per_genre(links: DataFrame, genres: DataFrame) -> DataFrame:
-    """From distinct pairs of user and movie, each user's ``movie_count`` in each genre."""
-    return skew_join(links, genres, "movie_id").groupBy("user_id", "genre").agg(F.count("*").alias("movie_count"))
+    """From distinct pairs of user and movie, each user's ``movie_count`` in each genre, spread by user.
+
+    ``links`` are cheap to read more than once.
+    """
+    by_user = under_genres(links.select("user_id", "movie_id"), genres, "user_id")
+    return by_user.groupBy("user_id", "genre").agg(F.count("*").alias("movie_count"))
 
 
 def activity_profiles(ratings: DataFrame, tags: DataFrame, genres: DataFrame) -> DataFrame:

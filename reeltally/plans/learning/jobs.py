@@ -15,6 +15,7 @@ from reeltally.models.segments import taste_segments
 from reeltally.models.tag_effects import fit_tag_effects
 from reeltally.models.themes import PASSES, theme_mixes
 from reeltally.operators.catalog import main_genres, movie_genres
+from reeltally.operators.partitioning import spread
 from reeltally.operators.selection import finite_ratings, rating_links, split_at, usable_tags, user_ratings
 from reeltally.operators.tag_stats import cleaned_tags
 from reeltally.operators.totals import MIN_COUNT
@@ -95,7 +96,8 @@ def user_taste_segments(spark: SparkSession, source: Source, *, segments: int =
     ``distance`` is how far a user lies from the mean of their ``segment``.
     """
     inputs = open_inputs(spark, source)
-    return taste_segments(movies_per_genre(rating_links(inputs.ratings), movie_genres(inputs.movies)), segments, seed)
+    links = materialize(rating_links(spread(inputs.ratings, inputs.ratings.count(), "user_id", "movie_id")))
+    return taste_segments(movies_per_genre(links, movie_genres(inputs.movies)), segments, seed)
 
 
 def learn_tag_themes(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
+from reeltally.operators.user_stats import movies_per_genre
 from reeltally.sources import filesystem
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -78,3 +79,15 @@ def test_themes_are_the_same_in_several_blocks_and_a_pass_shuffles_no_links(spar
     assert max(shuffled) < LINKS
     monkeypatch.undo()
     assert_same_rows(theme_mixes(tags, themes=2, seed=0, passes=2), in_blocks)
+
+
+@pytest.fixture
+def genres(spark):
+    """Every movie has the genres '0' to '4'."""
+    return spark.range(5 * MOVIES).selectExpr("id div 5 AS movie_id", "string(id % 5) AS genre")
+
+
+def test_genres_are_counted_by_user_without_shuffling_a_row_for_each(links, genres):
+    counts = movies_per_genre(links, genres)
+    assert_same_rows(counts, [(user, genre, 2) for user in range(USERS) for genre in "01234"])
+    assert largest_shuffle(counts) <= LINKS
