@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.epochs import is_plausible, utc_day, utc_month
 from reeltally.functions.numbers import steady
+from reeltally.operators.catalog import under_genres
 from reeltally.operators.joins import skew_join
 from reeltally.operators.ranking import number_rows, top_per_group
 from reeltally.operators.reports import best_movie_first
 from reeltally.operators.running import sum_before, with_running
+from reeltally.operators.selection import with_user
 from reeltally.operators.totals import avg_rating, rating_totals, roll_up, sums, well_rated, with_mean
 from reeltally.sources.scratch import ScratchTable
 
@@ -49,10 +51,11 @@ def genre_years(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(*sums("rating_count", "rating_sum"), F.count("*").alias("movie_count"))
     )
-    active = skew_join(yearly, genres, "movie_id").select("genre", "year", "user_id").distinct()
-    labelled = active.withColumn("year_label", both_labels)
-    raters = labelled.groupBy(*cell).agg(F.count_distinct("user_id").alias("user_count"))
-    return totals.join(raters, cell).select(*cell, "rating_count", "user_count", "movie_count", avg_rating())
+    active = under_genres(with_user(yearly).select("user_id", "movie_id", "year"), genres, "user_id").distinct()
+    labelled = active.select("user_id", "genre", both_labels.alias("year_label")).distinct()
+    raters = labelled.groupBy(*cell).count()
+    user_count = F.zeroifnull("count").alias("user_count")
+    return totals.join(raters, cell, "left").select(*cell, "rating_count", user_count, "movie_count", avg_rating())
 
 
 def rating_spread(ratings: DataFrame, min_count: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
+from reeltally.operators.movie_stats import genre_years
 from reeltally.operators.user_stats import movies_per_genre
 from reeltally.sources import filesystem
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -91,3 +92,12 @@ def test_genres_are_counted_by_user_without_shuffling_a_row_for_each(links, genr
     counts = movies_per_genre(links, genres)
     assert_same_rows(counts, [(user, genre, 2) for user in range(USERS) for genre in "01234"])
     assert largest_shuffle(counts) <= LINKS
+
+
+def test_raters_are_counted_without_shuffling_a_row_for_each_genre(links, genres):
+    anonymous = links.where("user_id = 0").selectExpr("NULL AS user_id", "movie_id", "1 AS event_epoch")
+    ratings = links.withColumn("event_epoch", F.lit(0)).union(anonymous).withColumn("rating", F.lit(3.0))
+    cells = [("unknown", LINKS, USERS, MOVIES), ("1970", 2, 0, 2), ("all", LINKS + 2, USERS, MOVIES)]
+    table = genre_years(ratings, genres)
+    assert_same_rows(table, [(genre, *cell, 3.0) for genre in "01234" for cell in cells])
+    assert largest_shuffle(table) <= LINKS + 2
