@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.epochs import utc_month
 from reeltally.operators.catalog import under_genres
 from reeltally.operators.joins import stack
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.totals import rating_totals
 from reeltally.sources.scratch import materialize
@@ -24,19 +25,22 @@ def movies_per_genre(links: DataFrame, genres: DataFrame) -> DataFrame:
 
 def activity_profiles(ratings: DataFrame, tags: DataFrame, genres: DataFrame) -> DataFrame:
     """For each user who rated or tagged: how much, their mean rating, and the genre of most of their movies."""
-    links = materialize(rating_totals(ratings, "user_id", "movie_id"))
+    size = ratings.count()
+    links = materialize(rating_totals(spread(ratings, size, "user_id", "movie_id"), "user_id", "movie_id"))
     favourites = top_per_group(movies_per_genre(links, genres), ["user_id"], [F.desc("movie_count"), "genre"], 1)
+    taggers = tags.groupBy("user_id").agg(F.count("*").alias("tag_count"))
     activity = (
-        stack(links, tags.select("user_id", F.lit(True).alias("is_tag")))
+        spread(stack(links, taggers), size + tags.count(), "user_id")
         .groupBy("user_id")
         .agg(
             F.zeroifnull(F.sum("rating_count")).alias("rating_count"),
             F.count("movie_id").alias("movie_count"),
-            F.count("is_tag").alias("tag_count"),
+            F.zeroifnull(F.sum("tag_count")).alias("tag_count"),
             (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating"),
         )
     )
-    return activity.join(favourites.select("user_id", F.col("genre").alias("top_genre")), "user_id", "left")
+    top_genres = materialize(favourites.select("user_id", F.col("genre").alias("top_genre")))
+    return activity.join(top_genres, "user_id", "left")
 
 
 def cohort_retention(ratings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
 from reeltally.operators.movie_stats import genre_years
-from reeltally.operators.user_stats import movies_per_genre
+from reeltally.operators.user_stats import activity_profiles, movies_per_genre
 from reeltally.sources import filesystem
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -101,3 +101,11 @@ def test_raters_are_counted_without_shuffling_a_row_for_each_genre(links, genres
     table = genre_years(ratings, genres)
     assert_same_rows(table, [(genre, *cell, 3.0) for genre in "01234" for cell in cells])
     assert largest_shuffle(table) <= LINKS + 2
+
+
+def test_profiles_are_built_without_shuffling_a_row_for_each_genre(spark, links, genres, shuffled):
+    tags = spark.range(-1, 1).toDF("user_id")
+    profiles = activity_profiles(links.withColumn("rating", F.lit(3.0)), tags, genres)
+    raters = [(user, 2, 2, int(user == 0), 3.0, "0") for user in range(USERS)]
+    assert_same_rows(profiles, [*raters, (-1, 0, 0, 1, None, None)])
+    assert max(largest_shuffle(profiles), *shuffled) <= LINKS + 2
