@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import skew_join
-from reeltally.operators.totals import rating_totals, sums
-from reeltally.sources.scratch import ScratchTable, iterate, materialize
+from reeltally.operators.link_blocks import Arrays, Block, LinkBlocks
+from reeltally.operators.totals import rating_totals
+from reeltally.sources.scratch import ScratchTable
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
+_OFFSET_COLUMNS = "offset double, rating_count bigint, rating_sum double"
+
 
 @dataclass(frozen=True)
 class RatingErrors:
@@ -39,25 +43,36 @@ class OffsetModel:
         An offset is the mean residual of its ratings, as if there were ``damping`` more with no residual.
         """
         totals = rating_totals(ratings, "user_id", "movie_id")
-        links = ScratchTable(totals, mean=F.sum("rating_sum") / F.sum("rating_count"))
+        links = ScratchTable(totals, mean=F.sum("rating_sum") / F.sum("rating_count"), count=F.count("*"))
         mean = links.metrics["mean"]
 
-        def offsets(node: str, reached: DataFrame) -> DataFrame:
-            """From links with the ``offset`` of their other end."""
-            residual = F.col("rating_sum") - F.col("rating_count") * (F.col("offset") + F.lit(mean))
-            offset = F.sum(residual) / (F.sum("rating_count") + damping)
-            return reached.groupBy(node).agg(offset.alias("offset"), *sums("rating_count", "rating_sum"))
+        def residuals(block: Block, other_offsets: np.ndarray | float) -> np.ndarray:
+            return block.weights["rating_sum"] - block.weights["rating_count"] * (other_offsets + mean)
+
+        def offsets(block: Block, residual: np.ndarray) -> np.ndarray:
+            return block.by_node(residual) / (block.by_node(block.weights["rating_count"]) + damping)
+
+        def first_offsets(movies: Block) -> np.ndarray:
+            return offsets(movies, residuals(movies, 0.0))
+
+        def user_offsets(users: Block, of_movies: np.ndarray) -> np.ndarray:
+            return offsets(users, residuals(users, of_movies[users.slots]))
 
-        with Bipartite(links.rows, "user_id", "movie_id") as graph:
+        def link_residuals(users: Block, of_movies: np.ndarray) -> np.ndarray:
+            return residuals(users, user_offsets(users, of_movies)[users.nodes])
 
-            def user_offsets(movies: DataFrame) -> DataFrame:
-                return offsets("user_id", graph.send(movies.select("movie_id", "offset"), "movie_id"))
+        def columns(node: str, block: Block, offset: np.ndarray) -> Arrays:
+            count, total = (block.by_node(block.weights[name]) for name in ("rating_count", "rating_sum"))
+            return {node: block.ids, "offset": offset, "rating_count": count.astype(np.int64), "rating_sum": total}
 
-            def sweep(movies: DataFrame) -> DataFrame:
-                return offsets("movie_id", graph.send(user_offsets(movies).select("user_id", "offset"), "user_id"))
+        def user_columns(users: Block, of_movies: np.ndarray) -> Arrays:
+            return columns("user_id", users, user_offsets(users, of_movies))
 
-            movies = iterate(sweep, offsets("movie_id", links.rows.withColumn("offset", F.lit(0.0))), sweeps - 1)
-            return cls(mean, movies, materialize(user_offsets(movies)))
+        with LinkBlocks(links.rows, links.metrics["count"], "user_id", "movie_id") as graph:
+            state = graph.propagate(first_offsets, link_residuals, offsets, sweeps - 1)
+            movies = graph.away_table(state, partial(columns, "movie_id"), f"movie_id bigint, {_OFFSET_COLUMNS}")
+            users = graph.home_table(state, user_columns, f"user_id bigint, {_OFFSET_COLUMNS}")
+            return cls(mean, movies, users)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` and the movie's mean as ``baseline_rating``. An empty model gives no rows.

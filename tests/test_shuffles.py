@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.models.offsets import OffsetModel
 from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
@@ -109,3 +110,9 @@ def test_profiles_are_built_without_shuffling_a_row_for_each_genre(spark, links,
     raters = [(user, 2, 2, int(user == 0), 3.0, "0") for user in range(USERS)]
     assert_same_rows(profiles, [*raters, (-1, 0, 0, 1, None, None)])
     assert max(largest_shuffle(profiles), *shuffled) <= LINKS + 2
+
+
+def test_a_sweep_of_the_offsets_shuffles_no_row_for_a_link_or_user(links, shuffled):
+    model = OffsetModel.fit(links.withColumn("rating", 2.0 + 2 * (F.col("movie_id") % 2)), damping=100, sweeps=2)
+    assert_same_rows(model.movies.select("movie_id", "offset"), [(movie, movie % 2 - 0.5) for movie in range(MOVIES)])
+    assert max(shuffled[1:]) < 100
