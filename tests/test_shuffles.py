@@ -116,3 +116,9 @@ def test_a_sweep_of_the_offsets_shuffles_no_row_for_a_link_or_user(links, shuffl
     model = OffsetModel.fit(links.withColumn("rating", 2.0 + 2 * (F.col("movie_id") % 2)), damping=100, sweeps=2)
     assert_same_rows(model.movies.select("movie_id", "offset"), [(movie, movie % 2 - 0.5) for movie in range(MOVIES)])
     assert max(shuffled[1:]) < 100
+
+
+def test_a_step_of_the_walk_shuffles_no_row_for_a_link_or_user(spark, links, shuffled):
+    scores = graph.proximity(links, spark.range(1).toDF("movie_id"), steps=2, restart=0.2)
+    assert_same_rows(scores, [(0, True, 0.6), (1, False, 0.4), *((movie, False, 0.0) for movie in range(2, MOVIES))])
+    assert max(shuffled[1:]) < 100
