@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import skew_join
+from reeltally.operators.joins import lookup, skew_join, stack
 from reeltally.operators.overlap import both_ways
+from reeltally.operators.partitioning import spread
 from reeltally.operators.ranking import number_rows, top_per_group
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import ScratchTable, materialize
 
 SIGNATURE_LENGTH = 4
 ORDERINGS = 12
+TAGS_PER_LIST = 1_000
 
 
 def similar_by_tags(
@@ -32,17 +34,35 @@ def similar_by_tags(
     shared_tags = links.groupBy("tag").count().where(F.col("count") > 1)
     shared = materialize(skew_join(skew_join(links, shared_tags, "tag", "left_semi"), sizes, "movie_id"))
 
-    # The tags of the smaller set are looked up in the larger one, which is never gathered or repeated.
-    probes = skew_join(_candidates(shared, orderings, neighbours), shared.drop("size"), "movie_id")
-    larger_sets = shared.select(F.col("movie_id").alias("larger_id"), "tag")
-    common = skew_join(probes, larger_sets, ["larger_id", "tag"]).groupBy("movie_id", "larger_id", "sizes").count()
+    pairs = ScratchTable(_candidates(shared, orderings, neighbours), count=F.count("*"))
+    is_listed = F.col("larger_size") <= TAGS_PER_LIST
+    common = stack(
+        _common_in_lists(pairs.rows.where(is_listed), shared), _common_by_lookup(pairs.rows.where(~is_listed), shared)
+    )
     similarity = (F.col("count") / (F.col("sizes") - F.col("count"))).alias("similarity")
-    directed = common.select(both_ways(F.col("movie_id"), F.col("larger_id")), similarity)
-    return top_per_group(directed, ["movie_id"], [F.desc("similarity"), "similar_id"], places).drop("place")
+    directed = common.where(F.col("count") > 0).select(both_ways(F.col("movie_id"), F.col("larger_id")), similarity)
+    by_movie = spread(directed, 2 * pairs.metrics["count"], "movie_id")
+    return top_per_group(by_movie, ["movie_id"], [F.desc("similarity"), "similar_id"], places).drop("place")
+
+
+def _common_in_lists(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``count`` of each pair's common tags, with one row for a pair however many tags it has."""
+    listed = links.where(F.col("size") <= TAGS_PER_LIST)
+    lists = materialize(listed.groupBy("movie_id").agg(F.sort_array(F.collect_list("tag")).alias("tags")))
+    both = lookup(lookup(pairs, lists, "movie_id"), lists.toDF("larger_id", "larger_tags"), "larger_id")
+    count = F.size(F.array_intersect("tags", "larger_tags")).alias("count")
+    return both.select("movie_id", "larger_id", "sizes", count)
+
+
+def _common_by_lookup(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The same where the larger set is too long for a list. The tags of the smaller one are looked up in it."""
+    probes = skew_join(pairs, links.drop("size"), "movie_id")
+    larger_sets = links.where(F.col("size") > TAGS_PER_LIST).select(F.col("movie_id").alias("larger_id"), "tag")
+    return skew_join(probes, larger_sets, ["larger_id", "tag"]).groupBy("movie_id", "larger_id", "sizes").count()
 
 
 def _candidates(links: DataFrame, orderings: int, neighbours: int) -> DataFrame:
-    """Distinct pairs of ``movie_id`` and ``larger_id``, with the sum of their ``sizes``."""
+    """Distinct pairs of ``movie_id`` and ``larger_id``, with the sum of their ``sizes`` and the ``larger_size``."""
     hash_count = max(orderings, SIGNATURE_LENGTH)
     minimums = links.groupBy("movie_id", "size").agg(
         F.array(*(F.min(F.xxhash64("tag", F.lit(seed))) for seed in range(hash_count))).alias("minimums")
@@ -62,6 +82,7 @@ def _candidates(links: DataFrame, orderings: int, neighbours: int) -> DataFrame:
             smaller["movie_id"].alias("movie_id"),
             larger["movie_id"].alias("larger_id"),
             (smaller["size"] + larger["size"]).alias("sizes"),
+            larger["size"].alias("larger_size"),
         )
         .distinct()
     )

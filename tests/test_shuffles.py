@@ -8,6 +8,7 @@ from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
 from reeltally.operators import graph, partitioning
 from reeltally.operators.movie_stats import genre_years
+from reeltally.operators.tag_similarity import similar_by_tags
 from reeltally.operators.user_stats import activity_profiles, movies_per_genre
 from reeltally.sources import filesystem
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -122,3 +123,14 @@ def test_a_step_of_the_walk_shuffles_no_row_for_a_link_or_user(spark, links, shu
     scores = graph.proximity(links, spark.range(1).toDF("movie_id"), steps=2, restart=0.2)
     assert_same_rows(scores, [(0, True, 0.6), (1, False, 0.4), *((movie, False, 0.0) for movie in range(2, MOVIES))])
     assert max(shuffled[1:]) < 100
+
+
+def test_tag_sets_are_compared_in_one_row_unless_they_are_too_long(spark, monkeypatch):
+    tags = spark.range(6).selectExpr("id AS movie_id", "explode(sequence(1, 10 * (id + 1))) AS tag")
+    expected = [(a, b, (min(a, b) + 1) / (max(a, b) + 1)) for a in range(6) for b in range(6) if a != b]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        similar = similar_by_tags(tags, places=5, min_tags=3, neighbours=5)
+        assert largest_shuffle(similar) <= tags.count()
+    assert_same_rows(similar, expected)
+    monkeypatch.setattr("reeltally.operators.tag_similarity.TAGS_PER_LIST", 30)
+    assert_same_rows(similar_by_tags(tags, places=5, min_tags=3, neighbours=5), expected)
