@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.feeds import Feed
 from reeltally.functions.csv_record import header_positions, name_fields, split_record
-from reeltally.sources.csv_records import read_records
+from reeltally.sources.csv_records import first_records, read_records
 
 _DIALECT = {
     "header": "true",
@@ -57,10 +57,9 @@ def read_feed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     text, missing ones are null and surplus ones are ignored. Large files are split among tasks.
     """
     records = read_records(spark, _feed_path(folder, feed))
-    firsts = records.groupBy("file").agg(F.min(F.struct("position", "record")).alias("first"))
-    positions = header_positions(F.col("first.record"), feed.wire_names).alias("positions")
+    positions = header_positions(F.col("record"), feed.wire_names).alias("positions")
     # A short row for each file, which is less than Spark itself keeps about the files of a scan.
-    headers = F.broadcast(firsts.select("file", F.col("first.position").alias("header"), positions))
+    headers = F.broadcast(first_records(records).select("file", F.col("position").alias("header"), positions))
     data = records.join(headers, "file").where(F.col("position") != F.col("header"))
     split = data.withColumn("pieces", split_record(F.col("record")))
     return split.select(name_fields(F.col("pieces"), feed.wire_names, F.col("positions")).alias("fields"))

@@ -30,6 +30,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.where(~F.col("value").isin("", "\r")).select("file", "position", record)
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """The first of each file's :func:`read_records`."""
+    # Spark sorts all rows to take the least of a struct, so plain numbers first leave one row for each split of a file.
+    splits = records.groupBy("file", "position.file_block_start").agg(F.min("position.line").alias("line"))
+    firsts = splits.groupBy("file").agg(F.min(F.struct("file_block_start", "line")).alias("position"))
+    return records.join(F.broadcast(firsts), ["file", "position"])
+
+
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     files = materialize(lines.where("opens").select("file").distinct())
     ordinary, affected = (lines.join(files, "file", how) for how in ("left_anti", "left_semi"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.feeds import TAGS
 from reeltally.models.offsets import OffsetModel
 from reeltally.models.recommender import recommend
 from reeltally.models.themes import theme_mixes
@@ -11,6 +12,7 @@ from reeltally.operators.movie_stats import genre_years
 from reeltally.operators.tag_similarity import similar_by_tags
 from reeltally.operators.user_stats import activity_profiles, movies_per_genre
 from reeltally.sources import filesystem
+from reeltally.sources.csv_files import read_feed_files
 from tests.support import assert_same_rows, rows_of, session_settings
 
 USERS, MOVIES, LINKS = 1_500, 30, 3_000
@@ -134,3 +136,12 @@ def test_tag_sets_are_compared_in_one_row_unless_they_are_too_long(spark, monkey
     assert_same_rows(similar, expected)
     monkeypatch.setattr("reeltally.operators.tag_similarity.TAGS_PER_LIST", 30)
     assert_same_rows(similar_by_tags(tags, places=5, min_tags=3, neighbours=5), expected)
+
+
+def test_the_header_of_a_file_is_found_without_sorting_its_records(spark, tmp_path):
+    (tmp_path / "tags.csv").write_text("\n" * 1_500 + "tag,movieId\n" + "funny,1\n" * 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_feed_files(spark, str(tmp_path), TAGS).select("fields.movieId", "fields.tag")
+        assert rows_of(rows) == [("1", "funny")] * 500
+        sorts = [node.toString() for node in executed_nodes(rows) if node.nodeName() == "Sort"]
+    assert all("HashAggregate" in below for below in sorts)
